@@ -29,12 +29,12 @@ def segment_rooms(measures: DataFrame, segments: int = 5, as_of: date | None = N
         f"({as_of_year(as_of)} * known_ages - birth_year_sum) / known_ages AS mean_age",
         f"{AGE_DIFFERENCE} AS age_difference",
     )
-    moments = {"rooms": "count(*)"}
+    moments = {}
     for name, value in _COORDINATES.items():
         moments[f"{name}_mean"] = f"avg({value})"
         moments[f"{name}_scale"] = f"if(min({value}) < max({value}), 1 / stddev_pop({value}), 0)"
     rooms, found = Scratch(measures.sparkSession).measure(rooms, **moments)
-    if not found["rooms"]:
+    if not any(found[f"{name}_scale"] for name in _COORDINATES):
         return rooms.selectExpr("*", "0 AS segment")
 
     point = [f"({value} - {found[f'{name}_mean']}D) * {found[f'{name}_scale']}D" for name, value in _COORDINATES.items()]
