@@ -13,13 +13,17 @@ BIRTHDAY_PATTERN = (
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
+def _has_offset(text: str) -> str:
+    return f"(octet_length({text}) > 19 AND substr({text}, -3, 1) = ':')"
+
+
+def _signed_offset(text: str) -> str:
+    return f"(int(substr({text}, -6, 3)) * 60 + int(substr({text}, -6, 1) || substr({text}, -2)))"
+
+
 def offset_minutes(text: str) -> str:
     """The signed UTC offset of convertible birthday text; 0 if it has none."""
-    sign = f"substr({text}, -6, 1)"
-    return (
-        f"if(octet_length({text}) > 19 AND {sign} IN ('+', '-'), "
-        f"int(substr({text}, -6, 3)) * 60 + int({sign} || substr({text}, -2)), 0)"
-    )
+    return f"if({_has_offset(text)}, {_signed_offset(text)}, 0)"
 
 
 def birthday_to_utc(text: str) -> str:
@@ -28,9 +32,13 @@ def birthday_to_utc(text: str) -> str:
     Spark's cast alone accepts looser text and drops the offset. An offset can carry a moment out
     of the years 1 to 9999 only from one of those two years, so only they are checked for it.
     """
-    moment = f"try_cast({text} AS timestamp_ntz) - make_dt_interval(0, 0, {offset_minutes(text)})"
-    in_range = f"(left({text}, 4) NOT IN ('0001', '9999') OR year({moment}) BETWEEN 1 AND 9999)"
-    return f"if({text} RLIKE r'{BIRTHDAY_PATTERN}' AND {in_range}, {moment}, NULL)"
+    clock = f"try_cast(left({text}, octet_length({text}) - 6) AS timestamp_ntz)"
+    shifted = f"{clock} - INTERVAL '1' MINUTE * {_signed_offset(text)}"
+    return (
+        f"CASE WHEN ({text} RLIKE r'{BIRTHDAY_PATTERN}') IS NOT TRUE THEN NULL "
+        f"WHEN NOT {_has_offset(text)} THEN try_cast({text} AS timestamp_ntz) "
+        f"WHEN left({text}, 4) NOT IN ('0001', '9999') OR year({shifted}) BETWEEN 1 AND 9999 THEN {shifted} END"
+    )
 
 
 def as_of_year(as_of: date | None) -> int:
