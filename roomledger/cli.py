@@ -10,15 +10,17 @@ import sys
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from roomledger.operators.reports import DEFAULT_LIMIT, REPORTS
-from roomledger.plans import bulk, deliveries, end_to_end, exports, summaries
+from roomledger.plans import bulk, database, deliveries, end_to_end, exports, summaries
 from roomledger.schema import DEFAULT_WIDTHS, DELIVERIES, ROOM_FEED, STUDENT_FEED, Widths
 from roomledger.sinks.documents import FORMATS, export
 from roomledger.sinks.files import write_delivery_files
+from roomledger.sources.database import Database
 from roomledger.store import ROOMS, STUDENTS, Load, Store, cluster_by_room
 from roomledger.streaming import loads, monitors
 from roomledger.streaming.batches import read_inbox
@@ -83,6 +85,16 @@ def _run(store: Store, args: argparse.Namespace) -> int:
     return _voided_since(store, before)
 
 
+def _run_on_database(store: Store, args: argparse.Namespace) -> int:
+    """Load JSON files into an SQL database and export its reports. The store is the journal."""
+    properties = json.loads(Path(args.properties).read_text()) if args.properties else {}
+    target, output, before = Database(store.spark, args.url, properties), _output(args), store.snapshot().version
+    found = end_to_end.deliveries_at(store, args.rooms, args.students)
+    database.load_deliveries_into_database(target, found, store, _widths(args))
+    output.export(database.database_measures(target))
+    return _voided_since(store, before)
+
+
 def _load(store: Store, args: argparse.Namespace) -> int:
     """Load JSON files."""
     before = store.snapshot().version
@@ -174,6 +186,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("run", _run, files, widths, out, reports)
+    external = command("run-on-database", _run_on_database, files, widths, out, reports)
+    external.add_argument("--url", required=True, help="a JDBC URL")
+    external.add_argument("--properties", help="a JSON file of connection properties, such as user and password")
     mode = command("load", _load, files, widths).add_mutually_exclusive_group()
     mode.add_argument("--retry", action="store_true", help="try voided deliveries again until none loads")
     mode.add_argument("--by-record", action="store_true", help="quarantine bad records instead of voiding deliveries")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from roomledger.operators.records import FAULTLESS, FAULTY, Records
 from roomledger.operators.relational import aggregate, first_per_key, lookup, union
+from roomledger.runtime.scratch import materialize
 
 
 def check_rooms(students: Records, rooms: DataFrame) -> Records:
@@ -103,9 +104,10 @@ def outcomes(feed: Records, stored: DataFrame) -> DataFrame:
     its id was added), ``faulty`` and ``unknown_room``.
     """
     key = feed.entity.key
-    claims = union([stored.select(key), feed.rows.where(FAULTLESS).select(key, "seq")])
+    checked = materialize(feed.rows.select("seq", key, "faults").distinct())
+    claims = union([stored.select(key), checked.where(FAULTLESS)])
     owners = aggregate(claims, [key], stored="bool_or(seq IS NULL)", added_seq="min(seq)")
-    return lookup(feed.rows.select("seq", key, "faults").distinct(), owners, [key], "left", ["seq"]).selectExpr(
+    return lookup(checked, owners, [key], "left", ["seq"]).selectExpr(
         f"'{feed.entity.name}' AS entity",
         "seq",
         f"{key} AS entity_id",

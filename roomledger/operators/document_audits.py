@@ -6,24 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.operators import admission
-from roomledger.operators.documents import IS_RECORD, delivery_documents, delivery_records, document_elements, text_of
+from roomledger.operators.documents import IS_RECORD, Deliveries, document_elements, text_of
 from roomledger.operators.records import Records
 from roomledger.operators.relational import aggregate, union
 from roomledger.runtime.scratch import materialize
-from roomledger.schema import ENTITIES
+from roomledger.schema import ENTITIES, Entity
 
 
-def check_documents(deliveries: DataFrame) -> DataFrame:
+def check_documents(deliveries: Deliveries) -> DataFrame:
     """Each document's ``status`` and, if it is readable, how many records and ids it holds."""
 
-    def check(entity) -> DataFrame:
+    def check(entity: Entity) -> DataFrame:
         counts = {
             "records": "count(pos)",
             "without_id": f"count(pos) - count({entity.key})",
             "distinct_ids": f"count(DISTINCT {entity.key})",
         }
         return aggregate(
-            delivery_records(deliveries, entity).rows.selectExpr("*", f"'{entity.name}' AS entity"),
+            deliveries.records(entity).rows.selectExpr("*", f"'{entity.name}' AS entity"),
             ["delivery_id", "entity", "status"],
             **{name: f"if(status = 'readable', {count}, NULL)" for name, count in counts.items()},
         )
@@ -31,17 +31,17 @@ def check_documents(deliveries: DataFrame) -> DataFrame:
     return union(map(check, ENTITIES))
 
 
-def audit_keys(deliveries: DataFrame) -> DataFrame:
+def audit_keys(deliveries: Deliveries) -> DataFrame:
     """For each key that is expected or occurs: how many records give it a value, a null or nothing."""
 
-    def sightings(entity) -> DataFrame:
+    def sightings(entity: Entity) -> DataFrame:
         """Every record also reports the null key, so that the same pass counts the records."""
-        records = document_elements(delivery_documents(deliveries, entity)).where(IS_RECORD)
+        records = document_elements(deliveries.documents(entity)).where(IS_RECORD)
         seen = records.selectExpr("*", "explode(array_union(keys, array(NULL))) AS json_key").selectExpr(
             "json_key", f"{text_of('json_key')} IS NOT NULL AS filled"
         )
         expected = tuple(entity.json_keys)
-        declared = deliveries.sparkSession.sql(f"SELECT explode(array_union(array{expected}, array(NULL))) AS json_key")
+        declared = records.sparkSession.sql(f"SELECT explode(array_union(array{expected}, array(NULL))) AS json_key")
         return union([seen, declared]).selectExpr(f"'{entity.name}' AS entity", "*", f"json_key IN {expected} AS expected")
 
     counts = materialize(

@@ -6,16 +6,45 @@ A *delivery* is a rooms document and a students document that were sent together
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from roomledger.operators.records import Records, check_records
-from roomledger.schema import DEFAULT_WIDTHS, Entity, Widths
+from roomledger.schema import DEFAULT_WIDTHS, ENTITIES, ROOM, Entity, Widths
 
 IS_RECORD = "pos IS NOT NULL"
 
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
 )
+# A number given as a name or a sex. Quoting it keeps its text, which the parser would reformat.
+_NUMBER_AS_TEXT = r"""("(?:name|sex)"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])"""
+
+
+@dataclass(frozen=True)
+class Deliveries:
+    """Two tables of ``delivery_id`` and ``document``, each with exactly one row for every delivery."""
+
+    rooms: DataFrame
+    students: DataFrame
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Deliveries:
+        """From rows of ``delivery_id``, ``rooms_json`` and ``students_json``, which may be repeated."""
+        halves = (table.selectExpr("delivery_id", f"{entity.document_column} AS document") for entity in ENTITIES)
+        return cls(*(half.dropDuplicates(["delivery_id"]) for half in halves))
+
+    def documents(self, entity: Entity) -> DataFrame:
+        return self.rooms if entity is ROOM else self.students
+
+    def records(self, entity: Entity, widths: Widths = DEFAULT_WIDTHS) -> Records:
+        return document_records(self.documents(entity), entity, widths)
+
+    def select(self, choose: Callable[[DataFrame], DataFrame]) -> Deliveries:
+        """The deliveries that ``choose``, a filter on ``delivery_id``, keeps."""
+        return Deliveries(choose(self.rooms), choose(self.students))
 
 
 def _parse_framed(text: str, element_type: str) -> str:
@@ -42,13 +71,14 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     spells one: only the object still holds quotes.
     """
     kept = [column for column in documents.columns if column != "document"]
+    quoted = f"""regexp_replace(document, r'{_NUMBER_AS_TEXT}', '$1"$2"')"""
     blanked = r"regexp_replace(document, r'\\.', '_')"
     one_by_one = (
         "zip_with(texts.parts[1], shapes.parts[1], (text, shape) -> "
         """if(startswith(shape, '{') AND contains(shape, '"'), from_json(text, 'map<string,string>'), NULL))"""
     )
     return (
-        documents.selectExpr("*", "string(xxhash64(document)) AS seal")
+        documents.selectExpr(*kept, f"{quoted} AS document", "string(xxhash64(document)) AS seal")
         .selectExpr("*", f"{_parse_framed('document', 'map<string,string>')} AS objects")
         .selectExpr("*", f"{_intact('objects')} AS all_objects")
         .selectExpr(
@@ -69,12 +99,6 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def delivery_documents(deliveries: DataFrame, entity: Entity) -> DataFrame:
-    """``delivery_id`` and the entity's ``document``, once for each delivery."""
-    documents = deliveries.selectExpr("delivery_id", f"{entity.document_column} AS document")
-    return documents.dropDuplicates(["delivery_id"])
-
-
 def document_elements(documents: DataFrame) -> DataFrame:
     """One row per element with ``pos``, ``keys`` and ``texts``, the last key first.
 
@@ -110,8 +134,3 @@ def document_records(documents: DataFrame, entity: Entity, widths: Widths = DEFA
     )
     fields = {column: key for key, column in entity.json_keys.items()}
     return check_records(raw, entity, ("delivery_id", "pos"), fields, widths)
-
-
-def delivery_records(deliveries: DataFrame, entity: Entity, widths: Widths = DEFAULT_WIDTHS) -> Records:
-    """:func:`document_records` of the entity's document in each distinct delivery."""
-    return document_records(delivery_documents(deliveries, entity), entity, widths)

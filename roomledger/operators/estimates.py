@@ -19,6 +19,8 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 # Five ids of five bits each in a 64-bit word let about 1% of unstored ids through.
 IDS_PER_WORD = 5
 BITS_PER_ID = 5
+WORDS_PER_FILE = 2**20
+_HEADER_WORD = -1
 
 
 def distinct_ids_by_day(student_feed: DataFrame) -> DataFrame:
@@ -92,20 +94,21 @@ def id_filter(students: DataFrame) -> DataFrame:
     """A blocked Bloom filter of the stored ids, as a table of 64-bit words: 3.2 bytes per id.
 
     All bits of an id lie in one word, so the filter is built by an aggregate and probed by a join,
-    and no machine has to hold all of it. ``words`` is the same in every row.
+    and no machine has to hold all of it. One extra row holds the number of words.
     """
     words = students.count() // IDS_PER_WORD + 1
     marks = students.selectExpr(f"{_word('student_id', words)} AS word", f"{_mask('student_id')} AS mask")
-    return aggregate(marks, ["word"], bits="bit_or(mask)").selectExpr("*", f"bigint({words}) AS words")
+    header = students.sparkSession.sql(f"SELECT {_HEADER_WORD} AS word, {words} AS mask")
+    return aggregate(union([marks, header]), ["word"], bits="bit_or(mask)").coalesce(words // WORDS_PER_FILE + 1)
 
 
 def screen_ids(student_feed: DataFrame, stored_filter: DataFrame) -> DataFrame:
     """Each incoming id with its number of records; ``maybe_stored`` is false only for a new id."""
-    sample = stored_filter.select("words").first()
-    word, mask = _word("student_id", sample.words if sample else 1), _mask("student_id")
+    words = stored_filter.where(f"word = {_HEADER_WORD}").first().bits
+    word, mask = _word("student_id", words), _mask("student_id")
     return (
         aggregate(student_feed.where("student_id IS NOT NULL"), ["student_id"], records="count(DISTINCT seq)")
         .selectExpr("*", f"{word} AS word")
-        .join(stored_filter.select("word", "bits"), "word", "left")
+        .join(stored_filter, "word", "left")
         .selectExpr("student_id", "records", f"coalesce(bits, 0) & {mask} = {mask} AS maybe_stored")
     )

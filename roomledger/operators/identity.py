@@ -52,7 +52,8 @@ def same_person_groups(people: DataFrame) -> DataFrame:
         sightings = scratch.materialize(
             people.selectExpr("student_id", "nullif(lower(trim(student_name)), '') AS name", "birthday").dropna()
         )
-        shared = aggregate(sightings, identity, low="min(student_id)", top="max(student_id)").where("low < top")
+        spans = aggregate(sightings, identity, low="min(student_id)", top="max(student_id)")
+        shared = scratch.materialize(spans.where("low < top").drop("top"))
         links = lookup(sightings, shared, identity, "inner", ["student_id"]).selectExpr("student_id AS high", "low")
         members = connected_components(scratch.materialize(links.where("high > low").distinct()), scratch)
 

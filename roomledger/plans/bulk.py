@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from roomledger.operators import admission
-from roomledger.operators.documents import IS_RECORD, delivery_records
+from roomledger.operators.documents import IS_RECORD, Deliveries
 from roomledger.operators.records import FAULTY, Records, feed_records
 from roomledger.operators.relational import broadcastable, restrict, union
 from roomledger.runtime.parallel import for_each, together
 from roomledger.runtime.scratch import Scratch
-from roomledger.schema import BIGINT, DEFAULT_WIDTHS, ENTITIES, ROOM, STUDENT, TEXT, Widths, struct
+from roomledger.schema import BIGINT, DEFAULT_WIDTHS, ENTITIES, ROOM, STUDENT, TEXT, Entity, Widths, struct
 from roomledger.store import ROOMS, Load, Store, Table, table_of
 from roomledger.store.tables import ORIGIN
 
@@ -77,17 +77,17 @@ def load_feeds(
     return store.transact(work)
 
 
-def parse_deliveries(deliveries: DataFrame, widths: Widths, scratch: Scratch) -> list[Records]:
+def parse_deliveries(deliveries: Deliveries, widths: Widths, scratch: Scratch) -> list[Records]:
     """The room records and the student records of ``deliveries``, parsed once into ``scratch``."""
 
-    def parse(entity) -> Records:
-        records = delivery_records(deliveries, entity, widths)
+    def parse(entity: Entity) -> Records:
+        records = deliveries.records(entity, widths)
         return records.with_rows(scratch.materialize(records.rows))
 
     return for_each(scratch.spark, parse, ENTITIES)
 
 
-def load_documents(store: Store, deliveries: DataFrame, widths: Widths = DEFAULT_WIDTHS) -> Load:
+def load_documents(store: Store, deliveries: Deliveries, widths: Widths = DEFAULT_WIDTHS) -> Load:
     """Load a backlog of documents record by record, so that a bad record does not void its file.
 
     Bad records go to :data:`QUARANTINE`, and documents that are missing or no JSON array to
@@ -98,11 +98,10 @@ def load_documents(store: Store, deliveries: DataFrame, widths: Widths = DEFAULT
         unreadable = union(
             records.rows.where("status != 'readable'")
             .selectExpr("delivery_id", f"'{records.entity.name}' AS entity", "status")
-            .join(deliveries.selectExpr("delivery_id", f"{records.entity.document_column} AS document"), "delivery_id")
+            .join(deliveries.documents(records.entity), "delivery_id")
             for records in parsed
         )
-        identity = ["delivery_id", "entity"]
-        append_unless_kept(load, UNREADABLE_DOCUMENTS, unreadable.dropDuplicates(identity), identity)
+        append_unless_kept(load, UNREADABLE_DOCUMENTS, unreadable, ["delivery_id", "entity"])
 
     def work(load: Load) -> None:
         parsed = parse_deliveries(deliveries, widths, load.scratch)

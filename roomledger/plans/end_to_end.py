@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from roomledger.operators.documents import Deliveries
 from roomledger.operators.reports import DEFAULT_LIMIT, REPORTS, room_measures
 from roomledger.plans.bulk import load_feeds
 from roomledger.plans.deliveries import load_deliveries, next_delivery_id
@@ -31,14 +32,16 @@ class Output:
     def __post_init__(self) -> None:
         check_arguments(self.out_format, self.reports, self.limit)
 
+    def export(self, measures: DataFrame) -> DataFrame:
+        return export_reports(measures, self.folder, self.out_format, self.reports, self.limit, self.as_of)
+
 
 def report_on(snapshot: Snapshot, output: Output) -> DataFrame:
     """Export the reports on the stored tables and return their rows."""
-    measures = snapshot.per_room(room_measures)
-    return export_reports(measures, output.folder, output.out_format, output.reports, output.limit, output.as_of)
+    return output.export(snapshot.per_room(room_measures))
 
 
-def deliveries_at(store: Store, rooms_path: str, students_path: str) -> DataFrame:
+def deliveries_at(store: Store, rooms_path: str, students_path: str) -> Deliveries:
     """The deliveries in two folders of numbered files. Two single files are the next delivery."""
     single = all(Folder(store.spark, path).is_file() for path in (rooms_path, students_path))
     delivery_id = next_delivery_id(store.snapshot()) if single else None

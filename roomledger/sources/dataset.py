@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from roomledger.operators.documents import Deliveries
 from roomledger.schema import DELIVERIES, REPORT_REQUESTS, ROOM, ROOM_FEED, STUDENT, STUDENT_FEED
 
 
@@ -29,9 +30,13 @@ class Dataset:
         return self._read("students", STUDENT.schema)
 
     @property
-    def deliveries(self) -> DataFrame:
+    def delivery_rows(self) -> DataFrame:
         return self._read("deliveries", DELIVERIES)
 
+    @property
+    def deliveries(self) -> Deliveries:
+        return Deliveries.from_table(self.delivery_rows)
+
     @property
     def room_feed(self) -> DataFrame:
         return self._read("room_feed", ROOM_FEED)

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from roomledger.operators.relational import aggregate
-from roomledger.runtime.scratch import Scratch
 from roomledger.store import Load, Store
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -17,6 +16,7 @@ _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -31,6 +31,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregate combines them
     before the shuffle, and a row is new for as long as all its sightings are in one batch.
+    Materialize a batch before using it twice, since each use would update the state again.
     """
     sightings = aggregate(
         stream.selectExpr("*", "current_timestamp() AS batch_time"),
@@ -72,7 +73,7 @@ def exactly_once(store: Store, work: Callable[[Load, DataFrame], None]) -> Calla
     """A batch handler that commits what ``work`` writes together with the batch's number.
 
     Spark hands a batch over again if it stopped before noting that the batch was done. The number
-    in the store tells whether it was. Each batch reaches ``work`` as a written table.
+    in the store tells whether it was. Such a batch is still run through, to rebuild Spark's state.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -80,11 +81,11 @@ def exactly_once(store: Store, work: Callable[[Load, DataFrame], None]) -> Calla
 
         def once(load: Load) -> None:
             if load.manifest.progress.get(stream, -1) < number:
-                work(load, rows)
+                work(load, batch)
                 load.manifest.progress[stream] = number
+            else:
+                batch.write.format("noop").mode("append").save()
 
-        with Scratch(store.spark) as scratch:
-            rows = scratch.materialize(batch)
-            store.transact(once)
+        store.transact(once)
 
     return handle

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from roomledger.operators.documents import Deliveries
 from roomledger.operators.records import feed_records
 from roomledger.plans.bulk import admit, quarantine
 from roomledger.plans.deliveries import load_deliveries
@@ -27,7 +28,11 @@ def stream_deliveries(
 
     The delivery log gives each id one verdict, which also makes a replayed batch harmless.
     """
-    return start(store, deliveries, name, lambda batch, _: load_deliveries(store, batch, widths), interval)
+
+    def handle(batch: DataFrame, _: int) -> None:
+        load_deliveries(store, Deliveries.from_table(batch), widths)
+
+    return start(store, deliveries, name, handle, interval)
 
 
 def stream_students(

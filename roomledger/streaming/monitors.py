@@ -41,7 +41,8 @@ def stream_hourly_intake(
         "seq", f"{hour_start('sent_at')} AS hour_start", "student_id", f"{FAULTY} AS faulty"
     )
 
-    def work(load: Load, batch: DataFrame) -> None:
+    def work(load: Load, arrivals: DataFrame) -> None:
+        batch = load.scratch.materialize(arrivals)
         stored = stored_ids(load, STUDENTS, "student_id", batch).selectExpr("student_id", "1 AS already_stored")
         gains = lookup(batch, stored, ["student_id"], "left", ["seq"]).selectExpr(
             "hour_start", "1 AS records", "coalesce(already_stored, 0) AS already_stored", "int(faulty) AS faulty"
@@ -77,7 +78,8 @@ def stream_room_waits(
         ]
     ).where("room_id IS NOT NULL AND sent_at IS NOT NULL")
 
-    def work(load: Load, batch: DataFrame) -> None:
+    def work(load: Load, arrivals: DataFrame) -> None:
+        batch = load.scratch.materialize(arrivals)
         announced = batch.where("announces").selectExpr("room_id", "sent_at AS announced_at")
         earlier = restrict(load.read(ROOM_ANNOUNCEMENTS), announced, ["room_id"])
         earliest = aggregate(union([announced, earlier]), ["room_id"], announced_at="min(announced_at)")

@@ -126,6 +126,8 @@ DOCUMENTS = [
     '[{"id": 7.0}, {"id": 7e0}, {"id": true}, {"id": [7]}, {"id": null}, {"id": {"id": 7}}]',
     f'[{{"id": {HIGHEST_ID}}}, {{"id": {HIGHEST_ID + 1}}}, {{"id": {LOWEST_ID}}}, {{"id": "{LOWEST_ID - 1}"}}]',
     '[{"id": 8, "name": 12, "sex": 1, "room": "4B", "birthday": 2003}, {"id": 9, "name": false, "sex": [], "room": 1.5}]',
+    '[{"id": 11, "name": 1.50}, {"id": 12, "name" : 12345678.5 , "sex": 1E2}, {"id": 13, "name": "\\"name\\": 1.0,"}]',
+    '[{"id": 1, "name": 01}]',
     r'[{"\u0069d": 10, "name": "\u00e9\ud83d\ude00\n\/"}]',
 ]
 

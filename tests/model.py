@@ -73,7 +73,7 @@ def check(element, entity):
 def records_of(document, entity):
     """The records of a readable document, else None."""
     try:
-        elements = json.loads(document, parse_constant=int)
+        elements = json.loads(document, parse_float=str, parse_constant=int)
     except (TypeError, ValueError):
         return None
     return [check(element, entity) for element in elements] if isinstance(elements, list) else None

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from roomledger.operators.documents import Deliveries
 from roomledger.schema import DELIVERIES, REPORT_REQUESTS, ROOM, ROOM_FEED, STUDENT, STUDENT_FEED
 from roomledger.sinks.documents import latest_export
 
@@ -93,8 +94,13 @@ def delivery(delivery_id, rooms=(), students=()):
     return (delivery_id, *texts)
 
 
-def deliveries_frame(spark, *rows):
-    return frame(spark, DELIVERIES, rows)
+def deliveries_of(spark, *rows):
+    return Deliveries.from_table(frame(spark, DELIVERIES, rows))
+
+
+def delivery_rows(deliveries):
+    assert deliveries.rooms.count() == deliveries.students.count()
+    return deliveries.rooms.join(deliveries.students.toDF("delivery_id", "students_json"), "delivery_id")
 
 
 def exported_files(spark, folder):

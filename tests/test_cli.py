@@ -38,6 +38,13 @@ def test_two_files_become_four_reports_and_a_second_pair_adds_to_them(spark, run
     assert read(spark, out / "rooms_students_count") == [{"RoomID": 1, "StudentsCount": 2}]
 
 
+def test_two_files_go_into_a_database_and_come_out_as_reports(spark, run, tmp_path):
+    url = f"jdbc:derby:memory:{unique_name('cli')};create=true"
+    given = files(tmp_path, [room(1)], [student(1, 1), student(2, 1, sex="M")])
+    assert run("run-on-database", "--url", url, *given, "--out", tmp_path / "out") == 0
+    assert read(spark, tmp_path / "out" / "gender_mismatch_rooms") == [{"RoomID": 1}]
+
+
 def test_a_voided_delivery_is_dumped_repaired_and_loaded(spark, run, tmp_path):
     assert run("load", *files(tmp_path, [], [student(1, 7)])) == INPUT_REFUSED
     run("export", "delivery_log", "--out", tmp_path / "log")

@@ -10,11 +10,11 @@ from roomledger.plans.deliveries import DELIVERY_LOG, awaiting_repair, load_deli
 from roomledger.schema import Widths
 from tests.datasets import tangled_deliveries
 from tests.model import Tables
-from tests.support import assert_rows, deliveries_frame, delivery, room, student, tuples
+from tests.support import assert_rows, deliveries_of, delivery, delivery_rows, room, student, tuples
 
 
 def load(store, *rows, **options):
-    return load_deliveries(store, deliveries_frame(store.spark, *rows), **options)
+    return load_deliveries(store, deliveries_of(store.spark, *rows), **options)
 
 
 def statuses(loaded):
@@ -75,8 +75,8 @@ def test_a_voided_delivery_keeps_its_verdict_and_its_documents_until_it_is_retri
     load(store, early, broken)
     again = load(store, early, delivery(3, [room(5)]))
     assert statuses(again) == ["bad_student", "rooms_unreadable", "loaded"]
-    assert_rows(awaiting_repair(again), [early, broken])
+    assert_rows(delivery_rows(awaiting_repair(again)), [early, broken])
 
     retried = load_deliveries(store, awaiting_repair(again), retry=True)
     assert statuses(retried) == ["loaded", "rooms_unreadable", "loaded"]
-    assert_rows(awaiting_repair(retried), [broken])
+    assert_rows(delivery_rows(awaiting_repair(retried)), [broken])

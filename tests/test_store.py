@@ -12,7 +12,7 @@ from roomledger.runtime.folders import Folder, Versions, unique_name
 from roomledger.runtime.parallel import for_each
 from roomledger.schema import BIGINT, ROOM, STUDENT, struct
 from roomledger.store import ROOMS, STUDENTS, Load, Store, Table, cluster_by_room, snapshot
-from tests.support import assert_rows, deliveries_frame, delivery, final_plan, frame, room, student, tuples
+from tests.support import assert_rows, deliveries_of, delivery, final_plan, frame, room, student, tuples
 
 
 class Stop(Exception):
@@ -91,7 +91,7 @@ def test_a_load_that_stops_between_its_tables_is_finished_by_the_next_run(spark,
     def stop(table):
         raise Stop
 
-    deliveries = deliveries_frame(spark, delivery(1, [room(1)], [student(5, 1)]))
+    deliveries = deliveries_of(spark, delivery(1, [room(1)], [student(5, 1)]))
     with pytest.raises(Stop):
         load_deliveries(Store(spark, store.namespace, on_append=stop), deliveries)
     assert (ids(store, "rooms"), ids(store, "students")) == ([1], [])
@@ -107,7 +107,7 @@ def test_a_snapshot_is_not_disturbed_by_later_loads_or_layouts(spark, store):
     fill(store)
     earlier = cluster_by_room(store, 4).per_room(room_measures)
     expected = tuples(earlier)
-    load_deliveries(store, deliveries_frame(spark, delivery(1, [room(100)], [student(1000, 3)])))
+    load_deliveries(store, deliveries_of(spark, delivery(1, [room(100)], [student(1000, 3)])))
     cluster_by_room(store, 3)
     assert_rows(earlier.select("*"), expected)
 
@@ -129,7 +129,7 @@ def test_the_loser_of_a_race_starts_over_on_the_winners_rows(spark, store):
 def test_loaders_with_the_same_deliveries_and_ids_add_each_once(spark, store):
     def load(number):
         own = delivery(10 + number, [room(2, name=f"by {number}")], [student(2, 2), student(10 + number, 2)])
-        load_deliveries(Store(spark, store.namespace), deliveries_frame(spark, delivery(1, [room(1)], [student(1, 1)]), own))
+        load_deliveries(Store(spark, store.namespace), deliveries_of(spark, delivery(1, [room(1)], [student(1, 1)]), own))
 
     for_each(spark, load, range(3))
     assert (ids(store, "rooms"), ids(store, "students")) == ([1, 2], [1, 2, 10, 11, 12])
@@ -210,7 +210,7 @@ def test_later_loads_keep_the_layout_and_ordinary_rooms_need_no_shuffle(spark, s
     fill(store)
     cluster_by_room(store, 4)
     newcomers = [student(1000 + number, room_id) for number, room_id in enumerate([7, 3, 100, None, 12])]
-    loaded = load_deliveries(store, deliveries_frame(spark, delivery(1, [room(100)], newcomers)))
+    loaded = load_deliveries(store, deliveries_of(spark, delivery(1, [room(100)], newcomers)))
     assert_rows(loaded.per_room(room_measures), room_measures(loaded.rooms, loaded.students))
 
     sections = []
