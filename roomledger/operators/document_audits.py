@@ -42,7 +42,9 @@ def audit_keys(deliveries: Deliveries) -> DataFrame:
         )
         expected = tuple(entity.json_keys)
         declared = records.sparkSession.sql(f"SELECT explode(array_union(array{expected}, array(NULL))) AS json_key")
-        return union([seen, declared]).selectExpr(f"'{entity.name}' AS entity", "*", f"json_key IN {expected} AS expected")
+        return union([seen, declared]).selectExpr(
+            f"'{entity.name}' AS entity", "*", f"json_key IN {expected} AS expected"
+        )
 
     counts = materialize(
         aggregate(

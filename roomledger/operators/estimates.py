@@ -57,7 +57,8 @@ def birthday_percentiles(students: DataFrame, percentiles: Sequence[int] = PERCE
         f"if({sex} IN ('F', 'M'), {sex}, 'other') AS sex_group", f"{to_micros('birthday')} AS micros"
     )
     ranks = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
-    quantiles = f"map_from_arrays(array({', '.join(map(str, percentiles))}), kll_sketch_get_quantile_bigint(sketch, array({ranks})))"
+    labels = ", ".join(map(str, percentiles))
+    quantiles = f"map_from_arrays(array({labels}), kll_sketch_get_quantile_bigint(sketch, array({ranks})))"
     return (
         aggregate(known, ["sex_group"], students_count="count(*)", sketch=f"kll_sketch_agg_bigint(micros, {KLL_SIZE})")
         .selectExpr("sex_group", "students_count", f"explode({quantiles}) AS (percentile, micros)")

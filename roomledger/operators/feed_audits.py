@@ -41,7 +41,8 @@ def orphan_students(student_feed: DataFrame, students: DataFrame, known_rooms: D
     newcomers = first_per_key(records, ["student_id"], ["seq"]).join(
         students.select("student_id"), "student_id", "left_anti"
     )
-    orphans = materialize(lookup(newcomers.where("room_id IS NOT NULL"), known_rooms, ["room_id"], "left_anti", ["seq"]))
+    placed = newcomers.where("room_id IS NOT NULL")
+    orphans = materialize(lookup(placed, known_rooms, ["room_id"], "left_anti", ["seq"]))
     counts = aggregate(orphans, ["room_id"], orphans_in_room="count(*)")
     return lookup(orphans, counts, ["room_id"], "inner", ["seq"]).select(
         "student_id", "seq", "room_id", "orphans_in_room"

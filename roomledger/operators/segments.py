@@ -37,7 +37,9 @@ def segment_rooms(measures: DataFrame, segments: int = 5, as_of: date | None = N
     if not any(found[f"{name}_scale"] for name in _COORDINATES):
         return rooms.selectExpr("*", "0 AS segment")
 
-    point = [f"({value} - {found[f'{name}_mean']}D) * {found[f'{name}_scale']}D" for name, value in _COORDINATES.items()]
+    point = [
+        f"({value} - {found[f'{name}_mean']}D) * {found[f'{name}_scale']}D" for name, value in _COORDINATES.items()
+    ]
     weighted = aggregate(rooms, ["students_count", "mean_age", "age_difference"], weight="double(count(*))").select(
         array_to_vector(F.expr(f"array({', '.join(point)})")).alias("features"), "weight"
     )

@@ -84,7 +84,10 @@ def check_arguments(out_format: str, names: Sequence[str], limit: int) -> None:
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """Give each request, with its arguments as typed, the ``status`` ``done`` or ``refused``."""
-    limit = rf"CASE WHEN row_limit IS NULL THEN {DEFAULT_LIMIT} WHEN row_limit RLIKE r'\A[0-9]{{1,9}}\z' THEN int(row_limit) END"
+    limit = (
+        f"CASE WHEN row_limit IS NULL THEN {DEFAULT_LIMIT} "
+        r"WHEN row_limit RLIKE r'\A[0-9]{1,9}\z' THEN int(row_limit) END"
+    )
     accepted = f"report IN {REPORTS} AND out_format IN {FORMATS} AND row_limit IS NOT NULL"
     return requests.selectExpr(
         "request_id", "report", f"{limit} AS row_limit", "lower(out_format) AS out_format"

@@ -19,7 +19,8 @@ BOTH_TABLES = both_tables_of("rooms", "students")
 
 REPORT_OBJECTS = f"""
 SELECT report, room_id,
-       concat('{{"RoomID":', room_id, ',"' || {_MEASURE_TAG} || '":' || coalesce(measure::VARCHAR, 'null'), '}}') AS record,
+       concat('{{"RoomID":', room_id, ',"' || {_MEASURE_TAG} || '":' || coalesce(measure::VARCHAR, 'null'), '}}')
+           AS record,
        place
 FROM ({ALL_REPORTS})
 """

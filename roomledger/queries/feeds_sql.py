@@ -114,7 +114,8 @@ FROM student_candidates WHERE orphan AND student_id IS NOT NULL
 """
 
 BIRTHDAYS_IN_UTC = f"""{WITH_BULK_LOAD}
-SELECT seq, CASE WHEN birthday_text IS NULL THEN 'missing' WHEN bad_birthday THEN 'unconvertible' ELSE 'ok' END AS status,
+SELECT seq,
+       CASE WHEN birthday_text IS NULL THEN 'missing' WHEN bad_birthday THEN 'unconvertible' ELSE 'ok' END AS status,
        born AS birthday_utc, if(born IS NULL, NULL, zone) AS offset_minutes
 FROM student_records
 """

@@ -12,7 +12,8 @@ FROM ({profile_of("loaded_rooms", "loaded_students")})
 
 REPORT_CHANGES_AFTER_LOAD = f"""
 SELECT report, room_id,
-       CASE WHEN earlier.report IS NULL THEN 'entered' WHEN later.report IS NULL THEN 'left' ELSE 'changed' END AS change,
+       CASE WHEN earlier.report IS NULL THEN 'entered' WHEN later.report IS NULL THEN 'left'
+            ELSE 'changed' END AS change,
        earlier.measure AS old_measure, later.measure AS new_measure
 FROM ({ALL_REPORTS}) earlier FULL JOIN ({REPORTS_AFTER_LOAD}) later USING (report, room_id)
 WHERE earlier.report IS NULL OR later.report IS NULL OR earlier.measure IS DISTINCT FROM later.measure

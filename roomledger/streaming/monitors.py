@@ -105,7 +105,9 @@ def settle_room_waits(store: Store, longest_wait: timedelta = LONGEST_WAIT) -> L
 
     def work(load: Load) -> None:
         closed = _with_announcements(load, load.read(WAITING_STUDENTS)).selectExpr(
-            "*", f"if({in_time}, 'waited', 'expired') AS status", f"if({in_time}, {gap} DIV 1000000, NULL) AS wait_seconds"
+            "*",
+            f"if({in_time}, 'waited', 'expired') AS status",
+            f"if({in_time}, {gap} DIV 1000000, NULL) AS wait_seconds",
         )
         load.append(ROOM_WAITS, closed)
         load.clear(WAITING_STUDENTS)

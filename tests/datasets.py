@@ -125,7 +125,8 @@ DOCUMENTS = [
     '[{"id": "7"}, {"id": "007"}, {"id": "-7"}, {"id": "+7"}, {"id": " 7"}, {"id": "7\\n"}, {"id": "٧"}, {"id": ""}]',
     '[{"id": 7.0}, {"id": 7e0}, {"id": true}, {"id": [7]}, {"id": null}, {"id": {"id": 7}}]',
     f'[{{"id": {HIGHEST_ID}}}, {{"id": {HIGHEST_ID + 1}}}, {{"id": {LOWEST_ID}}}, {{"id": "{LOWEST_ID - 1}"}}]',
-    '[{"id": 8, "name": 12, "sex": 1, "room": "4B", "birthday": 2003}, {"id": 9, "name": false, "sex": [], "room": 1.5}]',
+    '[{"id": 8, "name": 12, "sex": 1, "room": "4B", "birthday": 2003}]',
+    '[{"id": 9, "name": false, "sex": [], "room": 1.5}]',
     '[{"id": 11, "name": 1.50}, {"id": 12, "name" : 12345678.5 , "sex": 1E2}, {"id": 13, "name": "\\"name\\": 1.0,"}]',
     '[{"id": 1, "name": 01}]',
     r'[{"\u0069d": 10, "name": "\u00e9\ud83d\ude00\n\/"}]',
@@ -165,7 +166,7 @@ def tangled_deliveries(seed, count):
         signed = [entry | {"name": f"{number}.{pos}"} if len(entry) > 1 else entry for pos, entry in enumerate(records)]
         return None if draw.random() < 0.03 else signed
 
-    return [delivery(number * 3 - 20, document(any_room, number), document(any_student, number)) for number in range(count)]
+    return [delivery(n * 3 - 20, document(any_room, n), document(any_student, n)) for n in range(count)]
 
 
 def odd_tables(seed=11):
@@ -177,7 +178,8 @@ def odd_tables(seed=11):
 
     def sent_at():
         usual = datetime(2023, 3, 1) + timedelta(seconds=draw.randrange(25 * 86400), microseconds=draw.randrange(2))
-        return draw.choice([usual] * 12 + [None, datetime(2023, 3, 12, 2, 30), datetime(2023, 3, 13), datetime(1969, 12, 31)])
+        unusual = [None, datetime(2023, 3, 12, 2, 30), datetime(2023, 3, 13), datetime(1969, 12, 31)]
+        return draw.choice([usual] * 12 + unusual)
 
     def with_copies(rows):
         rows = rows + draw.sample(rows, len(rows) // 10) + [rows[len(rows) // 2]] * (len(rows) // 2)
@@ -190,7 +192,12 @@ def odd_tables(seed=11):
         for number in [LOWEST_ID, HIGHEST_ID, *range(-10, 400, 3)]
     ]
     room_feed = [
-        (seq, sent_at(), skewed(50, room_ids[:80]), draw.choice([None, "", "Room #999", "Room #1000", "😀" * 9, " " * 10]))
+        (
+            seq,
+            sent_at(),
+            skewed(50, room_ids[:80]),
+            draw.choice([None, "", "Room #999", "Room #1000", "😀" * 9, " " * 10]),
+        )
         for seq in range(-7, 500, 4)
     ]
     student_feed = [

@@ -17,7 +17,7 @@ def feeds(spark, rooms, students):
     """Feeds of ``(room_id, name)`` and ``(student_id, birthday, room_id)``, numbered as listed."""
     return (
         frame(spark, ROOM_FEED, [(seq, None, *row) for seq, row in enumerate(rooms)]),
-        frame(spark, STUDENT_FEED, [(seq, None, key, born, "S", room, "F") for seq, (key, born, room) in enumerate(students)]),
+        frame(spark, STUDENT_FEED, [(seq, None, *row[:2], "S", row[2], "F") for seq, row in enumerate(students)]),
     )
 
 
@@ -33,7 +33,10 @@ def test_a_correction_replaces_a_bad_record_which_is_kept_as_it_was_sent(spark,
     loaded = bulk.load_feeds(store, *feeds(spark, [(1, "Room")], students))
     assert tuples(loaded.students.select("student_id", "seq")) == [(1, 2)]
     kept = sorted(tuples(loaded.read(bulk.QUARANTINE).select("seq", "reasons", "record")))
-    assert [row[:2] for row in kept] == [(0, "birthday:unconvertible,room_id:unknown_room"), (1, "room_id:unknown_room")]
+    assert [row[:2] for row in kept] == [
+        (0, "birthday:unconvertible,room_id:unknown_room"),
+        (1, "room_id:unknown_room"),
+    ]
     assert json.loads(kept[0][2])["birthday"] == "junk"
 
 
@@ -70,13 +73,14 @@ def test_documents_are_quarantined_record_by_record_and_only_once(store, data, o
     assert_rows(quarantine, Tables.of(odd_dir).load_records(rows))
     assert_rows(
         loaded.read(bulk.UNREADABLE_DOCUMENTS).select("delivery_id", "entity", "document"),
-        [(number, entity, text) for entity in KEYS for number, text, found in documents_of(rows, entity) if found is None],
+        [(key, entity, text) for entity in KEYS for key, text, found in documents_of(rows, entity) if found is None],
     )
     assert not bulk.load_documents(store, data.deliveries).written
 
 
 def test_a_strict_load_commits_when_only_skipped_records_are_bad(spark, store):
-    outcome = bulk.load_feeds_strictly(store, *feeds(spark, [(1, "Room"), (1, "x" * 10)], [(1, None, 1), (1, "junk", 9)]))
+    given = feeds(spark, [(1, "Room"), (1, "x" * 10)], [(1, None, 1), (1, "junk", 9)])
+    outcome = bulk.load_feeds_strictly(store, *given)
     assert outcome.committed and outcome.violations.isEmpty()
     assert_rows(outcome.tally, [("room", 0, 1, 1, 0, True, 1), ("student", 0, 1, 1, 0, True, 1)])
 

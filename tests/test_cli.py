@@ -66,7 +66,9 @@ def test_imported_tables_take_feeds_unless_all_must_be_good(run, sample_dir, cap
     assert "INTO 2 BUCKETS" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("argument", [("--format", "csv"), ("--limit", "-1"), ("--limit", "2.5"), ("--query", "oldest")])
+@pytest.mark.parametrize(
+    "argument", [("--format", "csv"), ("--limit", "-1"), ("--limit", "2.5"), ("--query", "oldest")]
+)
 def test_bad_arguments_are_refused_before_anything_is_made(run, tmp_path, argument):
     with pytest.raises(SystemExit):
         run("report", "--out", tmp_path / "out", *argument)

@@ -60,7 +60,8 @@ def test_crowded_rooms_are_found_and_sparse_ones_are_not(spark, data_dir):
 
 
 def test_crowded_rooms_stand_out_among_far_more_rooms_than_the_sketch_holds(spark):
-    feed = spark.range(1_000_000).selectExpr("CASE WHEN id % 100 = 0 THEN -1 WHEN id % 201 = 0 THEN -2 ELSE id END AS room_id")
+    room_id = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 201 = 0 THEN -2 ELSE id END AS room_id"
+    feed = spark.range(1_000_000).selectExpr(room_id)
     ((room_id, estimate, _),) = tuples(estimates.crowded_rooms(feed))
     assert room_id == -1 and estimate == pytest.approx(10_000, abs=1000)
 
@@ -97,7 +98,8 @@ def test_every_unknown_and_held_out_age_gets_an_estimate_in_range(spark, data_di
     ages = {key: birthday and 2024 - birthday.year for key, birthday, *_ in read_rows(data_dir, "students")}
     training = {key: age for key, age in ages.items() if age is not None and key % 5}
     result = tuples(insights.estimate_missing_ages(spark, data_dir))
-    assert_rows([row[:2] for row in result], [(key, age is not None) for key, age in ages.items() if key not in training])
+    wanted = [(key, age is not None) for key, age in ages.items() if key not in training]
+    assert_rows([row[:2] for row in result], wanted)
     assert all(min(training.values()) <= estimate <= max(training.values()) for *_, estimate in result)
 
 
@@ -126,7 +128,8 @@ def test_segments_are_tight_and_rooms_lie_nearest_their_own(spark, request, data
     points = np.column_stack([age, gap, np.log(size)])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     labels, own = np.unique(segment, return_inverse=True)
-    distances = np.column_stack([((points - points[segment == label].mean(axis=0)) ** 2).sum(axis=1) for label in labels])
+    centres = [points[segment == label].mean(axis=0) for label in labels]
+    distances = np.column_stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
     assert set(labels) <= set(range(5))
     assert (distances.argmin(axis=1) == own).mean() >= 0.95
     assert distances[np.arange(len(own)), own].sum() <= 0.6 * (points**2).sum()

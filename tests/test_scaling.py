@@ -54,7 +54,8 @@ def test_a_split_keeps_every_row_in_consecutive_ranges(spark):
         (reports.gender_mismatch_rooms, {"room_id", "sex"}),
     ],
 )
-def test_a_report_reads_only_its_columns_and_shuffles_each_table_once(spark, sample_dir, without_broadcast, report, columns):
+@pytest.mark.usefixtures("without_broadcast")
+def test_a_report_reads_only_its_columns_and_shuffles_each_table_once(spark, sample_dir, report, columns):
     plan = final_plan(report(spark, sample_dir))
     assert set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: struct<(.*)>", plan)))) == columns
     assert plan.count("Exchange") == 2
@@ -66,7 +67,8 @@ def test_parsing_and_checking_stay_in_the_jvm_and_join_on_keys(spark, sample_dir
 
 
 def test_weekly_rankings_are_cut_before_each_shuffle(spark, sample_dir):
-    assert len(re.findall(r"WindowGroupLimit.*Partial", final_plan(history.age_reports_backfill(spark, sample_dir)))) == 2
+    plan = final_plan(history.age_reports_backfill(spark, sample_dir))
+    assert len(re.findall(r"WindowGroupLimit.*Partial", plan)) == 2
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):

@@ -28,10 +28,17 @@ def fill(store):
     """Forty rooms, of which room 7 holds a third of the students."""
     spark = store.spark
     students = [
-        (number, datetime(1990 + number % 17, 1, 1), "S", (7, number % 45, number % 41 or None)[number % 3], "MF"[number % 2])
+        (
+            number,
+            datetime(1990 + number % 17, 1, 1),
+            "S",
+            (7, number % 45, number % 41 or None)[number % 3],
+            "MF"[number % 2],
+        )
         for number in range(600)
     ]
-    store.import_tables(frame(spark, ROOM.schema, [(n, "Room") for n in range(40)]), frame(spark, STUDENT.schema, students))
+    rooms = [(number, "Room") for number in range(40)]
+    store.import_tables(frame(spark, ROOM.schema, rooms), frame(spark, STUDENT.schema, students))
 
 
 def data_files(tmp_path):
@@ -129,7 +136,8 @@ def test_the_loser_of_a_race_starts_over_on_the_winners_rows(spark, store):
 def test_loaders_with_the_same_deliveries_and_ids_add_each_once(spark, store):
     def load(number):
         own = delivery(10 + number, [room(2, name=f"by {number}")], [student(2, 2), student(10 + number, 2)])
-        load_deliveries(Store(spark, store.namespace), deliveries_of(spark, delivery(1, [room(1)], [student(1, 1)]), own))
+        shared = delivery(1, [room(1)], [student(1, 1)])
+        load_deliveries(Store(spark, store.namespace), deliveries_of(spark, shared, own))
 
     for_each(spark, load, range(3))
     assert (ids(store, "rooms"), ids(store, "students")) == ([1, 2], [1, 2, 10, 11, 12])

@@ -113,7 +113,8 @@ def test_a_room_that_left_a_ranking_returns(spark, store, inbox):
 
 def test_a_room_is_alerted_once_in_the_batch_that_mixes_it(spark, store, inbox, crash_after_commit):
     residents = [(100, None, "S", 1, "M"), (101, None, "S", 2, "M"), (102, None, "S", 2, "F")]
-    store.import_tables(frame(spark, ROOM.schema, [(n, None) for n in range(5)]), frame(spark, STUDENT.schema, residents))
+    rooms = [(number, None) for number in range(5)]
+    store.import_tables(frame(spark, ROOM.schema, rooms), frame(spark, STUDENT.schema, residents))
     start = partial(loads.stream_students, store, inbox.stream, [summaries.refresh_mixed_room_alerts])
 
     def send(first_seq, arrivals):
@@ -139,11 +140,12 @@ def test_hourly_intake_counts_late_records_and_no_copies(spark, store, inbox, cr
     crash_after_commit(start)
     inbox.send([*first, record(4, None), record(5, 9, sent_at=skipped_hour + timedelta(seconds=3599.999999))])
     start().awaitTermination()
-    assert_rows(store.snapshot().read(monitors.HOURLY_INTAKE).drop("load_no"), [(NOON, 3, 2, 2), (skipped_hour, 1, 0, 0)])
+    hours = store.snapshot().read(monitors.HOURLY_INTAKE).drop("load_no")
+    assert_rows(hours, [(NOON, 3, 2, 2), (skipped_hour, 1, 0, 0)])
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
-def test_waits_are_measured_to_the_earliest_announcement_however_late(spark, store, inbox, tmp_path, crash_after_commit):
+def test_waits_end_at_the_earliest_announcement_however_late(spark, store, inbox, tmp_path, crash_after_commit):
     store.import_tables(frame(spark, ROOM.schema, [(0, None)]))
     rooms = Inbox(spark, tmp_path / "rooms", ROOM_FEED)
     start = partial(monitors.stream_room_waits, store, rooms.stream, inbox.stream)
@@ -161,7 +163,8 @@ def test_waits_are_measured_to_the_earliest_announcement_however_late(spark, sto
     announce((2, -1), (3, 60.9), (4, 90000))
     start().awaitTermination()
     monitors.settle_room_waits(store)
-    assert sorted(tuples(monitors.settle_room_waits(store).read(monitors.ROOM_WAITS).select("seq", "status", "wait_seconds"))) == [
+    waits = monitors.settle_room_waits(store).read(monitors.ROOM_WAITS)
+    assert sorted(tuples(waits.select("seq", "status", "wait_seconds"))) == [
         (1, "ready", 0),
         (2, "ready", 0),
         (3, "waited", 60),
