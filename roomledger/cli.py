@@ -53,7 +53,7 @@ _FOLLOWERS = {
 
 
 def _whole_number(text: str) -> int:
-    if not re.fullmatch(r"[0-9]{1,9}", text):
+    if not re.fullmatch(exports.LIMIT_PATTERN, text):
         raise argparse.ArgumentTypeError(f"{text!r} is not a whole number of up to nine digits")
     return int(text)
 

@@ -1,5 +1 @@
-"""Scalar rules, each stated once as Spark SQL.
-
-Every function takes SQL expressions (usually column names) and returns an SQL expression for
-``selectExpr``, ``where`` or ``expr``. None depends on the session's time zone or ANSI mode.
-"""
+"""Scalar rules as Spark columns, each stated once. None depends on the session's time zone or ANSI mode."""

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# ASCII digits, perhaps after a minus sign. Spark's cast alone would also take padding and a plus sign.
+ID_PATTERN = r"\A-?[0-9]+\z"
 # Any character outside the ``Char`` production of XML 1.0.
 XML_FORBIDDEN_PATTERN = r"[^\t\n\r\x{20}-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"
 
 
-def to_id(text: str) -> str:
-    """The 64-bit integer that ASCII digits, perhaps after a minus sign, spell; else null."""
-    return rf"if({text} RLIKE r'\A-?[0-9]+\z', try_cast({text} AS bigint), NULL)"
+def to_id(text: Column) -> Column:
+    """The 64-bit integer that the text spells; null if it spells none."""
+    return F.when(text.rlike(ID_PATTERN), text.try_cast("bigint"))
 
 
-def sex_value(sex: str) -> str:
-    """The form in which sexes are compared: upper case, without trailing spaces."""
-    return f"upper(rtrim({sex}))"
+def longer_than(text: Column, width: int) -> Column:
+    """Whether the text has more than ``width`` characters. They are counted only if its bytes exceed that."""
+    return (F.octet_length(text) > width) & (F.length(text) > width)
 
 
-def fits_xml(*texts: str) -> str:
-    """Whether XML 1.0 can carry all of the texts. Never null."""
-    return f"(concat_ws('', {', '.join(texts)}) NOT RLIKE r'{XML_FORBIDDEN_PATTERN}')"
+def sex_value(sex: Column | str) -> Column:
+    """The form in which sexes are compared: upper case, without trailing spaces."""
+    return F.upper(F.rtrim(sex))
 
 
-def literal(value: str) -> str:
-    """``value`` as a Spark SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def fits_xml(*texts: Column | str) -> Column:
+    """Whether XML 1.0 can carry all of the texts. Never null."""
+    return ~F.concat_ws("", *texts).rlike(XML_FORBIDDEN_PATTERN)

@@ -4,41 +4,45 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # A date, then optionally a time with up to seven decimals and an offset of at most 14 hours.
 BIRTHDAY_PATTERN = (
-    r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(?:[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,7})?"
-    r"(?:Z|[+-](?:(?:0[0-9]|1[0-3]):[0-5][0-9]|14:00))?)?\z"
+    r"\A(?!0000)\d{4}-\d\d-\d\d"
+    r"(?:[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,7})?"
+    r"(?:Z|[+-](?:(?:0\d|1[0-3]):[0-5]\d|14:00))?)?\z"
 )
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def _has_offset(text: str) -> str:
-    return f"(octet_length({text}) > 19 AND substr({text}, -3, 1) = ':')"
+def _has_offset(text: Column) -> Column:
+    return (F.octet_length(text) > len("YYYY-MM-DD hh:mm:ss")) & (F.substring(text, -3, 1) == ":")
 
 
-def _signed_offset(text: str) -> str:
-    return f"(int(substr({text}, -6, 3)) * 60 + int(substr({text}, -6, 1) || substr({text}, -2)))"
+def _trailing_offset(text: Column) -> Column:
+    """The minutes of the ``+hh:mm`` or ``-hh:mm`` that ends the text."""
+    sign = F.when(F.substring(text, -6, 1) == "-", -1).otherwise(1)
+    hours, minutes = F.substring(text, -5, 2).try_cast("int"), F.substring(text, -2, 2).try_cast("int")
+    return sign * (hours * 60 + minutes)
 
 
-def offset_minutes(text: str) -> str:
+def offset_minutes(text: Column) -> Column:
     """The signed UTC offset of convertible birthday text; 0 if it has none."""
-    return f"if({_has_offset(text)}, {_signed_offset(text)}, 0)"
+    return F.when(_has_offset(text), _trailing_offset(text)).otherwise(0)
 
 
-def birthday_to_utc(text: str) -> str:
+def birthday_to_utc(text: Column) -> Column:
     """The moment that birthday text names, cut to microseconds; null if it names none.
 
     Spark's cast alone accepts looser text and drops the offset. An offset can carry a moment out
     of the years 1 to 9999 only from one of those two years, so only they are checked for it.
     """
-    clock = f"try_cast(left({text}, octet_length({text}) - 6) AS timestamp_ntz)"
-    shifted = f"{clock} - INTERVAL '1' MINUTE * {_signed_offset(text)}"
-    return (
-        f"CASE WHEN ({text} RLIKE r'{BIRTHDAY_PATTERN}') IS NOT TRUE THEN NULL "
-        f"WHEN NOT {_has_offset(text)} THEN try_cast({text} AS timestamp_ntz) "
-        f"WHEN left({text}, 4) NOT IN ('0001', '9999') OR year({shifted}) BETWEEN 1 AND 9999 THEN {shifted} END"
-    )
+    clock = F.left(text, F.octet_length(text) - len("+hh:mm")).try_cast("timestamp_ntz")
+    shifted = F.timestamp_add("MINUTE", -_trailing_offset(text), clock)
+    in_range = ~F.substring(text, 1, 4).isin("0001", "9999") | F.year(shifted).between(1, 9999)
+    moment = F.when(~_has_offset(text), text.try_cast("timestamp_ntz")).when(in_range, shifted)
+    return F.when(text.rlike(BIRTHDAY_PATTERN), moment)
 
 
 def as_of_year(as_of: date | None) -> int:
@@ -46,32 +50,35 @@ def as_of_year(as_of: date | None) -> int:
     return (as_of or datetime.now(timezone.utc)).year
 
 
-def age(birthday: str, as_of: date | None = None) -> str:
+def age(birthday: Column | str, as_of: date | None = None) -> Column:
     """The difference of calendar years, not completed years. Negative for a future birth year."""
-    return f"({as_of_year(as_of)} - year({birthday}))"
+    return as_of_year(as_of) - F.year(birthday)
 
 
-def readable_moment(moment: str) -> str:
+def readable_moment(moment: Column) -> Column:
     """``YYYY-MM-DD hh:mm:ss``, with six decimals only if the fraction is not zero."""
-    text = f"string({moment})"
-    return f"if(contains({text}, '.'), rpad({text}, instr({text}, '.') + 6, '0'), {text})"
+    text = moment.cast("string")
+    point = F.instr(text, ".")
+    return F.when(point > 0, F.rpad(text, point + 6, "0")).otherwise(text)
 
 
-def week_start(moment: str) -> str:
+def week_start(moment: Column) -> Column:
     """The Monday of the moment's week. ``date_trunc`` would go through the session's zone."""
-    return f"date_sub(date({moment}), weekday(date({moment})))"
+    day = moment.cast("date")
+    return F.date_sub(day, F.weekday(day))
 
 
-def hour_start(moment: str) -> str:
+def hour_start(moment: Column) -> Column:
     """The start of the moment's clock hour."""
-    return f"(cast(date({moment}) AS timestamp_ntz) + make_dt_interval(0, hour({moment})))"
+    return F.timestamp_add("HOUR", F.hour(moment), moment.cast("date").cast("timestamp_ntz"))
 
 
-def to_micros(moment: str) -> str:
+def to_micros(moment: Column) -> Column:
     """Microseconds since 1970, exactly."""
-    return f"bigint(cast({moment} - {_EPOCH} AS decimal(19, 6)) * 1000000)"
+    seconds = (moment - F.expr(_EPOCH)).cast("decimal(19, 6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
-def from_micros(micros: str) -> str:
+def from_micros(micros: Column) -> Column:
     """The inverse of :func:`to_micros`."""
-    return f"({_EPOCH} + INTERVAL '0.000001' SECOND * bigint({micros}))"
+    return F.timestamp_add("MICROSECOND", micros.cast("bigint"), F.expr(_EPOCH))

@@ -7,31 +7,38 @@ faultless and, for a student, names no room or a known one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from roomledger.operators.records import FAULTLESS, FAULTY, Records
-from roomledger.operators.relational import aggregate, first_per_key, lookup, union
+from roomledger.operators.records import FAULTLESS, FAULTY, Records, entity_label
+from roomledger.operators.relational import first_per_key, lookup, union
 from roomledger.runtime.scratch import materialize
 
 
-def check_rooms(students: Records, rooms: DataFrame) -> Records:
-    """Add the fault ``unknown_room`` where a student's room is not among the distinct ``rooms``."""
+def unknown_room_fault(students: Records) -> str:
+    return f"{students.fields['room_id']}:unknown_room"
+
+
+def check_rooms(students: Records, rooms: DataFrame, drawn_from: DataFrame | None = None) -> Records:
+    """Add the fault ``unknown_room`` where a student's room is not among the distinct ``rooms``.
+
+    ``drawn_from`` is passed on to :func:`~roomledger.operators.relational.lookup`.
+    """
     known = rooms.selectExpr("room_id", "true AS room_known")
-    fault = f"if(room_id IS NOT NULL AND room_known IS NULL, '{_unknown_room(students)}', NULL)"
-    flagged = lookup(students.rows, known, ["room_id"], "left", students.origin)
-    return students.with_rows(
-        flagged.selectExpr("* EXCEPT (faults, room_known)", f"concat_ws(',', nullif(faults, ''), {fault}) AS faults")
-    )
+    flagged = lookup(students.rows, known, ["room_id"], "left", students.origin, drawn_from)
+    extended = F.concat_ws(",", "faults", F.lit(unknown_room_fault(students)))
+    faults = F.when(F.isnotnull("room_id") & F.isnull("room_known"), extended).otherwise(F.col("faults"))
+    return students.with_rows(flagged.withColumn("faults", faults).drop("room_known"))
 
 
-def _unknown_room(records: Records) -> str:
-    return f"{records.fields['room_id']}:unknown_room"
+def room_ids(*sources: DataFrame) -> DataFrame:
+    """The distinct ``room_id`` values of all sources."""
+    return union(source.select("room_id") for source in sources).distinct()
 
 
 def _first_unstored(records: Records, stored: DataFrame) -> DataFrame:
     """Reducing first leaves one row per id, partitioned by id, so the join needs no new shuffle."""
-    key = records.entity.key
-    firsts = first_per_key(records.rows.where(f"{key} IS NOT NULL"), [key], records.origin)
-    return firsts.join(stored.select(key), key, "left_anti")
+    firsts = first_per_key(records.rows.where(F.isnotnull(records.key)), [records.key], records.origin)
+    return firsts.join(stored.select(records.key), records.key, "left_anti")
 
 
 def additions(records: Records, stored: DataFrame) -> DataFrame:
@@ -39,61 +46,55 @@ def additions(records: Records, stored: DataFrame) -> DataFrame:
     return _first_unstored(records.with_rows(records.rows.where(FAULTLESS).drop("faults", "as_sent")), stored)
 
 
-def bulk_additions(
-    rooms: Records, students: Records, stored_rooms: DataFrame, stored_students: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The rooms and the students that one load would add. All rooms come before any student."""
-    new_rooms = additions(rooms, stored_rooms)
-    return new_rooms, additions(check_rooms(students, union([stored_rooms, new_rooms])), stored_students)
+def known_rooms(rooms: Records, stored_rooms: DataFrame) -> DataFrame:
+    """The ids of the rooms that exist once ``rooms`` are loaded: the stored ones and all with a faultless record."""
+    return room_ids(stored_rooms, rooms.rows.where(FAULTLESS))
 
 
 def candidates(records: Records, stored: DataFrame) -> Records:
     """What a strict load checks: records without an id, and the first record of each unstored id."""
-    without_id = records.rows.where(f"{records.entity.key} IS NULL").distinct()
+    without_id = records.rows.where(F.isnull(records.key)).distinct()
     return records.with_rows(union([_first_unstored(records, stored), without_id]))
 
 
-def mentioned_rooms(incoming_rooms: DataFrame, stored_rooms: DataFrame) -> DataFrame:
-    """The distinct rooms that a strict load counts on: stored, or in any record, faulty or not."""
-    return union([stored_rooms.select("room_id"), incoming_rooms.select("room_id")]).distinct()
+def unacceptable(records: Records) -> DataFrame:
+    """The records that have a fault, each once."""
+    return records.rows.where(FAULTY).select(*records.origin, *records.entity.columns, "faults", "as_sent").distinct()
 
 
-def rejections(records: Records, stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The unacceptable records whose id was neither stored nor added before they came.
+def claims(records: Records, stored: DataFrame, added: DataFrame) -> DataFrame:
+    """Each id that the table holds after a load, with the origin it was ``added_at``; null if stored before."""
+    added_at = F.struct(*records.origin).alias("added_at")
+    return union([stored.select(records.key), added.select(records.key, added_at)])
+
+
+def rejections(bad: Records, claimed: DataFrame) -> DataFrame:
+    """Those of the :func:`unacceptable` records whose id had no :func:`claims` entry yet when they came.
 
     One row per record: ``entity``, ``entity_id``, its origin, ``reasons`` and the ``record`` as JSON.
     """
-    entity, origin = records.entity, ", ".join(records.origin)
-    present = union(
-        [
-            stored.selectExpr(entity.key, "true AS stored"),
-            added.selectExpr(entity.key, f"struct({origin}) AS added_at"),
-        ]
-    )
-    typed = ", ".join(f"'{records.fields[column]}', string({column})" for column in entity.columns)
+    texts = F.struct(*(F.col(column).cast("string").alias(bad.fields[column]) for column in bad.entity.columns))
     return (
-        lookup(records.rows.where(FAULTY), present, [entity.key], "left", records.origin)
-        .where(f"stored IS NULL AND (added_at IS NULL OR added_at > struct({origin}))")
-        .selectExpr(
-            f"'{entity.name}' AS entity",
-            f"{entity.key} AS entity_id",
-            *records.origin,
-            "faults AS reasons",
-            f"coalesce(as_sent, to_json(named_struct({typed}))) AS record",
+        lookup(bad.rows, claimed.withColumn("claimed", F.lit(True)), [bad.key], "left", bad.origin)
+        .where(F.isnull("claimed") | (F.col("added_at") > F.struct(*bad.origin)))
+        .select(
+            entity_label(bad.entity),
+            F.col(bad.key).alias("entity_id"),
+            *bad.origin,
+            F.col("faults").alias("reasons"),
+            F.coalesce("as_sent", F.to_json(texts)).alias("record"),
         )
-        .distinct()
     )
 
 
 def violations(records: Records) -> DataFrame:
     """One row per record and broken field: ``entity``, origin, ``field``, ``entity_id``, ``fault``."""
-    broken = records.rows.selectExpr("*", "explode(split(nullif(faults, ''), ',')) AS finding")
-    return broken.selectExpr(
-        f"'{records.entity.name}' AS entity",
+    return records.rows.withColumn("finding", F.explode(F.split("faults", ","))).select(
+        entity_label(records.entity),
         *records.origin,
-        "substring_index(finding, ':', 1) AS field",
-        f"{records.entity.key} AS entity_id",
-        "substring_index(finding, ':', -1) AS fault",
+        F.substring_index("finding", ":", 1).alias("field"),
+        F.col(records.key).alias("entity_id"),
+        F.substring_index("finding", ":", -1).alias("fault"),
     )
 
 
@@ -103,14 +104,20 @@ def outcomes(feed: Records, stored: DataFrame) -> DataFrame:
     ``outcome`` is the first that applies of ``stored``, ``added``, ``repeat`` (an earlier record of
     its id was added), ``faulty`` and ``unknown_room``.
     """
-    key = feed.entity.key
-    checked = materialize(feed.rows.select("seq", key, "faults").distinct())
-    claims = union([stored.select(key), checked.where(FAULTLESS)])
-    owners = aggregate(claims, [key], stored="bool_or(seq IS NULL)", added_seq="min(seq)")
-    return lookup(checked, owners, [key], "left", ["seq"]).selectExpr(
-        f"'{feed.entity.name}' AS entity",
-        "seq",
-        f"{key} AS entity_id",
-        "CASE WHEN stored THEN 'stored' WHEN added_seq = seq THEN 'added' WHEN added_seq < seq THEN 'repeat' "
-        f"WHEN faults = '{_unknown_room(feed)}' THEN 'unknown_room' ELSE 'faulty' END AS outcome",
+    checked = materialize(feed.rows.select("seq", feed.key, "faults").distinct())
+    owners = (
+        union([stored.select(feed.key), checked.where(FAULTLESS)])
+        .groupBy(feed.key)
+        .agg(F.bool_or(F.isnull("seq")).alias("stored"), F.min("seq").alias("added_seq"))
+    )
+    seq, added_seq = F.col("seq"), F.col("added_seq")
+    outcome = (
+        F.when(F.col("stored"), "stored")
+        .when(added_seq == seq, "added")
+        .when(added_seq < seq, "repeat")
+        .when(F.col("faults") == unknown_room_fault(feed), "unknown_room")
+        .otherwise("faulty")
+    )
+    return lookup(checked, owners, [feed.key], "left", ["seq"]).select(
+        entity_label(feed.entity), "seq", F.col(feed.key).alias("entity_id"), outcome.alias("outcome")
     )

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from roomledger.functions.times import age
-from roomledger.operators.relational import aggregate, lookup, union
+from roomledger.operators.relational import lookup, union
 
 # Students whose id is a multiple of this are held out of training, to measure the error.
 HOLD_OUT_EVERY = 5
@@ -15,12 +16,8 @@ HOLD_OUT_EVERY = 5
 
 def examples(students: DataFrame, as_of: date | None = None) -> DataFrame:
     """``student_id``, ``room_id``, ``age`` and whether the student is ``held_out``."""
-    return students.selectExpr(
-        "student_id",
-        "room_id",
-        f"{age('birthday', as_of)} AS age",
-        f"birthday IS NOT NULL AND pmod(student_id, {HOLD_OUT_EVERY}) = 0 AS held_out",
-    )
+    held_out = F.isnotnull("birthday") & (F.col("student_id") % HOLD_OUT_EVERY == 0)
+    return students.select("student_id", "room_id", age("birthday", as_of).alias("age"), held_out.alias("held_out"))
 
 
 def fit(labelled: DataFrame) -> DataFrame:
@@ -31,24 +28,31 @@ def fit(labelled: DataFrame) -> DataFrame:
     median is taken. Medians come from a histogram, so a crowded room has one row per age.
     """
     training = labelled.where("age IS NOT NULL AND NOT held_out")
-    overall = training.selectExpr("median(age)").first()[0]
-    prior = f"double({'NULL' if overall is None else overall})"
-    histogram = aggregate(training.where("room_id IS NOT NULL"), ["room_id", "age"], students="count(*)").selectExpr(
-        "*",
-        "sum(students) OVER (PARTITION BY room_id ORDER BY age) AS up_to",
-        "sum(students) OVER (PARTITION BY room_id) AS total",
+    overall = F.lit(training.select(F.median("age")).first()[0]).cast("double")
+
+    room = Window.partitionBy("room_id")
+    histogram = (
+        training.where("room_id IS NOT NULL")
+        .groupBy("room_id", "age")
+        .count()
+        .withColumns({"up_to": F.sum("count").over(room.orderBy("age")), "total": F.sum("count").over(room)})
     )
-    lower, upper = "min(if(2 * up_to >= total, age, NULL))", "min(if(2 * up_to > total, age, NULL))"
-    per_room = aggregate(histogram, ["room_id"], typical_age=f"greatest({lower}, least({upper}, {prior}))")
-    return union([per_room, labelled.sparkSession.sql(f"SELECT {prior} AS typical_age")])
+    lower_middle = F.min(F.when(F.expr("2 * up_to >= total"), F.col("age")))
+    upper_middle = F.min(F.when(F.expr("2 * up_to > total"), F.col("age")))
+    typical_age = F.greatest(lower_middle, F.least(upper_middle, overall))
+    per_room = histogram.groupBy("room_id").agg(typical_age.alias("typical_age"))
+    return union([per_room, labelled.sparkSession.range(1, numPartitions=1).select(overall.alias("typical_age"))])
 
 
 def estimate(labelled: DataFrame, model: DataFrame) -> DataFrame:
     """The students that training did not see, with ``estimated_age`` and the ``baseline_age``."""
-    overall = model.where("room_id IS NULL").first().typical_age
-    prior = f"double({'NULL' if overall is None else overall})"
-    return lookup(labelled.where("held_out OR age IS NULL"), model, ["room_id"], "left", ["student_id"]).selectExpr(
-        "student_id", "held_out", f"coalesce(typical_age, {prior}) AS estimated_age", f"{prior} AS baseline_age", "age"
+    overall = F.lit(model.where("room_id IS NULL").first().typical_age).cast("double")
+    return lookup(labelled.where("held_out OR age IS NULL"), model, ["room_id"], "left", ["student_id"]).select(
+        "student_id",
+        "held_out",
+        F.coalesce("typical_age", overall).alias("estimated_age"),
+        overall.alias("baseline_age"),
+        "age",
     )
 
 

@@ -5,66 +5,70 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomledger.functions.text import to_id
 from roomledger.operators import admission
-from roomledger.operators.documents import IS_RECORD, Deliveries, document_elements, text_of
-from roomledger.operators.records import Records
-from roomledger.operators.relational import aggregate, union
+from roomledger.operators.documents import IS_RECORD, IS_UNREADABLE, Deliveries, document_elements, text_of
+from roomledger.operators.records import Records, entity_label
+from roomledger.operators.relational import union
 from roomledger.runtime.scratch import materialize
-from roomledger.schema import ENTITIES, Entity
+from roomledger.schema import ENTITIES
 
 
 def check_documents(deliveries: Deliveries) -> DataFrame:
     """Each document's ``status`` and, if it is readable, how many records and ids it holds."""
-
-    def check(entity: Entity) -> DataFrame:
-        counts = {
-            "records": "count(pos)",
-            "without_id": f"count(pos) - count({entity.key})",
-            "distinct_ids": f"count(DISTINCT {entity.key})",
-        }
-        return aggregate(
-            deliveries.records(entity).rows.selectExpr("*", f"'{entity.name}' AS entity"),
-            ["delivery_id", "entity", "status"],
-            **{name: f"if(status = 'readable', {count}, NULL)" for name, count in counts.items()},
-        )
-
-    return union(map(check, ENTITIES))
+    counts = {
+        "records": F.count("pos"),
+        "without_id": F.count("pos") - F.count("id"),
+        "distinct_ids": F.count_distinct("id"),
+    }
+    return (
+        document_elements(deliveries.rows)
+        .withColumn("id", to_id(text_of("id")))
+        .groupBy("delivery_id", "entity", "status")
+        .agg(*(F.when(~F.expr(IS_UNREADABLE), count).alias(name) for name, count in counts.items()))
+    )
 
 
 def audit_keys(deliveries: Deliveries) -> DataFrame:
-    """For each key that is expected or occurs: how many records give it a value, a null or nothing."""
-
-    def sightings(entity: Entity) -> DataFrame:
-        """Every record also reports the null key, so that the same pass counts the records."""
-        records = document_elements(deliveries.documents(entity)).where(IS_RECORD)
-        seen = records.selectExpr("*", "explode(array_union(keys, array(NULL))) AS json_key").selectExpr(
-            "json_key", f"{text_of('json_key')} IS NOT NULL AS filled"
-        )
-        expected = tuple(entity.json_keys)
-        declared = records.sparkSession.sql(f"SELECT explode(array_union(array{expected}, array(NULL))) AS json_key")
-        return union([seen, declared]).selectExpr(
-            f"'{entity.name}' AS entity", "*", f"json_key IN {expected} AS expected"
-        )
+    """For each key that is expected or occurs: how many records give it a value, a null or nothing.
 
+    Every record also reports the null key, so that the same pass counts the records of each entity.
+    """
+    sightings = (
+        document_elements(deliveries.rows)
+        .where(IS_RECORD)
+        .withColumn("json_key", F.explode(F.array_union("keys", F.lit([None]))))
+        .select("entity", "json_key", F.isnotnull(text_of(F.col("json_key"))).alias("filled"))
+    )
+    one_row = deliveries.rows.sparkSession.sql("SELECT true AS declared")
+    declarations = (
+        one_row.select("*", entity_label(entity), F.explode(F.lit([*entity.json_keys, None])).alias("json_key"))
+        for entity in ENTITIES
+    )
     counts = materialize(
-        aggregate(
-            union(map(sightings, ENTITIES)),
-            ["entity", "json_key", "expected"],
-            with_value="count_if(filled)",
-            with_null="count_if(NOT filled)",
+        union([sightings, *declarations])
+        .groupBy("entity", "json_key")
+        .agg(
+            (F.count("declared") > 0).alias("expected"),
+            F.count_if("filled").alias("with_value"),
+            F.count_if(~F.col("filled")).alias("with_null"),
         )
     )
     one_total_per_entity = counts.where("json_key IS NULL").selectExpr("entity", "with_null AS records")
     return (
         counts.where("json_key IS NOT NULL")
         .join(F.broadcast(one_total_per_entity), "entity")
-        .selectExpr("* EXCEPT (records)", "records - with_value - with_null AS absent")
+        .withColumn("absent", F.expr("records - with_value - with_null"))
+        .drop("records")
     )
 
 
 def dry_run(rooms: Records, students: Records, stored_rooms: DataFrame, stored_students: DataFrame) -> DataFrame:
     """Every constraint that the new records would break if all of them were one load."""
+    new_rooms = admission.candidates(rooms.keeping(), stored_rooms)
     new_students = admission.check_rooms(
-        admission.candidates(students, stored_students), admission.mentioned_rooms(rooms.rows, stored_rooms)
+        admission.candidates(students.keeping("room_id"), stored_students),
+        admission.room_ids(rooms.rows, stored_rooms),
+        drawn_from=students.rows,
     )
-    return union(map(admission.violations, (admission.candidates(rooms, stored_rooms), new_students)))
+    return union([admission.violations(new_rooms), admission.violations(new_students)])

@@ -6,96 +6,120 @@ A *delivery* is a rooms document and a students document that were sent together
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import secrets
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from roomledger.operators.records import Records, check_records
-from roomledger.schema import DEFAULT_WIDTHS, ENTITIES, ROOM, Entity, Widths
+from roomledger.operators.records import Records, check_records, entity_label
+from roomledger.operators.relational import union
+from roomledger.schema import DEFAULT_WIDTHS, ENTITIES, Entity, Widths
 
 IS_RECORD = "pos IS NOT NULL"
+IS_UNREADABLE = "status != 'readable'"
 
-_STRICT_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
-)
-# A number given as a name or a sex. Quoting it keeps its text, which the parser would reformat.
-_NUMBER_AS_TEXT = r"""("(?:name|sex)"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])"""
+_OBJECT = "map<string, string>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+# A word that no sender can know.
+_SEAL = f"seal_{secrets.token_hex(12)}"
+
+# The keys of the text fields, and what follows a key whose value is a JSON number.
+_TEXT_KEYS = ("name", "sex")
+_NUMBER_VALUE = r"(\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])"
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Two tables of ``delivery_id`` and ``document``, each with exactly one row for every delivery."""
+    """``rows`` has ``delivery_id``, ``entity`` and ``document``: one row for each document of each delivery."""
 
-    rooms: DataFrame
-    students: DataFrame
+    rows: DataFrame
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Deliveries:
         """From rows of ``delivery_id``, ``rooms_json`` and ``students_json``, which may be repeated."""
-        halves = (table.selectExpr("delivery_id", f"{entity.document_column} AS document") for entity in ENTITIES)
-        return cls(*(half.dropDuplicates(["delivery_id"]) for half in halves))
+        documents = union(
+            table.select("delivery_id", entity_label(entity), F.col(entity.document_column).alias("document"))
+            for entity in ENTITIES
+        )
+        return cls(documents.dropDuplicates(["delivery_id", "entity"]))
 
     def documents(self, entity: Entity) -> DataFrame:
-        return self.rooms if entity is ROOM else self.students
+        return self.rows.where(F.col("entity") == entity.name).drop("entity")
 
     def records(self, entity: Entity, widths: Widths = DEFAULT_WIDTHS) -> Records:
         return document_records(self.documents(entity), entity, widths)
 
-    def select(self, choose: Callable[[DataFrame], DataFrame]) -> Deliveries:
-        """The deliveries that ``choose``, a filter on ``delivery_id``, keeps."""
-        return Deliveries(choose(self.rooms), choose(self.students))
+    def among(self, listed: DataFrame) -> Deliveries:
+        """The deliveries whose ``delivery_id`` is in ``listed``."""
+        return self._filtered(listed, "left_semi")
+
+    def without(self, listed: DataFrame) -> Deliveries:
+        """The deliveries whose ``delivery_id`` is not in ``listed``."""
+        return self._filtered(listed, "left_anti")
+
+    def _filtered(self, listed: DataFrame, how: str) -> Deliveries:
+        # Joining on both keys reuses the shuffle that dropped the repeats, so no document moves twice.
+        entities = F.explode(F.lit([entity.name for entity in ENTITIES])).alias("entity")
+        return Deliveries(self.rows.join(listed.select("delivery_id", entities), ["delivery_id", "entity"], how))
 
 
-def _parse_framed(text: str, element_type: str) -> str:
-    """Parse ``text`` as the middle one of three arrays.
+def _with_numbers_quoted(document: Column) -> Column:
+    """Quote the numbers that are given as text fields. The parser would turn a room name 1.50 into 1.5."""
+    for key in _TEXT_KEYS:
+        document = F.regexp_replace(document, f'"{key}"{_NUMBER_VALUE}', f'"{key}"$1"$2"')
+    return document
 
-    ``from_json`` stops after the first value and would accept ``[1] junk``. Inside a frame, any
-    excess breaks the syntax or displaces the outer arrays, which hold the document's own hash.
+
+def _parse_sealed(document: Column, element_type: str) -> Column:
+    """Parse ``{"<seal>": [<document>, [{"<seal>": 0}]]}``; :func:`_unsealed` takes the document out again.
+
+    ``from_json`` stops after the first value and would accept ``[1] junk``. Inside this frame, any
+    excess breaks the syntax or displaces the closing seal.
     """
-    framed = f"""concat('{{"parts":[[{{"seal":', seal, '}}],', {text}, ',[{{"seal":', seal, '}}]]}}')"""
-    return f"from_json({framed}, 'parts array<array<{element_type}>>, error string', {_STRICT_JSON})"
+    framed = F.concat(F.lit(f'{{"{_SEAL}": ['), document, F.lit(f', [{{"{_SEAL}": 0}}]]}}'))
+    return F.from_json(framed, f"{_SEAL} array<array<{element_type}>>, error string", _STRICT_JSON)
 
 
-def _intact(frame: str) -> str:
-    sealed = " AND ".join(f"contains(string(get({frame}.parts, {end})), seal)" for end in (0, 2))
-    return f"({frame}.error IS NULL AND size({frame}.parts) = 3 AND {sealed}) IS TRUE"
+def _unsealed(frame: str) -> Column:
+    """The elements of the document in the column ``frame``; null unless all of it was one array."""
+    parts = F.col(f"{frame}.{_SEAL}")
+    sealed = (F.size(parts) == 2) & F.get(parts, 1).cast("string").contains(_SEAL)
+    return F.when(F.isnull(f"{frame}.error") & sealed, F.get(parts, 0))
+
+
+def _object_or_null(text: Column, shape: Column) -> Column:
+    """An element as a map, if it is an object. ``shape`` is its text with all escapes blanked.
+
+    That tells an object from a string which spells one: only the object still holds quotes.
+    """
+    return F.when(shape.like('{%"%'), F.from_json(text, _OBJECT))
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Replace the column ``document`` by its ``status`` and its ``elements``.
 
     ``status`` is ``missing``, ``unreadable`` or ``readable``. An element is a map from key to text,
-    or null if it is no object. An array of objects is parsed once. Any other array is parsed again
-    element by element. There, a copy with its escapes blanked tells an object from a string that
-    spells one: only the object still holds quotes.
+    or null if it is no object. An array of objects is parsed once. Only a document that fails
+    there is parsed again, element by element.
     """
     kept = [column for column in documents.columns if column != "document"]
-    quoted = f"""regexp_replace(document, r'{_NUMBER_AS_TEXT}', '$1"$2"')"""
-    blanked = r"regexp_replace(document, r'\\.', '_')"
-    one_by_one = (
-        "zip_with(texts.parts[1], shapes.parts[1], (text, shape) -> "
-        """if(startswith(shape, '{') AND contains(shape, '"'), from_json(text, 'map<string,string>'), NULL))"""
-    )
+    document = F.col("document")
+    unparsed = F.when(F.isnull("objects"), document)
+    one_by_one = F.zip_with(_unsealed("texts"), _unsealed("shapes"), _object_or_null)
+    status = F.when(F.isnull(document), "missing").when(F.isnull("elements"), "unreadable").otherwise("readable")
     return (
-        documents.selectExpr(*kept, f"{quoted} AS document", "string(xxhash64(document)) AS seal")
-        .selectExpr("*", f"{_parse_framed('document', 'map<string,string>')} AS objects")
-        .selectExpr("*", f"{_intact('objects')} AS all_objects")
-        .selectExpr(
-            "*",
-            f"if(all_objects, NULL, {_parse_framed('document', 'string')}) AS texts",
-            f"if(all_objects, NULL, {_parse_framed(blanked, 'string')}) AS shapes",
-        )
-        .selectExpr(
-            *kept,
-            "document IS NULL AS missing",
-            f"CASE WHEN all_objects THEN objects.parts[1] WHEN {_intact('texts')} THEN {one_by_one} END AS elements",
-        )
-        .selectExpr(
-            *kept,
-            "CASE WHEN missing THEN 'missing' WHEN elements IS NULL THEN 'unreadable' ELSE 'readable' END AS status",
-            "elements",
+        documents.withColumn("document", _with_numbers_quoted(document))
+        .withColumn("frame", _parse_sealed(document, _OBJECT))
+        .withColumn("objects", _unsealed("frame"))
+        .withColumns(
+            {
+                "texts": _parse_sealed(unparsed, "string"),
+                "shapes": _parse_sealed(F.regexp_replace(unparsed, r"\\.", "_"), "string"),
+            }
         )
+        .withColumn("elements", F.coalesce("objects", one_by_one))
+        .select(*kept, status.alias("status"), "elements")
     )
 
 
@@ -105,19 +129,19 @@ def document_elements(documents: DataFrame) -> DataFrame:
     In that order a search finds the last value of a key that is given twice. A document without
     records keeps one row, with a null ``pos``, so that its ``status`` is not lost.
     """
-    parsed = parse_documents(documents)
-    kept = [column for column in parsed.columns if column != "elements"]
-    return parsed.selectExpr(*kept, "posexplode_outer(elements) AS (pos, element)").selectExpr(
-        *kept,
-        "pos",
-        "coalesce(reverse(map_keys(element)), array()) AS keys",
-        "reverse(map_values(element)) AS texts",
+    element = F.col("element")
+    keys, texts = F.coalesce(F.reverse(F.map_keys(element)), F.array()), F.reverse(F.map_values(element))
+    return (
+        parse_documents(documents)
+        .select("*", F.posexplode_outer("elements").alias("pos", "element"))
+        .withColumns({"keys": keys, "texts": texts})
+        .drop("elements", "element")
     )
 
 
-def text_of(key: str) -> str:
-    """The text under a key of a row of :func:`document_elements`; null if absent or JSON null."""
-    return f"get(texts, int(array_position(keys, {key})) - 1)"
+def text_of(key: Column | str) -> Column:
+    """The text under a JSON key in a row of :func:`document_elements`; null if absent or JSON null."""
+    return F.get("texts", F.array_position("keys", key) - 1)
 
 
 def document_records(documents: DataFrame, entity: Entity, widths: Widths = DEFAULT_WIDTHS) -> Records:
@@ -126,11 +150,6 @@ def document_records(documents: DataFrame, entity: Entity, widths: Widths = DEFA
     Rows also carry their document's ``status``. Those that do not meet :data:`IS_RECORD` stand
     for a document without records.
     """
-    elements = document_elements(documents)
-    raw = elements.selectExpr(
-        "* EXCEPT (keys, texts)",
-        *(f"{text_of(repr(key))} AS {column}" for key, column in entity.json_keys.items()),
-        *(f"array_contains(keys, {key!r}) AS has_{column}" for key, column in entity.json_keys.items()),
-    )
     fields = {column: key for key, column in entity.json_keys.items()}
-    return check_records(raw, entity, ("delivery_id", "pos"), fields, widths)
+    raw = document_elements(documents).withColumns({column: text_of(fields[column]) for column in entity.columns})
+    return check_records(raw.drop("texts"), entity, ("delivery_id", "pos"), fields, widths)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from roomledger.functions.text import sex_value
 from roomledger.functions.times import from_micros, to_micros
-from roomledger.operators.relational import aggregate, union
+from roomledger.operators.relational import top_counts, union
 
 # 2^15 registers give a standard error of about 0.6%.
 HLL_PRECISION = 15
@@ -25,24 +26,23 @@ _HEADER_WORD = -1
 
 def distinct_ids_by_day(student_feed: DataFrame) -> DataFrame:
     """Rows and estimated distinct students and rooms per day, for ``unknown`` days and for ``all``."""
-    daily = aggregate(
-        student_feed.selectExpr("date(sent_at) AS day", "student_id", "room_id"),
-        ["day"],
-        feed_rows="count(*)",
-        students=f"hll_sketch_agg(student_id, {HLL_PRECISION})",
-        rooms=f"hll_sketch_agg(room_id, {HLL_PRECISION})",
+    daily = student_feed.groupBy(F.col("sent_at").cast("date").alias("day")).agg(
+        F.count("*").alias("feed_rows"),
+        F.hll_sketch_agg("student_id", HLL_PRECISION).alias("students"),
+        F.hll_sketch_agg("room_id", HLL_PRECISION).alias("rooms"),
     )
-    overall = daily.selectExpr(
-        "'all' AS sent_day",
-        "coalesce(sum(feed_rows), 0) AS feed_rows",
-        "hll_union_agg(students) AS students",
-        "hll_union_agg(rooms) AS rooms",
+    overall = daily.select(
+        F.lit("all").alias("sent_day"),
+        F.zeroifnull(F.sum("feed_rows")).alias("feed_rows"),
+        F.hll_union_agg("students").alias("students"),
+        F.hll_union_agg("rooms").alias("rooms"),
     )
-    return union([daily.selectExpr("coalesce(string(day), 'unknown') AS sent_day", "*"), overall]).selectExpr(
+    named_days = daily.withColumn("sent_day", F.coalesce(F.col("day").cast("string"), F.lit("unknown")))
+    return union([named_days, overall]).select(
         "sent_day",
         "feed_rows",
-        "hll_sketch_estimate(students) AS distinct_students",
-        "hll_sketch_estimate(rooms) AS distinct_rooms",
+        F.hll_sketch_estimate("students").alias("distinct_students"),
+        F.hll_sketch_estimate("rooms").alias("distinct_rooms"),
     )
 
 
@@ -50,19 +50,19 @@ def birthday_percentiles(students: DataFrame, percentiles: Sequence[int] = PERCE
     """Estimated birthday percentiles for ``F``, ``M`` and ``other``.
 
     The sketch holds 64-bit integers, so each answer is a real birthday to the microsecond;
-    ``percentile_approx`` would round far-off dates to doubles.
+    ``percentile_approx`` would give far-off dates only as exactly as a double can.
     """
     sex = sex_value("sex")
-    known = students.where("birthday IS NOT NULL").selectExpr(
-        f"if({sex} IN ('F', 'M'), {sex}, 'other') AS sex_group", f"{to_micros('birthday')} AS micros"
-    )
-    ranks = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
-    labels = ", ".join(map(str, percentiles))
-    quantiles = f"map_from_arrays(array({labels}), kll_sketch_get_quantile_bigint(sketch, array({ranks})))"
+    sex_group = F.when(sex.isin("F", "M"), sex).otherwise("other")
+    sketch = F.kll_sketch_agg_bigint(to_micros(F.col("birthday")), KLL_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([percentile / 100 for percentile in percentiles]))
+    answers = F.explode(F.map_from_arrays(F.lit(list(percentiles)), quantiles))
     return (
-        aggregate(known, ["sex_group"], students_count="count(*)", sketch=f"kll_sketch_agg_bigint(micros, {KLL_SIZE})")
-        .selectExpr("sex_group", "students_count", f"explode({quantiles}) AS (percentile, micros)")
-        .selectExpr("sex_group", "percentile", "students_count", f"{from_micros('micros')} AS birthday")
+        students.where("birthday IS NOT NULL")
+        .groupBy(sex_group.alias("sex_group"))
+        .agg(F.count("*").alias("students_count"), sketch.alias("sketch"))
+        .select("sex_group", "students_count", answers.alias("percentile", "micros"))
+        .select("sex_group", "percentile", "students_count", from_micros(F.col("micros")).alias("birthday"))
     )
 
 
@@ -73,22 +73,26 @@ def crowded_rooms(student_feed: DataFrame, share: float = 0.01) -> DataFrame:
     """
     if not 0 < share <= 1:
         raise ValueError(f"the share must lie above 0 and up to 1, not {share!r}")
-    sketch = f"approx_top_k(room_id, {int(2 / share)}, {int(64 / share)})"
     return (
         student_feed.where("room_id IS NOT NULL")
-        .selectExpr(f"{sketch} AS top", "count(*) AS total_rows")
-        .selectExpr("inline(top) AS (room_id, estimated_rows)", "total_rows")
-        .where(f"estimated_rows >= {0.75 * share}D * total_rows")
+        .select(top_counts("room_id", int(2 / share)).alias("top"), F.count("*").alias("total_rows"))
+        .select(F.inline("top").alias("room_id", "estimated_rows"), "total_rows")
+        .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
     )
 
 
-def _word(key: str, words: int) -> str:
-    return f"pmod(xxhash64({key}), {words})"
+def _word(key: str, words: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(words))
 
 
-def _mask(key: str) -> str:
-    bits = (f"shiftleft(1L, int(shiftright(xxhash64({key}, 1), {6 * bit}) & 63))" for bit in range(BITS_PER_ID))
-    return f"({' | '.join(bits)})"
+def _mask(key: str) -> Column:
+    """A word with the bits of an id set. Each six bits of a second hash pick one of them."""
+    digest, one = F.xxhash64(key, F.lit(1)), F.lit(1).cast("bigint")
+    mask = F.lit(0)
+    for pick in range(BITS_PER_ID):
+        position = F.shiftright(digest, 6 * pick).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", one, position))
+    return mask
 
 
 def id_filter(students: DataFrame) -> DataFrame:
@@ -98,18 +102,21 @@ def id_filter(students: DataFrame) -> DataFrame:
     and no machine has to hold all of it. One extra row holds the number of words.
     """
     words = students.count() // IDS_PER_WORD + 1
-    marks = students.selectExpr(f"{_word('student_id', words)} AS word", f"{_mask('student_id')} AS mask")
-    header = students.sparkSession.sql(f"SELECT {_HEADER_WORD} AS word, {words} AS mask")
-    return aggregate(union([marks, header]), ["word"], bits="bit_or(mask)").coalesce(words // WORDS_PER_FILE + 1)
+    marks = students.select(_word("student_id", words).alias("word"), _mask("student_id").alias("mask"))
+    header = students.sparkSession.sql("SELECT ? AS word, ? AS mask", args=[_HEADER_WORD, words])
+    filled = union([marks, header]).groupBy("word").agg(F.bit_or("mask").alias("bits"))
+    return filled.coalesce(words // WORDS_PER_FILE + 1)
 
 
 def screen_ids(student_feed: DataFrame, stored_filter: DataFrame) -> DataFrame:
     """Each incoming id with its number of records; ``maybe_stored`` is false only for a new id."""
-    words = stored_filter.where(f"word = {_HEADER_WORD}").first().bits
-    word, mask = _word("student_id", words), _mask("student_id")
+    words = stored_filter.where(F.col("word") == _HEADER_WORD).first().bits
+    mask = _mask("student_id")
     return (
-        aggregate(student_feed.where("student_id IS NOT NULL"), ["student_id"], records="count(DISTINCT seq)")
-        .selectExpr("*", f"{word} AS word")
+        student_feed.where("student_id IS NOT NULL")
+        .groupBy("student_id")
+        .agg(F.count_distinct("seq").alias("records"))
+        .withColumn("word", _word("student_id", words))
         .join(stored_filter, "word", "left")
-        .selectExpr("student_id", "records", f"coalesce(bits, 0) & {mask} = {mask} AS maybe_stored")
+        .select("student_id", "records", F.col("bits").bitwiseAND(mask).eqNullSafe(mask).alias("maybe_stored"))
     )

@@ -2,70 +2,75 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from roomledger.functions.times import birthday_to_utc, offset_minutes
-from roomledger.operators.records import Records
-from roomledger.operators.relational import aggregate, first_per_key, lookup
+from roomledger.operators.records import Records, entity_label
+from roomledger.operators.relational import first_per_key, lookup
 from roomledger.runtime.scratch import materialize
 
 
 def birthdays_to_utc(student_feed: DataFrame) -> DataFrame:
     """Each record's birthday as a UTC moment, with the offset it was sent with."""
+    text, converted = F.col("birthday"), F.isnotnull("birthday_utc")
+    status = F.when(converted, "ok").when(text.isNull(), "missing").otherwise("unconvertible")
     return (
         student_feed.select("seq", "birthday")
         .distinct()
-        .selectExpr("*", f"{birthday_to_utc('birthday')} AS birthday_utc")
-        .selectExpr(
+        .withColumn("birthday_utc", birthday_to_utc(text))
+        .select(
             "seq",
-            "CASE WHEN birthday IS NULL THEN 'missing' WHEN birthday_utc IS NULL THEN 'unconvertible' "
-            "ELSE 'ok' END AS status",
+            status.alias("status"),
             "birthday_utc",
-            f"if(birthday_utc IS NULL, NULL, {offset_minutes('birthday')}) AS offset_minutes",
+            F.when(converted, offset_minutes(text)).alias("offset_minutes"),
         )
     )
 
 
+def _newcomers(student_feed: DataFrame, students: DataFrame, *fields: str) -> DataFrame:
+    """``seq`` and ``fields`` of the first record of each id that is not in ``students``."""
+    records = student_feed.where("student_id IS NOT NULL").select("student_id", "seq", *fields)
+    firsts = first_per_key(records, ["student_id"], ["seq"])
+    return firsts.join(students.select("student_id"), "student_id", "left_anti")
+
+
 def first_unseen_students(student_feed: DataFrame, students: DataFrame) -> DataFrame:
     """The first record of each unstored id, unchecked, with the number of that id's ``records``."""
-    fields = ["seq", "birthday", "student_name", "room_id", "sex"]
-    records = student_feed.where("student_id IS NOT NULL").select("student_id", *fields)
-    counts = aggregate(records, ["student_id"], records="count(DISTINCT seq)")
-    firsts = first_per_key(records, ["student_id"], ["seq"])
-    return firsts.join(students.select("student_id"), "student_id", "left_anti").join(counts, "student_id")
+    counts = student_feed.groupBy("student_id").agg(F.count_distinct("seq").alias("records"))
+    return _newcomers(student_feed, students, "birthday", "student_name", "room_id", "sex").join(counts, "student_id")
 
 
 def orphan_students(student_feed: DataFrame, students: DataFrame, known_rooms: DataFrame) -> DataFrame:
     """New students whose first record names a room that is not among the distinct ``known_rooms``."""
-    records = student_feed.where("student_id IS NOT NULL").select("student_id", "seq", "room_id")
-    newcomers = first_per_key(records, ["student_id"], ["seq"]).join(
-        students.select("student_id"), "student_id", "left_anti"
-    )
-    placed = newcomers.where("room_id IS NOT NULL")
-    orphans = materialize(lookup(placed, known_rooms, ["room_id"], "left_anti", ["seq"]))
-    counts = aggregate(orphans, ["room_id"], orphans_in_room="count(*)")
-    return lookup(orphans, counts, ["room_id"], "inner", ["seq"]).select(
-        "student_id", "seq", "room_id", "orphans_in_room"
+    placed = _newcomers(student_feed, students, "room_id").where("room_id IS NOT NULL")
+    orphans = materialize(lookup(placed, known_rooms, ["room_id"], "left_anti", ["seq"], student_feed))
+    counts = orphans.groupBy("room_id").agg(F.count("*").alias("orphans_in_room"))
+    counted = lookup(orphans, counts, ["room_id"], "inner", ["seq"])
+    return counted.select("student_id", "seq", "room_id", "orphans_in_room")
+
+
+def _change(field: str) -> Column:
+    """How a record's field differs from the stored one: ``filled``, ``cleared``, ``changed`` or null."""
+    incoming, stored = F.col(field), F.col(f"stored_{field}")
+    unconvertible = F.coalesce(F.col("faults").contains(f"{field}:unconvertible"), F.lit(False))
+    given = incoming.isNotNull() | unconvertible
+    return (
+        F.when(stored.isNull(), F.when(given, "filled"))
+        .when(~given, "cleared")
+        .when(~incoming.eqNullSafe(stored), "changed")
     )
 
 
 def skipped_conflicts(feed: Records, stored: DataFrame) -> DataFrame:
     """The fields in which a record differs from the stored row of its id: changes that a load drops."""
-    key = feed.entity.key
-    fields = [column for column in feed.entity.columns if column != key]
-
-    def change(field: str) -> str:
-        cleared = f"({field} IS NULL AND NOT contains(faults, '{field}:unconvertible'))"
-        return (
-            f"'{field}', CASE WHEN stored_{field} IS NULL THEN if({cleared}, NULL, 'filled') "
-            f"WHEN {cleared} THEN 'cleared' WHEN {field} IS DISTINCT FROM stored_{field} THEN 'changed' END"
-        )
-
-    held = stored.selectExpr(key, *(f"{field} AS stored_{field}" for field in fields))
+    fields = [column for column in feed.entity.columns if column != feed.key]
+    held = stored.select(feed.key, *(F.col(field).alias(f"stored_{field}") for field in fields))
     return (
-        lookup(feed.rows, held, [key], "inner", feed.origin)
-        .selectExpr("*", f"stack({len(fields)}, {', '.join(map(change, fields))}) AS (field, change)")
+        lookup(feed.rows, held, [feed.key], "inner", feed.origin)
+        .withColumns({field: _change(field) for field in fields})
+        .unpivot(["seq", feed.key], fields, "field", "change")
         .where("change IS NOT NULL")
-        .selectExpr(f"'{feed.entity.name}' AS entity", "seq", "field", f"{key} AS entity_id", "change")
+        .select(entity_label(feed.entity), "seq", "field", F.col(feed.key).alias("entity_id"), "change")
         .distinct()
     )

@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from roomledger.functions.times import week_start
-from roomledger.operators import reports
-from roomledger.operators.relational import aggregate, union
+from roomledger.operators import reports, totals
+from roomledger.operators.relational import union
 from roomledger.runtime.scratch import Scratch
 
 
@@ -20,19 +21,51 @@ def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     old = before.selectExpr("report", "room_id", "measure AS old_measure", "true AS was_listed")
     new = after.selectExpr("report", "room_id", "measure AS new_measure", "true AS is_listed")
     change = (
-        "CASE WHEN was_listed IS NULL THEN 'entered' WHEN is_listed IS NULL THEN 'left' "
-        "WHEN old_measure IS DISTINCT FROM new_measure THEN 'changed' END AS change"
+        F.when(F.isnull("was_listed"), "entered")
+        .when(F.isnull("is_listed"), "left")
+        .when(~F.equal_null("old_measure", "new_measure"), "changed")
+    )
+    return (
+        old.join(new, ["report", "room_id"], "full")
+        .select("report", "room_id", change.alias("change"), "old_measure", "new_measure")
+        .where("change IS NOT NULL")
     )
-    paired = old.join(new, ["report", "room_id"], "full")
-    return paired.selectExpr("report", "room_id", change, "old_measure", "new_measure").where("change IS NOT NULL")
 
 
 def daily_occupancy(students: DataFrame, added: DataFrame) -> DataFrame:
     """Each room's gain and count on every day that it gained. The window sees one row per day."""
     arrivals = union([students.select("room_id"), added.selectExpr("room_id", "date(sent_at) AS sent_day")])
-    gains = aggregate(arrivals.where("room_id IS NOT NULL"), ["room_id", "sent_day"], students_added="count(*)")
-    so_far = "sum(students_added) OVER (PARTITION BY room_id ORDER BY sent_day NULLS FIRST) AS students_count"
-    return gains.selectExpr("*", so_far).where("sent_day IS NOT NULL")
+    so_far = Window.partitionBy("room_id").orderBy(F.asc_nulls_first("sent_day"))
+    return (
+        arrivals.where("room_id IS NOT NULL")
+        .groupBy("room_id", "sent_day")
+        .agg(F.count("*").alias("students_added"))
+        .withColumn("students_count", F.sum("students_added").over(so_far))
+        .where("sent_day IS NOT NULL")
+    )
+
+
+def _spans(gains: DataFrame) -> DataFrame:
+    """Each room's totals as they stand from ``first_week`` until ``next_week``; a null leaves that end open."""
+    so_far = Window.partitionBy("room_id").orderBy(F.asc_nulls_first("week"))
+    return gains.select(
+        "room_id",
+        F.col("week").alias("first_week"),
+        F.lead("week").over(so_far).alias("next_week"),
+        *(total.merge(name).over(so_far).alias(name) for name, total in totals.TOTALS.items()),
+    )
+
+
+def _leading(entries: DataFrame, group: list[str], limit: int) -> DataFrame:
+    """The first ``limit`` rooms of each age report in each ``group``, with their ``place``."""
+    youngest_first = F.when(F.col("report") == reports.YOUNGEST, F.col("measure")).asc_nulls_first()
+    ranking = Window.partitionBy("report", *group).orderBy(youngest_first, F.desc_nulls_last("measure"), "room_id")
+    return entries.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= limit)
+
+
+def _in_span(week: Column) -> Column:
+    started = F.isnull("first_week") | (week >= F.col("first_week"))
+    return started & (F.isnull("next_week") | (week < F.col("next_week")))
 
 
 def weekly_age_reports(
@@ -50,43 +83,18 @@ def weekly_age_reports(
     applies both rank filters inside each task before it shuffles.
     """
     reports.check_limit(limit)
-    arrivals = union(
-        [
-            students.select("room_id", "birthday"),
-            added.selectExpr("room_id", "birthday", f"unix_date({week_start('sent_at')}) AS week"),
-        ]
-    )
-    merges = {"known_ages": "sum", "birth_year_sum": "sum", "earliest_birthday": "min", "latest_birthday": "max"}
+    monday = F.unix_date(week_start(F.col("sent_at"))).alias("week")
+    arrivals = union([students.select("room_id", "birthday"), added.select("room_id", "birthday", monday)])
     gains, calendar = Scratch(rooms.sparkSession).measure(
-        aggregate(arrivals, ["room_id", "week"], **{name: reports.MEASURES[name] for name in merges}),
-        weeks="collect_set(week)",
-    )
-
-    by_room = "PARTITION BY room_id ORDER BY week NULLS FIRST"
-    spans = gains.join(rooms.select("room_id"), "room_id", "left_semi").selectExpr(
-        "room_id",
-        "week AS first_week",
-        f"lead(week) OVER ({by_room}) AS next_week",
-        *(f"{merge}({name}) OVER ({by_room}) AS {name}" for name, merge in merges.items()),
+        arrivals.groupBy("room_id", "week").agg(*totals.of_students()), weeks=F.collect_set("week")
     )
-    entries = spans.selectExpr(
-        "room_id",
-        "first_week",
-        "next_week",
-        f"stack(2, '{reports.YOUNGEST}', {reports.average_age(as_of)}, "
-        f"'{reports.WIDEST}', {reports.AGE_DIFFERENCE}) AS (report, measure)",
-    )
-
-    def leading(rows: DataFrame, group: str) -> DataFrame:
-        order = f"if(report = '{reports.YOUNGEST}', measure, 0) NULLS FIRST, measure DESC NULLS LAST, room_id"
-        place = f"row_number() OVER (PARTITION BY report, {group} ORDER BY {order}) AS place"
-        return rows.selectExpr("*", place).where(f"place <= {limit}")
-
-    weeks = f"cast(array({', '.join(map(str, sorted(calendar['weeks'])))}) AS array<int>)"
-    in_span = f"filter({weeks}, week -> (week < first_week OR week >= next_week) IS NOT TRUE)"
-    contenders = leading(entries, "first_week, next_week").selectExpr(
-        f"explode({in_span}) AS week", "report", "room_id", "measure"
+    entries = (
+        _spans(gains.join(rooms.select("room_id"), "room_id", "left_semi"))
+        .withColumns({reports.YOUNGEST: reports.average_age(as_of), reports.WIDEST: reports.age_difference()})
+        .unpivot(["room_id", "first_week", "next_week"], list(reports.AGE_REPORTS), "report", "measure")
     )
-    return leading(contenders, "week").selectExpr(
-        "date_from_unix_date(week) AS week_start", "report", "room_id", "bigint(measure) AS measure", "place"
+    weeks = F.lit(sorted(calendar["weeks"])).cast("array<int>")
+    contenders = _leading(entries, ["first_week", "next_week"], limit)
+    return _leading(contenders.withColumn("week", F.explode(F.filter(weeks, _in_span))), ["week"], limit).select(
+        F.date_from_unix_date("week").alias("week_start"), "report", "room_id", F.col("measure").cast("bigint"), "place"
     )

@@ -3,13 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from roomledger.operators.relational import aggregate, lookup, union
+from roomledger.operators.relational import lookup, union
 from roomledger.runtime.scratch import Scratch, materialize
 
+_PERSON = ["name", "birthday"]
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """Each node's ``degree``, and the ``lowest`` of itself and its neighbours."""
+    both_ways = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+    return both_ways.groupBy("node").agg(
+        F.least("node", F.min("neighbour")).alias("lowest"), F.count("*").alias("degree")
+    )
+
+
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node hands its higher neighbours to its lowest one."""
+    lowest = nodes.selectExpr("node AS low", "lowest")
+    return lookup(edges, lowest, ["low"], "inner", ["high"]).selectExpr("high", "lowest AS low")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each node joins its lowest neighbour and takes its other lower ones along."""
+    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    moved = lookup(edges, lowest, ["high"], "inner", ["low"])
+    return moved.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -19,44 +39,33 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     and Beyond", 2014). The edges never grow in number, and a chain of any length takes
     logarithmically many steps. A node's neighbours are only aggregated, never gathered.
     """
+    unsettled = F.count_if(F.expr("lowest < node AND degree > 1"))
     while True:
-        nodes, shape = scratch.measure(
-            aggregate(_both_ways(edges), ["node"], lowest="least(node, min(neighbour))", degree="count(*)"),
-            unsettled="count_if(lowest < node AND degree > 1)",
-        )
+        nodes, shape = scratch.measure(_neighbourhoods(edges), unsettled=unsettled)
         if not shape["unsettled"]:
             return edges
+        edges = scratch.materialize(_large_star(edges, nodes))
+        edges = scratch.materialize(_small_star(edges))
+
 
-        # Large star: each node hands its higher neighbours to its lowest one.
-        lowest = nodes.selectExpr("node AS low", "lowest")
-        edges = scratch.materialize(
-            lookup(edges, lowest, ["low"], "inner", ["high"]).selectExpr("high", "lowest AS low")
-        )
-        # Small star: each node joins its lowest neighbour and takes its other lower ones along.
-        lowest = aggregate(edges, ["high"], lowest="min(low)")
-        edges = scratch.materialize(
-            lookup(edges, lowest, ["high"], "inner", ["low"])
-            .selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
-            .distinct()
-        )
+def _links(people: DataFrame, scratch: Scratch) -> DataFrame:
+    """An edge from each id to the lowest id with the same name and birthday, rather than to all of them."""
+    name = F.nullif(F.lower(F.trim("student_name")), F.lit(""))
+    sightings = scratch.materialize(people.select("student_id", name.alias("name"), "birthday")).dropna()
+    spans = sightings.groupBy(*_PERSON).agg(F.min("student_id").alias("low"), F.max("student_id").alias("top"))
+    shared = scratch.materialize(spans.where("low < top").drop("top"))
+    namesakes = lookup(sightings, shared, _PERSON, "inner", ["student_id"])
+    return namesakes.selectExpr("student_id AS high", "low").where("high > low").distinct()
 
 
 def same_person_groups(people: DataFrame) -> DataFrame:
     """Group the ids that are chained by a shared birthday and name, ignoring case and outer spaces.
 
     ``people`` has ``student_id``, ``student_name`` and a typed ``birthday``, with any number of
-    rows per id. Each id is linked only to the lowest id of its name and birthday, not to all.
+    rows per id. Returns each id in a group of several, with the group's lowest id and its size.
     """
-    identity = ["name", "birthday"]
     with Scratch(people.sparkSession) as scratch:
-        sightings = scratch.materialize(
-            people.selectExpr("student_id", "nullif(lower(trim(student_name)), '') AS name", "birthday").dropna()
-        )
-        spans = aggregate(sightings, identity, low="min(student_id)", top="max(student_id)")
-        shared = scratch.materialize(spans.where("low < top").drop("top"))
-        links = lookup(sightings, shared, identity, "inner", ["student_id"]).selectExpr("student_id AS high", "low")
-        members = connected_components(scratch.materialize(links.where("high > low").distinct()), scratch)
-
-        groups = aggregate(members, ["low"], group_size="count(*) + 1")
-        everyone = union([lookup(members, groups, ["low"], "inner", ["high"]), groups])
+        members = connected_components(scratch.materialize(_links(people, scratch)), scratch)
+        roots = members.groupBy("low").agg((F.count("*") + 1).alias("group_size"))
+        everyone = union([lookup(members, roots, ["low"], "inner", ["high"]), roots])
         return materialize(everyone.selectExpr("coalesce(high, low) AS student_id", "low AS group_id", "group_size"))

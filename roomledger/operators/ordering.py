@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomledger.operators.relational import aggregate
 from roomledger.runtime.scratch import materialize
 
 # The most rows that a top-k merges in one task. A longer list is sorted by ranges instead.
@@ -21,32 +20,33 @@ def with_place(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame
     ranges before it. Only one count per range is collected.
     """
     numbered = materialize(
-        rows.orderBy(*order).selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row")
+        rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    ranges = aggregate(numbered, ["_range"], size="count(*)", first_row="min(_row)").collect()
+    ranges = sorted(numbered.groupBy("_range").agg(F.count("*"), F.min("_row")).collect())
     shifts = [0] * (1 + max((index for index, _, _ in ranges), default=0))
     next_place = 1
-    for index, size, first_row in sorted(ranges):
+    for index, size, first_row in ranges:
         shifts[index] = next_place - first_row
         next_place += size
-    shift = f"array({', '.join(f'{value}L' for value in shifts)})[_range]"
-    return numbered.selectExpr(*rows.columns, f"_row + {shift} AS {name}")
+    place = F.col("_row") + F.get(F.lit(shifts), "_range")
+    return numbered.select(*rows.columns, place.alias(name))
 
 
 def top(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
     """The first ``limit`` rows by ``order``, in that order, with their ``place`` from 1."""
     if limit <= TOP_K_ROWS:
         return rows.orderBy(*order).limit(limit).withColumn("place", F.row_number().over(Window.orderBy(*order)))
-    leading = with_place(rows, order, "place").where(f"place <= {limit}")
-    return leading.selectExpr(*rows.columns, "int(place) AS place").orderBy("place")
+    place = F.col("place")
+    leading = with_place(materialize(rows), order, "place").where(place <= limit)
+    return leading.withColumn("place", place.cast("int")).orderBy("place")
 
 
 def split_in_order(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
     """Cut ``rows`` into up to ``parts`` consecutive, similar ranges of a non-null integer column."""
     if parts < 2:
         return [rows]
-    shares = ", ".join(str(part / parts) for part in range(1, parts))
-    cuts = sorted(set(rows.selectExpr(f"percentile_approx({column}, array({shares}), 100)").first()[0] or []))
-    starts = ["true"] + [f"{column} > {cut}" for cut in cuts]
-    ends = [f"{column} <= {cut}" for cut in cuts] + ["true"]
-    return [rows.where(f"{start} AND {end}") for start, end in zip(starts, ends)]
+    value, shares = F.col(column), [part / parts for part in range(1, parts)]
+    cuts = sorted(set(rows.select(F.percentile_approx(value, shares, 100)).first()[0] or []))
+    starts = [F.lit(True)] + [value > cut for cut in cuts]
+    ends = [value <= cut for cut in cuts] + [F.lit(True)]
+    return [rows.where(start & end) for start, end in zip(starts, ends)]

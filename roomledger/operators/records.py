@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from roomledger.functions.text import to_id
+from roomledger.functions.text import longer_than, to_id
 from roomledger.functions.times import birthday_to_utc
 from roomledger.schema import BIGINT, DEFAULT_WIDTHS, TEXT, UTC_TIME, Entity, Widths
 
-FAULTLESS = "faults = ''"
-FAULTY = "faults != ''"
+FAULTLESS = "faults IS NULL"
+FAULTY = "faults IS NOT NULL"
 
 _CONVERSIONS = {BIGINT: to_id, UTC_TIME: birthday_to_utc}
 
@@ -23,7 +24,7 @@ class Records:
     ``rows`` has the entity's columns, null where a value is missing or unconvertible, and:
 
     * the ``origin`` columns, which identify a record and give the order of arrival;
-    * ``faults``, such as ``birthday:unconvertible,sex:too_long``, empty for a faultless record;
+    * ``faults``, such as ``birthday:unconvertible,sex:too_long``, null for a faultless record;
     * ``as_sent``, the fields of a faulty record as JSON text, for whoever repairs it.
 
     ``fields`` maps each column to the name under which the sender knows it.
@@ -34,50 +35,63 @@ class Records:
     origin: tuple[str, ...]
     fields: dict[str, str]
 
+    @property
+    def key(self) -> str:
+        return self.entity.key
+
     def with_rows(self, rows: DataFrame) -> Records:
         return replace(self, rows=rows)
 
-    def where(self, condition: str) -> Records:
+    def where(self, condition: Column | str) -> Records:
         return self.with_rows(self.rows.where(condition))
 
+    def keeping(self, *columns: str) -> Records:
+        """Just the id, origin and faults, and ``columns``. What is left out need not be shuffled."""
+        return self.with_rows(self.rows.select(*dict.fromkeys([self.key, *self.origin, "faults", *columns])))
+
+
+def entity_label(entity: Entity) -> Column:
+    """The column ``entity``, which tells rooms from students in a result that holds both."""
+    return F.lit(entity.name).alias("entity")
+
+
+def _first_broken(field: str, rules: dict[str, Column]) -> Column:
+    """``field:fault`` for the first of the rules that is broken; else null."""
+    return F.coalesce(*(F.when(broken, f"{field}:{fault}") for fault, broken in rules.items()))
+
 
 def check_records(
     raw: DataFrame, entity: Entity, origin: tuple[str, ...], fields: dict[str, str], widths: Widths
 ) -> Records:
     """Convert the text in ``raw`` to the entity's types and list each record's faults.
 
-    ``raw`` has a column for each of the entity's. Where a key can be absent, it also has a flag
-    ``has_<column>``. Its other columns are kept.
+    ``raw`` has a column for each of the entity's. Where a field can be left out, it also has the
+    array ``keys`` of the fields that each record gives. Its other columns are kept.
     """
     given = {field.name: field.dataType for field in raw.schema}
-    conversions, checks = [], []
+    conversions, faults = {}, []
     for field in entity.schema:
-        column, sent = field.name, f"sent_{field.name}"
-        converted = given[column] == TEXT and field.dataType != TEXT
-        value = _CONVERSIONS[field.dataType](column) if converted else column
-        conversions += [f"{value} AS {column}", f"{column} AS {sent}"]
-
+        column, name = field.name, fields[field.name]
+        value, sent = F.col(column), F.col(f"sent.{name}")
         rules = {}
-        if f"has_{column}" in given:
-            rules["missing_key"] = f"NOT has_{column}"
+        if "keys" in given:
+            rules["missing_key"] = ~F.array_contains("keys", name)
         if column == entity.key:
-            rules["null_id"] = f"{sent} IS NULL"
-        if converted:
-            rules["unconvertible"] = f"{sent} IS NOT NULL AND {column} IS NULL"
+            rules["null_id"] = F.isnull(sent)
         if field.dataType == TEXT:
-            rules["too_long"] = f"length({column}) > {getattr(widths, column)}"
+            rules["too_long"] = longer_than(value, getattr(widths, column))
+        elif given[column] == TEXT:
+            conversions[column] = _CONVERSIONS[field.dataType](value)
+            rules["unconvertible"] = F.isnotnull(sent) & F.isnull(value)
         if rules:
-            cases = " ".join(f"WHEN {broken} THEN '{fields[column]}:{fault}'" for fault, broken in rules.items())
-            checks.append(f"CASE {cases} END")
-
-    others = [column for column in given if column not in entity.columns]
-    as_sent = ", ".join(f"'{fields[column]}', sent_{column}" for column in entity.columns)
-    checked = raw.selectExpr(*others, *conversions).selectExpr("*", f"concat_ws(',', {', '.join(checks)}) AS faults")
-    rows = checked.selectExpr(
-        *(column for column in others if not column.startswith("has_")),
-        *entity.columns,
-        "faults",
-        f"if({FAULTY}, to_json(named_struct({as_sent})), NULL) AS as_sent",
+            faults.append(_first_broken(name, rules))
+
+    unconverted = F.struct(*(F.col(column).alias(fields[column]) for column in entity.columns))
+    rows = (
+        raw.withColumns({"sent": unconverted, **conversions})
+        .withColumn("faults", F.nullif(F.concat_ws(",", *faults), F.lit("")))
+        .withColumn("as_sent", F.when(F.expr(FAULTY), F.to_json("sent")))
+        .drop("sent", "keys")
     )
     return Records(entity, rows, origin, fields)
 

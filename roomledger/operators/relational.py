@@ -5,12 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most keys that one frequent-items sketch reports.
+from roomledger.runtime.scratch import Scratch
+from roomledger.runtime.sizes import broadcastable, estimated_bytes, shuffle_partitions
+
+# The most keys that one frequent-items sketch reports, and the counters that it keeps for each.
 MAX_FREQUENT_KEYS = 10_000
+COUNTERS_PER_KEY = 32
 SALTS_PER_PARTITION = 4
+# A table is cut down to a batch's keys first if it is at least this many times as large.
+NARROWING_RATIO = 3
 
 
 def union(frames: Iterable[DataFrame]) -> DataFrame:
@@ -18,68 +24,59 @@ def union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def aggregate(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
-    """``rows`` grouped by ``keys``, with one column for each SQL aggregate in ``measures``."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row by ``order``. Tied rows must be copies, and a lone order column not null.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False) -> DataFrame:
+    """Each key's first row by the ``order`` columns. All columns are carried, so select the needed ones first.
 
     As an aggregate it is combined before the shuffle, so a key sends at most one row per task.
     """
-    values = [column for column in rows.columns if column not in keys]
-    if len(order) == 1:
-        return aggregate(rows, keys, **{value: f"min_by({value}, {order[0]})" for value in values})
-    first = f"min_by(struct({', '.join(values)}), struct({', '.join(order)}))"
-    return aggregate(rows, keys, first_row=first).select(*keys, "first_row.*")
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark plans with; for a scan it follows from the sizes of the files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+    others = [column for column in rows.columns if column not in (*keys, *order)]
+    first = (F.max if descending else F.min)(F.struct(*order, *others))
+    return rows.groupBy(*keys).agg(first.alias("first_row")).select(*keys, "first_row.*")
 
 
-def broadcastable(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the session's limit, so that Spark broadcasts them in a join."""
-    return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+def top_counts(value: Column | str, wanted: int) -> Column:
+    """An aggregate: the ``wanted`` most frequent values with their estimated counts, from a mergeable sketch."""
+    return F.call_function("approx_top_k", value, F.lit(wanted), F.lit(COUNTERS_PER_KEY * wanted))
 
 
-def frequent_values(rows: DataFrame, value: str, share: float) -> list[int]:
-    """The non-null values of an integer expression that about ``share`` of the rows or more have."""
+def frequent_values(rows: DataFrame, value: Column, share: float) -> list[int]:
+    """The values of an integer column that about ``share`` of its non-null rows or more have."""
     wanted = min(int(1 / share) + 1, MAX_FREQUENT_KEYS)
-    sketch = f"approx_top_k({value}, {wanted}, {16 * wanted + 256}) FILTER (WHERE {value} IS NOT NULL)"
-    top, total = rows.selectExpr(sketch, "count(*)").first()
+    top, total = rows.where(value.isNotNull()).select(top_counts(value, wanted), F.count("*")).first()
     return sorted(item for item, count in top if count >= share * total)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]) -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    drawn_from: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to a ``table`` with few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A table within the session's
-    broadcast limit is joined where the rows lie. For a larger one, a sketch finds the keys that
-    would overfill a shuffle partition. Only their rows are salted, and only their entries of the
-    table are repeated. The salt comes from ``spread_by``, columns that tell a key's rows apart,
-    and from the input partition, which spreads exact copies; a rerun task draws the same salts.
+    A table within the session's broadcast limit is joined where the rows lie. For a larger one, a
+    sketch finds the keys that would overfill a shuffle partition. Only their rows are salted, and
+    only their entries of the table are repeated.
+
+    :param how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    :param spread_by: columns that tell a key's rows apart. The salt is a hash of them and of the input
+        partition, which spreads exact copies too. A rerun task draws the same salts.
+    :param drawn_from: a superset of ``rows`` to sketch in their place, if they are costly to compute twice.
     """
     if broadcastable(table):
         return rows.join(table, list(keys), how)
 
-    partitions = _settings(rows).numShufflePartitions()
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot_hashes = frequent_values(rows, key_hash, share=0.5 / partitions)
+    partitions = shuffle_partitions(rows.sparkSession)
+    key_hash = F.xxhash64(*keys)
+    hot_hashes = frequent_values(rows if drawn_from is None else drawn_from, key_hash, share=0.5 / partitions)
     if not hot_hashes:
         return rows.join(table, list(keys), how)
 
-    hot = f"{key_hash} IN ({', '.join(map(str, hot_hashes))})"
-    salts = SALTS_PER_PARTITION * partitions
-    salt = f"pmod(hash(spark_partition_id(), {', '.join(spread_by)}), {salts})"
-    salted = rows.selectExpr("*", f"if({hot}, {salt}, 0) AS _salt")
-    repeated = table.selectExpr("*", f"explode(sequence(0, if({hot}, {salts - 1}, 0))) AS _salt")
+    salts = F.when(key_hash.isin(hot_hashes), SALTS_PER_PARTITION * partitions).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -90,3 +87,16 @@ def restrict(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
     scanned in place rather than shuffled.
     """
     return table.join(rows.select(*keys).distinct(), list(keys), "left_semi")
+
+
+def narrowed(table: DataFrame, batch: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """A stand-in for ``table`` in joins with ``batch``.
+
+    A table that is far larger than the batch is read once and cut down to the batch's keys, so
+    that the joins which follow cost in proportion to the batch. Any other is returned as it is.
+    """
+    if broadcastable(table):
+        return table
+    if estimated_bytes(table.select(key)) < NARROWING_RATIO * estimated_bytes(batch.select(key)):
+        return table
+    return scratch.materialize(restrict(table, batch, [key]))

@@ -13,10 +13,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomledger.functions.numbers import quotient
 from roomledger.functions.text import sex_value
 from roomledger.functions.times import as_of_year
+from roomledger.operators import totals
 from roomledger.operators.ordering import top, with_place
-from roomledger.operators.relational import aggregate, union
+from roomledger.operators.relational import union
 from roomledger.runtime.scratch import materialize
 
 OCCUPANCY = "rooms_students_count"
@@ -27,24 +29,7 @@ AGE_REPORTS = (YOUNGEST, WIDEST)
 REPORTS = (OCCUPANCY, YOUNGEST, WIDEST, MIXED)
 DEFAULT_LIMIT = 5
 
-# Birth years rather than ages, so that the measures hold for any as-of date.
-MEASURES = {
-    "students_count": "count(*)",
-    "known_ages": "count(birthday)",
-    "birth_year_sum": "sum(year(birthday))",
-    "earliest_birthday": "min(birthday)",
-    "latest_birthday": "max(birthday)",
-    "mixed": f"min({sex_value('sex')}) < max({sex_value('sex')})",
-    "sex_count": f"count(DISTINCT {sex_value('sex')})",
-}
-_WITHOUT_STUDENTS = {"students_count": "0", "known_ages": "0", "mixed": "false", "sex_count": "0"}
-
-AGE_DIFFERENCE = "year(latest_birthday) - year(earliest_birthday)"
-
-
-def average_age(as_of: date | None) -> str:
-    """A room's mean age truncated toward zero, in exact integer arithmetic."""
-    return f"int(({as_of_year(as_of)} * known_ages - birth_year_sum) DIV greatest(known_ages, 1))"
+_WITHOUT_A_MATCH = {"listed": False, "students_count": 0, "known_ages": 0, "mixed": False, "sex_count": 0}
 
 
 def check_limit(limit: int) -> int:
@@ -60,19 +45,37 @@ def check_report(name: str) -> str:
 
 
 def room_measures(rooms: DataFrame, students: DataFrame, unlisted: bool = False) -> DataFrame:
-    """One row per room with ``room_name``, ``listed`` and the :data:`MEASURES` of its students.
+    """One row per room with ``room_name``, its students' :data:`~.totals.TOTALS`, ``mixed`` and ``sex_count``.
 
     Students whose room is null or not in ``rooms`` count nowhere, unless ``unlisted`` asks for
-    rows for those rooms too.
+    rows for those rooms too. ``listed`` is false in such a row.
     """
-    listed = rooms.selectExpr("room_id", "room_name", "true AS listed")
-    joined = listed.join(aggregate(students, ["room_id"], **MEASURES), "room_id", "full" if unlisted else "left")
-    return joined.selectExpr(
-        "room_id",
-        "room_name",
-        "listed IS NOT NULL AS listed",
-        *(f"coalesce({name}, {_WITHOUT_STUDENTS.get(name, 'NULL')}) AS {name}" for name in MEASURES),
+    per_room = (
+        students.withColumn("sex", sex_value("sex"))
+        .groupBy("room_id")
+        .agg(
+            *totals.of_students(),
+            (F.min("sex") < F.max("sex")).alias("mixed"),
+            F.count_distinct("sex").alias("sex_count"),
+        )
     )
+    listed = rooms.selectExpr("room_id", "room_name", "true AS listed")
+    return listed.join(per_room, "room_id", "full" if unlisted else "left").fillna(_WITHOUT_A_MATCH)
+
+
+def age_sum(as_of: date | None) -> Column:
+    """The sum of a room's known ages."""
+    return as_of_year(as_of) * F.col("known_ages") - F.col("birth_year_sum")
+
+
+def average_age(as_of: date | None) -> Column:
+    """A room's mean age truncated toward zero; null if no birthday is known."""
+    return quotient(age_sum(as_of), F.col("known_ages")).cast("int")
+
+
+def age_difference() -> Column:
+    """A room's oldest age minus its youngest; null if no birthday is known."""
+    return F.year("latest_birthday") - F.year("earliest_birthday")
 
 
 def _youngest_first() -> list[Column]:
@@ -83,11 +86,8 @@ def _widest_first() -> list[Column]:
     return [F.desc_nulls_last("age_difference"), F.asc("room_id")]
 
 
-def room_ages(measures: DataFrame, as_of: date | None = None) -> DataFrame:
-    """``avg_age`` and ``age_difference`` of each occupied room; null if no birthday is known."""
-    return measures.where("students_count > 0").selectExpr(
-        "room_id", f"{average_age(as_of)} AS avg_age", f"{AGE_DIFFERENCE} AS age_difference"
-    )
+def _occupied(measures: DataFrame) -> DataFrame:
+    return measures.where("students_count > 0")
 
 
 def rooms_students_count(measures: DataFrame) -> DataFrame:
@@ -97,12 +97,14 @@ def rooms_students_count(measures: DataFrame) -> DataFrame:
 
 def min_avg_age_rooms(measures: DataFrame, limit: int = DEFAULT_LIMIT, as_of: date | None = None) -> DataFrame:
     """The occupied rooms with the lowest mean age. Unknown ages lead; ties favour the lower id."""
-    return top(room_ages(measures, as_of).drop("age_difference"), _youngest_first(), check_limit(limit))
+    ages = _occupied(measures).select("room_id", average_age(as_of).alias("avg_age"))
+    return top(ages, _youngest_first(), check_limit(limit))
 
 
 def max_age_difference_rooms(measures: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The occupied rooms with the widest age gap. Unknown ages trail; ties favour the lower id."""
-    return top(room_ages(measures).drop("avg_age"), _widest_first(), check_limit(limit))
+    gaps = _occupied(measures).select("room_id", age_difference().alias("age_difference"))
+    return top(gaps, _widest_first(), check_limit(limit))
 
 
 def gender_mismatch_rooms(measures: DataFrame) -> DataFrame:
@@ -112,7 +114,10 @@ def gender_mismatch_rooms(measures: DataFrame) -> DataFrame:
 
 def rank_rooms_by_age(measures: DataFrame, as_of: date | None = None) -> DataFrame:
     """Every occupied room with its place in both age reports, as if they had no limit."""
-    ranked = with_place(materialize(room_ages(measures, as_of)), _youngest_first(), "youngest_place")
+    ages = _occupied(measures).select(
+        "room_id", average_age(as_of).alias("avg_age"), age_difference().alias("age_difference")
+    )
+    ranked = with_place(materialize(ages), _youngest_first(), "youngest_place")
     return with_place(ranked, _widest_first(), "widest_place")
 
 
@@ -120,24 +125,24 @@ def report(measures: DataFrame, name: str, limit: int = DEFAULT_LIMIT, as_of: da
     """Any report by name, as ``report, room_id, measure, place``. Only age reports have a limit."""
     check_limit(limit)
     if check_report(name) == OCCUPANCY:
-        rows, measure = rooms_students_count(measures), "students_count"
+        rows, measure = rooms_students_count(measures), F.col("students_count")
     elif name == YOUNGEST:
-        rows, measure = min_avg_age_rooms(measures, limit, as_of), "avg_age"
+        rows, measure = min_avg_age_rooms(measures, limit, as_of), F.col("avg_age")
     elif name == WIDEST:
-        rows, measure = max_age_difference_rooms(measures, limit), "age_difference"
+        rows, measure = max_age_difference_rooms(measures, limit), F.col("age_difference")
     else:
-        rows, measure = gender_mismatch_rooms(measures), "NULL"
-    place = "place" if name in AGE_REPORTS else "int(NULL) AS place"
-    return rows.selectExpr(f"'{name}' AS report", "room_id", f"bigint({measure}) AS measure", place)
+        rows, measure = gender_mismatch_rooms(measures), F.lit(None)
+    place = "place" if name in AGE_REPORTS else F.lit(None).cast("int").alias("place")
+    return rows.select(F.lit(name).alias("report"), "room_id", measure.cast("bigint").alias("measure"), place)
 
 
 def reports(
     measures: DataFrame, names: Iterable[str] = REPORTS, limit: int = DEFAULT_LIMIT, as_of: date | None = None
 ) -> DataFrame:
-    """Several reports in one result. Each reads ``measures``, so materialize those first."""
+    """Several reports in one result. Each reads ``measures``, so pass them through :func:`shared_measures`."""
     return union(report(measures, name, limit, as_of) for name in names)
 
 
-def report_inputs(measures: DataFrame) -> DataFrame:
-    """Just the measures that the reports read. Leaving out the distinct count saves a shuffle."""
-    return measures.drop("room_name", "listed", "sex_count")
+def shared_measures(measures: DataFrame) -> DataFrame:
+    """Compute once what the four reports read. Leaving out the distinct count saves a shuffle."""
+    return materialize(measures.drop("room_name", "listed", "sex_count"))

@@ -9,12 +9,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.functions.times import as_of_year
-from roomledger.operators.relational import aggregate
-from roomledger.operators.reports import AGE_DIFFERENCE
+from roomledger.operators.reports import age_difference, age_sum
 from roomledger.runtime.scratch import Scratch
 
-_COORDINATES = {"age": "mean_age", "gap": "double(age_difference)", "size": "ln(students_count)"}
+_FEATURES = ("students_count", "mean_age", "age_difference")
 
 
 def segment_rooms(measures: DataFrame, segments: int = 5, as_of: date | None = None, seed: int = 7) -> DataFrame:
@@ -23,43 +21,33 @@ def segment_rooms(measures: DataFrame, segments: int = 5, as_of: date | None = N
     Most rooms are small and share their point with many others, so training runs on the distinct
     points weighted by their rooms. That has the same optimum at a fraction of the rows.
     """
-    rooms = measures.where("known_ages > 0").selectExpr(
+    rooms = measures.where("known_ages > 0").select(
         "room_id",
         "students_count",
-        f"({as_of_year(as_of)} * known_ages - birth_year_sum) / known_ages AS mean_age",
-        f"{AGE_DIFFERENCE} AS age_difference",
+        (age_sum(as_of) / F.col("known_ages")).alias("mean_age"),
+        age_difference().alias("age_difference"),
     )
+    coordinates = {"age": F.col("mean_age"), "gap": F.col("age_difference"), "size": F.ln("students_count")}
     moments = {}
-    for name, value in _COORDINATES.items():
-        moments[f"{name}_mean"] = f"avg({value})"
-        moments[f"{name}_scale"] = f"if(min({value}) < max({value}), 1 / stddev_pop({value}), 0)"
+    for name, value in coordinates.items():
+        moments[f"{name}_mean"] = F.avg(value)
+        moments[f"{name}_scale"] = F.when(F.min(value) < F.max(value), 1 / F.stddev_pop(value)).otherwise(0.0)
     rooms, found = Scratch(measures.sparkSession).measure(rooms, **moments)
-    if not any(found[f"{name}_scale"] for name in _COORDINATES):
-        return rooms.selectExpr("*", "0 AS segment")
+    if not any(found[f"{name}_scale"] for name in coordinates):
+        return rooms.withColumn("segment", F.lit(0))
 
-    point = [
-        f"({value} - {found[f'{name}_mean']}D) * {found[f'{name}_scale']}D" for name, value in _COORDINATES.items()
-    ]
-    weighted = aggregate(rooms, ["students_count", "mean_age", "age_difference"], weight="double(count(*))").select(
-        array_to_vector(F.expr(f"array({', '.join(point)})")).alias("features"), "weight"
-    )
-    model = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=1e-3).fit(weighted)
-
-    distances = (
-        " + ".join(f"pow({coordinate} - {float(position)}D, 2)" for coordinate, position in zip(point, centre))
-        for centre in model.clusterCenters()
-    )
-    choices = ", ".join(f"named_struct('distance', {sql}, 'segment', {number})" for number, sql in enumerate(distances))
-    return rooms.selectExpr("*", f"array_min(array({choices})).segment AS segment")
+    scaled = [(value - found[f"{name}_mean"]) * found[f"{name}_scale"] for name, value in coordinates.items()]
+    point = array_to_vector(F.array(scaled))
+    weighted = rooms.groupBy(*_FEATURES).count().withColumn("features", point)
+    k_means = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=100, tol=1e-3)
+    return k_means.fit(weighted).transform(rooms.withColumn("features", point)).drop("features")
 
 
 def describe_segments(segmented: DataFrame) -> DataFrame:
     """Each segment's size and its centre in plain units; ``students_count`` is a geometric mean."""
-    return aggregate(
-        segmented,
-        ["segment"],
-        rooms="count(*)",
-        students_count="exp(avg(ln(students_count)))",
-        mean_age="avg(mean_age)",
-        age_difference="avg(age_difference)",
+    return segmented.groupBy("segment").agg(
+        F.count("*").alias("rooms"),
+        F.exp(F.avg(F.ln("students_count"))).alias("students_count"),
+        F.avg("mean_age").alias("mean_age"),
+        F.avg("age_difference").alias("age_difference"),
     )

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roomledger.operators import admission
-from roomledger.operators.documents import IS_RECORD, Deliveries
-from roomledger.operators.records import FAULTY, Records, feed_records
-from roomledger.operators.relational import broadcastable, restrict, union
+from roomledger.operators.documents import IS_RECORD, IS_UNREADABLE, Deliveries
+from roomledger.operators.records import FAULTY, Records, entity_label, feed_records
+from roomledger.operators.relational import narrowed, restrict, union
 from roomledger.runtime.parallel import for_each, together
 from roomledger.runtime.scratch import Scratch
 from roomledger.schema import BIGINT, DEFAULT_WIDTHS, ENTITIES, ROOM, STUDENT, TEXT, Entity, Widths, struct
-from roomledger.store import ROOMS, Load, Store, Table, table_of
+from roomledger.store import Load, Snapshot, Store, Table, table_of
 from roomledger.store.tables import ORIGIN
 
 QUARANTINE = Table("quarantine", struct(struct(entity=TEXT, entity_id=BIGINT), ORIGIN, reasons=TEXT, record=TEXT))
@@ -22,27 +26,40 @@ UNREADABLE_DOCUMENTS = Table(
 )
 
 
-def stored_ids(load: Load, table: Table, key: str, incoming: DataFrame) -> DataFrame:
-    """The stored ids to check ``incoming`` against.
+def stored_ids(load: Load, entity: Entity, incoming: DataFrame) -> DataFrame:
+    """The entity's stored ids; at least those that ``incoming`` names."""
+    return narrowed(load.read(table_of(entity)).select(entity.key), incoming, entity.key, load.scratch)
 
-    For a small batch and a large table these are just the ids that the batch names, found in one
-    scan, so that the table is not shuffled for every batch.
+
+def with_rooms_checked(students: Records, rooms: DataFrame, scratch: Scratch) -> Records:
+    """Check the students' rooms, and keep the outcome so that no check runs twice."""
+    checked = admission.check_rooms(students.keeping(*STUDENT.columns, "as_sent"), rooms)
+    return checked.with_rows(scratch.materialize(checked.rows))
+
+
+def sift(
+    records: Records, stored: DataFrame, keep: Callable[[DataFrame], DataFrame], scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``records`` add to the ``stored`` ids, and the rejected records.
+
+    ``keep`` writes the additions and returns them as written.
     """
-    ids = load.read(table).select(key)
-    if broadcastable(ids) or not broadcastable(incoming.select(key)):
-        return ids
-    return load.scratch.materialize(restrict(ids, incoming, [key]))
+    added, bad = together(
+        scratch.spark,
+        lambda: keep(admission.additions(records.keeping(*records.entity.columns), stored)),
+        lambda: scratch.materialize(admission.unacceptable(records)),
+    )
+    claimed = narrowed(admission.claims(records, stored, added), bad, records.key, scratch)
+    return added, admission.rejections(records.with_rows(bad), claimed)
 
 
 def admit(load: Load, records: Records) -> DataFrame:
     """Append the first acceptable record of each unstored id. Returns the rejected records."""
-    entity, table = records.entity, table_of(records.entity)
-    if entity is STUDENT:
-        checked = admission.check_rooms(records, stored_ids(load, ROOMS, "room_id", records.rows))
-        records = checked.with_rows(load.scratch.materialize(checked.rows))
-    stored = stored_ids(load, table, entity.key, records.rows)
-    added = load.append(table, admission.additions(records, stored))
-    return admission.rejections(records, stored, added)
+    if records.entity is STUDENT:
+        records = with_rooms_checked(records, stored_ids(load, ROOM, records.rows), load.scratch)
+    stored = stored_ids(load, records.entity, records.rows)
+    _, rejected = sift(records, stored, partial(load.append, table_of(records.entity)), load.scratch)
+    return rejected
 
 
 def append_unless_kept(load: Load, table: Table, rows: DataFrame, identity: list[str]) -> None:
@@ -53,6 +70,7 @@ def append_unless_kept(load: Load, table: Table, rows: DataFrame, identity: list
 
 
 def quarantine(load: Load, rejected: DataFrame) -> None:
+    """Keep each rejected record once in :data:`QUARANTINE`."""
     origin = [column for column in ORIGIN.fieldNames() if column in rejected.columns]
     append_unless_kept(load, QUARANTINE, rejected, ["entity", *origin])
 
@@ -95,13 +113,13 @@ def load_documents(store: Store, deliveries: Deliveries, widths: Widths = DEFAUL
     """
 
     def keep_unreadable(load: Load, parsed: list[Records]) -> None:
+        identity = ["delivery_id", "entity"]
         unreadable = union(
-            records.rows.where("status != 'readable'")
-            .selectExpr("delivery_id", f"'{records.entity.name}' AS entity", "status")
-            .join(deliveries.documents(records.entity), "delivery_id")
+            records.rows.where(IS_UNREADABLE).select("delivery_id", entity_label(records.entity), "status")
             for records in parsed
         )
-        append_unless_kept(load, UNREADABLE_DOCUMENTS, unreadable, ["delivery_id", "entity"])
+        documents = deliveries.among(load.scratch.materialize(unreadable)).rows
+        append_unless_kept(load, UNREADABLE_DOCUMENTS, documents.join(unreadable, identity), identity)
 
     def work(load: Load) -> None:
         parsed = parse_deliveries(deliveries, widths, load.scratch)
@@ -126,6 +144,28 @@ class StrictLoad:
     violations: DataFrame
 
 
+class _Examined(NamedTuple):
+    """One feed's candidates for a strict load, and the counts of its row in the tally."""
+
+    candidates: Records
+    counts: dict[str, int]
+
+
+def _examine(snapshot: Snapshot, records: Records, room_feed: DataFrame, evidence: Scratch) -> _Examined:
+    stored = snapshot.read(table_of(records.entity))
+    chosen = admission.candidates(records.keeping(*records.entity.columns), stored)
+    if records.entity is STUDENT:
+        chosen = admission.check_rooms(chosen, admission.room_ids(room_feed, snapshot.rooms), records.rows)
+    (rows, found), received, before = together(
+        snapshot.spark,
+        lambda: evidence.measure(chosen.rows, candidates=F.count("*"), bad=F.count_if(F.expr(FAULTY))),
+        records.rows.select("seq").distinct().count,
+        stored.count,
+    )
+    counts = {"stored_before": before, "skipped": received - found["candidates"], **found}
+    return _Examined(chosen.with_rows(rows), counts)
+
+
 def load_feeds_strictly(
     store: Store, room_feed: DataFrame, student_feed: DataFrame, widths: Widths = DEFAULT_WIDTHS
 ) -> StrictLoad:
@@ -133,39 +173,27 @@ def load_feeds_strictly(
 
     Only the first record of each unstored id is a candidate; the others are skipped unchecked.
     """
-    spark = store.spark
-    rooms, students = feed_records(room_feed, ROOM, widths), feed_records(student_feed, STUDENT, widths)
-    evidence, attempts = Scratch(spark), []
-
-    def examine(load: Load, records: Records) -> tuple[Records, dict]:
-        stored = load.read(table_of(records.entity))
-        chosen = admission.candidates(records, stored)
-        if records.entity is STUDENT:
-            chosen = admission.check_rooms(chosen, admission.mentioned_rooms(room_feed, load.rooms))
-        (rows, counts), received, before = together(
-            spark,
-            lambda: evidence.measure(chosen.rows, candidates="count(*)", bad=f"count_if({FAULTY})"),
-            records.rows.select("seq").distinct().count,
-            stored.count,
-        )
-        return chosen.with_rows(rows), {"stored_before": before, "skipped": received - counts["candidates"], **counts}
+    feeds = feed_records(room_feed, ROOM, widths), feed_records(student_feed, STUDENT, widths)
+    evidence = Scratch(store.spark)
+    examined: list[_Examined] = []
+    committed = False
 
     def work(load: Load) -> None:
-        examined = for_each(spark, lambda records: examine(load, records), (rooms, students))
-        attempts.append(examined)
-        if not any(counts["bad"] for _, counts in examined):
-            for chosen, _ in examined:
-                load.append(table_of(chosen.entity), chosen.rows)
+        nonlocal examined, committed
+        examined = for_each(store.spark, lambda records: _examine(load, records, room_feed, evidence), feeds)
+        committed = not any(feed.counts["bad"] for feed in examined)
+        if committed:
+            for feed in examined:
+                load.append(table_of(feed.candidates.entity), feed.candidates.rows)
 
     finished = store.transact(work)
-    committed = not any(counts["bad"] for _, counts in attempts[-1])
     tally = union(
-        finished.read(table_of(chosen.entity)).selectExpr(
-            f"'{chosen.entity.name}' AS entity",
-            *(f"bigint({count}) AS {name}" for name, count in counts.items()),
-            f"{committed} AS committed",
-            "count(*) AS stored_after",
+        finished.read(table_of(feed.candidates.entity)).select(
+            entity_label(feed.candidates.entity),
+            *(F.lit(count).cast(BIGINT).alias(name) for name, count in feed.counts.items()),
+            F.lit(committed).alias("committed"),
+            F.count("*").alias("stored_after"),
         )
-        for chosen, counts in attempts[-1]
+        for feed in examined
     )
-    return StrictLoad(committed, tally, union(admission.violations(chosen) for chosen, _ in attempts[-1]))
+    return StrictLoad(committed, tally, union(admission.violations(feed.candidates) for feed in examined))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from roomledger.functions.text import fits_xml
 from roomledger.operators import reports
 from roomledger.operators.ordering import TOP_K_ROWS
-from roomledger.operators.relational import aggregate, union
+from roomledger.operators.relational import lookup, union
 from roomledger.operators.reports import AGE_REPORTS, DEFAULT_LIMIT, MIXED, OCCUPANCY, REPORTS, WIDEST, YOUNGEST
 from roomledger.runtime.parallel import for_each, together
 from roomledger.runtime.scratch import materialize
@@ -31,10 +32,12 @@ STUDENT_TAGS = {
     "room_id": "RoomID",
     "sex": "Sex",
 }
+# A limit as it may be typed.
+LIMIT_PATTERN = "[0-9]{1,9}"
 
 
 def _renamed(rows: DataFrame, names: dict[str, str]) -> DataFrame:
-    return rows.selectExpr(*(f"{column} AS {name}" for column, name in names.items()))
+    return rows.select(*names).toDF(*names.values())
 
 
 def _as_documents_name_them(rows: DataFrame, entity: Entity) -> DataFrame:
@@ -44,7 +47,7 @@ def _as_documents_name_them(rows: DataFrame, entity: Entity) -> DataFrame:
 def _export_report(rows: DataFrame, name: str, limit: int, folder: str, out_format: str) -> None:
     """An age report is one document in rank order; a very long one continues over numbered files."""
     if name in AGE_REPORTS:
-        rows = rows.where(f"place <= {limit}")
+        rows = rows.where(F.col("place") <= limit)
         rows = rows.coalesce(1).sortWithinPartitions("place") if limit <= TOP_K_ROWS else rows.orderBy("place")
     export(_renamed(rows, REPORT_TAGS[name]), folder, out_format)
 
@@ -62,7 +65,7 @@ def export_reports(
     The students are read once for all reports. Any failure is raised.
     """
     check_arguments(out_format, names, limit)
-    measures = materialize(reports.report_inputs(measures))
+    measures = reports.shared_measures(measures)
 
     def run(name: str) -> DataFrame:
         rows = reports.report(measures, name, limit, as_of)
@@ -84,14 +87,11 @@ def check_arguments(out_format: str, names: Sequence[str], limit: int) -> None:
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """Give each request, with its arguments as typed, the ``status`` ``done`` or ``refused``."""
-    limit = (
-        f"CASE WHEN row_limit IS NULL THEN {DEFAULT_LIMIT} "
-        r"WHEN row_limit RLIKE r'\A[0-9]{1,9}\z' THEN int(row_limit) END"
-    )
-    accepted = f"report IN {REPORTS} AND out_format IN {FORMATS} AND row_limit IS NOT NULL"
-    return requests.selectExpr(
-        "request_id", "report", f"{limit} AS row_limit", "lower(out_format) AS out_format"
-    ).selectExpr("*", f"if({accepted}, 'done', 'refused') AS status")
+    typed = F.col("row_limit")
+    limit = F.when(typed.isNull(), DEFAULT_LIMIT).when(typed.rlike(rf"\A{LIMIT_PATTERN}\z"), typed.cast("int"))
+    acceptable = F.col("report").isin(*REPORTS) & F.col("out_format").isin(*FORMATS) & F.isnotnull("row_limit")
+    parsed = requests.withColumns({"row_limit": limit, "out_format": F.lower("out_format")})
+    return parsed.withColumn("status", F.when(acceptable, "done").otherwise("refused"))
 
 
 def serve_requests(requests: DataFrame, measures: DataFrame, folder: str, as_of: date | None = None) -> DataFrame:
@@ -105,26 +105,25 @@ def serve_requests(requests: DataFrame, measures: DataFrame, folder: str, as_of:
     accepted = checked.where("status = 'done'")
     measures, wanted = together(
         spark,
-        lambda: materialize(reports.report_inputs(measures)),
-        aggregate(accepted, ["report"], row_limit="max(row_limit)").collect,
+        lambda: reports.shared_measures(measures),
+        accepted.groupBy("report").max("row_limit").collect,
     )
 
     def compute(name: str) -> DataFrame:
         rows = reports.report(measures, name, dict(wanted).get(name, 0), as_of)
         return materialize(rows) if name in AGE_REPORTS else rows
 
-    def serve(request) -> None:
+    def serve(request: Row) -> None:
         target = f"{folder}/request_{request.request_id}"
         _export_report(results[request.report], request.report, request.row_limit, target, request.out_format)
 
     results = dict(zip(REPORTS, for_each(spark, compute, REPORTS)))
     for_each(spark, serve, accepted.toLocalIterator())
 
-    answers = union(results.values())
-    served = answers.join(accepted, "report").where("place IS NULL OR place <= row_limit")
-    answered = accepted.join(aggregate(answers, ["report"], place="min(place)"), "report").where(
-        "place IS NULL OR place <= row_limit"
-    )
+    answers, within_limit = union(results.values()), "place IS NULL OR place <= row_limit"
+    served = lookup(answers, accepted, ["report"], "inner", ["room_id"]).where(within_limit)
+    first_places = answers.groupBy("report").agg(F.min("place").alias("place"))
+    answered = accepted.join(first_places, "report").where(within_limit)
     unanswered = checked.join(answered.select("request_id"), "request_id", "left_anti")
     return union([served, unanswered]).select("request_id", "status", "room_id", "measure", "place")
 
@@ -148,5 +147,5 @@ def export_students_as_xml(students: DataFrame, folder: str) -> None:
     together(
         students.sparkSession,
         lambda: export_xml(_renamed(students.where(fits), STUDENT_TAGS), f"{folder}/students"),
-        lambda: export_json(_as_documents_name_them(students.where(f"NOT {fits}"), STUDENT), f"{folder}/set_aside"),
+        lambda: export_json(_as_documents_name_them(students.where(~fits), STUDENT), f"{folder}/set_aside"),
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roomledger.operators.documents import IS_RECORD, document_records
+from roomledger.operators.documents import IS_RECORD, IS_UNREADABLE, document_records
 from roomledger.runtime.scratch import Scratch
 from roomledger.schema import Entity
 from roomledger.sinks.documents import export_json
@@ -23,8 +24,8 @@ def scan_files(spark: SparkSession, path: str, entity: Entity, report_folder: st
     """
     columns = ["delivery_id", "pos", *entity.columns]
     records = document_records(read_documents(spark, path), entity).rows.select("status", *columns)
-    records, found = Scratch(spark).measure(records, unreadable="count_if(status != 'readable')")
-    export_json(records.where("status != 'readable'").select("delivery_id", "status"), report_folder)
+    records, found = Scratch(spark).measure(records, unreadable=F.count_if(F.expr(IS_UNREADABLE)))
+    export_json(records.where(IS_UNREADABLE).select("delivery_id", "status"), report_folder)
     if found["unreadable"]:
         log.warning("%d files under %s are unreadable; see %s", found["unreadable"], path, report_folder)
     return records.where(IS_RECORD).select(*columns)

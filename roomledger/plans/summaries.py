@@ -8,15 +8,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from roomledger.functions.text import sex_value
-from roomledger.operators import reports
-from roomledger.operators.relational import aggregate, first_per_key, restrict, union
-from roomledger.schema import BIGINT, INT, TEXT, UTC_TIME, struct
+from roomledger.operators import reports, totals
+from roomledger.operators.relational import first_per_key, restrict, union
+from roomledger.schema import BIGINT, INT, TEXT, struct
 from roomledger.store import ROOMS, STUDENTS, Load, Snapshot, Table
 from roomledger.store.tables import ORIGIN
 
@@ -47,7 +46,7 @@ def refresh_room_sexes(load: Load) -> None:
     arrivals = (
         load.since(STUDENTS, mark)
         .where("room_id IS NOT NULL AND sex IS NOT NULL")
-        .selectExpr("*", f"{sex_value('sex')} AS sex_value", "load_no AS arrived_in")
+        .withColumns({"sex_value": sex_value("sex"), "arrived_in": F.col("load_no")})
         .select(*ROOM_SEXES.schema.fieldNames())
     )
     firsts = first_per_key(arrivals, keys, _ARRIVAL_ORDER)
@@ -56,74 +55,63 @@ def refresh_room_sexes(load: Load) -> None:
     load.append(ROOM_SEXES, firsts)
 
 
-class _Total(NamedTuple):
-    kind: DataType
-    of_student: str
-    merge: str
-
-
-_TOTALS = {
-    "students_count": _Total(BIGINT, "1", "coalesce(sum({}), 0)"),
-    "known_ages": _Total(BIGINT, "int(birthday IS NOT NULL)", "coalesce(sum({}), 0)"),
-    "birth_year_sum": _Total(BIGINT, "year(birthday)", "sum({})"),
-    "earliest_birthday": _Total(UTC_TIME, "birthday", "min({})"),
-    "latest_birthday": _Total(UTC_TIME, "birthday", "max({})"),
-    "sex_count": _Total(BIGINT, "0", "coalesce(sum({}), 0)"),
-}
-
-
 @dataclass(frozen=True)
 class RoomTotals:
-    """A table of mergeable per-room measures, under the names that the reports read.
+    """A table with some of the :data:`~roomledger.operators.totals.TOTALS` of each room, and its ``sex_count``.
 
     ``listed_in`` is the load that added the room. Totals are also kept for a room that so far only
     students name, so that they are right if a later load adds it.
     """
 
     name: str
-    measures: tuple[str, ...]
+    totals: tuple[str, ...]
+    counts_sexes: bool = False
 
     @property
     def table(self) -> Table:
-        totals = {name: _TOTALS[name].kind for name in self.measures}
-        return Table(self.name, struct(room_id=BIGINT, listed_in=BIGINT, **totals), key="room_id")
+        measures = {name: totals.TOTALS[name].kind for name in self.totals}
+        if self.counts_sexes:
+            measures["sex_count"] = BIGINT
+        return Table(self.name, struct(room_id=BIGINT, listed_in=BIGINT, **measures), key="room_id")
 
     def read(self, snapshot: Snapshot) -> DataFrame:
-        return snapshot.read(self.table).where("listed_in IS NOT NULL")
+        """The rooms that exist, in a shape that the reports read."""
+        rows = snapshot.read(self.table).where("listed_in IS NOT NULL")
+        return rows.fillna(0, [name for name in ("students_count", "known_ages", "sex_count") if name in rows.columns])
 
     def refresh(self, load: Load) -> None:
         """Upsert the rooms that were added or gained students since the last refresh."""
         if (mark := _advance(load, self.table, ROOMS, STUDENTS)) is None:
             return
         students = load.since(STUDENTS, mark).where("room_id IS NOT NULL")
-        gains = [
-            students.selectExpr("room_id", *(f"{_TOTALS[name].of_student} AS {name}" for name in self.measures)),
-            load.since(ROOMS, mark).selectExpr("room_id", "load_no AS listed_in"),
-        ]
-        if "sex_count" in self.measures:
+        rooms = load.since(ROOMS, mark).selectExpr("room_id", "load_no AS listed_in")
+        gains = union([students.select("room_id", *totals.contributions(self.totals)), rooms])
+
+        sources, merges = [gains], [F.min("listed_in").alias("listed_in"), *totals.merged(self.totals)]
+        if self.counts_sexes:
             refresh_room_sexes(load)
-            gains.append(load.since(ROOM_SEXES, mark).selectExpr("room_id", "1 AS sex_count"))
+            sources.append(load.since(ROOM_SEXES, mark).selectExpr("room_id", "1 AS sex_count"))
+            merges.append(F.sum("sex_count").alias("sex_count"))
         if load.has_rows(self.table):
-            gains.append(restrict(load.read(self.table), union(gains[:2]), ["room_id"]))
-        merges = {name: _TOTALS[name].merge.format(name) for name in self.measures}
-        load.upsert(self.table, aggregate(union(gains), ["room_id"], listed_in="min(listed_in)", **merges))
+            sources.append(restrict(load.read(self.table), gains, ["room_id"]))
+        load.upsert(self.table, union(sources).groupBy("room_id").agg(*merges))
 
 
 ROOM_OCCUPANCY = RoomTotals("room_occupancy", ("students_count",))
-ROOM_AGES = RoomTotals("room_ages", tuple(name for name in _TOTALS if name != "sex_count"))
-ROOM_SUMMARY = RoomTotals("room_summary", tuple(_TOTALS))
+ROOM_AGES = RoomTotals("room_ages", tuple(totals.TOTALS))
+ROOM_SUMMARY = RoomTotals("room_summary", tuple(totals.TOTALS), counts_sexes=True)
 
 
 def summary_changes(snapshot: Snapshot, since: int, as_of: date | None = None) -> DataFrame:
     """:data:`ROOM_SUMMARY` in ages, with how each room has changed after load ``since``."""
-    return ROOM_SUMMARY.read(snapshot).selectExpr(
+    change = F.when(F.col("listed_in") > since, "inserted").when(F.col("load_no") > since, "updated")
+    return ROOM_SUMMARY.read(snapshot).select(
         "room_id",
         "students_count",
-        f"{reports.average_age(as_of)} AS avg_age",
-        f"{reports.AGE_DIFFERENCE} AS age_difference",
+        reports.average_age(as_of).alias("avg_age"),
+        reports.age_difference().alias("age_difference"),
         "sex_count",
-        f"CASE WHEN listed_in > {since} THEN 'inserted' WHEN load_no > {since} THEN 'updated' "
-        "ELSE 'unchanged' END AS change",
+        change.otherwise("unchanged").alias("change"),
     )
 
 
@@ -146,5 +134,6 @@ def refresh_mixed_room_alerts(load: Load) -> None:
     if (mark := _advance(load, MIXED_ROOM_ALERTS, ROOM_SEXES)) is None:
         return
     sexes = restrict(load.read(ROOM_SEXES), load.since(ROOM_SEXES, mark), ["room_id"])
-    place = f"row_number() OVER (PARTITION BY room_id ORDER BY {', '.join(_ARRIVAL_ORDER)}) AS place"
-    load.append(MIXED_ROOM_ALERTS, sexes.selectExpr("*", place).where(f"place = 2 AND load_no > {mark}"))
+    place = F.row_number().over(Window.partitionBy("room_id").orderBy(*_ARRIVAL_ORDER))
+    second_sexes = sexes.withColumn("place", place).where("place = 2")
+    load.append(MIXED_ROOM_ALERTS, second_sexes.where(F.col("load_no") > mark))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomledger.operators.documents import IS_RECORD, document_records
 from roomledger.operators.profiles import both_tables
@@ -22,14 +23,12 @@ def export_reports_json(spark: SparkSession, data_dir: str, as_of: date | None =
     """Export the four reports as JSON. One row per written object."""
     folder = Workspace(spark, "reports_json").folder
     exports.export_reports(measures_of(spark, data_dir), folder, "json", as_of=as_of)
-    return union(
-        read_json_export(spark, f"{folder}/{name}").selectExpr(
-            f"'{name}' AS report",
-            "bigint(get_json_object(record, '$.RoomID')) AS room_id",
-            "record",
-            f"{'pos + 1' if name in AGE_REPORTS else 'int(NULL)'} AS place",
-        )
-        for name in REPORTS
+    objects = union(read_json_export(spark, f"{folder}/{name}").withColumn("report", F.lit(name)) for name in REPORTS)
+    return objects.select(
+        "report",
+        F.get_json_object("record", "$.RoomID").cast("bigint").alias("room_id"),
+        "record",
+        F.when(F.col("report").isin(*AGE_REPORTS), F.col("pos") + 1).alias("place"),
     )
 
 
@@ -40,10 +39,9 @@ def export_reports_xml(spark: SparkSession, data_dir: str, as_of: date | None =
 
     def children(name: str) -> DataFrame:
         tags = list(exports.REPORT_TAGS[name].values())
-        pairs = ", ".join(f"'{tag}', {tag}" for tag in tags)
-        return read_xml_export(spark, f"{folder}/{name}", tags).selectExpr(
-            f"'{name}' AS report", "bigint(RoomID) AS room_id", f"stack({len(tags)}, {pairs}) AS (tag, content)"
-        )
+        elements = read_xml_export(spark, f"{folder}/{name}", tags)
+        keyed = elements.withColumns({"report": F.lit(name), "room_id": F.col("RoomID").cast("bigint")})
+        return keyed.unpivot(["report", "room_id"], tags, "tag", "content")
 
     return union(map(children, REPORTS))
 

@@ -58,7 +58,7 @@ def feed_record_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every incoming record whether a load adds, skips or rejects it."""
     data = Dataset(spark, data_dir)
     rooms, students = feeds_of(data)
-    students = admission.check_rooms(students, union([data.rooms, admission.additions(rooms, data.rooms)]))
+    students = admission.check_rooms(students, admission.known_rooms(rooms, data.rooms))
     return union([admission.outcomes(rooms, data.rooms), admission.outcomes(students, data.students)])
 
 
@@ -72,7 +72,7 @@ def feed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the key, type and width constraints that the feeds' new records break."""
     data = Dataset(spark, data_dir)
     return union(
-        admission.violations(admission.candidates(feed, stored))
+        admission.violations(admission.candidates(feed.keeping(), stored))
         for feed, stored in zip(feeds_of(data), (data.rooms, data.students))
     )
 
@@ -80,7 +80,7 @@ def feed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find new students whose room is neither stored nor part of the same load."""
     data = Dataset(spark, data_dir)
-    known_rooms = admission.mentioned_rooms(data.room_feed, data.rooms)
+    known_rooms = admission.room_ids(data.room_feed, data.rooms)
     return feed_audits.orphan_students(data.student_feed, data.students, known_rooms)
 
 

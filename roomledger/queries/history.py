@@ -6,19 +6,29 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomledger.operators import history, reports
-from roomledger.operators.admission import bulk_additions
+from roomledger.operators import admission, history, reports
 from roomledger.operators.relational import union
 from roomledger.plans.bulk import load_feeds
 from roomledger.plans.summaries import ROOM_SUMMARY, summary_changes
 from roomledger.queries.workspace import AS_OF, Workspace, feeds_of
-from roomledger.runtime.parallel import for_each
-from roomledger.runtime.scratch import materialize
+from roomledger.runtime.parallel import together
 from roomledger.sources.dataset import Dataset
 
 
+def _intake(data: Dataset, *student_columns: str) -> tuple[DataFrame, DataFrame]:
+    """The rooms that would exist after loading the feeds, and the students that would be added."""
+    rooms, students = feeds_of(data)
+    known_rooms = admission.known_rooms(rooms, data.rooms)
+    checked = admission.check_rooms(students.keeping("room_id", *student_columns), known_rooms)
+    return known_rooms, admission.additions(checked, data.students)
+
+
 def refresh_room_summary(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
-    """Store a per-room summary, load the feeds, and merge in only what they added."""
+    """Store a per-room summary, load the feeds, and merge in only what they added.
+
+    One row per room with its count, mean age, age gap and number of sexes. ``change`` says whether
+    the load ``inserted`` the room, ``updated`` it with new students or left it ``unchanged``.
+    """
     data = Dataset(spark, data_dir)
     store = Workspace(spark, "summary").copy_of(data)
     before = store.transact(ROOM_SUMMARY.refresh).version
@@ -27,26 +37,39 @@ def refresh_room_summary(spark: SparkSession, data_dir: str, as_of: date | None
 
 
 def report_changes_after_load(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
-    """Show how loading the feeds would change each of the four reports."""
+    """Show how loading the feeds would change each of the four reports.
+
+    One row per report and room that ``entered``, ``left`` or ``changed``, with both measures.
+    """
     data = Dataset(spark, data_dir)
-    new_rooms, new_students = bulk_additions(*feeds_of(data), data.rooms, data.students)
+    known_rooms, added = _intake(data, "birthday", "sex")
 
-    def all_reports(tables: tuple[DataFrame, DataFrame]) -> DataFrame:
-        return reports.reports(materialize(reports.report_inputs(reports.room_measures(*tables))), as_of=as_of)
+    def all_reports(rooms: DataFrame, students: DataFrame) -> DataFrame:
+        return reports.reports(reports.shared_measures(reports.room_measures(rooms, students)), as_of=as_of)
 
-    after = union([data.rooms, new_rooms]), union([data.students, new_students])
-    return history.report_changes(*for_each(spark, all_reports, [(data.rooms, data.students), after]))
+    before, after = together(
+        spark,
+        lambda: all_reports(data.rooms, data.students),
+        lambda: all_reports(known_rooms.selectExpr("room_id", "NULL AS room_name"), union([data.students, added])),
+    )
+    return history.report_changes(before, after)
 
 
 def occupancy_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild how each room's student count grew day by day over the intake."""
+    """Rebuild how each room's student count grew day by day over the intake.
+
+    One row per room and UTC day on which it gained, with that day's gain and the count so far.
+    """
     data = Dataset(spark, data_dir)
-    _, new_students = bulk_additions(*feeds_of(data), data.rooms, data.students)
-    return history.daily_occupancy(data.students, new_students)
+    _, added = _intake(data, "sent_at")
+    return history.daily_occupancy(data.students, added)
 
 
 def age_reports_backfill(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
-    """Rebuild both age reports as they stood at the end of each week of the intake."""
+    """Rebuild both age reports as they stood at the end of each week of the intake.
+
+    One row per week, named by its Monday, report and room, with the room's measure and place.
+    """
     data = Dataset(spark, data_dir)
-    new_rooms, new_students = bulk_additions(*feeds_of(data), data.rooms, data.students)
-    return history.weekly_age_reports(union([data.rooms, new_rooms]), data.students, new_students, as_of=as_of)
+    known_rooms, added = _intake(data, "birthday", "sent_at")
+    return history.weekly_age_reports(known_rooms, data.students, added, as_of=as_of)

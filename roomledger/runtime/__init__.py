@@ -1 +1 @@
-"""What jobs need from the cluster: shared folders, scratch tables and concurrent actions."""
+"""What jobs need from the cluster: shared folders, scratch tables, sizes and concurrent actions."""

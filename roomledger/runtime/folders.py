@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+CONCURRENT_RENAMES = 16
+
 
 def unique_name(prefix: str) -> str:
     """A name that no other run uses, valid as a folder name and as an SQL identifier."""
@@ -76,16 +81,25 @@ class Folder:
     def rename(self, name: str, new_name: str) -> bool:
         return self._fs.rename(self._entry(name), self._entry(new_name))
 
-    def move(self, name: str, target: Folder, new_name: str) -> None:
-        if not self._fs.rename(self._entry(name), target._entry(new_name)):
-            raise OSError(f"cannot move {self.uri}/{name} to {target.uri}")
+    def move_files(self, new_names: Mapping[str, str], target: Folder) -> None:
+        """Move each named file to its new name in ``target``, several at a time."""
+
+        def move(name: str) -> bool:
+            return self._fs.rename(self._entry(name), target._entry(new_names[name]))
+
+        with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
+            if not all(pool.map(move, new_names)):
+                raise OSError(f"cannot move the files of {self.uri} to {target.uri}")
 
 
-class TemporaryFolder(Folder):
-    """A new folder below ``parent``. It is the only kind that the library ever removes."""
+class OwnFolder(Folder):
+    """A folder under a new name below ``parent``. It is the only kind that the library ever removes."""
 
     def __init__(self, parent: Folder, prefix: str):
-        super().__init__(parent.spark, f"{parent.uri}/{unique_name(prefix)}")
+        self.name = unique_name(prefix)
+        super().__init__(parent.spark, f"{parent.uri}/{self.name}")
+
+    def remove_at_exit(self) -> None:
         self.create()
         self._fs.deleteOnExit(self._path)
 
@@ -103,6 +117,7 @@ class Versions:
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._last_seen = 0
 
     @staticmethod
     def _name(number: int) -> str:
@@ -112,27 +127,33 @@ class Versions:
         return self.folder / self._name(number)
 
     def latest(self) -> int:
-        """The highest published number, or 0."""
-        names = self.folder.names()
-        return max((int(name[1:]) for name in names if name[0] == "v" and name[1:].isdigit()), default=0)
-
-    def draft(self) -> Folder:
-        return self.folder / unique_name("_draft")
-
-    def publish(self, draft: Folder, number: int) -> bool:
+        """The highest published number, or 0. The folder is listed once; later calls count on from there."""
+        number = self._last_seen
+        if not self.folder.holds(self._name(number)):
+            number = max((int(name[1:]) for name in self.folder.names() if re.fullmatch("v[0-9]+", name)), default=0)
+        while self.folder.holds(self._name(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
+
+    def draft(self) -> OwnFolder:
+        """A new hidden folder, marked with its own name."""
+        draft = OwnFolder(self.folder, "_draft")
+        draft.write_text(f"{draft.name}.owner", "")
+        return draft
+
+    def publish(self, draft: OwnFolder, number: int) -> bool:
         """Make ``draft`` version ``number``. False if another writer has taken that number.
 
         Hadoop moves a folder *into* a target that exists and calls that a success, so the winner
         of a race is told by whose mark lies at the top of the version. The loser keeps its draft.
         """
-        mark, name = draft.uri.rsplit("/", 1)[1], self._name(number)
-        if not draft.holds(f"{mark}.owner"):
-            draft.write_text(f"{mark}.owner", "")
-        if self.folder.holds(name):
+        version = self._name(number)
+        if self.folder.holds(version):
             return False
-        self.folder.rename(mark, name)
-        if not self.folder.holds(name):
-            raise OSError(f"cannot rename {draft.uri} to {name}")
-        if self.folder.holds(f"{name}/{mark}"):
-            self.folder.rename(f"{name}/{mark}", mark)
-        return self.folder.holds(f"{name}/{mark}.owner")
+        self.folder.rename(draft.name, version)
+        if not self.folder.holds(version):
+            raise OSError(f"cannot rename {draft.uri} to {version}")
+        if self.folder.holds(f"{version}/{draft.name}"):
+            self.folder.rename(f"{version}/{draft.name}", draft.name)
+        return self.folder.holds(f"{version}/{draft.name}.owner")

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from roomledger.runtime.folders import Folder, TemporaryFolder, unique_name
+from roomledger.runtime.folders import Folder, OwnFolder, unique_name
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -31,7 +30,8 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._folder = TemporaryFolder(shared_folder(spark), "scratch")
+        self._folder = OwnFolder(shared_folder(spark), "scratch")
+        self._folder.remove_at_exit()
 
     def __enter__(self) -> Scratch:
         return self
@@ -42,13 +42,14 @@ class Scratch:
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and cut their lineage."""
         path = f"{self._folder.uri}/{unique_name('table')}"
-        rows.write.parquet(path)
+        # Building dictionaries would more than double the cost of a write that is read only a few times.
+        rows.write.option("parquet.enable.dictionary", False).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def measure(self, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
-        """Materialize ``rows`` and evaluate the SQL ``aggregates`` over them in the same pass."""
+    def measure(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """Materialize ``rows`` and evaluate the ``aggregates`` over them in the same pass."""
         observation = Observation()
-        metrics = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+        metrics = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         return self.materialize(rows.observe(observation, *metrics)), observation.get
 
 

@@ -9,25 +9,28 @@ failed one leaves it in place. Nothing in ``folder`` is ever deleted.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomledger.functions.times import readable_moment
-from roomledger.runtime.folders import Folder, TemporaryFolder, Versions
-from roomledger.schema import UTC_TIME
+from roomledger.runtime.folders import Folder, OwnFolder, Versions
+from roomledger.schema import TEXT, UTC_TIME, struct
+from roomledger.sinks.framing import JSON_ARRAY, JSON_LINES, pack
 
 FORMATS = ("json", "xml")
-JSON_FILE_BYTES = 32 * 2**20
+JSON_FILE_BYTES = 16 * 2**20
 XML_FILE_ROWS = 200_000
 
 # The root element, the element of each row, and the text that stands for null.
 XML_ROOT, XML_ROW, XML_NULL = "Records", "Data", "None"
 
-_JSON_OPTIONS = r"map('ignoreNullFields', 'false', 'timestampNTZFormat', 'yyyy-MM-dd\'T\'HH:mm:ss.SSSSSS')"
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_EMPTY_XML = f'<?xml version="1.0" encoding="UTF-8"?>\n<{XML_ROOT}/>\n'
+# Spark names a file by its task and its count within the task.
+_PART_NAME = re.compile(r"part-(\d+)-.*c(\d+)\.")
 
 
 def check_format(name: str) -> str:
@@ -50,96 +53,57 @@ def latest_export(spark: SparkSession, folder: str) -> str:
     return versions[number].uri
 
 
+def _part_files(folder: Folder) -> list[str]:
+    """The files that Spark filled in ``folder``, in the order of the rows."""
+    filled = [name for name, size in folder.sizes().items() if size and _PART_NAME.match(name)]
+    return sorted(filled, key=lambda name: [int(number) for number in _PART_NAME.match(name).groups()])
+
+
 def _publish(spark: SparkSession, folder: str, write: Callable[[str], None], extension: str, empty: str) -> str:
-    """Let ``write`` fill a spool folder, then publish its files, numbered in the order of the rows."""
+    """Let ``write`` fill a spool folder, then publish its files. Without any, ``empty`` is the one document."""
     root = Folder(spark, folder)
-    versions = Versions(root)
-    draft, spool = versions.draft(), TemporaryFolder(root, "_spool")
+    versions, spool = Versions(root), OwnFolder(root, "_spool")
     try:
-        written = spool / "parts"
-        write(written.uri)
-        parts = [name for name, size in written.sizes().items() if name.startswith("part-") and size]
-        parts.sort(key=lambda name: [int(number) for number in re.match(r"part-(\d+)-.*c(\d+)\.", name).groups()])
-        draft.create()
-        for number, name in enumerate(parts):
-            written.move(name, draft, f"part-{number:08d}.{extension}")
+        write(spool.uri)
+        draft, parts = versions.draft(), _part_files(spool)
+        spool.move_files({name: f"part-{number:08d}.{extension}" for number, name in enumerate(parts)}, draft)
         if not parts:
             draft.write_text(f"part-{0:08d}.{extension}", empty)
     finally:
         spool.remove()
-    while not versions.publish(draft, number := versions.latest() + 1):
-        pass
-    return versions[number].uri
-
 
-def _packer(
-    opening: str, separator: str, closing: str, file_bytes: int
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that joins consecutive texts into documents. Only a lone text may exceed the size.
-
-    Spark's own JSON writer cannot frame a file as an array, and ``collect_list`` would shuffle.
-    """
-    budget = file_bytes - len(opening) - len(closing)
-
-    def document(chunks):
-        texts = pa.concat_arrays(chunks)
-        body = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), separator)
-        return pa.record_batch([pc.binary_join_element_wise(opening, body, closing, "")], names=["value"])
-
-    def pack(batches):
-        chunks, used = [], 0
-        for batch in batches:
-            texts = batch.column(0).cast(pa.string())
-            while len(texts):
-                sizes = np.cumsum(pc.binary_length(texts).to_numpy() + len(separator))
-                fitting = max(int(np.searchsorted(sizes, budget - used, side="right")), 0 if chunks else 1)
-                if fitting:
-                    chunks.append(texts[:fitting])
-                    used += sizes[fitting - 1]
-                texts = texts[fitting:]
-                if len(texts):
-                    yield document(chunks)
-                    chunks, used = [], 0
-        if chunks:
-            yield document(chunks)
-
-    return pack
+    number = versions.latest() + 1
+    while not versions.publish(draft, number):
+        number += 1
+    return versions[number].uri
 
 
 def export_json(rows: DataFrame, folder: str, lines: bool = False, file_bytes: int = JSON_FILE_BYTES) -> str:
     """Export arrays of objects, or JSON Lines. Keys are in column order and nulls are explicit."""
-    frame = ("", "\n", "") if lines else ("[\n  ", ",\n  ", "\n]")
-    objects = rows.selectExpr(f"to_json(struct(*), {_JSON_OPTIONS})")
-    writer = objects.mapInArrow(_packer(*frame, file_bytes), "value string").write.option("maxRecordsPerFile", 1)
-    return _publish(rows.sparkSession, folder, writer.text, *(("jsonl", "\n") if lines else ("json", "[]")))
+    frame = JSON_LINES if lines else JSON_ARRAY
+    objects = rows.select(F.to_json(F.struct("*"), _JSON_OPTIONS).alias("value"))
+    documents = objects.mapInArrow(partial(pack, frame=frame, file_bytes=file_bytes), objects.schema)
+    writer = documents.write.option("maxRecordsPerFile", 1)
+    return _publish(rows.sparkSession, folder, writer.text, frame.extension, frame.empty)
 
 
 def export_xml(rows: DataFrame, folder: str, file_rows: int = XML_FILE_ROWS) -> str:
     """Export one element per row with one child per column. Text that XML forbids is an error."""
-    texts = rows.selectExpr(
-        *(
-            f"{readable_moment(f'`{field.name}`') if field.dataType == UTC_TIME else f'`{field.name}`'} "
-            f"AS `{field.name}`"
-            for field in rows.schema
-        )
-    )
-    writer = texts.write.format("xml").options(
+    moments = {field.name: readable_moment(rows[field.name]) for field in rows.schema if field.dataType == UTC_TIME}
+    writer = rows.withColumns(moments).write.options(
         rootTag=XML_ROOT, rowTag=XML_ROW, nullValue=XML_NULL, indent="  ", maxRecordsPerFile=file_rows
     )
-    empty = f'<?xml version="1.0" encoding="UTF-8"?>\n<{XML_ROOT}/>\n'
-    return _publish(rows.sparkSession, folder, writer.save, "xml", empty)
+    return _publish(rows.sparkSession, folder, writer.xml, "xml", _EMPTY_XML)
 
 
 def read_json_export(spark: SparkSession, folder: str) -> DataFrame:
     """Each object of the current export as compact text (``record``), with its ``pos`` in its file."""
     files = spark.read.text(latest_export(spark, folder), wholetext=True)
-    objects = files.selectExpr(
-        "posexplode_outer(from_json(value, 'array<string>', map('mode', 'FAILFAST'))) AS (pos, record)"
-    )
-    return objects.where("pos IS NOT NULL")
+    objects = F.from_json("value", "array<string>", {"mode": "FAILFAST"})
+    return files.select(F.posexplode(objects).alias("pos", "record"))
 
 
 def read_xml_export(spark: SparkSession, folder: str, tags: list[str]) -> DataFrame:
     """The unchanged texts under ``tags`` in each row element of the current export."""
-    reader = spark.read.format("xml").options(rowTag=XML_ROW, ignoreSurroundingSpaces=False, mode="FAILFAST")
-    return reader.schema(", ".join(f"`{tag}` string" for tag in tags)).load(latest_export(spark, folder))
+    reader = spark.read.options(rowTag=XML_ROW, ignoreSurroundingSpaces=False, mode="FAILFAST")
+    return reader.schema(struct(**dict.fromkeys(tags, TEXT))).xml(latest_export(spark, folder))

@@ -11,11 +11,15 @@ import re
 
 from pyspark.sql import SparkSession
 
-from roomledger.functions.text import literal
 from roomledger.runtime.folders import Folder
 from roomledger.store.tables import Layout, Manifest, Table
 
 
+def _quoted(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class Catalog:
     """A namespace, created if absent. Every statement here can be repeated without harm."""
 
@@ -27,7 +31,7 @@ class Catalog:
         self._registered: dict[str, set[str]] = {}
 
         wanted = Folder(spark, location).uri if location else None
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`" + (f" LOCATION {literal(wanted)}" if wanted else ""))
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`" + (f" LOCATION {_quoted(wanted)}" if wanted else ""))
         self.folder = Folder.from_url(spark, spark.catalog.getDatabase(namespace).locationUri)
         if wanted not in (None, self.folder.uri):
             raise ValueError(f"the namespace {namespace} already exists at {self.folder.uri}")
@@ -41,7 +45,7 @@ class Catalog:
         clauses = [
             f"CREATE TABLE IF NOT EXISTS {self.table_name(table, layout)} ({columns}, part string)",
             "USING parquet PARTITIONED BY (part)",
-            f"LOCATION {literal(f'{self.folder.uri}/data/{table.name}')}",
+            f"LOCATION {_quoted(f'{self.folder.uri}/data/{table.name}')}",
         ]
         if layout:
             order = ", ".join(layout.sort_order(table))
@@ -59,7 +63,7 @@ class Catalog:
         paths = [part.path for part in manifest.parts.get(table.name, []) if part.path not in known]
         if paths:
             partitions = " ".join(
-                f"PARTITION (part = {literal(path)}) LOCATION {literal(f'{self.folder.uri}/{path}')}" for path in paths
+                f"PARTITION (part = {_quoted(path)}) LOCATION {_quoted(f'{self.folder.uri}/{path}')}" for path in paths
             )
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from roomledger.operators.relational import estimated_bytes, frequent_values
+from pyspark.sql import functions as F
+
+from roomledger.operators.relational import frequent_values
 from roomledger.runtime.parallel import for_each
+from roomledger.runtime.sizes import estimated_bytes
 from roomledger.store.snapshot import Load
 from roomledger.store.store import Store
 from roomledger.store.tables import ROOMS, STUDENTS, Layout
@@ -29,7 +32,8 @@ def cluster_by_room(store: Store, buckets: int | None = None, rebuild: bool = Fa
             return
         most = int(store.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         count = buckets or min(max(estimated_bytes(load.students) // BYTES_PER_BUCKET, MIN_BUCKETS), most)
-        load.manifest.layout = Layout(load.version, count, frequent_values(load.students, "room_id", 0.5 / count))
+        crowded_rooms = frequent_values(load.students, F.col("room_id"), share=0.5 / count)
+        load.manifest.layout = Layout(load.version, count, crowded_rooms)
         for_each(store.spark, lambda table: load.replace(table, load.read(table)), (ROOMS, STUDENTS))
 
     return store.transact(rewrite)

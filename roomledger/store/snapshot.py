@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roomledger.operators.relational import first_per_key, union
-from roomledger.runtime.folders import unique_name
+from roomledger.runtime.folders import OwnFolder, unique_name
+from roomledger.runtime.parallel import together
 from roomledger.runtime.scratch import Scratch
 from roomledger.store.catalog import Catalog
 from roomledger.store.tables import ROOMS, STUDENTS, Manifest, Part, Table
@@ -18,6 +19,11 @@ from roomledger.store.tables import ROOMS, STUDENTS, Manifest, Part, Table
 # An upserted table is folded back into one folder when it has this many.
 MAX_UPSERT_PARTS = 16
 
+# Nearly every value of these columns is different, so a dictionary would only slow the write.
+_WRITE_OPTIONS = {
+    f"parquet.enable.dictionary#{column}": "false" for column in ("student_id", "birthday", "student_name", "seq")
+}
+
 
 class Snapshot:
     """All tables as one load left them. Later loads do not change what it returns."""
@@ -56,13 +62,13 @@ class Snapshot:
         if table.key is None or len(parts) < 2:
             return self._scan(table, parts)
         changes = self._scan(table, parts[1:])
-        newest = changes if len(parts) == 2 else first_per_key(changes, [table.key], ["-load_no"])
+        newest = changes if len(parts) == 2 else first_per_key(changes, [table.key], ["load_no"], descending=True)
         untouched = self._scan(table, parts[:1]).join(changes.select(table.key), table.key, "left_anti")
         return union([untouched, newest])
 
     def since(self, table: Table, version: int) -> DataFrame:
         """The rows appended after load ``version``. Older folders are not opened."""
-        return self._scan(table, self._parts(table, version)).where(f"load_no > {version}")
+        return self._scan(table, self._parts(table, version)).where(F.col("load_no") > version)
 
     def per_room(self, compute: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """Apply ``compute(rooms, students)``, which must treat each room by itself.
@@ -81,7 +87,7 @@ class Snapshot:
             return rows.where(F.col("part").isin(paths)).drop("part")
 
         crowds = self._scan(STUDENTS, [part for part in self._parts(STUDENTS) if part.crowded])
-        ordinary = compute(bucketed(ROOMS).where(f"NOT {layout.is_crowded}"), bucketed(STUDENTS))
+        ordinary = compute(bucketed(ROOMS).where(~layout.is_crowded), bucketed(STUDENTS))
         return union([ordinary, compute(self.rooms.where(layout.is_crowded), crowds)])
 
 
@@ -96,9 +102,13 @@ class Load(Snapshot):
         self.manifest.version += 1
         self.scratch = scratch
         self.written: Counter[str] = Counter()
+        self._folders: list[OwnFolder] = []
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` and return them as written. Columns are matched by name; absent ones are null."""
+        if table is STUDENTS and self.manifest.layout:
+            # Ordinary and crowded rooms are written separately; do not compute the rows for each.
+            rows = self.scratch.materialize(rows)
         return self._scan(table, self._write(table, rows.drop("load_no")))
 
     def clear(self, table: Table) -> None:
@@ -118,39 +128,53 @@ class Load(Snapshot):
         if len(self._parts(table)) >= MAX_UPSERT_PARTS:
             self.replace(table, self.read(table))
 
+    def discard(self) -> None:
+        """Remove the folders that this load wrote. Only for a load that will not commit."""
+        for folder in self._folders:
+            folder.remove()
+
     def _write(self, table: Table, rows: DataFrame) -> list[Part]:
-        values = {"load_no": str(self.version)} | {column: column for column in rows.columns}
-        observation = Observation()
-        typed = rows.selectExpr(
-            *(
-                f"cast({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {field.name}"
-                for field in table.stored_schema
+        """Write ``rows`` in the table's layout and list the folders that got any in the manifest."""
+        absent = [column for column in table.stored_schema.fieldNames() if column not in rows.columns]
+        defaults = {column: F.lit(self.version if column == "load_no" else None) for column in absent}
+        rows, layout = rows.withColumns(defaults).to(table.stored_schema), self.manifest.layout
+
+        if layout and table is ROOMS:
+            written = [self._write_part(table, rows.repartition(layout.buckets, "room_id"))]
+        elif layout and table is STUDENTS:
+            # Hashing by room gives each task one bucket. Ranges cut a crowded room into as many pieces as it needs.
+            order = [*layout.sort_order(table), "student_id"]
+            ordinary = rows.where(~layout.is_crowded).repartition(layout.buckets, "room_id")
+            crowds = rows.where(layout.is_crowded).repartitionByRange(layout.buckets, *order)
+            written = together(
+                self.spark,
+                lambda: self._write_part(table, ordinary),
+                lambda: self._write_part(table, crowds, crowded=True),
             )
-        )
-        path = f"data/{table.name}/{unique_name(f'load{self.version:08d}')}"
-        folder, layout = self.catalog.folder / path, self.manifest.layout
+        else:
+            written = [self._write_part(table, rows)]
 
-        def counted(final: DataFrame):
-            return final.observe(observation, F.expr("count(*) AS written")).write
+        parts = [part for part, count in written if count]
+        if parts:
+            self.written[table.name] += sum(count for _, count in written)
+            self.manifest.parts.setdefault(table.name, []).extend(parts)
+        return parts
 
-        if layout is None or table not in (ROOMS, STUDENTS):
-            counted(typed).parquet(folder.uri)
-            parts = [Part(self.version, path)]
-        else:
-            # Hashing by room gives each task one bucket. Crowded rooms are dealt out to all tasks.
-            crowded = layout.is_crowded if table is STUDENTS else "false"
-            task = f"if({crowded}, student_id, room_id)" if table is STUDENTS else "room_id"
-            dealt = typed.repartition(layout.buckets, F.expr(task)).selectExpr("*", f"{crowded} AS crowded")
-            writer = counted(dealt).bucketBy(layout.buckets, "room_id").sortBy(*layout.sort_order(table))
+    def _write_part(self, table: Table, rows: DataFrame, crowded: bool = False) -> tuple[Part, int]:
+        """Write one new folder, and count its rows on the way. An empty one is not kept."""
+        folder = OwnFolder(self.catalog.folder / f"data/{table.name}", f"load{self.version:08d}")
+        self._folders.append(folder)
+        observation, layout = Observation(), self.manifest.layout
+        writer = rows.observe(observation, F.count("*").alias("rows")).write.options(**_WRITE_OPTIONS)
+        if layout and table in (ROOMS, STUDENTS):
             # Spark writes buckets only through the catalog. Dropping an external table keeps its files.
             staging = f"`{self.catalog.namespace}`.{unique_name('staging')}"
-            writer.saveAsTable(staging, format="parquet", partitionBy="crowded", path=folder.uri)
+            bucketed = writer.bucketBy(layout.buckets, "room_id").sortBy(*layout.sort_order(table))
+            bucketed.saveAsTable(staging, format="parquet", path=folder.uri)
             self.spark.sql(f"DROP TABLE {staging}")
-            sides = [name for name in folder.names() if name.startswith("crowded=")]
-            parts = [Part(self.version, f"{path}/{side}", side == "crowded=true") for side in sides]
+        else:
+            writer.parquet(folder.uri)
 
-        if not (count := observation.get["written"]):
-            return []
-        self.written[table.name] += count
-        self.manifest.parts.setdefault(table.name, []).extend(parts)
-        return parts
+        if not (count := observation.get["rows"]):
+            folder.remove()
+        return Part(self.version, f"data/{table.name}/{folder.name}", crowded), count

@@ -20,7 +20,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from roomledger.runtime.folders import Versions
-from roomledger.runtime.parallel import for_each
+from roomledger.runtime.parallel import together
 from roomledger.runtime.scratch import Scratch
 from roomledger.schema import ENTITIES, Entity
 from roomledger.store.catalog import Catalog
@@ -70,18 +70,14 @@ class Store:
         """
         while True:
             base = self.snapshot()
-            with Scratch(self.spark) as scratch:
-                load = Load(base, scratch)
-                work(load)
+            load = self._prepare(base, work)
             if replace(load.manifest, version=base.version) == base.manifest:
                 load.manifest = base.manifest
                 return load
-
-            draft = self._manifests.draft()
-            draft.write_text(_MANIFEST, load.manifest.to_json())
-            if self._manifests.publish(draft, load.version):
+            if self._commit(load):
                 break
             log.info("another writer made load %d of %s; starting over", load.version, self.namespace)
+            load.discard()
 
         log.info("load %d of %s wrote %s", load.version, self.namespace, dict(load.written))
         for table in (ROOMS, STUDENTS):
@@ -89,14 +85,32 @@ class Store:
                 self._on_append(table)
         return load
 
+    def _prepare(self, base: Snapshot, work: Callable[[Load], object]) -> Load:
+        with Scratch(self.spark) as scratch:
+            load = Load(base, scratch)
+            try:
+                work(load)
+            except Exception:
+                load.discard()
+                raise
+        return load
+
+    def _commit(self, load: Load) -> bool:
+        """Publish the load's manifest. False if another writer has taken its number."""
+        draft = self._manifests.draft()
+        draft.write_text(_MANIFEST, load.manifest.to_json())
+        if self._manifests.publish(draft, load.version):
+            return True
+        draft.remove()
+        return False
+
     def import_tables(self, rooms: DataFrame | None = None, students: DataFrame | None = None) -> Load:
         """Fill either empty table, or both, with rows that were kept elsewhere, unchecked and unchanged."""
-        given = {table: rows for table, rows in (("rooms", rooms), ("students", students)) if rows is not None}
+        given = [(entity, rows) for entity, rows in zip(ENTITIES, (rooms, students)) if rows is not None]
 
-        def copy(load: Load, entity: Entity) -> None:
+        def copy(load: Load, entity: Entity, rows: DataFrame) -> None:
             if load.has_rows(table_of(entity)):
                 raise ValueError(f"{self.namespace}.{entity.table} already holds rows")
-            load.append(table_of(entity), given[entity.table].select(*entity.columns))
+            load.append(table_of(entity), rows.select(*entity.columns))
 
-        entities = [entity for entity in ENTITIES if entity.table in given]
-        return self.transact(lambda load: for_each(self.spark, partial(copy, load), entities))
+        return self.transact(lambda load: together(self.spark, *(partial(copy, load, *table) for table in given)))

@@ -6,6 +6,8 @@ import json
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomledger.schema import BIGINT, INT, ROOM, STUDENT, Entity, struct
@@ -52,10 +54,9 @@ class Layout(NamedTuple):
     crowded_rooms: list[int]
 
     @property
-    def is_crowded(self) -> str:
-        """The SQL condition for rows that are kept out of their bucket's scan."""
-        listed = f" OR room_id IN ({', '.join(map(str, self.crowded_rooms))})" if self.crowded_rooms else ""
-        return f"(room_id IS NULL{listed})"
+    def is_crowded(self) -> Column:
+        """Whether a row's room is one of those that are stored apart from the others."""
+        return F.isnull("room_id") | F.col("room_id").isin(self.crowded_rooms)
 
     @staticmethod
     def sort_order(table: Table) -> list[str]:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from roomledger.operators.relational import aggregate
 from roomledger.store import Load, Store
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -33,11 +33,9 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     before the shuffle, and a row is new for as long as all its sightings are in one batch.
     Materialize a batch before using it twice, since each use would update the state again.
     """
-    sightings = aggregate(
-        stream.selectExpr("*", "current_timestamp() AS batch_time"),
-        stream.columns,
-        is_new="min(batch_time) = max(batch_time)",
-    )
+    is_new = F.min("batch_time") == F.max("batch_time")
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    sightings = stamped.groupBy(*stream.columns).agg(is_new.alias("is_new"))
     return sightings.where("is_new").drop("is_new")
 
 

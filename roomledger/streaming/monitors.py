@@ -5,15 +5,17 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roomledger.functions.numbers import quotient
 from roomledger.functions.times import hour_start, to_micros
 from roomledger.operators.records import FAULTY, feed_records
-from roomledger.operators.relational import aggregate, lookup, restrict, union
+from roomledger.operators.relational import lookup, restrict, union
 from roomledger.plans.bulk import stored_ids
 from roomledger.runtime.parallel import together
-from roomledger.schema import BIGINT, DEFAULT_WIDTHS, STUDENT, TEXT, UTC_TIME, Widths, struct
-from roomledger.store import ROOMS, STUDENTS, Load, Store, Table
+from roomledger.schema import BIGINT, DEFAULT_WIDTHS, ROOM, STUDENT, TEXT, UTC_TIME, Widths, struct
+from roomledger.store import Load, Store, Table
 from roomledger.streaming.batches import exactly_once, first_arrivals, start
 
 HOURLY_INTAKE = Table(
@@ -37,19 +39,19 @@ def stream_hourly_intake(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep :data:`HOURLY_INTAKE`: records, stored ids and faulty records by the hour of sending."""
-    records = feed_records(student_feed.where("sent_at IS NOT NULL"), STUDENT, widths).rows.selectExpr(
-        "seq", f"{hour_start('sent_at')} AS hour_start", "student_id", f"{FAULTY} AS faulty"
+    records = feed_records(student_feed.where("sent_at IS NOT NULL"), STUDENT, widths).rows.select(
+        "seq", hour_start(F.col("sent_at")).alias("hour_start"), "student_id", F.expr(FAULTY).alias("faulty")
     )
+    sums = [F.sum(count).alias(count) for count in ("records", "already_stored", "faulty")]
 
     def work(load: Load, arrivals: DataFrame) -> None:
         batch = load.scratch.materialize(arrivals)
-        stored = stored_ids(load, STUDENTS, "student_id", batch).selectExpr("student_id", "1 AS already_stored")
+        stored = stored_ids(load, STUDENT, batch).selectExpr("student_id", "1 AS already_stored")
         gains = lookup(batch, stored, ["student_id"], "left", ["seq"]).selectExpr(
             "hour_start", "1 AS records", "coalesce(already_stored, 0) AS already_stored", "int(faulty) AS faulty"
         )
         earlier = restrict(load.read(HOURLY_INTAKE), batch, ["hour_start"])
-        sums = {count: f"sum({count})" for count in ("records", "already_stored", "faulty")}
-        load.upsert(HOURLY_INTAKE, aggregate(union([gains, earlier]), ["hour_start"], **sums))
+        load.upsert(HOURLY_INTAKE, union([gains, earlier]).groupBy("hour_start").agg(*sums))
 
     return start(store, first_arrivals(records), name, exactly_once(store, work), interval)
 
@@ -71,22 +73,18 @@ def stream_room_waits(
     The others stay in :data:`WAITING_STUDENTS`, because a late room record can still shorten their
     wait, until they turn out ready or :func:`settle_room_waits` ends the period.
     """
-    both = union(
-        [
-            room_feed.selectExpr("true AS announces", "room_id", "sent_at"),
-            student_feed.selectExpr("false AS announces", "room_id", "sent_at", "seq", "student_id"),
-        ]
-    ).where("room_id IS NOT NULL AND sent_at IS NOT NULL")
+    placed_in_time = "room_id IS NOT NULL AND sent_at IS NOT NULL"
+    announcements = room_feed.where(placed_in_time).selectExpr("room_id", "sent_at AS announced_at")
+    newcomers = first_arrivals(student_feed.where(placed_in_time).select(*WAITING_STUDENTS.schema.fieldNames()))
 
     def work(load: Load, arrivals: DataFrame) -> None:
         batch = load.scratch.materialize(arrivals)
-        announced = batch.where("announces").selectExpr("room_id", "sent_at AS announced_at")
-        earlier = restrict(load.read(ROOM_ANNOUNCEMENTS), announced, ["room_id"])
-        earliest = aggregate(union([announced, earlier]), ["room_id"], announced_at="min(announced_at)")
-        load.upsert(ROOM_ANNOUNCEMENTS, earliest)
+        announced = batch.where("announced_at IS NOT NULL")
+        known = union([announced, restrict(load.read(ROOM_ANNOUNCEMENTS), announced, ["room_id"])])
+        load.upsert(ROOM_ANNOUNCEMENTS, known.groupBy("room_id").agg(F.min("announced_at").alias("announced_at")))
 
-        students = batch.where("NOT announces").drop("announces")
-        unplaced = lookup(students, stored_ids(load, ROOMS, "room_id", students), ["room_id"], "left_anti", ["seq"])
+        students = batch.where("announced_at IS NULL").drop("announced_at")
+        unplaced = lookup(students, stored_ids(load, ROOM, students), ["room_id"], "left_anti", ["seq"])
         matched = load.scratch.materialize(_with_announcements(load, union([unplaced, load.read(WAITING_STUDENTS)])))
         ready = matched.where("announced_at <= sent_at").selectExpr("*", "'ready' AS status", "0 AS wait_seconds")
         together(
@@ -95,21 +93,20 @@ def stream_room_waits(
             lambda: load.replace(WAITING_STUDENTS, matched.where("(announced_at <= sent_at) IS NOT TRUE")),
         )
 
-    return start(store, first_arrivals(both), name, exactly_once(store, work), interval)
+    return start(store, union([newcomers, announcements]), name, exactly_once(store, work), interval)
 
 
 def settle_room_waits(store: Store, longest_wait: timedelta = LONGEST_WAIT) -> Load:
     """When the feeds have ended, close every open wait as ``waited`` or ``expired``."""
-    gap = f"({to_micros('announced_at')} - {to_micros('sent_at')})"
-    in_time = f"{gap} <= {longest_wait // timedelta(microseconds=1)}"
+    gap = to_micros(F.col("announced_at")) - to_micros(F.col("sent_at"))
+    in_time = gap <= longest_wait // timedelta(microseconds=1)
+    outcome = {
+        "status": F.when(in_time, "waited").otherwise("expired"),
+        "wait_seconds": F.when(in_time, quotient(gap, F.lit(1_000_000))),
+    }
 
     def work(load: Load) -> None:
-        closed = _with_announcements(load, load.read(WAITING_STUDENTS)).selectExpr(
-            "*",
-            f"if({in_time}, 'waited', 'expired') AS status",
-            f"if({in_time}, {gap} DIV 1000000, NULL) AS wait_seconds",
-        )
-        load.append(ROOM_WAITS, closed)
+        load.append(ROOM_WAITS, _with_announcements(load, load.read(WAITING_STUDENTS)).withColumns(outcome))
         load.clear(WAITING_STUDENTS)
 
     return store.transact(work)

@@ -99,8 +99,9 @@ def deliveries_of(spark, *rows):
 
 
 def delivery_rows(deliveries):
-    assert deliveries.rooms.count() == deliveries.students.count()
-    return deliveries.rooms.join(deliveries.students.toDF("delivery_id", "students_json"), "delivery_id")
+    rooms, students = deliveries.documents(ROOM), deliveries.documents(STUDENT)
+    assert rooms.count() == students.count()
+    return rooms.join(students.toDF("delivery_id", "students_json"), "delivery_id")
 
 
 def exported_files(spark, folder):

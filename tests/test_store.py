@@ -45,6 +45,11 @@ def data_files(tmp_path):
     return set(tmp_path.rglob("*.parquet"))
 
 
+def crowded_files(clustered, tmp_path):
+    (part,) = [part for part in clustered.manifest.parts["students"] if part.crowded]
+    return data_files(tmp_path / "store" / part.path)
+
+
 def test_a_new_store_has_both_tables(store):
     assert store.spark.catalog.databaseExists(store.namespace)
     assert (ids(store, "rooms"), ids(store, "students")) == ([], [])
@@ -84,7 +89,7 @@ def test_only_an_empty_table_can_be_imported_into(store):
         fill(store)
 
 
-def test_a_load_that_stops_before_its_commit_changes_nothing(spark, store):
+def test_a_load_that_stops_before_its_commit_changes_nothing(spark, store, tmp_path):
     def work(load):
         load.append(ROOMS, frame(spark, ROOM.schema, [(1, "Room")]))
         raise Stop
@@ -92,6 +97,7 @@ def test_a_load_that_stops_before_its_commit_changes_nothing(spark, store):
     with pytest.raises(Stop):
         store.transact(work)
     assert (store.snapshot().version, ids(store, "rooms")) == (0, [])
+    assert not data_files(tmp_path)
 
 
 def test_a_load_that_stops_between_its_tables_is_finished_by_the_next_run(spark, store, tmp_path):
@@ -119,7 +125,7 @@ def test_a_snapshot_is_not_disturbed_by_later_loads_or_layouts(spark, store):
     assert_rows(earlier.select("*"), expected)
 
 
-def test_the_loser_of_a_race_starts_over_on_the_winners_rows(spark, store):
+def test_the_loser_of_a_race_starts_over_on_the_winners_rows(spark, store, tmp_path):
     rival, seen = Store(spark, store.namespace), []
 
     def work(load):
@@ -131,6 +137,8 @@ def test_the_loser_of_a_race_starts_over_on_the_winners_rows(spark, store):
 
     assert_rows(store.transact(work).rooms.select(*ROOM.columns), [(1, "early"), (2, "late")])
     assert seen == [0, 1]
+    listed = {tmp_path / "store" / part.path for part in store.snapshot().manifest.parts["rooms"]}
+    assert {file.parent for file in data_files(tmp_path)} == listed
 
 
 def test_loaders_with_the_same_deliveries_and_ids_add_each_once(spark, store):
@@ -187,9 +195,17 @@ def test_clustering_keeps_every_row_and_sorts_each_file(store, tmp_path):
 
 def test_clustering_spreads_a_crowded_room_over_files(store, tmp_path):
     fill(store)
-    assert cluster_by_room(store, 4).manifest.layout.crowded_rooms == [7]
-    crowded = [file for file in data_files(tmp_path) if file.parent.name == "crowded=true"]
-    assert max(pq.ParquetFile(file).metadata.num_rows for file in crowded) < 80
+    clustered = cluster_by_room(store, 4)
+    assert clustered.manifest.layout.crowded_rooms == [7]
+    assert max(pq.ParquetFile(file).metadata.num_rows for file in crowded_files(clustered, tmp_path)) < 80
+
+
+def test_many_crowded_rooms_do_not_multiply_the_files(spark, store, tmp_path):
+    students = [(number, None, "S", number % 12, "F") for number in range(2400)]
+    store.import_tables(students=frame(spark, STUDENT.schema, students))
+    clustered = cluster_by_room(store, 16)
+    assert len(clustered.manifest.layout.crowded_rooms) == 12
+    assert len(crowded_files(clustered, tmp_path)) <= 16 + 12
 
 
 def test_clustering_again_rewrites_nothing(store, tmp_path):
