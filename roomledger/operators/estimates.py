@@ -20,7 +20,7 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 # Five ids of five bits each in a 64-bit word let about 1% of unstored ids through.
 IDS_PER_WORD = 5
 BITS_PER_ID = 5
-WORDS_PER_FILE = 2**20
+MIN_WORDS_PER_FILE = 2**14
 _HEADER_WORD = -1
 
 
@@ -105,7 +105,7 @@ def id_filter(students: DataFrame) -> DataFrame:
     marks = students.select(_word("student_id", words).alias("word"), _mask("student_id").alias("mask"))
     header = students.sparkSession.sql("SELECT ? AS word, ? AS mask", args=[_HEADER_WORD, words])
     filled = union([marks, header]).groupBy("word").agg(F.bit_or("mask").alias("bits"))
-    return filled.coalesce(words // WORDS_PER_FILE + 1)
+    return filled.coalesce(words // MIN_WORDS_PER_FILE + 1)
 
 
 def screen_ids(student_feed: DataFrame, stored_filter: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from roomledger.operators.documents import IS_RECORD, document_records
 from roomledger.operators.profiles import both_tables
 from roomledger.operators.relational import union
 from roomledger.operators.reports import AGE_REPORTS, REPORTS
-from roomledger.plans import exports
+from roomledger.plans import backups, exports
 from roomledger.queries.workspace import AS_OF, Workspace, measures_of
 from roomledger.schema import ENTITIES
 from roomledger.sinks.documents import read_json_export, read_xml_export
@@ -47,7 +47,11 @@ def export_reports_xml(spark: SparkSession, data_dir: str, as_of: date | None =
 
 
 def export_tables_json(spark: SparkSession, data_dir: str, lines: bool = False) -> DataFrame:
-    """Export both tables as JSON arrays or JSON Lines, and read them back as the loader does."""
+    """Export both tables as JSON arrays or JSON Lines, and read them back as the loader does.
+
+    One row per room and per student. The result equals the two tables, down to microseconds and control
+    characters.
+    """
     data = Dataset(spark, data_dir)
     folders = exports.export_tables(data.rooms, data.students, Workspace(spark, "tables_json").folder, lines)
     rooms, students = (
@@ -57,8 +61,22 @@ def export_tables_json(spark: SparkSession, data_dir: str, lines: bool = False)
     return both_tables(rooms, students)
 
 
+def reload_exported_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a restore: export both tables and load the files into a fresh namespace.
+
+    One row per stored room and student. It is ``restored``, or ``refused`` with the ``reasons`` why
+    the loader would not take it back.
+    """
+    data, workspace = Dataset(spark, data_dir), Workspace(spark, "restore")
+    return backups.rehearse_restore(data.rooms, data.students, workspace.path("backup"), workspace.open_store())
+
+
 def export_students_xml(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the students as XML, setting aside those whose text XML cannot carry."""
+    """Export the students as XML, setting aside those whose text XML cannot carry.
+
+    One row per student with the texts of its elements, in which ``None`` stands for null. They are all
+    null for a student who was not ``exported``.
+    """
     folder = Workspace(spark, "students_xml").folder
     exports.export_students_as_xml(Dataset(spark, data_dir).students, folder)
     written = read_xml_export(spark, f"{folder}/students", list(exports.STUDENT_TAGS.values())).selectExpr(
@@ -76,6 +94,10 @@ def export_students_xml(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_report_requests(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
-    """Check each request's report name, limit and format, then export it. Returns the rows served."""
+    """Check each request's report name, limit and format, then export it. Returns the rows served.
+
+    One row per request and room. A ``refused`` request, or one whose result is empty, has one row
+    without a room.
+    """
     requests, folder = Dataset(spark, data_dir).report_requests, Workspace(spark, "requests").folder
     return exports.serve_requests(requests, measures_of(spark, data_dir), folder, as_of)

@@ -17,6 +17,18 @@ def both_tables_of(rooms: str, students: str) -> str:
 
 BOTH_TABLES = both_tables_of("rooms", "students")
 
+RESTORE_OUTCOMES = """
+SELECT entity, entity_id, if(faults = '', 'restored', 'refused') AS outcome, nullif(faults, '') AS reasons
+FROM (
+    SELECT 'room' AS entity, room_id AS entity_id, if(length(room_name) > 9, 'name:too_long', '') AS faults FROM rooms
+    UNION ALL
+    SELECT 'student', student_id, concat_ws(',',
+        if(length(student_name) > 50, 'name:too_long', NULL), if(length(sex) > 1, 'sex:too_long', NULL),
+        if(s.room_id IS NOT NULL AND (r.room_id IS NULL OR length(room_name) > 9), 'room:unknown_room', NULL))
+    FROM students s LEFT JOIN rooms r ON r.room_id = s.room_id
+)
+"""
+
 REPORT_OBJECTS = f"""
 SELECT report, room_id,
        concat('{{"RoomID":', room_id, ',"' || {_MEASURE_TAG} || '":' || coalesce(measure::VARCHAR, 'null'), '}}')

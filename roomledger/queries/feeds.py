@@ -15,7 +15,10 @@ from roomledger.sources.dataset import Dataset
 
 
 def load_room_feed(spark: SparkSession, data_dir: str, widths: Widths = DEFAULT_WIDTHS) -> DataFrame:
-    """Insert the feed's unseen rooms and quarantine bad records. Returns the rooms table."""
+    """Insert the feed's unseen rooms and quarantine bad records. Returns the rooms table.
+
+    A stored room is never changed. ``source_seq`` names the record that added a room.
+    """
     data, store = Dataset(spark, data_dir), Workspace(spark, "room_feed").open_store()
     store.import_tables(data.rooms)
     loaded = bulk.load_feeds(store, data.room_feed, widths=widths)
@@ -23,7 +26,11 @@ def load_room_feed(spark: SparkSession, data_dir: str, widths: Widths = DEFAULT_
 
 
 def load_student_feed(spark: SparkSession, data_dir: str, widths: Widths = DEFAULT_WIDTHS) -> DataFrame:
-    """Insert unseen rooms, then unseen students, and quarantine bad records. Returns the students table."""
+    """Insert unseen rooms, then unseen students, and quarantine bad records. Returns the students table.
+
+    A record is bad if it has no id, an unconvertible birthday, too long a text or an unknown room. A
+    later record can correct it. ``source_seq`` names the record that added a student.
+    """
     data = Dataset(spark, data_dir)
     loaded = bulk.load_feeds(Workspace(spark, "feeds").copy_of(data), data.room_feed, data.student_feed, widths)
     return loaded.students.selectExpr(*STUDENT.columns, "seq AS source_seq")
@@ -37,7 +44,11 @@ def quarantined_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_feeds_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load both feeds under one commit. A refusal's causes are written to ``violations``."""
+    """Load both feeds under one commit. A refusal's causes are written to ``violations``.
+
+    Two rows, for rooms and for students, that count the skipped, checked and bad records and the
+    table's rows before and after.
+    """
     data, workspace = Dataset(spark, data_dir), Workspace(spark, "strict")
     outcome = bulk.load_feeds_strictly(workspace.copy_of(data), data.room_feed, data.student_feed)
     if not outcome.committed:
@@ -48,14 +59,21 @@ def load_feeds_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_feeds_and_report(
     spark: SparkSession, data_dir: str, out_format: str = "json", as_of: date | None = AS_OF
 ) -> DataFrame:
-    """Load both feeds, cluster the tables and export the four reports. Returns the reports."""
+    """Load both feeds, cluster the tables and export the four reports. Returns the reports.
+
+    One row per report and room, with its ``measure`` and, in an age report, its ``place``.
+    """
     data, workspace = Dataset(spark, data_dir), Workspace(spark, "feeds_report")
     output = end_to_end.Output(workspace.path("reports"), out_format, as_of)
     return end_to_end.load_feeds_and_report(workspace.copy_of(data), data.room_feed, data.student_feed, output)
 
 
 def feed_record_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every incoming record whether a load adds, skips or rejects it."""
+    """Say of every incoming record whether a load adds, skips or rejects it.
+
+    ``outcome`` is ``stored``, ``added``, ``repeat``, ``faulty`` or ``unknown_room``. No table is
+    changed.
+    """
     data = Dataset(spark, data_dir)
     rooms, students = feeds_of(data)
     students = admission.check_rooms(students, admission.known_rooms(rooms, data.rooms))
@@ -63,13 +81,20 @@ def feed_record_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_unseen_students(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the student feed to the first record of each id that is not stored yet."""
+    """Reduce the student feed to the first record of each id that is not stored yet.
+
+    The record is passed on unchecked and unchanged. ``records`` counts how often its id was sent.
+    """
     data = Dataset(spark, data_dir)
     return feed_audits.first_unseen_students(data.student_feed, data.students)
 
 
 def feed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the key, type and width constraints that the feeds' new records break."""
+    """List the key, type and width constraints that the feeds' new records break.
+
+    One row per record and broken field. Checked are the records without an id and the first of each
+    unstored id; room references are left to :func:`orphan_students`.
+    """
     data = Dataset(spark, data_dir)
     return union(
         admission.violations(admission.candidates(feed.keeping(), stored))
@@ -78,18 +103,27 @@ def feed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_students(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find new students whose room is neither stored nor part of the same load."""
+    """Find new students whose room is neither stored nor part of the same load.
+
+    ``orphans_in_room`` tells a room that was never sent, and strands many, from a single mistyped id.
+    """
     data = Dataset(spark, data_dir)
     known_rooms = admission.room_ids(data.room_feed, data.rooms)
     return feed_audits.orphan_students(data.student_feed, data.students, known_rooms)
 
 
 def birthdays_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert incoming birthday text, with or without an offset, to UTC."""
+    """Convert incoming birthday text, with or without an offset, to UTC.
+
+    One row per record. ``status`` is ``ok``, ``missing`` or ``unconvertible``.
+    """
     return feed_audits.birthdays_to_utc(Dataset(spark, data_dir).student_feed)
 
 
 def skipped_record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the changes to stored rows that an insert-only load silently drops."""
+    """Show the changes to stored rows that an insert-only load silently drops.
+
+    One row per record and field that the record would have ``filled``, ``cleared`` or ``changed``.
+    """
     data = Dataset(spark, data_dir)
     return union(map(feed_audits.skipped_conflicts, feeds_of(data), (data.rooms, data.students)))

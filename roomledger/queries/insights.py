@@ -18,35 +18,58 @@ log = logging.getLogger(__name__)
 
 
 def approx_feed_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct students and rooms in the student feed, per day and overall."""
+    """Estimate the distinct students and rooms in the student feed, per day and overall.
+
+    It sizes a load in one scan without shuffling any id. The row counts are exact, and the estimates
+    have a standard error of about 0.6%.
+    """
     return estimates.distinct_ids_by_day(Dataset(spark, data_dir).student_feed)
 
 
 def approx_birthday_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of birthdays by sex, to judge which ages are implausible."""
+    """Estimate the spread of birthdays by sex, to judge which ages are implausible.
+
+    Seven percentiles each for ``F``, ``M`` and ``other``. Every answer is a real student's birthday.
+    """
     return estimates.birthday_percentiles(Dataset(spark, data_dir).students)
 
 
 def approx_crowded_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the rooms that take one percent or more of the incoming students."""
+    """Spot the rooms that take one percent or more of the incoming students.
+
+    Such a room usually holds unplaced students and distorts the reports. None under half a percent is
+    listed.
+    """
     return estimates.crowded_rooms(Dataset(spark, data_dir).student_feed)
 
 
 def approx_stored_id_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a compact summary of the stored ids, and screen the incoming ids against it."""
+    """Write a compact summary of the stored ids, and screen the incoming ids against it.
+
+    One row per incoming id. ``maybe_stored`` is true for every stored id and for about 1% of the new
+    ones, so the others need no lookup.
+    """
     data = Dataset(spark, data_dir)
     summary = Workspace(spark, "id_screen").save(estimates.id_filter(data.students), "stored_ids")
     return estimates.screen_ids(data.student_feed, summary)
 
 
 def same_person_id_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find people on file under several ids, whom the id check lets through and reports count twice."""
+    """Find people on file under several ids, whom the id check lets through and reports count twice.
+
+    Ids that share a name and a birthday are linked, and links form chains. One row per id in a group of
+    several; the group is named by its lowest id.
+    """
     data = Dataset(spark, data_dir)
     return identity.same_person_groups(union([data.students, feed_records(data.student_feed, STUDENT).rows]))
 
 
 def estimate_missing_ages(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
-    """Estimate unknown and held-out ages from room-mates. Saves the model and its held-out error."""
+    """Estimate unknown and held-out ages from room-mates. Saves the model and its held-out error.
+
+    A fifth of the students with a birthday are ``held_out`` of training, to compare the model with
+    always answering the median age. Stored birthdays are not changed.
+    """
     workspace = Workspace(spark, "age_model")
     labelled = age_model.examples(Dataset(spark, data_dir).students, as_of)
     estimated = age_model.estimate(labelled, workspace.save(age_model.fit(labelled), "model"))
@@ -55,7 +78,10 @@ def estimate_missing_ages(spark: SparkSession, data_dir: str, as_of: date | None
 
 
 def room_segments(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
-    """Group rooms by size, mean age and age gap. Saves each segment's centre and size."""
+    """Group rooms by size, mean age and age gap. Saves each segment's centre and size.
+
+    The age reports show five rooms; this gives every room with a known age one of five kinds.
+    """
     segmented = segments.segment_rooms(measures_of(spark, data_dir), as_of=as_of)
     Workspace(spark, "segments").save(segments.describe_segments(segmented), "centres")
     return segmented

@@ -14,24 +14,38 @@ from roomledger.store import cluster_by_room
 
 
 def rooms_students_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every room with the number of students in it."""
+    """Every room with the number of students in it.
+
+    An empty room has 0. Students without a room, or with one that is not stored, count in no report.
+    """
     return reports.rooms_students_count(measures_of(spark, data_dir))
 
 
 def min_avg_age_rooms(
     spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT, as_of: date | None = AS_OF
 ) -> DataFrame:
-    """The rooms with the lowest average student age."""
+    """The rooms with the lowest average student age.
+
+    Age is the as-of year minus the birth year, and the mean is truncated toward zero before ranking. An
+    occupied room without any known birthday leads; ties favour the lower room id.
+    """
     return reports.min_avg_age_rooms(measures_of(spark, data_dir), limit, as_of)
 
 
 def max_age_difference_rooms(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
-    """The rooms with the largest gap between their oldest and youngest student."""
+    """The rooms with the largest gap between their oldest and youngest student.
+
+    The gap is in calendar years. An occupied room without any known birthday trails; ties favour the
+    lower room id.
+    """
     return reports.max_age_difference_rooms(measures_of(spark, data_dir), limit)
 
 
 def gender_mismatch_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rooms where students of different sexes live."""
+    """The rooms where students of different sexes live.
+
+    Case and trailing spaces are ignored. A null is no sex, but the empty text is one.
+    """
     return reports.gender_mismatch_rooms(measures_of(spark, data_dir))
 
 
@@ -57,19 +71,30 @@ def rank_all_rooms_by_age(spark: SparkSession, data_dir: str, as_of: date | None
 
 
 def mixed_room_sex_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mixed rooms by sex, to tell one stray record from a room that is really shared."""
+    """Mixed rooms by sex, to tell one stray record from a room that is really shared.
+
+    One row per mixed room and sex, with its students and their share of those whose sex is known.
+    """
     data = Dataset(spark, data_dir)
     return profiles.mixed_room_sex_counts(data.rooms, data.students)
 
 
 def report_blind_spots(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
-    """The rooms and students that the reports drop, skip or rank without real data."""
+    """The rooms and students that the reports drop, skip or rank without real data.
+
+    One row per ``finding`` and id: a room that is empty or has no known age or sex, or a student
+    without a room, in an unknown room, without a birthday or born after the as-of year.
+    """
     data = Dataset(spark, data_dir)
     return profiles.report_blind_spots(data.rooms, data.students, as_of)
 
 
 def cluster_tables_by_room(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay a copy of the tables out by room, and summarise what each room of it holds."""
+    """Lay a copy of the tables out by room, and summarise what each room of it holds.
+
+    The summary is read from the rewritten tables and accounts for every student: rooms that only
+    students name have a row that is not ``listed``, and so do the students without a room.
+    """
     clustered = cluster_by_room(Workspace(spark, "cluster").copy_of(Dataset(spark, data_dir)))
     return clustered.per_room(lambda rooms, students: reports.room_measures(rooms, students, unlisted=True)).select(
         "room_id", "listed", "room_name", "students_count", "earliest_birthday", "latest_birthday", "sex_count"

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roomledger.functions.numbers import quotient
 from roomledger.functions.times import hour_start, to_micros
 from roomledger.operators.records import FAULTY, feed_records
-from roomledger.operators.relational import lookup, restrict, union
+from roomledger.operators.relational import lookup, narrowed, restrict, union
 from roomledger.plans.bulk import stored_ids
 from roomledger.runtime.parallel import together
 from roomledger.schema import BIGINT, DEFAULT_WIDTHS, ROOM, STUDENT, TEXT, UTC_TIME, Widths, struct
@@ -57,7 +57,36 @@ def stream_hourly_intake(
 
 
 def _with_announcements(load: Load, students: DataFrame) -> DataFrame:
-    return lookup(students.drop("load_no"), load.read(ROOM_ANNOUNCEMENTS).drop("load_no"), ["room_id"], "left", ["seq"])
+    return lookup(students, load.read(ROOM_ANNOUNCEMENTS).drop("load_no"), ["room_id"], "left", ["seq"])
+
+
+def _announce(load: Load, announcements: DataFrame) -> None:
+    """Keep each room's earliest time in :data:`ROOM_ANNOUNCEMENTS`."""
+    known = union([announcements, restrict(load.read(ROOM_ANNOUNCEMENTS), announcements, ["room_id"])])
+    load.upsert(ROOM_ANNOUNCEMENTS, known.groupBy("room_id").agg(F.min("announced_at").alias("announced_at")))
+
+
+def _open_waits(load: Load, students: DataFrame) -> DataFrame:
+    """Those who were waiting before, and the new ``students`` whose room is not stored; each record once."""
+    unplaced = lookup(students, stored_ids(load, ROOM, students), ["room_id"], "left_anti", ["seq"])
+    closed = narrowed(load.read(ROOM_WAITS).select("seq"), students, "seq", load.scratch)
+    everyone = union([unplaced, load.read(WAITING_STUDENTS).drop("load_no")]).dropDuplicates(["seq"])
+    return load.scratch.materialize(everyone.join(closed, "seq", "left_anti"))
+
+
+def _match_batch(load: Load, batch: DataFrame) -> None:
+    waiting, _ = together(
+        load.spark,
+        lambda: _open_waits(load, batch.where("announced_at IS NULL").drop("announced_at")),
+        lambda: _announce(load, batch.where("announced_at IS NOT NULL")),
+    )
+    matched = _with_announcements(load, waiting)
+    ready = matched.where("announced_at <= sent_at").selectExpr("*", "'ready' AS status", "0 AS wait_seconds")
+    together(
+        load.spark,
+        lambda: load.append(ROOM_WAITS, ready),
+        lambda: load.replace(WAITING_STUDENTS, matched.where("announced_at IS NULL OR announced_at > sent_at")),
+    )
 
 
 def stream_room_waits(
@@ -72,28 +101,14 @@ def stream_room_waits(
     A student whose room was announced by then is ``ready`` and goes to :data:`ROOM_WAITS` at once.
     The others stay in :data:`WAITING_STUDENTS`, because a late room record can still shorten their
     wait, until they turn out ready or :func:`settle_room_waits` ends the period.
-    """
-    placed_in_time = "room_id IS NOT NULL AND sent_at IS NOT NULL"
-    announcements = room_feed.where(placed_in_time).selectExpr("room_id", "sent_at AS announced_at")
-    newcomers = first_arrivals(student_feed.where(placed_in_time).select(*WAITING_STUDENTS.schema.fieldNames()))
 
-    def work(load: Load, arrivals: DataFrame) -> None:
-        batch = load.scratch.materialize(arrivals)
-        announced = batch.where("announced_at IS NOT NULL")
-        known = union([announced, restrict(load.read(ROOM_ANNOUNCEMENTS), announced, ["room_id"])])
-        load.upsert(ROOM_ANNOUNCEMENTS, known.groupBy("room_id").agg(F.min("announced_at").alias("announced_at")))
-
-        students = batch.where("announced_at IS NULL").drop("announced_at")
-        unplaced = lookup(students, stored_ids(load, ROOM, students), ["room_id"], "left_anti", ["seq"])
-        matched = load.scratch.materialize(_with_announcements(load, union([unplaced, load.read(WAITING_STUDENTS)])))
-        ready = matched.where("announced_at <= sent_at").selectExpr("*", "'ready' AS status", "0 AS wait_seconds")
-        together(
-            store.spark,
-            lambda: load.append(ROOM_WAITS, ready),
-            lambda: load.replace(WAITING_STUDENTS, matched.where("(announced_at <= sent_at) IS NOT TRUE")),
-        )
-
-    return start(store, union([newcomers, announcements]), name, exactly_once(store, work), interval)
+    Those tables are the state. A join of the two streams would need a watermark, which drops late
+    records, and would keep all students of a crowded room in one task.
+    """
+    usable = "room_id IS NOT NULL AND sent_at IS NOT NULL"
+    announcements = room_feed.where(usable).selectExpr("room_id", "sent_at AS announced_at")
+    students = student_feed.where(usable).select(*WAITING_STUDENTS.schema.fieldNames())
+    return start(store, union([students, announcements]), name, exactly_once(store, _match_batch), interval)
 
 
 def settle_room_waits(store: Store, longest_wait: timedelta = LONGEST_WAIT) -> Load:

@@ -46,6 +46,7 @@ DEFINITIONS = {
     exports.export_reports_json: exports_sql.REPORT_OBJECTS,
     exports.export_reports_xml: exports_sql.REPORT_ELEMENTS,
     exports.export_tables_json: exports_sql.BOTH_TABLES,
+    exports.reload_exported_tables: exports_sql.RESTORE_OUTCOMES,
     exports.export_students_xml: exports_sql.STUDENT_ELEMENTS,
     exports.run_report_requests: exports_sql.SERVED_REQUESTS,
     insights.same_person_id_groups: insights_sql.SAME_PERSON_ID_GROUPS,
