@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from roomledger.functions.text import sex_value
 from roomledger.functions.times import from_micros, to_micros
-from roomledger.operators.relational import top_counts, union
+from roomledger.operators.relational import union
 
+# A scan makes one sketch per task, and one task merges them all, so a scan gets at most this many tasks.
+MAX_SKETCHES = 10_000
 # 2^15 registers give a standard error of about 0.6%.
 HLL_PRECISION = 15
 # A rank error below 0.1%.
@@ -26,7 +28,8 @@ _HEADER_WORD = -1
 
 def distinct_ids_by_day(student_feed: DataFrame) -> DataFrame:
     """Rows and estimated distinct students and rooms per day, for ``unknown`` days and for ``all``."""
-    daily = student_feed.groupBy(F.col("sent_at").cast("date").alias("day")).agg(
+    records = student_feed.selectExpr("date(sent_at) AS day", "student_id", "room_id").coalesce(MAX_SKETCHES)
+    daily = records.groupBy("day").agg(
         F.count("*").alias("feed_rows"),
         F.hll_sketch_agg("student_id", HLL_PRECISION).alias("students"),
         F.hll_sketch_agg("room_id", HLL_PRECISION).alias("rooms"),
@@ -59,6 +62,7 @@ def birthday_percentiles(students: DataFrame, percentiles: Sequence[int] = PERCE
     answers = F.explode(F.map_from_arrays(F.lit(list(percentiles)), quantiles))
     return (
         students.where("birthday IS NOT NULL")
+        .coalesce(MAX_SKETCHES)
         .groupBy(sex_group.alias("sex_group"))
         .agg(F.count("*").alias("students_count"), sketch.alias("sketch"))
         .select("sex_group", "students_count", answers.alias("percentile", "micros"))
@@ -73,9 +77,11 @@ def crowded_rooms(student_feed: DataFrame, share: float = 0.01) -> DataFrame:
     """
     if not 0 < share <= 1:
         raise ValueError(f"the share must lie above 0 and up to 1, not {share!r}")
+    sketch = F.call_function("approx_top_k", "room_id", F.lit(int(2 / share)), F.lit(int(64 / share)))
     return (
         student_feed.where("room_id IS NOT NULL")
-        .select(top_counts("room_id", int(2 / share)).alias("top"), F.count("*").alias("total_rows"))
+        .coalesce(MAX_SKETCHES)
+        .select(sketch.alias("top"), F.count("*").alias("total_rows"))
         .select(F.inline("top").alias("room_id", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
     )

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from roomledger.runtime.scratch import Scratch
 from roomledger.runtime.sizes import broadcastable, estimated_bytes, shuffle_partitions
 
-# The most keys that one frequent-items sketch reports, and the counters that it keeps for each.
+# Frequent keys are looked for in a sample of about this size, but of no less than this fraction.
+SAMPLE_BYTES = 2**20
+MIN_SAMPLE_FRACTION = 0.001
+# The most keys that get special treatment. Adaptive execution splits what skew may be left.
 MAX_FREQUENT_KEYS = 10_000
-COUNTERS_PER_KEY = 32
 SALTS_PER_PARTITION = 4
 # A table is cut down to a batch's keys first if it is at least this many times as large.
 NARROWING_RATIO = 3
@@ -34,16 +36,17 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], de
     return rows.groupBy(*keys).agg(first.alias("first_row")).select(*keys, "first_row.*")
 
 
-def top_counts(value: Column | str, wanted: int) -> Column:
-    """An aggregate: the ``wanted`` most frequent values with their estimated counts, from a mergeable sketch."""
-    return F.call_function("approx_top_k", value, F.lit(wanted), F.lit(COUNTERS_PER_KEY * wanted))
-
-
 def frequent_values(rows: DataFrame, value: Column, share: float) -> list[int]:
-    """The values of an integer column that about ``share`` of its non-null rows or more have."""
-    wanted = min(int(1 / share) + 1, MAX_FREQUENT_KEYS)
-    top, total = rows.where(value.isNotNull()).select(top_counts(value, wanted), F.count("*")).first()
-    return sorted(item for item, count in top if count >= share * total)
+    """The values of an integer column that about ``share`` of its non-null rows or more have.
+
+    They are found in a sample. They only ever decide where rows go, never which rows a result has.
+    """
+    values = rows.select(value.alias("value")).dropna()
+    fraction = max(SAMPLE_BYTES / max(estimated_bytes(values), SAMPLE_BYTES), MIN_SAMPLE_FRACTION)
+    counts = values.sample(fraction, seed=0).rollup("value").count()
+    leading = dict(counts.orderBy(F.desc("count")).take(min(int(1 / share), MAX_FREQUENT_KEYS) + 1))
+    total = leading.pop(None, 0)
+    return sorted(value for value, count in leading.items() if count >= share * total)
 
 
 def lookup(
@@ -56,14 +59,14 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to a ``table`` with few rows per key.
 
-    A table within the session's broadcast limit is joined where the rows lie. For a larger one, a
-    sketch finds the keys that would overfill a shuffle partition. Only their rows are salted, and
-    only their entries of the table are repeated.
+    A table within the session's broadcast limit is joined where the rows lie. For a larger one,
+    the keys that would overfill a shuffle partition are found first. Only their rows are salted,
+    and only their entries of the table are repeated.
 
     :param how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     :param spread_by: columns that tell a key's rows apart. The salt is a hash of them and of the input
         partition, which spreads exact copies too. A rerun task draws the same salts.
-    :param drawn_from: a superset of ``rows`` to sketch in their place, if they are costly to compute twice.
+    :param drawn_from: a superset of ``rows`` to search for those keys, if ``rows`` are costly to compute twice.
     """
     if broadcastable(table):
         return rows.join(table, list(keys), how)

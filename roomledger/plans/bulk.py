@@ -70,9 +70,9 @@ def append_unless_kept(load: Load, table: Table, rows: DataFrame, identity: list
 
 
 def quarantine(load: Load, rejected: DataFrame) -> None:
-    """Keep each rejected record once in :data:`QUARANTINE`."""
+    """Keep each rejected record once. Its text is compared too, as a later feed may be numbered afresh."""
     origin = [column for column in ORIGIN.fieldNames() if column in rejected.columns]
-    append_unless_kept(load, QUARANTINE, rejected, ["entity", *origin])
+    append_unless_kept(load, QUARANTINE, rejected, ["entity", *origin, "record"])
 
 
 def load_feeds(

@@ -27,6 +27,7 @@ MIXED_ROOM_ALERTS = Table("mixed_room_alerts", struct(room_id=BIGINT, seq=BIGINT
 AGE_RANKINGS = Table("age_rankings", struct(report=TEXT, room_id=BIGINT, measure=BIGINT, place=INT))
 
 _ARRIVAL_ORDER = ("arrived_in", *ORIGIN.fieldNames(), "student_id")
+_COUNTS = ("students_count", "known_ages", "sex_count")
 
 
 def _advance(load: Load, follower: Table, *sources: Table) -> int | None:
@@ -76,8 +77,7 @@ class RoomTotals:
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The rooms that exist, in a shape that the reports read."""
-        rows = snapshot.read(self.table).where("listed_in IS NOT NULL")
-        return rows.fillna(0, [name for name in ("students_count", "known_ages", "sex_count") if name in rows.columns])
+        return snapshot.read(self.table).where("listed_in IS NOT NULL")
 
     def refresh(self, load: Load) -> None:
         """Upsert the rooms that were added or gained students since the last refresh."""
@@ -94,7 +94,8 @@ class RoomTotals:
             merges.append(F.sum("sex_count").alias("sex_count"))
         if load.has_rows(self.table):
             sources.append(restrict(load.read(self.table), gains, ["room_id"]))
-        load.upsert(self.table, union(sources).groupBy("room_id").agg(*merges))
+        merged = union(sources).groupBy("room_id").agg(*merges)
+        load.upsert(self.table, merged.fillna(0, [name for name in _COUNTS if name in merged.columns]))
 
 
 ROOM_OCCUPANCY = RoomTotals("room_occupancy", ("students_count",))

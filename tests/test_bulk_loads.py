@@ -40,6 +40,12 @@ def test_a_correction_replaces_a_bad_record_which_is_kept_as_it_was_sent(spark,
     assert json.loads(kept[0][2])["birthday"] == "junk"
 
 
+def test_a_feed_that_is_numbered_afresh_hides_nothing_from_the_quarantine(spark, store):
+    for student_id in (1, 2):
+        loaded = bulk.load_feeds(store, student_feed=feeds(spark, [], [(student_id, "junk", None)])[1])
+    assert_rows(loaded.read(bulk.QUARANTINE).select("seq", "entity_id"), [(0, 1), (0, 2)])
+
+
 def test_widths_are_arguments(spark, store):
     rooms, _ = feeds(spark, [(1, "Room #1000"), (2, "Room #10000")], [])
     assert tuples(bulk.load_feeds(store, rooms, widths=Widths(room_name=10)).rooms.select("room_id")) == [(1,)]

@@ -2,12 +2,14 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from roomledger.cli import INPUT_REFUSED, main
 from roomledger.operators.reports import REPORTS
 from roomledger.runtime.folders import unique_name
-from tests.support import exported_files, room, student
+from roomledger.schema import ROOM_FEED, STUDENT_FEED
+from tests.support import arrow, exported_files, room, student
 
 
 @pytest.fixture
@@ -56,6 +58,24 @@ def test_a_voided_delivery_is_dumped_repaired_and_loaded(spark, run, tmp_path):
     assert run("load", "--retry", "--rooms", repair / "rooms", "--students", repair / "students") == 0
 
 
+def test_each_pair_of_files_loaded_by_record_is_a_delivery_of_its_own(spark, run, tmp_path):
+    for number in (1, 2):
+        assert run("load", "--by-record", *files(tmp_path, {"no array": number}, [])) == 0
+    run("export", "unreadable_documents", "--out", tmp_path / "kept")
+    assert sorted(json.loads(entry["document"])["no array"] for entry in read(spark, tmp_path / "kept")) == [1, 2]
+
+
+def test_a_stream_drains_its_inbox_and_keeps_its_follower_current(spark, run, tmp_path):
+    inbox, rooms = tmp_path / "inbox", tmp_path / "rooms.parquet"
+    inbox.mkdir()
+    pq.write_table(arrow(ROOM_FEED, [(1, None, 5, "Room")]), rooms)
+    pq.write_table(arrow(STUDENT_FEED, [(seq, None, 9, None, "S", 5, "F") for seq in (1, 2)]), inbox / "a.parquet")
+    assert run("load-feeds", "--room-feed", rooms) == 0
+    assert run("stream", "students", "--inbox", inbox, "--follow", "occupancy") == 0
+    run("export", "room_occupancy", "--out", tmp_path / "out")
+    assert [(entry["room_id"], entry["students_count"]) for entry in read(spark, tmp_path / "out")] == [(5, 1)]
+
+
 def test_imported_tables_take_feeds_unless_all_must_be_good(run, sample_dir, capsys):
     feeds = "--room-feed", f"{sample_dir}/room_feed.parquet"
     assert run("import", "--rooms", f"{sample_dir}/rooms.parquet", "--students", f"{sample_dir}/students.parquet") == 0

@@ -6,7 +6,8 @@ from xml.etree import ElementTree
 
 import pytest
 
-from roomledger.operators.reports import room_measures
+from roomledger.operators.ordering import TOP_K_ROWS
+from roomledger.operators.reports import YOUNGEST, room_measures
 from roomledger.plans import exports
 from roomledger.plans.bulk import QUARANTINE, load_documents
 from roomledger.queries import reports_sql
@@ -14,7 +15,7 @@ from roomledger.schema import ROOM, STUDENT, Widths
 from roomledger.sinks.documents import export, export_json, export_xml, latest_export
 from roomledger.sources.dataset import Dataset
 from roomledger.sources.files import read_deliveries
-from tests.support import assert_rows, exported_files, run_sql, tuples
+from tests.support import assert_rows, exported_files, run_sql, settings, tuples
 
 
 def objects(spark, folder):
@@ -102,6 +103,16 @@ def test_an_age_report_is_one_document_in_rank_order(spark, tmp_path, data, odd_
     assert elements(spark, folder) == [{"RoomID": str(room_id), "AvgAge": str(age)} for room_id, age, _ in ranked]
 
 
+def test_a_very_long_age_report_runs_on_over_files_in_rank_order(spark, tmp_path):
+    rooms = spark.range(TOP_K_ROWS + 500).selectExpr("id AS room_id", "'Room' AS room_name")
+    students = rooms.selectExpr("room_id", "make_date(1950 + room_id % 70, 1, 1) AS birthday", "'F' AS sex")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        exports.export_reports(room_measures(rooms, students), str(tmp_path), "json", [YOUNGEST], TOP_K_ROWS + 1)
+    ranked = sorted(range(TOP_K_ROWS + 500), key=lambda room_id: (-(room_id % 70), room_id))
+    assert len(exported_files(spark, tmp_path / YOUNGEST)) > 1
+    assert [record["RoomID"] for record in objects(spark, tmp_path / YOUNGEST)] == ranked[: TOP_K_ROWS + 1]
+
+
 def test_only_accepted_requests_are_exported_each_in_its_format(spark, tmp_path, data):
     served = exports.serve_requests(data.report_requests, room_measures(data.rooms, data.students), str(tmp_path))
     done = tuples(served.where("status = 'done'").orderBy("place", "room_id").select("request_id", "room_id", "place"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomledger.operators.ordering import split_in_order, with_place
-from roomledger.operators.relational import lookup
+from roomledger.operators.relational import first_per_key, frequent_values, lookup
 from roomledger.queries import deliveries, feeds, history, reports
 from roomledger.runtime.scratch import Scratch, shared_folder
 from tests.support import assert_rows, final_plan, settings, tuples
@@ -33,6 +33,18 @@ def test_a_salted_lookup_spreads_hot_keys_over_the_tasks(spark, skewed, without_
     assert max(size for _, size, _ in sizes) < 0.2 * 30_000
 
 
+def test_frequent_values_are_found_in_a_sample_of_many_rows(spark):
+    rows = spark.range(5_000_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 50 = 1 THEN -2 ELSE id END AS key")
+    assert frequent_values(rows, F.col("key"), share=0.005) == [-2, -1]
+    assert frequent_values(rows.where("key IS NULL"), F.col("key"), share=0.005) == []
+
+
+def test_a_hot_key_is_reduced_to_its_first_row_before_the_shuffle(skewed):
+    firsts = first_per_key(skewed, ["key"], ["id"])
+    assert re.search(r"Exchange.*partial_min", final_plan(firsts), re.DOTALL)
+    assert_rows(firsts.where("key IS NULL OR key = 6"), [(6, 0), (None, 2)])
+
+
 def test_places_run_on_across_many_ranges(spark):
     rows = spark.range(5000).selectExpr("id", "if(id % 3 = 0, 0, id % 11) AS score")
     with settings(spark, UNCOALESCED):

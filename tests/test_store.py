@@ -153,6 +153,18 @@ def test_loaders_with_the_same_deliveries_and_ids_add_each_once(spark, store):
     assert tuples(log.selectExpr("count(*)", "sum(rooms_added)", "sum(students_added)")) == [(4, 2, 5)]
 
 
+def test_a_report_sees_no_half_delivery_while_a_load_is_between_its_tables(spark, store):
+    counts = []
+
+    def report(table):
+        counts.append(tuples(store.snapshot().per_room(room_measures).select("room_id", "students_count")))
+
+    cluster_by_room(store, 2)
+    loader = Store(spark, store.namespace, on_append=report)
+    load_deliveries(loader, deliveries_of(spark, delivery(1, [room(1)], [student(5, 1)])))
+    assert counts == [[(1, 1)], [(1, 1)]]
+
+
 def test_exactly_one_writer_gets_each_version(spark, tmp_path):
     versions, line = Versions(Folder(spark, str(tmp_path))), threading.Barrier(6)
 
