@@ -15,6 +15,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from roomledger.operators.relational import no_rows
 from roomledger.operators.reports import DEFAULT_LIMIT, REPORTS
 from roomledger.plans import bulk, database, deliveries, end_to_end, exports, summaries
 from roomledger.schema import DEFAULT_WIDTHS, DELIVERIES, ROOM_FEED, STUDENT_FEED, Widths
@@ -108,7 +109,7 @@ def _load_feeds(store: Store, args: argparse.Namespace) -> int | None:
     """Load Parquet feeds of records."""
 
     def read(path: str | None, schema: StructType) -> DataFrame:
-        return store.spark.read.schema(schema).parquet(*filter(None, [path]))
+        return store.spark.read.schema(schema).parquet(path) if path else no_rows(store.spark, schema)
 
     feeds = read(args.room_feed, ROOM_FEED), read(args.student_feed, STUDENT_FEED)
     if not args.all_or_nothing:

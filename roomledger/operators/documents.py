@@ -16,6 +16,7 @@ from roomledger.operators.records import Records, check_records, entity_label
 from roomledger.operators.relational import union
 from roomledger.schema import DEFAULT_WIDTHS, ENTITIES, Entity, Widths
 
+DOCUMENT_KEY = ["delivery_id", "entity"]
 IS_RECORD = "pos IS NOT NULL"
 IS_UNREADABLE = "status != 'readable'"
 
@@ -42,7 +43,7 @@ class Deliveries:
             table.select("delivery_id", entity_label(entity), F.col(entity.document_column).alias("document"))
             for entity in ENTITIES
         )
-        return cls(documents.dropDuplicates(["delivery_id", "entity"]))
+        return cls(documents.dropDuplicates(DOCUMENT_KEY))
 
     def documents(self, entity: Entity) -> DataFrame:
         return self.rows.where(F.col("entity") == entity.name).drop("entity")
@@ -61,7 +62,7 @@ class Deliveries:
     def _filtered(self, listed: DataFrame, how: str) -> Deliveries:
         # Joining on both keys reuses the shuffle that dropped the repeats, so no document moves twice.
         entities = F.explode(F.lit([entity.name for entity in ENTITIES])).alias("entity")
-        return Deliveries(self.rows.join(listed.select("delivery_id", entities), ["delivery_id", "entity"], how))
+        return Deliveries(self.rows.join(listed.select("delivery_id", entities), DOCUMENT_KEY, how))
 
 
 def _with_numbers_quoted(document: Column) -> Column:

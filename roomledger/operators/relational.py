@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roomledger.runtime.scratch import Scratch
 from roomledger.runtime.sizes import broadcastable, estimated_bytes, shuffle_partitions
@@ -21,6 +22,11 @@ SALTS_PER_PARTITION = 4
 NARROWING_RATIO = 3
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The limit tells the optimizer so, which then drops the joins and unions with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def union(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

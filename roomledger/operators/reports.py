@@ -45,7 +45,7 @@ def check_report(name: str) -> str:
 
 
 def room_measures(rooms: DataFrame, students: DataFrame, unlisted: bool = False) -> DataFrame:
-    """One row per room with ``room_name``, its students' :data:`~.totals.TOTALS`, ``mixed`` and ``sex_count``.
+    """Each row of ``rooms`` with its students' :data:`~.totals.TOTALS`, ``mixed`` and ``sex_count``.
 
     Students whose room is null or not in ``rooms`` count nowhere, unless ``unlisted`` asks for
     rows for those rooms too. ``listed`` is false in such a row.
@@ -59,7 +59,7 @@ def room_measures(rooms: DataFrame, students: DataFrame, unlisted: bool = False)
             F.count_distinct("sex").alias("sex_count"),
         )
     )
-    listed = rooms.selectExpr("room_id", "room_name", "true AS listed")
+    listed = rooms.withColumn("listed", F.lit(True))
     return listed.join(per_room, "room_id", "full" if unlisted else "left").fillna(_WITHOUT_A_MATCH)
 
 
@@ -145,4 +145,4 @@ def reports(
 
 def shared_measures(measures: DataFrame) -> DataFrame:
     """Compute once what the four reports read. Leaving out the distinct count saves a shuffle."""
-    return materialize(measures.drop("room_name", "listed", "sex_count"))
+    return materialize(measures.select("room_id", *totals.TOTALS, "mixed"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.operators import admission
-from roomledger.operators.documents import IS_RECORD, IS_UNREADABLE, Deliveries
+from roomledger.operators.documents import DOCUMENT_KEY, IS_RECORD, IS_UNREADABLE, Deliveries
 from roomledger.operators.records import FAULTY, Records, entity_label, feed_records
 from roomledger.operators.relational import narrowed, restrict, union
 from roomledger.runtime.parallel import for_each, together
@@ -113,13 +113,13 @@ def load_documents(store: Store, deliveries: Deliveries, widths: Widths = DEFAUL
     """
 
     def keep_unreadable(load: Load, parsed: list[Records]) -> None:
-        identity = ["delivery_id", "entity"]
-        unreadable = union(
+        found = union(
             records.rows.where(IS_UNREADABLE).select("delivery_id", entity_label(records.entity), "status")
             for records in parsed
         )
-        documents = deliveries.among(load.scratch.materialize(unreadable)).rows
-        append_unless_kept(load, UNREADABLE_DOCUMENTS, documents.join(unreadable, identity), identity)
+        unreadable = load.scratch.materialize(found)
+        documents = deliveries.among(unreadable).rows.join(unreadable, DOCUMENT_KEY)
+        append_unless_kept(load, UNREADABLE_DOCUMENTS, documents, DOCUMENT_KEY)
 
     def work(load: Load) -> None:
         parsed = parse_deliveries(deliveries, widths, load.scratch)

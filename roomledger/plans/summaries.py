@@ -65,15 +65,15 @@ class RoomTotals:
     """
 
     name: str
-    totals: tuple[str, ...]
+    measures: tuple[str, ...]
     counts_sexes: bool = False
 
     @property
     def table(self) -> Table:
-        measures = {name: totals.TOTALS[name].kind for name in self.totals}
+        columns = {name: totals.TOTALS[name].kind for name in self.measures}
         if self.counts_sexes:
-            measures["sex_count"] = BIGINT
-        return Table(self.name, struct(room_id=BIGINT, listed_in=BIGINT, **measures), key="room_id")
+            columns["sex_count"] = BIGINT
+        return Table(self.name, struct(room_id=BIGINT, listed_in=BIGINT, **columns), key="room_id")
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The rooms that exist, in a shape that the reports read."""
@@ -85,9 +85,9 @@ class RoomTotals:
             return
         students = load.since(STUDENTS, mark).where("room_id IS NOT NULL")
         rooms = load.since(ROOMS, mark).selectExpr("room_id", "load_no AS listed_in")
-        gains = union([students.select("room_id", *totals.contributions(self.totals)), rooms])
+        gains = union([students.select("room_id", *totals.contributions(self.measures)), rooms])
 
-        sources, merges = [gains], [F.min("listed_in").alias("listed_in"), *totals.merged(self.totals)]
+        sources, merges = [gains], [F.min("listed_in").alias("listed_in"), *totals.merged(self.measures)]
         if self.counts_sexes:
             refresh_room_sexes(load)
             sources.append(load.since(ROOM_SEXES, mark).selectExpr("room_id", "1 AS sex_count"))

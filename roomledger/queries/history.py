@@ -50,7 +50,7 @@ def report_changes_after_load(spark: SparkSession, data_dir: str, as_of: date |
     before, after = together(
         spark,
         lambda: all_reports(data.rooms, data.students),
-        lambda: all_reports(known_rooms.selectExpr("room_id", "NULL AS room_name"), union([data.students, added])),
+        lambda: all_reports(known_rooms, union([data.students, added])),
     )
     return history.report_changes(before, after)
 

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from roomledger.operators.relational import first_per_key, union
+from roomledger.operators.relational import first_per_key, no_rows, union
 from roomledger.runtime.folders import OwnFolder, unique_name
 from roomledger.runtime.parallel import together
 from roomledger.runtime.scratch import Scratch
@@ -49,6 +49,8 @@ class Snapshot:
         return [part for part in self.manifest.parts.get(table.name, []) if part.load_no > after]
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
+        if not parts:
+            return no_rows(self.spark, table.stored_schema)
         paths = [f"{self.catalog.folder.uri}/{part.path}" for part in parts]
         return self.spark.read.schema(table.stored_schema).parquet(*paths)
 

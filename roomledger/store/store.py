@@ -66,7 +66,7 @@ class Store:
         """Run ``work`` on the next version and commit what it wrote. Returns the finished load.
 
         ``work`` runs again if another writer commits first. If it raises or writes nothing, there
-        is no new version.
+        is no new version. The folders of an attempt that does not commit are removed.
         """
         while True:
             base = self.snapshot()

@@ -1,24 +1,19 @@
-"""What all streams share: the inbox, the checkpoint and the commit of a batch."""
+"""What all streams share: the inbox, the checkpoint and the commit of a batch.
+
+No record is too late for these streams, so no watermark could ever release their state. They keep
+it in the store's tables instead, where it is compact, can be queried, and commits with the results.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from roomledger.store import Load, Store
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-# State has no watermark to bound it, so it belongs on disk rather than on the heap.
-_STATE_SETTINGS = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``folder``, oldest first, about ``batch_bytes`` at a time."""
@@ -26,19 +21,6 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType, batch_bytes
     return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(str(folder))
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it, however much later it comes again.
-
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate combines them
-    before the shuffle, and a row is new for as long as all its sightings are in one batch.
-    Materialize a batch before using it twice, since each use would update the state again.
-    """
-    is_new = F.min("batch_time") == F.max("batch_time")
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    sightings = stamped.groupBy(*stream.columns).agg(is_new.alias("is_new"))
-    return sightings.where("is_new").drop("is_new")
-
-
 def start(
     store: Store, stream: DataFrame, name: str, handle: Callable[[DataFrame, int], object], interval: str | None
 ) -> StreamingQuery:
@@ -49,29 +31,17 @@ def start(
     writer = (
         stream.writeStream.queryName(f"{store.namespace}_{name}")
         .option("checkpointLocation", f"{store.location}/streams/{name}")
-        .outputMode("update")
         .foreachBatch(handle)
     )
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-
-    # A query copies the session's settings as it starts. Those that the user has chosen are kept.
-    conf = stream.sparkSession.conf
-    chosen = conf.getAll
-    defaults = {key: value for key, value in _STATE_SETTINGS.items() if key not in chosen}
-    try:
-        for key, value in defaults.items():
-            conf.set(key, value)
-        return writer.start()
-    finally:
-        for key in defaults:
-            conf.unset(key)
+    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
 def exactly_once(store: Store, work: Callable[[Load, DataFrame], None]) -> Callable[[DataFrame, int], None]:
     """A batch handler that commits what ``work`` writes together with the batch's number.
 
     Spark hands a batch over again if it stopped before noting that the batch was done. The number
-    in the store tells whether it was. Such a batch is still run through, to rebuild Spark's state.
+    in the store tells whether it was. Such a batch is still read through, because Spark demands
+    that if the caller's stream has stateful steps of its own.
     """
 
     def handle(batch: DataFrame, number: int) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,15 @@ from roomledger.operators.records import FAULTY, feed_records
 from roomledger.operators.relational import lookup, narrowed, restrict, union
 from roomledger.plans.bulk import stored_ids
 from roomledger.runtime.parallel import together
-from roomledger.schema import BIGINT, DEFAULT_WIDTHS, ROOM, STUDENT, TEXT, UTC_TIME, Widths, struct
+from roomledger.runtime.sizes import broadcastable
+from roomledger.schema import BIGINT, DEFAULT_WIDTHS, INT, ROOM, STUDENT, TEXT, UTC_TIME, Widths, struct
 from roomledger.store import Load, Store, Table
-from roomledger.streaming.batches import exactly_once, first_arrivals, start
+from roomledger.streaming.batches import exactly_once, start
 
 HOURLY_INTAKE = Table(
     "hourly_intake", struct(hour_start=UTC_TIME, records=BIGINT, already_stored=BIGINT, faulty=BIGINT), key="hour_start"
 )
+COUNTED_RECORDS = Table("counted_records", struct(seq=BIGINT, hour_start=UTC_TIME, student_id=BIGINT, faulty=INT))
 
 ROOM_ANNOUNCEMENTS = Table("room_announcements", struct(room_id=BIGINT, announced_at=UTC_TIME), key="room_id")
 WAITING_STUDENTS = Table("waiting_students", struct(seq=BIGINT, student_id=BIGINT, room_id=BIGINT, sent_at=UTC_TIME))
@@ -31,6 +34,32 @@ ROOM_WAITS = Table(
 LONGEST_WAIT = timedelta(hours=24)
 
 
+def _seen(load: Load, table: Table, batch: DataFrame) -> DataFrame:
+    """The ``seq`` values in ``table``; at least those that ``batch`` repeats.
+
+    Each earlier batch wrote its own range of them, so a lower bound lets the scan skip most files.
+    """
+    seen = load.read(table).select("seq")
+    if broadcastable(seen):
+        return seen
+    (lowest,) = batch.select(F.min("seq")).first()
+    return narrowed(seen.where(F.col("seq") >= lowest), batch, "seq", load.scratch)
+
+
+def _count_batch(load: Load, batch: DataFrame, widths: Widths) -> None:
+    hour, faulty = hour_start(F.col("sent_at")).alias("hour_start"), F.expr(FAULTY).cast(INT).alias("faulty")
+    records = feed_records(batch, STUDENT, widths).rows.select("seq", hour, "student_id", faulty).distinct()
+    fresh = load.append(COUNTED_RECORDS, records.join(_seen(load, COUNTED_RECORDS, batch), "seq", "left_anti"))
+
+    stored = stored_ids(load, STUDENT, fresh).selectExpr("student_id", "1 AS already_stored")
+    gains = lookup(fresh, stored, ["student_id"], "left", ["seq"]).selectExpr(
+        "hour_start", "1 AS records", "coalesce(already_stored, 0) AS already_stored", "faulty"
+    )
+    earlier = restrict(load.read(HOURLY_INTAKE), fresh, ["hour_start"])
+    sums = (F.sum(count).alias(count) for count in ("records", "already_stored", "faulty"))
+    load.upsert(HOURLY_INTAKE, union([gains, earlier]).groupBy("hour_start").agg(*sums))
+
+
 def stream_hourly_intake(
     store: Store,
     student_feed: DataFrame,
@@ -38,22 +67,13 @@ def stream_hourly_intake(
     name: str = "hourly_intake",
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep :data:`HOURLY_INTAKE`: records, stored ids and faulty records by the hour of sending."""
-    records = feed_records(student_feed.where("sent_at IS NOT NULL"), STUDENT, widths).rows.select(
-        "seq", hour_start(F.col("sent_at")).alias("hour_start"), "student_id", F.expr(FAULTY).alias("faulty")
-    )
-    sums = [F.sum(count).alias(count) for count in ("records", "already_stored", "faulty")]
+    """Keep :data:`HOURLY_INTAKE`: records, stored ids and faulty records by the hour of sending.
 
-    def work(load: Load, arrivals: DataFrame) -> None:
-        batch = load.scratch.materialize(arrivals)
-        stored = stored_ids(load, STUDENT, batch).selectExpr("student_id", "1 AS already_stored")
-        gains = lookup(batch, stored, ["student_id"], "left", ["seq"]).selectExpr(
-            "hour_start", "1 AS records", "coalesce(already_stored, 0) AS already_stored", "int(faulty) AS faulty"
-        )
-        earlier = restrict(load.read(HOURLY_INTAKE), batch, ["hour_start"])
-        load.upsert(HOURLY_INTAKE, union([gains, earlier]).groupBy("hour_start").agg(*sums))
-
-    return start(store, first_arrivals(records), name, exactly_once(store, work), interval)
+    A batch adds only to the hours that it touches. :data:`COUNTED_RECORDS` keeps a record that
+    comes again from counting twice.
+    """
+    handle = exactly_once(store, partial(_count_batch, widths=widths))
+    return start(store, student_feed.where("sent_at IS NOT NULL"), name, handle, interval)
 
 
 def _with_announcements(load: Load, students: DataFrame) -> DataFrame:
@@ -69,9 +89,8 @@ def _announce(load: Load, announcements: DataFrame) -> None:
 def _open_waits(load: Load, students: DataFrame) -> DataFrame:
     """Those who were waiting before, and the new ``students`` whose room is not stored; each record once."""
     unplaced = lookup(students, stored_ids(load, ROOM, students), ["room_id"], "left_anti", ["seq"])
-    closed = narrowed(load.read(ROOM_WAITS).select("seq"), students, "seq", load.scratch)
     everyone = union([unplaced, load.read(WAITING_STUDENTS).drop("load_no")]).dropDuplicates(["seq"])
-    return load.scratch.materialize(everyone.join(closed, "seq", "left_anti"))
+    return load.scratch.materialize(everyone.join(_seen(load, ROOM_WAITS, students), "seq", "left_anti"))
 
 
 def _match_batch(load: Load, batch: DataFrame) -> None:

@@ -38,6 +38,12 @@ def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path / "students", STUDENT_FEED)
 
 
+@pytest.fixture(params=["small tables", "large tables"])
+def any_join(request):
+    if request.param == "large tables":
+        request.getfixturevalue("without_broadcast")
+
+
 @pytest.fixture
 def crash_after_commit(monkeypatch):
     """Run a stream that dies after its batch is in the store, but before Spark has noted that."""
@@ -131,6 +137,7 @@ def test_a_room_is_alerted_once_in_the_batch_that_mixes_it(spark, store, inbox,
     assert alerts() == [(0, 25, 25, "F"), (1, 2, 48, "f"), (3, 22, 28, " ")]
 
 
+@pytest.mark.usefixtures("any_join")
 def test_hourly_intake_counts_late_records_and_no_copies(spark, store, inbox, crash_after_commit):
     store.import_tables(students=frame(spark, STUDENT.schema, [(7, None, None, None, None)]))
     start = partial(monitors.stream_hourly_intake, store, inbox.stream)
@@ -142,9 +149,9 @@ def test_hourly_intake_counts_late_records_and_no_copies(spark, store, inbox, cr
     start().awaitTermination()
     hours = store.snapshot().read(monitors.HOURLY_INTAKE).drop("load_no")
     assert_rows(hours, [(NOON, 3, 2, 2), (skipped_hour, 1, 0, 0)])
-    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+@pytest.mark.usefixtures("any_join")
 def test_waits_end_at_the_earliest_announcement_however_late(spark, store, inbox, tmp_path, crash_after_commit):
     store.import_tables(frame(spark, ROOM.schema, [(0, None)]))
     rooms = Inbox(spark, tmp_path / "rooms", ROOM_FEED)
