@@ -22,29 +22,31 @@ from roomledger.schema import DEFAULT_WIDTHS, DELIVERIES, ROOM_FEED, STUDENT_FEE
 from roomledger.sinks.documents import FORMATS, export
 from roomledger.sinks.files import write_delivery_files
 from roomledger.sources.database import Database
-from roomledger.store import ROOMS, STUDENTS, Load, Store, cluster_by_room
+from roomledger.store import ROOMS, STUDENTS, Load, Store, cluster_by_room, compact
 from roomledger.streaming import loads, monitors
 from roomledger.streaming.batches import read_inbox
 
 # The exit status when input was voided or refused. Anything else that goes wrong raises.
 INPUT_REFUSED = 3
 
-_TABLES = {
-    table.name: table
-    for table in (
-        ROOMS,
-        STUDENTS,
-        deliveries.DELIVERY_LOG,
-        bulk.QUARANTINE,
-        bulk.UNREADABLE_DOCUMENTS,
-        summaries.ROOM_OCCUPANCY.table,
-        summaries.ROOM_SUMMARY.table,
-        summaries.AGE_RANKINGS,
-        summaries.MIXED_ROOM_ALERTS,
-        monitors.HOURLY_INTAKE,
-        monitors.ROOM_WAITS,
-    )
-}
+_SIDE_TABLES = (
+    deliveries.DELIVERY_LOG,
+    deliveries.VOIDED_DOCUMENTS,
+    bulk.QUARANTINE,
+    bulk.UNREADABLE_DOCUMENTS,
+    summaries.ROOM_OCCUPANCY.table,
+    summaries.ROOM_AGES.table,
+    summaries.ROOM_SUMMARY.table,
+    summaries.ROOM_SEXES,
+    summaries.AGE_RANKINGS,
+    summaries.MIXED_ROOM_ALERTS,
+    monitors.HOURLY_INTAKE,
+    monitors.COUNTED_RECORDS,
+    monitors.ROOM_ANNOUNCEMENTS,
+    monitors.WAITING_STUDENTS,
+    monitors.ROOM_WAITS,
+)
+_TABLES = {table.name: table for table in (ROOMS, STUDENTS, *_SIDE_TABLES)}
 _FOLLOWERS = {
     "occupancy": summaries.ROOM_OCCUPANCY.refresh,
     "summary": summaries.ROOM_SUMMARY.refresh,
@@ -138,6 +140,11 @@ def _cluster(store: Store, args: argparse.Namespace) -> None:
         print(f"{load.catalog.create_statement(table, load.manifest.layout)};")
 
 
+def _compact(store: Store, args: argparse.Namespace) -> None:
+    """Merge the folders of small loads in all tables but rooms and students."""
+    _announce(compact(store, _SIDE_TABLES))
+
+
 def _export(store: Store, args: argparse.Namespace) -> None:
     """Export a stored table, such as the delivery log or the quarantine."""
     print(export(store.snapshot().read(_TABLES[args.table]), args.out, args.format))
@@ -202,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     cluster = command("cluster", _cluster)
     cluster.add_argument("--buckets", type=_whole_number, help="default: from the size of the students table")
     cluster.add_argument("--rebuild", action="store_true", help="rewrite tables that are clustered already")
+    command("compact", _compact)
     command("export", _export, out).add_argument("table", choices=_TABLES)
     dump = command("dump", _dump)
     dump.add_argument("--out", required=True)

@@ -1,4 +1,4 @@
-"""Bulk loads, which judge records one by one rather than delivery by delivery."""
+"""Bulk loads, which check records one by one rather than delivery by delivery."""
 
 from __future__ import annotations
 

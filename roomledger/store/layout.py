@@ -1,7 +1,9 @@
-"""Clustering by room, which does for the reports what indexes do in a row store."""
+"""Rewriting tables for faster reads. Clustering by room does for the reports what indexes do in a row store."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import functions as F
 
 from roomledger.operators.relational import frequent_values
@@ -9,7 +11,7 @@ from roomledger.runtime.parallel import for_each
 from roomledger.runtime.sizes import estimated_bytes
 from roomledger.store.snapshot import Load
 from roomledger.store.store import Store
-from roomledger.store.tables import ROOMS, STUDENTS, Layout
+from roomledger.store.tables import ROOMS, STUDENTS, Layout, Table
 
 BYTES_PER_BUCKET = 256 * 2**20
 MIN_BUCKETS = 8
@@ -37,3 +39,18 @@ def cluster_by_room(store: Store, buckets: int | None = None, rebuild: bool = Fa
         for_each(store.spark, lambda table: load.replace(table, load.read(table)), (ROOMS, STUDENTS))
 
     return store.transact(rewrite)
+
+
+def compact(store: Store, tables: Sequence[Table]) -> Load:
+    """Merge the folders that many small loads, such as a stream's batches, have left in each table.
+
+    Rows and their ``load_no`` stay as they are. Rooms and students are merged by clustering instead.
+    """
+    if ROOMS in tables or STUDENTS in tables:
+        raise ValueError("rooms and students are merged by rebuilding their clustering")
+
+    def merge(load: Load) -> None:
+        scattered = [table for table in tables if len(load.manifest.parts.get(table.name, [])) > 1]
+        for_each(store.spark, lambda table: load.replace(table, load.read(table)), scattered)
+
+    return store.transact(merge)

@@ -61,6 +61,7 @@ def test_a_voided_delivery_is_dumped_repaired_and_loaded(spark, run, tmp_path):
 def test_each_pair_of_files_loaded_by_record_is_a_delivery_of_its_own(spark, run, tmp_path):
     for number in (1, 2):
         assert run("load", "--by-record", *files(tmp_path, {"no array": number}, [])) == 0
+    assert run("compact") == 0
     run("export", "unreadable_documents", "--out", tmp_path / "kept")
     assert sorted(json.loads(entry["document"])["no array"] for entry in read(spark, tmp_path / "kept")) == [1, 2]
 

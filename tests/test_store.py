@@ -11,7 +11,7 @@ from roomledger.plans.deliveries import DELIVERY_LOG, load_deliveries
 from roomledger.runtime.folders import Folder, Versions, unique_name
 from roomledger.runtime.parallel import for_each
 from roomledger.schema import BIGINT, ROOM, STUDENT, struct
-from roomledger.store import ROOMS, STUDENTS, Load, Store, Table, cluster_by_room, snapshot
+from roomledger.store import ROOMS, STUDENTS, Load, Store, Table, cluster_by_room, compact, snapshot
 from tests.support import assert_rows, deliveries_of, delivery, final_plan, frame, room, student, tuples
 
 
@@ -193,6 +193,19 @@ def test_upserts_keep_the_newest_row_and_are_folded_together(spark, store, monke
         assert len(load.manifest.parts["counts"]) < 4
 
 
+def test_compacting_keeps_each_row_with_its_load_and_is_done_once(spark, store):
+    table = Table("events", struct(id=BIGINT))
+    for number in (10, 20, 30):
+        store.transact(lambda load, rows=((number,),): load.append(table, frame(spark, table.schema, rows)))
+    merged = compact(store, [table])
+    assert len(merged.manifest.parts["events"]) == 1
+    assert_rows(merged.read(table), [(10, 1), (20, 2), (30, 3)])
+    assert_rows(merged.since(table, 2), [(30, 3)])
+    assert compact(store, [table]).version == merged.version
+    with pytest.raises(ValueError, match="clustering"):
+        compact(store, [STUDENTS])
+
+
 def test_clustering_keeps_every_row_and_sorts_each_file(store, tmp_path):
     fill(store)
     before, old_files = store.snapshot(), data_files(tmp_path)

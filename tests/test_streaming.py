@@ -14,7 +14,7 @@ from roomledger.queries import feeds_sql
 from roomledger.runtime.folders import unique_name
 from roomledger.schema import DELIVERIES, ROOM, ROOM_FEED, STUDENT, STUDENT_FEED
 from roomledger.sources.dataset import Dataset
-from roomledger.store import Store
+from roomledger.store import Store, compact
 from roomledger.streaming import loads, monitors
 from roomledger.streaming.batches import read_inbox
 from tests.datasets import tangled_deliveries
@@ -132,6 +132,7 @@ def test_a_room_is_alerted_once_in_the_batch_that_mixes_it(spark, store, inbox,
     send(0, [(1, "m"), (1, None), (1, "f"), (1, "X"), (2, "X"), (3, "F"), (None, "F"), (None, "M"), (4, ""), (4, " ")])
     crash_after_commit(start)
     assert alerts() == [(1, 2, 48, "f")]
+    assert compact(store, [summaries.ROOM_SEXES]).written
     send(20, [(1, "U"), (3, "f"), (3, " "), (3, "M"), (0, "M"), (0, "F")])
     start().awaitTermination()
     assert alerts() == [(0, 25, 25, "F"), (1, 2, 48, "f"), (3, 22, 28, " ")]
