@@ -5,49 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomledger.operators.components import connected_components
 from roomledger.operators.relational import lookup, union
 from roomledger.runtime.scratch import Scratch, materialize
 
 _PERSON = ["name", "birthday"]
 
 
-def _neighbourhoods(edges: DataFrame) -> DataFrame:
-    """Each node's ``degree``, and the ``lowest`` of itself and its neighbours."""
-    both_ways = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
-    return both_ways.groupBy("node").agg(
-        F.least("node", F.min("neighbour")).alias("lowest"), F.count("*").alias("degree")
-    )
-
-
-def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each node hands its higher neighbours to its lowest one."""
-    lowest = nodes.selectExpr("node AS low", "lowest")
-    return lookup(edges, lowest, ["low"], "inner", ["high"]).selectExpr("high", "lowest AS low")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Each node joins its lowest neighbour and takes its other lower ones along."""
-    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    moved = lookup(edges, lowest, ["high"], "inner", ["low"])
-    return moved.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
-
-
-def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Turn distinct edges (``high`` > ``low``) into one edge from each node to its component's lowest.
-
-    Large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce
-    and Beyond", 2014). The edges never grow in number, and a chain of any length takes
-    logarithmically many steps. A node's neighbours are only aggregated, never gathered.
-    """
-    unsettled = F.count_if(F.expr("lowest < node AND degree > 1"))
-    while True:
-        nodes, shape = scratch.measure(_neighbourhoods(edges), unsettled=unsettled)
-        if not shape["unsettled"]:
-            return edges
-        edges = scratch.materialize(_large_star(edges, nodes))
-        edges = scratch.materialize(_small_star(edges))
-
-
 def _links(people: DataFrame, scratch: Scratch) -> DataFrame:
     """An edge from each id to the lowest id with the same name and birthday, rather than to all of them."""
     name = F.nullif(F.lower(F.trim("student_name")), F.lit(""))

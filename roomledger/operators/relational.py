@@ -32,6 +32,14 @@ def union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a helper column that no column of ``rows`` has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False) -> DataFrame:
     """Each key's first row by the ``order`` columns. All columns are carried, so select the needed ones first.
 
@@ -84,9 +92,10 @@ def lookup(
         return rows.join(table, list(keys), how)
 
     salts = F.when(key_hash.isin(hot_hashes), SALTS_PER_PARTITION * partitions).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salt = spare_name(rows, "_salt")
+    salted = rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts))
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, salt], how).drop(salt)
 
 
 def restrict(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

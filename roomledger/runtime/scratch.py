@@ -37,6 +37,9 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
+        self.close()
+
+    def close(self) -> None:
         self._folder.remove()
 
     def materialize(self, rows: DataFrame) -> DataFrame:
