@@ -61,7 +61,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a lexicon learned without the labels of the ``held_out`` ones."""
     docs = table(spark, data_dir, "documents")
-    scored = toxicity.score_toxicity(docs, toxicity.learn_slurs(docs, training_labels(spark, data_dir)))
+    scored = toxicity.score_toxicity(docs, toxicity.learn_insults(docs, training_labels(spark, data_dir)))
     predicted = (F.col("score") >= toxicity.TOXIC_FROM).cast("int")
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
 

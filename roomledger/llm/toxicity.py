@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Mapping
 
 import ahocorasick
 import pyarrow as pa
@@ -19,13 +19,15 @@ from roomledger.operators.relational import lookup
 
 TOXIC_FROM = 0.7
 
-# A learned term is a word, or a stem of these lengths with a star after it.
-STEM_LENGTHS = range(4, 11)
-# It must be used so often in toxic examples, and at least so many times as often as in clean ones.
+# A learned term is a word, or a stem of these lengths with a star for the rest of any longer word.
+STEM_LENGTHS = range(3, 11)
+# Toxic examples must use it so often, and so many times as often as clean ones.
 MIN_TOXIC_USES = 6
-MIN_ODDS = 20
+MIN_ODDS = 3
 # A built-in word needs less evidence, as it was not picked from many.
 MIN_BUILT_IN_USES = 3
+# With these odds a term is a slur, of which one decides. Any other is an insult, of which it takes two.
+SLUR_ODDS = 30
 # Of two terms with nearly the same evidence the longer wins, by this share per character.
 LENGTH_BONUS = 0.02
 
@@ -37,13 +39,24 @@ _VERDICT = pa.struct({"score": pa.float64(), "clauses": pa.list_(_CLAUSE)})
 def _terms(word: Column) -> Column:
     """The word itself and its stems."""
     stems = [F.concat(F.substring(word, 1, length), F.lit("*")) for length in STEM_LENGTHS]
-    return F.slice(F.array(word, *stems), 1, F.greatest(F.length(word) - STEM_LENGTHS[0] + 2, F.lit(1)))
+    return F.slice(F.array(word, *stems), 1, F.greatest(F.length(word) - STEM_LENGTHS[0] + 1, F.lit(1)))
 
 
-def learn_slurs(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> list[str]:
-    """The words and stems that account for the toxic examples, for ``score_toxicity``.
+def _word_uses(docs: DataFrame, labels: DataFrame, max_examples: int, steps: Steps) -> DataFrame:
+    """Each distinct ``word`` of each ``example``, and whether that is ``toxic``."""
+    verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
+    chosen = steps.materialize(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    examples = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}_]+"), 0))
+    examples = steps.materialize(examples.select(F.xxhash64("text").alias("example"), "toxic", words.alias("words")))
+    return examples.select("example", "toxic", F.explode("words").alias("word"))
+
+
+def learn_insults(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> dict[str, str]:
+    """The words and stems that account for the toxic examples, each graded as ``insult`` or ``slur``.
 
-    A term is a candidate if clean examples hardly use it. Each toxic example then names only its
+    A term is a candidate if clean examples seldom use it. Each toxic example then names only its
     strongest candidate, so that the rare words of a much copied document are not mistaken for insults.
     Equal texts count once. Labels with a null id or value are ignored, and of conflicting ones toxic wins.
 
@@ -51,35 +64,33 @@ def learn_slurs(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
     :param max_examples: bounds the labelled documents used, which are chosen by a hash of their id.
         It also bounds what is broadcast and the number of terms.
     """
-    verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
+    term, bad, good = F.col("term"), F.col("bad"), F.col("good")
     with Steps(docs.sparkSession) as steps:
-        chosen = steps.materialize(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-        texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-        examples = steps.materialize(texts.groupBy("text").agg(F.max("toxic").alias("toxic")))
-        words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}_]+"), 0))
-        uses = examples.withColumn("example", F.xxhash64("text")).select("example", "toxic", F.explode(words).alias("word"))
-
+        uses = _word_uses(docs, labels, max_examples, steps)
         vocabulary = uses.groupBy("word").agg(F.count_if("toxic").alias("bad"), F.count_if(~uses.toxic).alias("good"))
         evidence = vocabulary.withColumn("term", F.explode(_terms(F.col("word")))).groupBy("term")
-        evidence = evidence.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-        evidence = steps.materialize(evidence.where(f"bad >= greatest({MIN_BUILT_IN_USES}, {MIN_ODDS} * good)"))
+        evidence = evidence.agg(F.sum(bad).alias("bad"), F.sum(good).alias("good"))
+        evidence = steps.materialize(evidence.where((bad >= MIN_BUILT_IN_USES) & (bad >= MIN_ODDS * good)))
+        evidence = evidence.withColumn("grade", F.when(bad >= SLUR_ODDS * (good + 1), "slur").otherwise("insult"))
 
-        strength = (evidence.bad - MIN_ODDS / 2 * evidence.good) * (1 + LENGTH_BONUS * F.length("term"))
-        candidates = evidence.where(evidence.bad >= MIN_TOXIC_USES).select("term", strength.alias("strength"))
         offered = uses.where("toxic").select("example", F.explode(_terms(F.col("word"))).alias("term"))
-        named = lookup(offered, candidates, ["term"], "inner", ["example"]).groupBy("example")
-        named = named.agg(F.max(F.struct("strength", "term"))["term"].alias("term"))
-        built_in = evidence.where(evidence.term.isin(f"{LEXICON['insult']} {LEXICON['rude']}".split()))
-        return sorted(row.term for row in named.select("term").union(built_in.select("term")).distinct().collect())
+        candidates = lookup(offered, evidence.where(bad >= MIN_TOXIC_USES), ["term"], "inner", ["example"])
+        strength = (bad - MIN_ODDS / 2 * good) * (1 + LENGTH_BONUS * F.length(term))
+        named = candidates.groupBy("example").agg(F.max(F.struct(strength, term, "grade")).alias("best"))
+        built_in = evidence.where(term.isin(f"{LEXICON['insult']} {LEXICON['rude']}".split()))
+        learned = named.select("best.term", "best.grade").union(built_in.select(term, "grade"))
+        return dict(sorted(learned.distinct().collect()))
 
 
 class ClauseScorer:
     """Runs the grammar over the lines of a text. A line without a hostile word weighs nothing and is skipped."""
 
-    def __init__(self, slurs: Iterable[str] = ()):
+    def __init__(self, learned: Mapping[str, str] | None = None):
         self._grammar = grammar()
         self._symbols = {word: symbol for symbol, words in LEXICON.items() for word in words.split()}
-        self._symbols |= {term: "slur" for term in slurs if self._symbols.get(term, "slur") in INSULT_WEIGHTS}
+        for term, grade in (learned or {}).items():
+            if self._symbols.get(term, grade) in INSULT_WEIGHTS:
+                self._symbols[term] = grade
         self._stems = tuple(term[:-1] for term in self._symbols if term.endswith("*"))
         self._hostile = ahocorasick.Automaton()
         for term, symbol in self._symbols.items():
@@ -89,7 +100,9 @@ class ClauseScorer:
 
     def _symbol(self, token: str) -> str:
         token = token.lower().replace("’", "'")
-        return self._symbols.get(token) or ("slur" if token.startswith(self._stems) else "word")
+        if token not in self._symbols and token.startswith(self._stems):
+            token = max(filter(token.startswith, self._stems)) + "*"
+        return self._symbols.get(token, "word")
 
     def _clauses(self, text: str, start: int, end: int) -> Iterator[tuple[int, int, str, float]]:
         tokens = list(_TOKEN.finditer(text, start, end))
@@ -118,27 +131,26 @@ class ClauseScorer:
         return 1 - math.exp(-sum(weight * 0.5**place for place, weight in enumerate(weights))), clauses
 
 
-def score_toxicity(docs: DataFrame, slurs: Iterable[str] = ()) -> DataFrame:
+def score_toxicity(docs: DataFrame, learned: Mapping[str, str] | None = None) -> DataFrame:
     """Each row with a ``score`` from 0 to 1 for its whole ``text``, and the ``clauses`` that explain it.
 
     A clause has a ``start`` and ``end`` in code points, a ``kind`` (threat, insult or mention) and a
     ``weight``. Only the text counts, so ids and repeats do not matter, and nothing is shuffled. A null
     or empty text scores 0. Other columns are kept, unless they have a result's name.
 
-    :param slurs: terms from ``learn_slurs``. Without them only the built-in lexicon is used.
+    :param learned: terms from ``learn_insults``. Without them only the built-in lexicon is used.
     """
-    slurs = list(slurs)
 
     @F.arrow_udf(from_arrow_type(_VERDICT))
     def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        score = ClauseScorer(slurs)
+        score = ClauseScorer(learned)
         for texts in batches:
             yield pa.array([score((text.as_py() or b"").decode(errors="replace")) for text in texts], _VERDICT)
 
     return with_fields(docs, verdicts(F.col("text").cast("binary")))
 
 
-def drop_toxic(docs: DataFrame, slurs: Iterable[str] = (), threshold: float = TOXIC_FROM) -> DataFrame:
+def drop_toxic(docs: DataFrame, learned: Mapping[str, str] | None = None, threshold: float = TOXIC_FROM) -> DataFrame:
     """The rows that score below ``threshold``, unchanged."""
-    scored = score_toxicity(docs.select("text", F.struct("*").alias("row")), slurs)
+    scored = score_toxicity(docs.select("text", F.struct("*").alias("row")), learned)
     return scored.where(F.col("score") < threshold).select("row.*")
