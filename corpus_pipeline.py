@@ -17,7 +17,7 @@ from roomledger.llm.steps import Steps
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the toxicity grammar does not reject. Null and empty texts stay."""
-    return toxicity.drop_toxic(docs, toxicity.learn_slurs(docs, training_labels(spark, sf_dir)))
+    return toxicity.drop_toxic(docs, toxicity.learn_insults(docs, training_labels(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
