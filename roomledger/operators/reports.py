@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.functions.numbers import quotient
@@ -50,14 +50,13 @@ def room_measures(rooms: DataFrame, students: DataFrame, unlisted: bool = False)
     Students whose room is null or not in ``rooms`` count nowhere, unless ``unlisted`` asks for
     rows for those rooms too. ``listed`` is false in such a row.
     """
-    per_room = (
-        students.withColumn("sex", sex_value("sex"))
-        .groupBy("room_id")
-        .agg(
-            *totals.of_students(),
-            (F.min("sex") < F.max("sex")).alias("mixed"),
-            F.count_distinct("sex").alias("sex_count"),
-        )
+    sex = sex_value("sex")
+    # The least and greatest of a text would need every student sorted; those of its hash do not.
+    sex_hash = F.when(sex.isNotNull(), F.xxhash64(sex))
+    per_room = students.groupBy("room_id").agg(
+        *totals.of_students(),
+        (F.min(sex_hash) < F.max(sex_hash)).alias("mixed"),
+        F.count_distinct(sex).alias("sex_count"),
     )
     listed = rooms.withColumn("listed", F.lit(True))
     return listed.join(per_room, "room_id", "full" if unlisted else "left").fillna(_WITHOUT_A_MATCH)
@@ -143,6 +142,18 @@ def reports(
     return union(report(measures, name, limit, as_of) for name in names)
 
 
+def age_reports(measures: DataFrame, limit: int = DEFAULT_LIMIT, as_of: date | None = None) -> DataFrame:
+    """Both age reports from one pass over ``measures``, if the limit is low enough for each task to cut its own."""
+    if check_limit(limit) > int(measures.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return reports(materialize(measures), AGE_REPORTS, limit, as_of)
+    ages = _occupied(measures).select("room_id", average_age(as_of).alias(YOUNGEST), age_difference().alias(WIDEST))
+    measure = F.col("measure")
+    order = F.when(F.col("report") == YOUNGEST, measure).asc_nulls_first(), measure.desc_nulls_last(), "room_id"
+    place = F.row_number().over(Window.partitionBy("report").orderBy(*order)).alias("place")
+    both = ages.unpivot("room_id", list(AGE_REPORTS), "report", "measure")
+    return both.select("report", "room_id", measure.cast("bigint"), place).where(F.col("place") <= limit)
+
+
 def shared_measures(measures: DataFrame) -> DataFrame:
     """Compute once what the four reports read. Leaving out the distinct count saves a shuffle."""
     return materialize(measures.select("room_id", *totals.TOTALS, "mixed"))

@@ -83,3 +83,38 @@ def test_a_failing_report_raises_instead_of_coming_back_empty(measures, name):
     broken = measures.where(F.expr("assert_true(room_id < 0, 'lost input') IS NULL"))
     with pytest.raises(Exception, match="lost input"):
         reports.report(broken, name).collect()
+
+
+def born(age):
+    return datetime(AS_OF.year - age, 6, 1)
+
+
+def test_two_rooms_of_five_and_three_students(spark):
+    measures = measures_for(spark, [1, 2], [(1, None, None)] * 5 + [(2, None, None)] * 3)
+    assert_rows(reports.rooms_students_count(measures), [(1, 5), (2, 3)])
+
+
+def test_five_rooms_by_their_mean_age(spark):
+    ages = {1: 25, 2: 27, 3: 22, 4: 26, 5: 24}
+    measures = measures_for(spark, ages, [(room_id, born(age), None) for room_id, age in ages.items()])
+    expected = [(3, 22, 1), (5, 24, 2), (1, 25, 3), (4, 26, 4), (2, 27, 5)]
+    assert tuples(reports.min_avg_age_rooms(measures, as_of=AS_OF)) == expected
+
+
+def test_five_rooms_by_their_age_gap(spark):
+    gaps = {1: 10, 2: 8, 3: 15, 4: 12, 5: 7}
+    residents = [(room_id, born(age), None) for room_id, gap in gaps.items() for age in (20, 20 + gap)]
+    expected = [(3, 15, 1), (4, 12, 2), (1, 10, 3), (2, 8, 4), (5, 7, 5)]
+    assert tuples(reports.max_age_difference_rooms(measures_for(spark, gaps, residents))) == expected
+
+
+def test_every_other_room_is_mixed(spark):
+    residents = [(room_id, None, sex) for room_id in range(1, 6) for sex in ("MF" if room_id % 2 else "FF")]
+    assert_rows(reports.gender_mismatch_rooms(measures_for(spark, range(1, 6), residents)), [(1,), (3,), (5,)])
+
+
+@pytest.mark.parametrize("limit", [0, 5, 6, 2000])
+def test_both_age_reports_from_one_pass_equal_the_single_ones(measures, limit):
+    assert_rows(
+        reports.age_reports(measures, limit, AS_OF), reports.reports(measures, reports.AGE_REPORTS, limit, AS_OF)
+    )
