@@ -1,3 +1,3 @@
 """Student housing records on Spark: checked, repeatable loads, room reports and their exports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -17,12 +17,13 @@ from pyspark.sql.types import StructType
 
 from roomledger.operators.relational import no_rows
 from roomledger.operators.reports import DEFAULT_LIMIT, REPORTS
-from roomledger.plans import bulk, database, deliveries, end_to_end, exports, summaries
+from roomledger.plans import backups, bulk, database, deliveries, end_to_end, exports, summaries
+from roomledger.plans.maintenance import cluster_by_room, compact
 from roomledger.schema import DEFAULT_WIDTHS, DELIVERIES, ROOM_FEED, STUDENT_FEED, Widths
 from roomledger.sinks.documents import FORMATS, export
 from roomledger.sinks.files import write_delivery_files
 from roomledger.sources.database import Database
-from roomledger.store import ROOMS, STUDENTS, Load, Store, cluster_by_room, compact
+from roomledger.store import ROOMS, STUDENTS, Load, Snapshot, Store
 from roomledger.streaming import loads, monitors
 from roomledger.streaming.batches import read_inbox
 
@@ -31,6 +32,7 @@ INPUT_REFUSED = 3
 
 _SIDE_TABLES = (
     deliveries.DELIVERY_LOG,
+    deliveries.HELD_DELIVERIES,
     deliveries.VOIDED_DOCUMENTS,
     bulk.QUARANTINE,
     bulk.UNREADABLE_DOCUMENTS,
@@ -43,10 +45,16 @@ _SIDE_TABLES = (
     monitors.HOURLY_INTAKE,
     monitors.COUNTED_RECORDS,
     monitors.ROOM_ANNOUNCEMENTS,
-    monitors.WAITING_STUDENTS,
+    monitors.EARLY_STUDENTS,
     monitors.ROOM_WAITS,
 )
-_TABLES = {table.name: table for table in (ROOMS, STUDENTS, *_SIDE_TABLES)}
+# How to read each table that can be exported. Those that hold gains or several verdicts are summed up.
+_READERS = {
+    **{table.name: partial(Snapshot.read, table=table) for table in (ROOMS, STUDENTS, *_SIDE_TABLES)},
+    **{own.name: own.read for own in (summaries.ROOM_OCCUPANCY, summaries.ROOM_AGES, summaries.ROOM_SUMMARY)},
+    deliveries.DELIVERY_LOG.name: deliveries.delivery_log,
+    monitors.HOURLY_INTAKE.name: monitors.hourly_intake,
+}
 _FOLLOWERS = {
     "occupancy": summaries.ROOM_OCCUPANCY.refresh,
     "summary": summaries.ROOM_SUMMARY.refresh,
@@ -69,6 +77,10 @@ def _output(args: argparse.Namespace) -> end_to_end.Output:
     return end_to_end.Output(args.out, args.format, args.as_of, args.limit, args.query or REPORTS)
 
 
+def _database(store: Store, args: argparse.Namespace) -> Database:
+    return Database(store.spark, args.url, json.loads(Path(args.properties).read_text()) if args.properties else {})
+
+
 def _announce(load: Load) -> None:
     print(json.dumps({"version": load.version, "rows_written": load.written}))
 
@@ -90,14 +102,20 @@ def _run(store: Store, args: argparse.Namespace) -> int:
 
 def _run_on_database(store: Store, args: argparse.Namespace) -> int:
     """Load JSON files into an SQL database and export its reports. The store is the journal."""
-    properties = json.loads(Path(args.properties).read_text()) if args.properties else {}
-    target, output, before = Database(store.spark, args.url, properties), _output(args), store.snapshot().version
+    target, output, before = _database(store, args), _output(args), store.snapshot().version
     found = end_to_end.deliveries_at(store, args.rooms, args.students)
     database.load_deliveries_into_database(target, found, store, _widths(args))
     output.export(database.database_measures(target))
     return _voided_since(store, before)
 
 
+def _set_up_database(store: Store, args: argparse.Namespace) -> None:
+    """Give an SQL database the tables with their keys and indexes, and copy the stored rows in."""
+    stored = store.snapshot()
+    rows = database.set_up_database(_database(store, args), stored.rooms, stored.students, args.out, _widths(args))
+    rows.groupBy("entity", "status").count().show()
+
+
 def _load(store: Store, args: argparse.Namespace) -> int:
     """Load JSON files."""
     before = store.snapshot().version
@@ -137,7 +155,7 @@ def _cluster(store: Store, args: argparse.Namespace) -> None:
     """Lay the tables out by room and print their DDL."""
     load = cluster_by_room(store, args.buckets, args.rebuild)
     for table in (ROOMS, STUDENTS):
-        print(f"{load.catalog.create_statement(table, load.manifest.layout)};")
+        print(f"{load.catalog.create_statement(table, load.layout)};")
 
 
 def _compact(store: Store, args: argparse.Namespace) -> None:
@@ -147,11 +165,11 @@ def _compact(store: Store, args: argparse.Namespace) -> None:
 
 def _export(store: Store, args: argparse.Namespace) -> None:
     """Export a stored table, such as the delivery log or the quarantine."""
-    print(export(store.snapshot().read(_TABLES[args.table]), args.out, args.format))
+    print(export(_READERS[args.table](store.snapshot()), args.out, args.format))
 
 
 def _dump(store: Store, args: argparse.Namespace) -> None:
-    """Write JSON files that `load` reads: both tables, or the voided deliveries."""
+    """Write both tables as JSON files for `restore`, or the voided deliveries for repair and `load --retry`."""
     snapshot = store.snapshot()
     if args.voided:
         folders = write_delivery_files(deliveries.awaiting_repair(snapshot), args.out)
@@ -160,6 +178,12 @@ def _dump(store: Store, args: argparse.Namespace) -> None:
     print(*folders, sep="\n")
 
 
+def _restore(store: Store, args: argparse.Namespace) -> int | None:
+    """Load the rooms and students of a dump that are not stored yet."""
+    _announce(load := backups.restore_tables(store, args.dump, _widths(args)))
+    return INPUT_REFUSED if load.written[bulk.QUARANTINE.name] else None
+
+
 def _stream(store: Store, args: argparse.Namespace) -> None:
     """Load the Parquet files that arrive in an inbox."""
     options = {"widths": _widths(args), "interval": args.interval}
@@ -172,9 +196,11 @@ def _stream(store: Store, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    store, files, widths, out, reports = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    store, external, files, widths, out, reports = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     store.add_argument("--namespace", default="housing", help="the catalog namespace (default: housing)")
     store.add_argument("--store", help="the store's folder (default: the namespace's folder in Spark's warehouse)")
+    external.add_argument("--url", required=True, help="a JDBC URL")
+    external.add_argument("--properties", help="a JSON file of connection properties, such as user and password")
     files.add_argument("--rooms", required=True, help="a file, or a folder of files")
     files.add_argument("--students", required=True, help="a file, or a folder of files")
     for column, width in vars(DEFAULT_WIDTHS).items():
@@ -194,9 +220,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("run", _run, files, widths, out, reports)
-    external = command("run-on-database", _run_on_database, files, widths, out, reports)
-    external.add_argument("--url", required=True, help="a JDBC URL")
-    external.add_argument("--properties", help="a JSON file of connection properties, such as user and password")
+    command("run-on-database", _run_on_database, external, files, widths, out, reports)
+    set_up = command("set-up-database", _set_up_database, external, widths)
+    set_up.add_argument("--out", required=True, help="the folder for the SQL of the indexes")
     mode = command("load", _load, files, widths).add_mutually_exclusive_group()
     mode.add_argument("--retry", action="store_true", help="try voided deliveries again until none loads")
     mode.add_argument("--by-record", action="store_true", help="quarantine bad records instead of voiding deliveries")
@@ -210,12 +236,13 @@ def _parser() -> argparse.ArgumentParser:
     cluster.add_argument("--buckets", type=_whole_number, help="default: from the size of the students table")
     cluster.add_argument("--rebuild", action="store_true", help="rewrite tables that are clustered already")
     command("compact", _compact)
-    command("export", _export, out).add_argument("table", choices=_TABLES)
+    command("export", _export, out).add_argument("table", choices=_READERS)
     dump = command("dump", _dump)
     dump.add_argument("--out", required=True)
     content = dump.add_mutually_exclusive_group()
     content.add_argument("--lines", action="store_true", help="JSON Lines instead of arrays")
     content.add_argument("--voided", action="store_true", help="the voided deliveries, for repair")
+    command("restore", _restore, widths).add_argument("--dump", required=True, help="the folder given to `dump --out`")
     stream = command("stream", _stream, widths)
     stream.add_argument("kind", choices=("deliveries", "students"))
     stream.add_argument("--inbox", required=True)
@@ -229,5 +256,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("roomledger").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("roomledger").getOrCreate()
+    spark = SparkSession.builder.appName("roomledger").config("spark.ui.enabled", False).getOrCreate()
     return args.action(Store(spark, args.namespace, args.store), args) or 0

@@ -57,30 +57,33 @@ def candidates(records: Records, stored: DataFrame) -> Records:
     return records.with_rows(union([_first_unstored(records, stored), without_id]))
 
 
-def unacceptable(records: Records) -> DataFrame:
-    """The records that have a fault, each once."""
-    return records.rows.where(FAULTY).select(*records.origin, *records.entity.columns, "faults", "as_sent").distinct()
+def contenders(records: Records, stored: DataFrame, drawn_from: DataFrame) -> DataFrame:
+    """All that matters of the records whose id is not ``stored``: each id's first acceptable one, and each bad one.
 
-
-def claims(records: Records, stored: DataFrame, added: DataFrame) -> DataFrame:
-    """Each id that the table holds after a load, with the origin it was ``added_at``; null if stored before."""
-    added_at = F.struct(*records.origin).alias("added_at")
-    return union([stored.select(records.key), added.select(records.key, added_at)])
+    One aggregate finds both, so the input is read once and repeats shrink before the shuffle.
+    ``drawn_from`` is passed on to :func:`~roomledger.operators.relational.lookup`.
+    """
+    rows = records.keeping(*records.entity.columns, "as_sent").rows
+    apart = F.when(F.expr(FAULTY), F.xxhash64(*rows.columns))
+    firsts = first_per_key(rows.withColumn("apart", apart), [records.key, "apart"], records.origin).drop("apart")
+    return lookup(firsts, stored.select(records.key), [records.key], "left_anti", records.origin, drawn_from)
 
 
-def rejections(bad: Records, claimed: DataFrame) -> DataFrame:
-    """Those of the :func:`unacceptable` records whose id had no :func:`claims` entry yet when they came.
+def rejections(records: Records) -> DataFrame:
+    """Those of the :func:`contenders` that are bad and came before any acceptable record of their id.
 
     One row per record: ``entity``, ``entity_id``, its origin, ``reasons`` and the ``record`` as JSON.
     """
-    texts = F.struct(*(F.col(column).cast("string").alias(bad.fields[column]) for column in bad.entity.columns))
+    arrival = F.struct(*records.origin)
+    added = records.rows.where(FAULTLESS).select(records.key, arrival.alias("added_at"))
+    texts = F.struct(*(F.col(column).cast("string").alias(records.fields[column]) for column in records.entity.columns))
     return (
-        lookup(bad.rows, claimed.withColumn("claimed", F.lit(True)), [bad.key], "left", bad.origin)
-        .where(F.isnull("claimed") | (F.col("added_at") > F.struct(*bad.origin)))
+        lookup(records.rows.where(FAULTY), added, [records.key], "left", records.origin)
+        .where(F.isnull("added_at") | (F.col("added_at") > arrival))
         .select(
-            entity_label(bad.entity),
-            F.col(bad.key).alias("entity_id"),
-            *bad.origin,
+            entity_label(records.entity),
+            F.col(records.key).alias("entity_id"),
+            *records.origin,
             F.col("faults").alias("reasons"),
             F.coalesce("as_sent", F.to_json(texts)).alias("record"),
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roomledger.functions.text import to_id
 from roomledger.operators import admission
 from roomledger.operators.documents import IS_RECORD, IS_UNREADABLE, Deliveries, document_elements, text_of
-from roomledger.operators.records import Records, entity_label
+from roomledger.operators.records import FAULTLESS, Records, entity_label
 from roomledger.operators.relational import union
 from roomledger.runtime.scratch import materialize
 from roomledger.schema import ENTITIES
@@ -72,3 +72,32 @@ def dry_run(rooms: Records, students: Records, stored_rooms: DataFrame, stored_s
         drawn_from=students.rows,
     )
     return union([admission.violations(new_rooms), admission.violations(new_students)])
+
+
+def never_stored(rooms: Records, students: Records, stored_rooms: DataFrame, stored_students: DataFrame) -> DataFrame:
+    """Each delivered id that its table lacks: in how many deliveries it came, the last of them, and its ``status``.
+
+    It is ``loadable`` if a load would now take one of its records, ``room_missing`` if some lack
+    only their room, and otherwise ``faulty``.
+    """
+
+    def absent(records: Records, stored: DataFrame) -> DataFrame:
+        status = (
+            F.when(F.bool_or(F.expr(FAULTLESS)), "loadable")
+            .when(F.bool_or(F.col("faults") == admission.unknown_room_fault(students)), "room_missing")
+            .otherwise("faulty")
+        )
+        delivered = (
+            records.rows.where(F.isnotnull(records.key))
+            .groupBy(F.col(records.key).alias("entity_id"))
+            .agg(
+                F.count_distinct("delivery_id").alias("deliveries_count"),
+                F.max("delivery_id").alias("last_delivery_id"),
+                status.alias("status"),
+            )
+        )
+        missing = delivered.join(stored, delivered.entity_id == stored[records.key], "left_anti")
+        return missing.select(entity_label(records.entity), "*")
+
+    checked = admission.check_rooms(students.keeping("room_id"), stored_rooms)
+    return union([absent(rooms, stored_rooms), absent(checked, stored_students)])

@@ -25,9 +25,13 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 # A word that no sender can know.
 _SEAL = f"seal_{secrets.token_hex(12)}"
 
-# The keys of the text fields, and what follows a key whose value is a JSON number.
-_TEXT_KEYS = ("name", "sex")
-_NUMBER_VALUE = r"(\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])"
+# The parser respells numbers that are no plain integers (1.50 as 1.5), and refuses very long ones.
+_MAY_HOLD_SUCH_NUMBER = r"[.eE-](?:[+-]?\d++\s*+[,}\]])|\d{100}"
+# From the last match: strings, plain integers and punctuation, and then any other number as a value.
+_NEXT_SUCH_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9]\d{0,98}+)(?![\d.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}\]])"
+)
 
 
 @dataclass(frozen=True)
@@ -49,7 +53,15 @@ class Deliveries:
         return self.rows.where(F.col("entity") == entity.name).drop("entity")
 
     def records(self, entity: Entity, widths: Widths = DEFAULT_WIDTHS) -> Records:
-        return document_records(self.documents(entity), entity, widths)
+        """The entity's records, each with the ``digest`` of its document."""
+        return document_records(self._digested().documents(entity), entity, widths)
+
+    def digests(self) -> DataFrame:
+        """Each ``delivery_id`` with a ``digest`` of its content."""
+        return self._digested().rows.groupBy("delivery_id").agg(delivery_digest())
+
+    def _digested(self) -> Deliveries:
+        return Deliveries(self.rows.withColumn("digest", F.xxhash64("entity", "document")))
 
     def among(self, listed: DataFrame) -> Deliveries:
         """The deliveries whose ``delivery_id`` is in ``listed``."""
@@ -65,11 +77,20 @@ class Deliveries:
         return Deliveries(self.rows.join(listed.select("delivery_id", entities), DOCUMENT_KEY, how))
 
 
-def _with_numbers_quoted(document: Column) -> Column:
-    """Quote the numbers that are given as text fields. The parser would turn a room name 1.50 into 1.5."""
-    for key in _TEXT_KEYS:
-        document = F.regexp_replace(document, f'"{key}"{_NUMBER_VALUE}', f'"{key}"$1"$2"')
-    return document
+def delivery_digest() -> Column:
+    """The aggregate that stands for a delivery's content, given the ``digest`` of each of its two documents."""
+    return F.xxhash64(F.min("digest"), F.max("digest")).alias("digest")
+
+
+def _with_numbers_sealed(document: Column) -> Column:
+    """Turn the numbers that the parser would respell into sealed strings, which keep their own text."""
+    sealed = F.regexp_replace(document, _NEXT_SUCH_NUMBER, f'$1"{_SEAL}<$2>"')
+    return F.when(document.rlike(_MAY_HOLD_SUCH_NUMBER), sealed).otherwise(document)
+
+
+def _with_numbers_unsealed(text: Column) -> Column:
+    """The text of a value that is a sealed number or holds some, with the numbers as they were written."""
+    return F.when(text.contains(_SEAL), F.regexp_replace(text, f'"?{_SEAL}<([^>]*)>"?', "$1")).otherwise(text)
 
 
 def _parse_sealed(document: Column, element_type: str) -> Column:
@@ -110,7 +131,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     one_by_one = F.zip_with(_unsealed("texts"), _unsealed("shapes"), _object_or_null)
     status = F.when(F.isnull(document), "missing").when(F.isnull("elements"), "unreadable").otherwise("readable")
     return (
-        documents.withColumn("document", _with_numbers_quoted(document))
+        documents.withColumn("document", _with_numbers_sealed(document))
         .withColumn("frame", _parse_sealed(document, _OBJECT))
         .withColumn("objects", _unsealed("frame"))
         .withColumns(
@@ -142,15 +163,17 @@ def document_elements(documents: DataFrame) -> DataFrame:
 
 def text_of(key: Column | str) -> Column:
     """The text under a JSON key in a row of :func:`document_elements`; null if absent or JSON null."""
-    return F.get("texts", F.array_position("keys", key) - 1)
+    return _with_numbers_unsealed(F.get("texts", F.array_position("keys", key) - 1))
 
 
-def document_records(documents: DataFrame, entity: Entity, widths: Widths = DEFAULT_WIDTHS) -> Records:
-    """The checked records of ``documents``, ordered by ``delivery_id`` and ``pos``.
+def document_records(
+    documents: DataFrame, entity: Entity, widths: Widths = DEFAULT_WIDTHS, numbered_by: str = "delivery_id"
+) -> Records:
+    """The checked records of ``documents``, ordered by the column ``numbered_by`` and by ``pos``.
 
     Rows also carry their document's ``status``. Those that do not meet :data:`IS_RECORD` stand
     for a document without records.
     """
     fields = {column: key for key, column in entity.json_keys.items()}
     raw = document_elements(documents).withColumns({column: text_of(fields[column]) for column in entity.columns})
-    return check_records(raw.drop("texts"), entity, ("delivery_id", "pos"), fields, widths)
+    return check_records(raw.drop("texts"), entity, (numbered_by, "pos"), fields, widths)

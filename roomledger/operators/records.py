@@ -27,13 +27,15 @@ class Records:
     * ``faults``, such as ``birthday:unconvertible,sex:too_long``, null for a faultless record;
     * ``as_sent``, the fields of a faulty record as JSON text, for whoever repairs it.
 
-    ``fields`` maps each column to the name under which the sender knows it.
+    ``fields`` maps each column to the name under which the sender knows it. ``checksum``, where
+    it has been taken, tells whether a later run has the same input.
     """
 
     entity: Entity
     rows: DataFrame
     origin: tuple[str, ...]
     fields: dict[str, str]
+    checksum: int | None = None
 
     @property
     def key(self) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomledger.runtime.scratch import Scratch
-from roomledger.runtime.sizes import broadcastable, estimated_bytes, shuffle_partitions
+from roomledger.runtime.sizes import broadcastable, estimated_bytes, fits_one_task, shuffle_partitions
 
 # Frequent keys are looked for in a sample of about this size, but of no less than this fraction.
 SAMPLE_BYTES = 2**20
@@ -50,8 +50,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], de
     return rows.groupBy(*keys).agg(first.alias("first_row")).select(*keys, "first_row.*")
 
 
-def frequent_values(rows: DataFrame, value: Column, share: float) -> list[int]:
-    """The values of an integer column that about ``share`` of its non-null rows or more have.
+def frequent_shares(rows: DataFrame, value: Column, share: float) -> dict[int, float]:
+    """The values of an integer column that about ``share`` of its non-null rows or more have, with their shares.
 
     They are found in a sample. They only ever decide where rows go, never which rows a result has.
     """
@@ -60,7 +60,7 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> list[int]:
     counts = values.sample(fraction, seed=0).rollup("value").count()
     leading = dict(counts.orderBy(F.desc("count")).take(min(int(1 / share), MAX_FREQUENT_KEYS) + 1))
     total = leading.pop(None, 0)
-    return sorted(value for value, count in leading.items() if count >= share * total)
+    return {value: count / total for value, count in sorted(leading.items()) if count >= share * total}
 
 
 def lookup(
@@ -73,21 +73,22 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to a ``table`` with few rows per key.
 
-    A table within the session's broadcast limit is joined where the rows lie. For a larger one,
-    the keys that would overfill a shuffle partition are found first. Only their rows are salted,
-    and only their entries of the table are repeated.
+    A table within the session's broadcast limit is joined where the rows lie, and rows that would
+    all fit one task need no care. Otherwise the keys that would overfill a shuffle partition are found
+    first. Only their rows are salted, and only their entries of the table are repeated.
 
     :param how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     :param spread_by: columns that tell a key's rows apart. The salt is a hash of them and of the input
         partition, which spreads exact copies too. A rerun task draws the same salts.
     :param drawn_from: a superset of ``rows`` to search for those keys, if ``rows`` are costly to compute twice.
     """
-    if broadcastable(table):
+    searched = rows if drawn_from is None else drawn_from
+    if broadcastable(table) or fits_one_task(searched):
         return rows.join(table, list(keys), how)
 
     partitions = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
-    hot_hashes = frequent_values(rows if drawn_from is None else drawn_from, key_hash, share=0.5 / partitions)
+    hot_hashes = list(frequent_shares(searched, key_hash, share=0.5 / partitions))
     if not hot_hashes:
         return rows.join(table, list(keys), how)
 

@@ -1,17 +1,44 @@
-"""Proving that a JSON export of the tables can be loaded again, before it is needed."""
+"""Loading a JSON dump of the tables again, and proving that this works before it is needed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.operators.records import entity_label
+from roomledger.operators.documents import IS_RECORD, IS_UNREADABLE, document_records
+from roomledger.operators.records import Records, entity_label
 from roomledger.operators.relational import union
-from roomledger.plans.bulk import QUARANTINE, load_documents
+from roomledger.plans.bulk import QUARANTINE, load_records
 from roomledger.plans.exports import export_tables
+from roomledger.runtime.parallel import for_each
+from roomledger.runtime.scratch import Scratch
 from roomledger.schema import DEFAULT_WIDTHS, ENTITIES, Entity, Widths
-from roomledger.sources.files import read_deliveries
-from roomledger.store import Snapshot, Store, table_of
+from roomledger.sinks.documents import latest_export
+from roomledger.sources.files import read_dump
+from roomledger.store import Load, Snapshot, Store, table_of
+
+
+def dumped_records(spark: SparkSession, folder: str, entity: Entity, widths: Widths = DEFAULT_WIDTHS) -> Records:
+    """The records of one table of the dump in ``folder``."""
+    return document_records(read_dump(spark, latest_export(spark, f"{folder}/{entity.table}")), entity, widths, "seq")
+
+
+def restore_tables(store: Store, folder: str, widths: Widths = DEFAULT_WIDTHS) -> Load:
+    """Load the dump in ``folder``: all its rooms, then all its students, whichever files they are in.
+
+    Ids that are stored are skipped, so a later dump adds just what is new. A row that breaks the
+    loader's rules is quarantined. A damaged file is an error, and nothing is loaded then.
+    """
+
+    def parse(entity: Entity) -> Records:
+        records = dumped_records(store.spark, folder, entity, widths)
+        rows, found = scratch.measure(records.rows, damaged=F.max(F.when(F.expr(IS_UNREADABLE), F.col("file"))))
+        if found["damaged"]:
+            raise ValueError(f"{found['damaged']} is damaged")
+        return records.with_rows(rows.where(IS_RECORD))
+
+    with Scratch(store.spark) as scratch:
+        return load_records(store, for_each(store.spark, parse, ENTITIES))
 
 
 def _compare(entity: Entity, original: DataFrame, restored: Snapshot) -> DataFrame:
@@ -42,6 +69,6 @@ def rehearse_restore(
     ``reasons``, for one that breaks the loader's rules, as rows that were imported unchecked can.
     ``altered`` and ``lost`` mean that the export or the load is at fault.
     """
-    files = export_tables(rooms, students, folder)
-    restored = load_documents(empty_store, read_deliveries(empty_store.spark, *files), widths)
+    export_tables(rooms, students, folder)
+    restored = restore_tables(empty_store, folder, widths)
     return union(_compare(entity, original, restored) for entity, original in zip(ENTITIES, (rooms, students)))

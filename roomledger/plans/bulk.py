@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -12,17 +12,22 @@ from pyspark.sql import functions as F
 
 from roomledger.operators import admission
 from roomledger.operators.documents import DOCUMENT_KEY, IS_RECORD, IS_UNREADABLE, Deliveries
-from roomledger.operators.records import FAULTY, Records, entity_label, feed_records
+from roomledger.operators.records import FAULTLESS, FAULTY, Records, entity_label, feed_records
 from roomledger.operators.relational import narrowed, restrict, union
 from roomledger.runtime.parallel import for_each, together
 from roomledger.runtime.scratch import Scratch
 from roomledger.schema import BIGINT, DEFAULT_WIDTHS, ENTITIES, ROOM, STUDENT, TEXT, Entity, Widths, struct
-from roomledger.store import Load, Snapshot, Store, Table, table_of
+from roomledger.store import ROOMS, STUDENTS, Load, Snapshot, Store, Table, table_of
 from roomledger.store.tables import ORIGIN
 
-QUARANTINE = Table("quarantine", struct(struct(entity=TEXT, entity_id=BIGINT), ORIGIN, reasons=TEXT, record=TEXT))
+QUARANTINE = Table(
+    "quarantine",
+    struct(struct(entity=TEXT, entity_id=BIGINT), ORIGIN, reasons=TEXT, record=TEXT),
+    # The text tells records apart too, as a later feed may be numbered afresh.
+    identity=("entity", *ORIGIN.fieldNames(), "record"),
+)
 UNREADABLE_DOCUMENTS = Table(
-    "unreadable_documents", struct(delivery_id=BIGINT, entity=TEXT, status=TEXT, document=TEXT)
+    "unreadable_documents", struct(delivery_id=BIGINT, entity=TEXT, status=TEXT, document=TEXT), tuple(DOCUMENT_KEY)
 )
 
 
@@ -31,48 +36,43 @@ def stored_ids(load: Load, entity: Entity, incoming: DataFrame) -> DataFrame:
     return narrowed(load.read(table_of(entity)).select(entity.key), incoming, entity.key, load.scratch)
 
 
-def with_rooms_checked(students: Records, rooms: DataFrame, scratch: Scratch) -> Records:
-    """Check the students' rooms, and keep the outcome so that no check runs twice."""
-    checked = admission.check_rooms(students.keeping(*STUDENT.columns, "as_sent"), rooms)
-    return checked.with_rows(scratch.materialize(checked.rows))
-
-
-def sift(
-    records: Records, stored: DataFrame, keep: Callable[[DataFrame], DataFrame], scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """The rows that ``records`` add to the ``stored`` ids, and the rejected records.
-
-    ``keep`` writes the additions and returns them as written.
-    """
-    added, bad = together(
-        scratch.spark,
-        lambda: keep(admission.additions(records.keeping(*records.entity.columns), stored)),
-        lambda: scratch.materialize(admission.unacceptable(records)),
-    )
-    claimed = narrowed(admission.claims(records, stored, added), bad, records.key, scratch)
-    return added, admission.rejections(records.with_rows(bad), claimed)
+def sift(records: Records, stored: DataFrame, rooms: DataFrame | None, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``records`` add to the ``stored`` ids, and the rejected records. Students need the ``rooms``."""
+    checked = admission.check_rooms(records, rooms) if records.entity is STUDENT else records
+    left = checked.with_rows(scratch.materialize(admission.contenders(checked, stored, records.rows)))
+    return left.rows.where(FAULTLESS), admission.rejections(left)
 
 
 def admit(load: Load, records: Records) -> DataFrame:
     """Append the first acceptable record of each unstored id. Returns the rejected records."""
-    if records.entity is STUDENT:
-        records = with_rooms_checked(records, stored_ids(load, ROOM, records.rows), load.scratch)
-    stored = stored_ids(load, records.entity, records.rows)
-    _, rejected = sift(records, stored, partial(load.append, table_of(records.entity)), load.scratch)
+    rooms = stored_ids(load, ROOM, records.rows) if records.entity is STUDENT else None
+    added, rejected = sift(records, stored_ids(load, records.entity, records.rows), rooms, load.scratch)
+    load.append(table_of(records.entity), added)
     return rejected
 
 
-def append_unless_kept(load: Load, table: Table, rows: DataFrame, identity: list[str]) -> None:
+def append_unless_kept(load: Load, table: Table, rows: DataFrame) -> None:
     """Append the rows that an earlier run over the same input has not put there already."""
     if load.has_rows(table):
+        identity = [column for column in table.identity if column in rows.columns]
         rows = rows.join(restrict(load.read(table).select(*identity), rows, identity), identity, "left_anti")
     load.append(table, rows)
 
 
 def quarantine(load: Load, rejected: DataFrame) -> None:
-    """Keep each rejected record once. Its text is compared too, as a later feed may be numbered afresh."""
-    origin = [column for column in ORIGIN.fieldNames() if column in rejected.columns]
-    append_unless_kept(load, QUARANTINE, rejected, ["entity", *origin, "record"])
+    """Keep each rejected record once."""
+    append_unless_kept(load, QUARANTINE, rejected)
+
+
+def _recheck(lost: Load, load: Load) -> None:
+    """After a lost race, compare the rows that are ready with those of the winners alone."""
+    tables = [table for table in (ROOMS, STUDENTS, QUARANTINE, UNREADABLE_DOCUMENTS) if lost.written[table.name]]
+    for_each(load.spark, partial(load.take_over, lost), tables)
+
+
+def load_records(store: Store, records: Sequence[Records]) -> Load:
+    """Load each set of records in turn under one commit, and put the bad ones into :data:`QUARANTINE`."""
+    return store.transact(lambda load: quarantine(load, union([admit(load, part) for part in records])), _recheck)
 
 
 def load_feeds(
@@ -88,11 +88,7 @@ def load_feeds(
     feeds = [(entity, feed) for entity, feed in zip(ENTITIES, (room_feed, student_feed)) if feed is not None]
     if not feeds:
         raise ValueError("give a room feed, a student feed or both")
-
-    def work(load: Load) -> None:
-        quarantine(load, union([admit(load, feed_records(feed, entity, widths)) for entity, feed in feeds]))
-
-    return store.transact(work)
+    return load_records(store, [feed_records(feed, entity, widths) for entity, feed in feeds])
 
 
 def parse_deliveries(deliveries: Deliveries, widths: Widths, scratch: Scratch) -> list[Records]:
@@ -100,7 +96,8 @@ def parse_deliveries(deliveries: Deliveries, widths: Widths, scratch: Scratch) -
 
     def parse(entity: Entity) -> Records:
         records = deliveries.records(entity, widths)
-        return records.with_rows(scratch.materialize(records.rows))
+        rows, found = scratch.measure(records.rows, checksum=F.bit_xor(F.xxhash64(*records.origin, "digest")))
+        return replace(records, rows=rows, checksum=found["checksum"])
 
     return for_each(scratch.spark, parse, ENTITIES)
 
@@ -119,7 +116,7 @@ def load_documents(store: Store, deliveries: Deliveries, widths: Widths = DEFAUL
         )
         unreadable = load.scratch.materialize(found)
         documents = deliveries.among(unreadable).rows.join(unreadable, DOCUMENT_KEY)
-        append_unless_kept(load, UNREADABLE_DOCUMENTS, documents, DOCUMENT_KEY)
+        append_unless_kept(load, UNREADABLE_DOCUMENTS, documents)
 
     def work(load: Load) -> None:
         parsed = parse_deliveries(deliveries, widths, load.scratch)
@@ -129,7 +126,7 @@ def load_documents(store: Store, deliveries: Deliveries, widths: Widths = DEFAUL
             lambda: keep_unreadable(load, parsed),
         )
 
-    return store.transact(work)
+    return store.transact(work, _recheck)
 
 
 @dataclass(frozen=True)

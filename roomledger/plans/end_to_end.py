@@ -13,10 +13,11 @@ from roomledger.operators.reports import DEFAULT_LIMIT, REPORTS, room_measures
 from roomledger.plans.bulk import load_feeds
 from roomledger.plans.deliveries import load_deliveries, next_delivery_id
 from roomledger.plans.exports import check_arguments, export_reports
+from roomledger.plans.maintenance import cluster_by_room
 from roomledger.runtime.folders import Folder
 from roomledger.schema import DEFAULT_WIDTHS, Widths
 from roomledger.sources.files import read_deliveries
-from roomledger.store import Snapshot, Store, cluster_by_room
+from roomledger.store import Snapshot, Store
 
 
 @dataclass(frozen=True)

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from roomledger.functions.text import fits_xml
 from roomledger.operators import reports
-from roomledger.operators.ordering import TOP_K_ROWS
 from roomledger.operators.relational import lookup, union
 from roomledger.operators.reports import AGE_REPORTS, DEFAULT_LIMIT, MIXED, OCCUPANCY, REPORTS, WIDEST, YOUNGEST
 from roomledger.runtime.parallel import for_each, together
 from roomledger.runtime.scratch import materialize
 from roomledger.schema import ENTITIES, STUDENT, Entity
-from roomledger.sinks.documents import FORMATS, check_format, export, export_json, export_xml
+from roomledger.sinks.documents import FORMATS, check_format, export, export_in_order, export_json, export_xml
 
 # The names under which documents hold the columns of each report and of the students table.
 REPORT_TAGS = {
@@ -45,11 +44,12 @@ def _as_documents_name_them(rows: DataFrame, entity: Entity) -> DataFrame:
 
 
 def _export_report(rows: DataFrame, name: str, limit: int, folder: str, out_format: str) -> None:
-    """An age report is one document in rank order; a very long one continues over numbered files."""
+    """An age report is one document in rank order, at any limit."""
     if name in AGE_REPORTS:
-        rows = rows.where(F.col("place") <= limit)
-        rows = rows.coalesce(1).sortWithinPartitions("place") if limit <= TOP_K_ROWS else rows.orderBy("place")
-    export(_renamed(rows, REPORT_TAGS[name]), folder, out_format)
+        ranked = _renamed(rows.where(F.col("place") <= limit), REPORT_TAGS[name] | {"place": "place"})
+        export_in_order(ranked, "place", folder, out_format)
+    else:
+        export(_renamed(rows, REPORT_TAGS[name]), folder, out_format)
 
 
 def export_reports(
@@ -129,7 +129,7 @@ def serve_requests(requests: DataFrame, measures: DataFrame, folder: str, as_of:
 
 
 def export_tables(rooms: DataFrame, students: DataFrame, folder: str, lines: bool = False) -> list[str]:
-    """Export both tables whole, as JSON that the loader reads. Returns the two folders of files."""
+    """Export both tables whole, as JSON that a restore reads. Returns the two folders of files."""
 
     def run(task: tuple[Entity, DataFrame]) -> str:
         entity, rows = task

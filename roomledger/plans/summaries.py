@@ -32,10 +32,10 @@ _COUNTS = ("students_count", "known_ages", "sex_count")
 
 def _advance(load: Load, follower: Table, *sources: Table) -> int | None:
     """Move the follower's mark to this load and return the old one; None if nothing is new."""
-    mark = load.manifest.progress.get(follower.name, 0)
+    mark = load.progress(follower.name, 0)
     if not any(load.has_rows(source, after=mark) for source in sources):
         return None
-    load.manifest.progress[follower.name] = load.version
+    load.marker.progress[follower.name] = load.version
     return mark
 
 
@@ -60,8 +60,9 @@ def refresh_room_sexes(load: Load) -> None:
 class RoomTotals:
     """A table with some of the :data:`~roomledger.operators.totals.TOTALS` of each room, and its ``sex_count``.
 
-    ``listed_in`` is the load that added the room. Totals are also kept for a room that so far only
-    students name, so that they are right if a later load adds it.
+    A refresh appends one row of gains for each room that it touches, and so costs the same however
+    long the history is. ``listed_in`` is the load that added the room. Totals are also kept for a room
+    that so far only students name, so that they are right if a later load adds it.
     """
 
     name: str
@@ -73,29 +74,31 @@ class RoomTotals:
         columns = {name: totals.TOTALS[name].kind for name in self.measures}
         if self.counts_sexes:
             columns["sex_count"] = BIGINT
-        return Table(self.name, struct(room_id=BIGINT, listed_in=BIGINT, **columns), key="room_id")
+        return Table(self.name, struct(room_id=BIGINT, listed_in=BIGINT, **columns))
+
+    def _per_room(self, gains: DataFrame) -> DataFrame:
+        sexes = [F.sum("sex_count").alias("sex_count")] if self.counts_sexes else []
+        loads = F.min("listed_in").alias("listed_in"), F.max("load_no").alias("load_no")
+        merged = gains.groupBy("room_id").agg(*totals.merged(self.measures), *sexes, *loads)
+        return merged.fillna(0, [name for name in _COUNTS if name in merged.columns])
 
     def read(self, snapshot: Snapshot) -> DataFrame:
-        """The rooms that exist, in a shape that the reports read."""
-        return snapshot.read(self.table).where("listed_in IS NOT NULL")
+        """One row for each room that exists, in a shape that the reports read. ``load_no`` is its last change."""
+        return self._per_room(snapshot.read(self.table)).where("listed_in IS NOT NULL")
 
     def refresh(self, load: Load) -> None:
-        """Upsert the rooms that were added or gained students since the last refresh."""
+        """Insert the rooms that were added since the last refresh, and update those that gained students."""
         if (mark := _advance(load, self.table, ROOMS, STUDENTS)) is None:
             return
         students = load.since(STUDENTS, mark).where("room_id IS NOT NULL")
-        rooms = load.since(ROOMS, mark).selectExpr("room_id", "load_no AS listed_in")
-        gains = union([students.select("room_id", *totals.contributions(self.measures)), rooms])
-
-        sources, merges = [gains], [F.min("listed_in").alias("listed_in"), *totals.merged(self.measures)]
+        gains = [
+            students.select("room_id", "load_no", *totals.contributions(self.measures)),
+            load.since(ROOMS, mark).selectExpr("room_id", "load_no AS listed_in"),
+        ]
         if self.counts_sexes:
             refresh_room_sexes(load)
-            sources.append(load.since(ROOM_SEXES, mark).selectExpr("room_id", "1 AS sex_count"))
-            merges.append(F.sum("sex_count").alias("sex_count"))
-        if load.has_rows(self.table):
-            sources.append(restrict(load.read(self.table), gains, ["room_id"]))
-        merged = union(sources).groupBy("room_id").agg(*merges)
-        load.upsert(self.table, merged.fillna(0, [name for name in _COUNTS if name in merged.columns]))
+            gains.append(load.since(ROOM_SEXES, mark).selectExpr("room_id", "1 AS sex_count"))
+        load.append(self.table, self._per_room(union(gains)))
 
 
 ROOM_OCCUPANCY = RoomTotals("room_occupancy", ("students_count",))
@@ -122,7 +125,7 @@ def refresh_age_rankings(load: Load, limit: int = reports.DEFAULT_LIMIT, as_of:
     They are ranked from the totals of all rooms, because a room that left a ranking can return.
     """
     ROOM_AGES.refresh(load)
-    load.replace(AGE_RANKINGS, reports.reports(ROOM_AGES.read(load), reports.AGE_REPORTS, limit, as_of))
+    load.replace(AGE_RANKINGS, reports.age_reports(ROOM_AGES.read(load), limit, as_of))
 
 
 def refresh_mixed_room_alerts(load: Load) -> None:
@@ -131,7 +134,8 @@ def refresh_mixed_room_alerts(load: Load) -> None:
     The first call only takes stock: rooms that are mixed by then are never alerted.
     """
     refresh_room_sexes(load)
-    load.manifest.progress.setdefault(MIXED_ROOM_ALERTS.name, load.version)
+    if load.progress(MIXED_ROOM_ALERTS.name) is None:
+        load.marker.progress[MIXED_ROOM_ALERTS.name] = load.version
     if (mark := _advance(load, MIXED_ROOM_ALERTS, ROOM_SEXES)) is None:
         return
     sexes = restrict(load.read(ROOM_SEXES), load.since(ROOM_SEXES, mark), ["room_id"])

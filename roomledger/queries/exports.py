@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.operators.documents import IS_RECORD, document_records
+from roomledger.operators.documents import IS_RECORD
 from roomledger.operators.profiles import both_tables
 from roomledger.operators.relational import union
 from roomledger.operators.reports import AGE_REPORTS, REPORTS
@@ -16,7 +16,6 @@ from roomledger.queries.workspace import AS_OF, Workspace, measures_of
 from roomledger.schema import ENTITIES
 from roomledger.sinks.documents import read_json_export, read_xml_export
 from roomledger.sources.dataset import Dataset
-from roomledger.sources.files import read_documents
 
 
 def export_reports_json(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
@@ -47,18 +46,14 @@ def export_reports_xml(spark: SparkSession, data_dir: str, as_of: date | None =
 
 
 def export_tables_json(spark: SparkSession, data_dir: str, lines: bool = False) -> DataFrame:
-    """Export both tables as JSON arrays or JSON Lines, and read them back as the loader does.
+    """Export both tables as JSON arrays or JSON Lines, and read them back as a restore does.
 
     One row per room and per student. The result equals the two tables, down to microseconds and control
     characters.
     """
-    data = Dataset(spark, data_dir)
-    folders = exports.export_tables(data.rooms, data.students, Workspace(spark, "tables_json").folder, lines)
-    rooms, students = (
-        document_records(read_documents(spark, folder), entity).rows.where(IS_RECORD)
-        for entity, folder in zip(ENTITIES, folders)
-    )
-    return both_tables(rooms, students)
+    data, folder = Dataset(spark, data_dir), Workspace(spark, "tables_json").folder
+    exports.export_tables(data.rooms, data.students, folder, lines)
+    return both_tables(*(backups.dumped_records(spark, folder, entity).rows.where(IS_RECORD) for entity in ENTITIES))
 
 
 def reload_exported_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomledger.operators import profiles, reports
 from roomledger.operators.reports import DEFAULT_LIMIT
+from roomledger.plans.maintenance import cluster_by_room
 from roomledger.queries.workspace import AS_OF, Workspace, measures_of
 from roomledger.sources.dataset import Dataset
-from roomledger.store import cluster_by_room
 
 
 def rooms_students_count(spark: SparkSession, data_dir: str) -> DataFrame:

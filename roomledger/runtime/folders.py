@@ -103,6 +103,10 @@ class OwnFolder(Folder):
         self.create()
         self._fs.deleteOnExit(self._path)
 
+    def renamed_to(self, folder: Folder) -> None:
+        """Take note that this folder now goes by another name."""
+        self._path, self.uri = folder._path, folder.uri
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
@@ -156,4 +160,6 @@ class Versions:
             raise OSError(f"cannot rename {draft.uri} to {version}")
         if self.folder.holds(f"{version}/{draft.name}"):
             self.folder.rename(f"{version}/{draft.name}", draft.name)
-        return self.folder.holds(f"{version}/{draft.name}.owner")
+        if won := self.folder.holds(f"{version}/{draft.name}.owner"):
+            draft.renamed_to(self[number])
+        return won

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from roomledger.runtime.folders import Folder, OwnFolder, unique_name
 
+_SCOPE = "roomledger.scratch.scope"
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="roomledger-"))
         path = context.getCheckpointDir()
@@ -30,8 +34,10 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._folder = OwnFolder(shared_folder(spark), "scratch")
-        self._folder.remove_at_exit()
+        scope = spark.sparkContext.getLocalProperty(_SCOPE)
+        self._folder = OwnFolder(Folder(spark, scope) if scope else shared_folder(spark), "scratch")
+        if not scope:
+            self._folder.remove_at_exit()
 
     def __enter__(self) -> Scratch:
         return self
@@ -56,6 +62,21 @@ class Scratch:
         return self.materialize(rows.observe(observation, *metrics)), observation.get
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables behind the results of the jobs that it called.
+
+    A long session should wrap each job, and the reading of its result, in such a block.
+    """
+    outer = spark.sparkContext.getLocalProperty(_SCOPE)
+    with Scratch(spark) as scope:
+        spark.sparkContext.setLocalProperty(_SCOPE, scope._folder.uri)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setLocalProperty(_SCOPE, outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them until the application ends, for results read lazily."""
+    """Compute ``rows`` once, for results read lazily. They stay until the :func:`scratch_scope` or application ends."""
     return Scratch(rows.sparkSession).materialize(rows)

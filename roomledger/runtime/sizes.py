@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# About how many times larger rows are in a shuffle than in Parquet files.
+SHUFFLE_EXPANSION = 8
+
 
 def _settings(spark: SparkSession):
     return spark._jsparkSession.sessionState().conf()
@@ -19,6 +22,14 @@ def broadcastable(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all ``rows`` together stay below the size from which the session calls a partition skewed."""
+    spark = rows.sparkSession
+    limit = spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    return SHUFFLE_EXPANSION * estimated_bytes(rows) <= as_bytes(limit)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return _settings(spark).numShufflePartitions()

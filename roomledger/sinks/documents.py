@@ -3,7 +3,8 @@
 Tasks write the files where the rows lie, without a shuffle, and every file is a complete document
 of bounded size. An export is published whole as ``<folder>/v<number>/part-<number>.<format>``. The
 highest version is the export, so a repeated export replaces the earlier one at a stroke and a
-failed one leaves it in place. Nothing in ``folder`` is ever deleted.
+failed one leaves it in place. A replaced version is removed if the same run wrote it; nothing else
+in ``folder`` is ever deleted.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import re
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomledger.functions.times import readable_moment
@@ -32,6 +33,9 @@ _EMPTY_XML = f'<?xml version="1.0" encoding="UTF-8"?>\n<{XML_ROOT}/>\n'
 # Spark names a file by its task and its count within the task.
 _PART_NAME = re.compile(r"part-(\d+)-.*c(\d+)\.")
 
+# The version that this run has last published in each folder.
+_own_exports: dict[str, OwnFolder] = {}
+
 
 def check_format(name: str) -> str:
     """The format's name in lower case. Anything but JSON or XML is refused."""
@@ -45,6 +49,21 @@ def export(rows: DataFrame, folder: str, out_format: str) -> str:
     return export_json(rows, folder) if check_format(out_format) == "json" else export_xml(rows, folder)
 
 
+def export_in_order(rows: DataFrame, order: str, folder: str, out_format: str) -> str:
+    """Export the other columns of ``rows`` as one document, sorted by the column ``order``, however many they are.
+
+    A single file has a single writer. It streams the rows, so they need not fit its memory.
+    """
+    spark, columns = rows.sparkSession, [column for column in rows.columns if column != order]
+    if check_format(out_format) == "xml":
+        return export_xml(rows.repartition(1).sortWithinPartitions(order).select(*columns), folder, file_rows=0)
+    in_order = Window.orderBy(order)
+    opening = F.when(F.row_number().over(in_order) == 1, JSON_ARRAY.opening).otherwise("  ")
+    closing = F.lead(F.lit(","), default=JSON_ARRAY.closing).over(in_order)
+    lines = rows.select(F.concat(opening, F.to_json(F.struct(*columns), _JSON_OPTIONS), closing))
+    return _publish(spark, folder, lines.write.option("maxRecordsPerFile", 0).text, "json", JSON_ARRAY.empty)
+
+
 def latest_export(spark: SparkSession, folder: str) -> str:
     """The folder that holds the files of the current export."""
     versions = Versions(Folder(spark, folder))
@@ -75,7 +94,10 @@ def _publish(spark: SparkSession, folder: str, write: Callable[[str], None], ext
     number = versions.latest() + 1
     while not versions.publish(draft, number):
         number += 1
-    return versions[number].uri
+    if (replaced := _own_exports.get(root.uri)) and replaced.holds(f"{replaced.name}.owner"):
+        replaced.remove()
+    _own_exports[root.uri] = draft
+    return draft.uri
 
 
 def export_json(rows: DataFrame, folder: str, lines: bool = False, file_bytes: int = JSON_FILE_BYTES) -> str:

@@ -1,8 +1,7 @@
-"""The stored tables: Parquet folders that are registered in Spark's catalog and change together."""
+"""The stored tables: Parquet folders that loads append to, registered in Spark's catalog."""
 
-from roomledger.store.layout import cluster_by_room, compact
 from roomledger.store.snapshot import Load, Snapshot
 from roomledger.store.store import Store
 from roomledger.store.tables import ROOMS, STUDENTS, Table, table_of
 
-__all__ = ["ROOMS", "STUDENTS", "Load", "Snapshot", "Store", "Table", "cluster_by_room", "compact", "table_of"]
+__all__ = ["ROOMS", "STUDENTS", "Load", "Snapshot", "Store", "Table", "table_of"]

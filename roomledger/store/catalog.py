@@ -1,8 +1,9 @@
 """The store as Spark's catalog shows it.
 
 ``<namespace>.rooms`` and ``<namespace>.students`` are views of external Parquet tables that have
-one partition for each written folder. Clustering makes a new pair of tables and repoints the
-views, so a query that is running on the old pair is not disturbed.
+one partition for each written folder. Both show only the loads up to the number in a third view,
+``committed``, so one statement makes a load's rooms and students appear together. Clustering makes a
+new pair of tables and repoints the views, so a query that is running on the old pair is not disturbed.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ import re
 from pyspark.sql import SparkSession
 
 from roomledger.runtime.folders import Folder
-from roomledger.store.tables import Layout, Manifest, Table
+from roomledger.store.layout import Layout
+from roomledger.store.tables import ROOMS, SORT_ORDERS, STUDENTS, Part, Table
 
 
 def _quoted(text: str) -> str:
@@ -35,6 +37,8 @@ class Catalog:
         self.folder = Folder.from_url(spark, spark.catalog.getDatabase(namespace).locationUri)
         if wanted not in (None, self.folder.uri):
             raise ValueError(f"the namespace {namespace} already exists at {self.folder.uri}")
+        self._committed = f"`{namespace}`.committed"
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {self._committed} AS SELECT 0L AS last_load")
 
     def table_name(self, table: Table, layout: Layout | None) -> str:
         return f"`{self.namespace}`.{table.name}_v{layout.generation if layout else 0}"
@@ -48,19 +52,26 @@ class Catalog:
             f"LOCATION {_quoted(f'{self.folder.uri}/data/{table.name}')}",
         ]
         if layout:
-            order = ", ".join(layout.sort_order(table))
+            order = ", ".join(SORT_ORDERS[table.name])
             clauses.append(f"CLUSTERED BY (room_id) SORTED BY ({order}) INTO {layout.buckets} BUCKETS")
         return "\n".join(clauses)
 
-    def register(self, table: Table, manifest: Manifest) -> bool:
-        """Make the catalog show the table as the manifest has it. True if folders were attached."""
-        name = self.table_name(table, manifest.layout)
+    def show(self, layout: Layout | None, parts: list[Part]) -> None:
+        """Make the views show these committed folders of rooms and students."""
+        attached = [self._attach(table, layout, parts) for table in (ROOMS, STUDENTS)]
+        if any(attached):
+            last_load = max(part.load_no for part in parts)
+            self.spark.sql(f"ALTER VIEW {self._committed} AS SELECT {last_load}L AS last_load")
+
+    def _attach(self, table: Table, layout: Layout | None, parts: list[Part]) -> bool:
+        """Make the table's folders partitions of it. True if there were new ones."""
+        name = self.table_name(table, layout)
         first_use = name not in self._registered
         if first_use:
-            self.spark.sql(self.create_statement(table, manifest.layout))
+            self.spark.sql(self.create_statement(table, layout))
 
         known = self._registered.get(name, set())
-        paths = [part.path for part in manifest.parts.get(table.name, []) if part.path not in known]
+        paths = [part.path for part in parts if part.table == table.name and part.path not in known]
         if paths:
             partitions = " ".join(
                 f"PARTITION (part = {_quoted(path)}) LOCATION {_quoted(f'{self.folder.uri}/{path}')}" for path in paths
@@ -68,9 +79,12 @@ class Catalog:
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
 
         if first_use:
-            view = f"`{self.namespace}`.{table.name} AS SELECT * EXCEPT (part) FROM {name}"
+            view = (
+                f"`{self.namespace}`.{table.name} AS SELECT * EXCEPT (part) FROM {name} "
+                f"WHERE load_no <= (SELECT last_load FROM {self._committed})"
+            )
             self.spark.sql(f"CREATE VIEW IF NOT EXISTS {view}")
-            if manifest.layout:
+            if layout:
                 self.spark.sql(f"ALTER VIEW {view}")
         self._registered[name] = known.union(paths)
         return bool(paths)

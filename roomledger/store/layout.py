@@ -1,56 +1,61 @@
-"""Rewriting tables for faster reads. Clustering by room does for the reports what indexes do in a row store."""
+"""How clustered tables are bucketed by room, and how a write to them is dealt to tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable
+from itertools import accumulate
+from typing import NamedTuple
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.operators.relational import frequent_values
-from roomledger.runtime.parallel import for_each
-from roomledger.runtime.sizes import estimated_bytes
-from roomledger.store.snapshot import Load
-from roomledger.store.store import Store
-from roomledger.store.tables import ROOMS, STUDENTS, Layout, Table
+from roomledger.operators.relational import frequent_shares
 
-BYTES_PER_BUCKET = 256 * 2**20
-MIN_BUCKETS = 8
+# Stands for the null room where rooms are counted.
+_NO_ROOM = -(2**63)
 
 
-def cluster_by_room(store: Store, buckets: int | None = None, rebuild: bool = False) -> Load:
-    """Rewrite both tables into the same buckets by room, students sorted by room, birthday and sex.
+class Layout(NamedTuple):
+    """The buckets of rooms and students since load ``generation``.
 
-    Later loads keep the layout, so a clustered store is left alone unless ``buckets`` differs or
-    ``rebuild`` is set. Rebuild to merge the folders of many small loads, or when the data has
-    outgrown its buckets. By default their number follows from the size of the students table.
-    Rooms that would fill half a bucket, and students without a room, are written apart.
+    Students of ``crowded_rooms``, and those without a room, would overload a bucket. Loads from
+    ``crowded_since`` on have written all of them to folders of their own.
     """
-    if buckets is not None and (type(buckets) is not int or buckets < 1):
-        raise ValueError(f"buckets must be a whole number from 1, not {buckets!r}")
 
-    def rewrite(load: Load) -> None:
-        current = load.manifest.layout
-        if current and not rebuild and buckets in (None, current.buckets):
-            return
-        most = int(store.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        count = buckets or min(max(estimated_bytes(load.students) // BYTES_PER_BUCKET, MIN_BUCKETS), most)
-        crowded_rooms = frequent_values(load.students, F.col("room_id"), share=0.5 / count)
-        load.manifest.layout = Layout(load.version, count, crowded_rooms)
-        for_each(store.spark, lambda table: load.replace(table, load.read(table)), (ROOMS, STUDENTS))
+    generation: int
+    buckets: int
+    crowded_rooms: list[int]
+    crowded_since: int
 
-    return store.transact(rewrite)
+    @property
+    def is_crowded(self) -> Column:
+        return F.isnull("room_id") | F.col("room_id").isin(self.crowded_rooms)
 
+    def with_crowded(self, rooms: Iterable[int], since: int) -> Layout:
+        widened = sorted({*self.crowded_rooms, *rooms} - {_NO_ROOM})
+        return self if widened == self.crowded_rooms else self._replace(crowded_rooms=widened, crowded_since=since)
 
-def compact(store: Store, tables: Sequence[Table]) -> Load:
-    """Merge the folders that many small loads, such as a stream's batches, have left in each table.
 
-    Rows and their ``load_no`` stay as they are. Rooms and students are merged by clustering instead.
-    """
-    if ROOMS in tables or STUDENTS in tables:
-        raise ValueError("rooms and students are merged by rebuilding their clustering")
+def _room() -> Column:
+    return F.coalesce("room_id", F.lit(_NO_ROOM))
+
+
+def crowds(students: DataFrame, share: float) -> dict[int, float]:
+    """The rooms that hold about ``share`` of the students or more, each with its share."""
+    return frequent_shares(students, _room(), share) if share <= 1 else {}
 
-    def merge(load: Load) -> None:
-        scattered = [table for table in tables if len(load.manifest.parts.get(table.name, [])) > 1]
-        for_each(store.spark, lambda table: load.replace(table, load.read(table)), scattered)
 
-    return store.transact(merge)
+def dealt(students: DataFrame, tasks: int, shares: dict[int, float]) -> DataFrame:
+    """The students after one salted shuffle, with each of the :func:`crowds` in ``shares`` cut into pieces.
+
+    Other rooms go by the hash that buckets use, so if ``tasks`` is a multiple of their number, each
+    task writes a single bucket. The crowds share about as many tasks again.
+    """
+    pieces = [math.ceil(tasks * share / sum(shares.values())) for share in shares.values()]
+    task = F.pmod(F.hash("room_id"), F.lit(tasks))
+    if shares:
+        at = F.array_position(F.lit(list(shares)), _room()) - 1
+        first, count = F.get(F.lit(list(accumulate(pieces, initial=tasks))), at), F.get(F.lit(pieces), at)
+        task = F.when(_room().isin(*shares), first + F.pmod(F.hash("student_id"), count)).otherwise(task)
+    return students.repartitionById(tasks + sum(pieces), task)

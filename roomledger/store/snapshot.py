@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-import copy
+import math
 from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from roomledger.operators.relational import first_per_key, no_rows, union
+from roomledger.operators.relational import no_rows, union
 from roomledger.runtime.folders import OwnFolder, unique_name
-from roomledger.runtime.parallel import together
 from roomledger.runtime.scratch import Scratch
+from roomledger.runtime.sizes import estimated_bytes
 from roomledger.store.catalog import Catalog
-from roomledger.store.tables import ROOMS, STUDENTS, Manifest, Part, Table
+from roomledger.store.layout import Layout, crowds, dealt
+from roomledger.store.tables import ROOMS, SORT_ORDERS, STUDENTS, Marker, Part, Table
 
-# An upserted table is folded back into one folder when it has this many.
-MAX_UPSERT_PARTS = 16
+# The stored size of the students that one task of a clustered write sorts.
+BYTES_PER_WRITE_TASK = 64 * 2**20
+# However large its share of a small load, a room with fewer new students is no crowd.
+MIN_CROWD_ROWS = 10_000
 
 # Nearly every value of these columns is different, so a dictionary would only slow the write.
 _WRITE_OPTIONS = {
@@ -26,16 +29,20 @@ _WRITE_OPTIONS = {
 
 
 class Snapshot:
-    """All tables as one load left them. Later loads do not change what it returns."""
+    """All tables as the loads of ``markers`` left them. Later loads do not change what it returns."""
 
-    def __init__(self, catalog: Catalog, manifest: Manifest):
+    def __init__(self, catalog: Catalog, markers: list[Marker]):
         self.spark = catalog.spark
         self.catalog = catalog
-        self.manifest = manifest
+        self.markers = markers
 
     @property
     def version(self) -> int:
-        return self.manifest.version
+        return len(self.markers)
+
+    @property
+    def layout(self) -> Layout | None:
+        return next((marker.layout for marker in reversed(self.markers) if marker.layout), None)
 
     @property
     def rooms(self) -> DataFrame:
@@ -45,8 +52,18 @@ class Snapshot:
     def students(self) -> DataFrame:
         return self.read(STUDENTS)
 
-    def _parts(self, table: Table, after: int = 0) -> list[Part]:
-        return [part for part in self.manifest.parts.get(table.name, []) if part.load_no > after]
+    def progress(self, name: str, default: int | None = None) -> int | None:
+        """How far the stream or summary of that name has come."""
+        return next((marker.progress[name] for marker in reversed(self.markers) if name in marker.progress), default)
+
+    def parts_of(self, table: Table, after: int = 0) -> list[Part]:
+        """The table's folders from the loads later than ``after``, newest first."""
+        parts = []
+        for marker in reversed(self.markers[after:]):
+            parts += [part for part in marker.parts if part.table == table.name]
+            if table.name in marker.replaced:
+                break
+        return parts
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         if not parts:
@@ -56,21 +73,14 @@ class Snapshot:
 
     def has_rows(self, table: Table, after: int = 0) -> bool:
         """Whether a load later than ``after`` wrote rows to the table. Runs no job."""
-        return bool(self._parts(table, after))
+        return bool(self.parts_of(table, after))
 
     def read(self, table: Table) -> DataFrame:
-        """The table's rows; of an upserted table, the newest row of each key."""
-        parts = self._parts(table)
-        if table.key is None or len(parts) < 2:
-            return self._scan(table, parts)
-        changes = self._scan(table, parts[1:])
-        newest = changes if len(parts) == 2 else first_per_key(changes, [table.key], ["load_no"], descending=True)
-        untouched = self._scan(table, parts[:1]).join(changes.select(table.key), table.key, "left_anti")
-        return union([untouched, newest])
+        return self._scan(table, self.parts_of(table))
 
     def since(self, table: Table, version: int) -> DataFrame:
         """The rows appended after load ``version``. Older folders are not opened."""
-        return self._scan(table, self._parts(table, version)).where(F.col("load_no") > version)
+        return self._scan(table, self.parts_of(table, version)).where(F.col("load_no") > version)
 
     def per_room(self, compute: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """Apply ``compute(rooms, students)``, which must treat each room by itself.
@@ -79,104 +89,118 @@ class Snapshot:
         bucket and need no shuffle. Crowded rooms would overload their bucket's one task, so they
         are read as plain files, by as many tasks as their size calls for.
         """
-        layout = self.manifest.layout
+        layout = self.layout
         if layout is None:
             return compute(self.rooms, self.students)
 
-        def bucketed(table: Table) -> DataFrame:
-            paths = [part.path for part in self._parts(table) if not part.crowded]
+        def ordinary(table: Table) -> DataFrame:
+            paths = [part.path for part in self.parts_of(table) if not part.crowded]
             rows = self.spark.table(self.catalog.table_name(table, layout))
-            return rows.where(F.col("part").isin(paths)).drop("part")
+            return rows.where(F.col("part").isin(paths) & ~layout.is_crowded).drop("part")
 
-        crowds = self._scan(STUDENTS, [part for part in self._parts(STUDENTS) if part.crowded])
-        ordinary = compute(bucketed(ROOMS).where(~layout.is_crowded), bucketed(STUDENTS))
-        return union([ordinary, compute(self.rooms.where(layout.is_crowded), crowds)])
+        with_crowds = [part for part in self.parts_of(STUDENTS) if part.crowded or part.load_no < layout.crowded_since]
+        crowded = (rows.where(layout.is_crowded) for rows in (self.rooms, self._scan(STUDENTS, with_crowds)))
+        return union([compute(ordinary(ROOMS), ordinary(STUDENTS)), compute(*crowded)])
 
 
 class Load(Snapshot):
-    """The next version of the store while it is written. It alone sees its rows until it commits.
+    """The next load while it is written. It alone sees its rows until its ``marker`` is published.
 
     Different tables may be written from different threads. ``written`` counts rows by table name.
     """
 
     def __init__(self, base: Snapshot, scratch: Scratch):
-        super().__init__(base.catalog, copy.deepcopy(base.manifest))
-        self.manifest.version += 1
+        self.marker = Marker()
+        super().__init__(base.catalog, [*base.markers, self.marker])
         self.scratch = scratch
         self.written: Counter[str] = Counter()
         self._folders: list[OwnFolder] = []
 
+    def added(self, table: Table) -> DataFrame:
+        """The rows that this load has written to the table."""
+        return self._scan(table, [part for part in self.marker.parts if part.table == table.name])
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` and return them as written. Columns are matched by name; absent ones are null."""
-        if table is STUDENTS and self.manifest.layout:
-            # Ordinary and crowded rooms are written separately; do not compute the rows for each.
-            rows = self.scratch.materialize(rows)
-        return self._scan(table, self._write(table, rows.drop("load_no")))
-
-    def clear(self, table: Table) -> None:
-        """Empty the table. Its folders stay for earlier snapshots."""
-        self.manifest.parts.pop(table.name, None)
+        rows, least_share = rows.drop("load_no"), 0.0
+        if table is STUDENTS and self.layout:
+            # The write is sized, and its crowds are found, from the rows themselves.
+            rows, found = self.scratch.measure(rows, rows_count=F.count("*"))
+            least_share = MIN_CROWD_ROWS / max(found["rows_count"], 1)
+        return self._scan(table, self._write(table, rows, least_share))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. Rows read from the store keep their ``load_no``."""
-        self.clear(table)
+        self.marker.replaced.append(table.name)
         self._write(table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert or replace one row per key, writing only those rows."""
-        if table.key is None:
-            raise ValueError(f"{table.name} has no key")
-        self.append(table, rows)
-        if len(self._parts(table)) >= MAX_UPSERT_PARTS:
-            self.replace(table, self.read(table))
+    def take_over(self, lost: Load, table: Table) -> DataFrame:
+        """Append what a load that lost its turn wrote to the table, less the rows that the winners added too."""
+        rows, rivals = lost.added(table).alias("own"), self.since(table, lost.version - 1).alias("rival")
+        same = [F.col(f"own.{column}").eqNullSafe(F.col(f"rival.{column}")) for column in table.identity]
+        return self.append(table, rows.join(rivals, same, "left_anti"))
+
+    def begin_with(self, name: str, step: Callable[[], object]) -> None:
+        """Run the load's first ``step`` and note what it wrote, unless a run that was stopped left such a note.
+
+        ``name`` must identify the input. A note holds only as long as no other load commits.
+        """
+        notes, note = self.catalog.folder / "progress", f"load{self.version:08d}-{name}.json"
+        if notes.holds(note):
+            self.marker.parts += Marker.from_json(notes.read_text(note)).parts
+        else:
+            step()
+            self._folders.clear()
+            notes.write_text(draft := unique_name("_note"), self.marker.to_json())
+            notes.rename(draft, note)
 
     def discard(self) -> None:
-        """Remove the folders that this load wrote. Only for a load that will not commit."""
+        """Remove the folders that this load wrote and no note lists. Only for a load that will not commit."""
         for folder in self._folders:
             folder.remove()
 
-    def _write(self, table: Table, rows: DataFrame) -> list[Part]:
-        """Write ``rows`` in the table's layout and list the folders that got any in the manifest."""
+    def _write(self, table: Table, rows: DataFrame, least_share: float = 0.0) -> list[Part]:
+        """Write one new folder, counting its rows on the way. An empty one is not kept."""
         absent = [column for column in table.stored_schema.fieldNames() if column not in rows.columns]
         defaults = {column: F.lit(self.version if column == "load_no" else None) for column in absent}
-        rows, layout = rows.withColumns(defaults).to(table.stored_schema), self.manifest.layout
-
-        if layout and table is ROOMS:
-            written = [self._write_part(table, rows.repartition(layout.buckets, "room_id"))]
-        elif layout and table is STUDENTS:
-            # Hashing by room gives each task one bucket. Ranges cut a crowded room into as many pieces as it needs.
-            order = [*layout.sort_order(table), "student_id"]
-            ordinary = rows.where(~layout.is_crowded).repartition(layout.buckets, "room_id")
-            crowds = rows.where(layout.is_crowded).repartitionByRange(layout.buckets, *order)
-            written = together(
-                self.spark,
-                lambda: self._write_part(table, ordinary),
-                lambda: self._write_part(table, crowds, crowded=True),
-            )
-        else:
-            written = [self._write_part(table, rows)]
-
-        parts = [part for part, count in written if count]
-        if parts:
-            self.written[table.name] += sum(count for _, count in written)
-            self.manifest.parts.setdefault(table.name, []).extend(parts)
-        return parts
-
-    def _write_part(self, table: Table, rows: DataFrame, crowded: bool = False) -> tuple[Part, int]:
-        """Write one new folder, and count its rows on the way. An empty one is not kept."""
+        rows = rows.withColumns(defaults).to(table.stored_schema)
         folder = OwnFolder(self.catalog.folder / f"data/{table.name}", f"load{self.version:08d}")
         self._folders.append(folder)
-        observation, layout = Observation(), self.manifest.layout
-        writer = rows.observe(observation, F.count("*").alias("rows")).write.options(**_WRITE_OPTIONS)
-        if layout and table in (ROOMS, STUDENTS):
-            # Spark writes buckets only through the catalog. Dropping an external table keeps its files.
-            staging = f"`{self.catalog.namespace}`.{unique_name('staging')}"
-            bucketed = writer.bucketBy(layout.buckets, "room_id").sortBy(*layout.sort_order(table))
-            bucketed.saveAsTable(staging, format="parquet", path=folder.uri)
-            self.spark.sql(f"DROP TABLE {staging}")
+        whole, observation = Part(table.name, self.version, f"data/{table.name}/{folder.name}"), Observation()
+
+        if self.layout and table in (ROOMS, STUDENTS):
+            halves = F.count_if(~F.col("crowded")).alias("false"), F.count_if("crowded").alias("true")
+            self._write_buckets(table, self._by_bucket(table, rows, least_share).observe(observation, *halves), folder)
+            counts = {
+                whole._replace(path=f"{whole.path}/crowded={half}", crowded=half == "true"): count
+                for half, count in observation.get.items()
+            }
         else:
-            writer.parquet(folder.uri)
+            rows.observe(observation, F.count("*").alias("rows")).write.options(**_WRITE_OPTIONS).parquet(folder.uri)
+            counts = {whole: observation.get["rows"]}
 
-        if not (count := observation.get["rows"]):
+        parts = [part for part, count in counts.items() if count]
+        if parts:
+            self.written[table.name] += sum(counts.values())
+            self.marker.parts.extend(parts)
+        else:
             folder.remove()
-        return Part(self.version, f"data/{table.name}/{folder.name}", crowded), count
+        return parts
+
+    def _by_bucket(self, table: Table, rows: DataFrame, least_share: float) -> DataFrame:
+        """The rows in as many tasks as their own size calls for, each marked whether it is ``crowded``."""
+        buckets = self.layout.buckets
+        if table is ROOMS:
+            bucketed = rows.withColumn("bucket", F.pmod(F.hash("room_id"), F.lit(buckets)))
+            return bucketed.hint("rebalance", "bucket").drop("bucket").withColumn("crowded", F.lit(False))
+        tasks = buckets * max(1, math.ceil(estimated_bytes(rows) / (buckets * BYTES_PER_WRITE_TASK)))
+        shares = crowds(rows, max(0.5 / tasks, least_share))
+        self.marker.layout = self.layout.with_crowded(shares, self.version)
+        return dealt(rows, tasks, shares).withColumn("crowded", self.layout.is_crowded)
+
+    def _write_buckets(self, table: Table, rows: DataFrame, folder: OwnFolder) -> None:
+        """Spark writes buckets only through the catalog. Dropping an external table keeps its files."""
+        staging = f"`{self.catalog.namespace}`.{unique_name('staging')}"
+        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy("crowded").bucketBy(self.layout.buckets, "room_id")
+        writer.sortBy(*SORT_ORDERS[table.name]).saveAsTable(staging, format="parquet", path=folder.uri)
+        self.spark.sql(f"DROP TABLE {staging}")

@@ -1,20 +1,15 @@
-"""Loads that change several tables at once, or not at all.
+"""Loads that append to several tables at once, or not at all.
 
-Plain Parquet tables have no transactions, so a load writes new folders that nothing refers to yet
-and then publishes the next numbered manifest. That one rename is the commit. Afterwards the folders
-are attached to the catalog tables, rooms before students.
-
-* A load that stops before the rename has changed nothing.
-* One that stops after it is finished by whoever uses the store next.
-* Of two loads that began at the same version only one gets the number. The other runs again on top
-  of it, so loads behave as if they had come one after the other, and no lock can be left behind.
+A load writes new Parquet folders that nothing refers to yet, and then publishes one small numbered
+marker that names them. That rename is the commit, so a load that stops before it has changed
+nothing. Of two loads that want the same number only one gets it, and no lock can be left behind.
 """
 
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,69 +20,68 @@ from roomledger.runtime.scratch import Scratch
 from roomledger.schema import ENTITIES, Entity
 from roomledger.store.catalog import Catalog
 from roomledger.store.snapshot import Load, Snapshot
-from roomledger.store.tables import ROOMS, STUDENTS, Manifest, Table, table_of
+from roomledger.store.tables import ROOMS, STUDENTS, Marker, table_of
 
 log = logging.getLogger(__name__)
 
-_MANIFEST = "manifest.json"
+_MARKER = "load.json"
 
 
 class Store:
     """The tables of one namespace. Opening it creates what is absent and keeps all rows.
 
-    ``location`` defaults to the namespace's folder in Spark's warehouse. ``on_append`` is called
-    each time that a load's rooms or students have reached their catalog table.
+    ``location`` defaults to the namespace's folder in Spark's warehouse.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        namespace: str,
-        location: str | None = None,
-        on_append: Callable[[Table], None] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
         self.spark = spark
         self.namespace = namespace
         self._catalog = Catalog(spark, namespace, location)
         self.location = self._catalog.folder.uri
-        self._manifests = Versions(self._catalog.folder / "manifests")
-        self._on_append = on_append
+        if self._catalog.folder.holds("manifests"):
+            raise ValueError(f"{self.location} was written by roomledger 0.1; dump it with that and restore the dump")
+        self._commits = Versions(self._catalog.folder / "commits")
+        self._markers: list[Marker] = []
+        self._reading = threading.Lock()
         self.snapshot()
 
     def snapshot(self) -> Snapshot:
-        """The tables as the latest load left them."""
-        version = self._manifests.latest()
-        manifest = Manifest.from_json(self._manifests[version].read_text(_MANIFEST)) if version else Manifest()
-        for table in (ROOMS, STUDENTS):
-            self._catalog.register(table, manifest)
-        return Snapshot(self._catalog, manifest)
-
-    def transact(self, work: Callable[[Load], object]) -> Load:
-        """Run ``work`` on the next version and commit what it wrote. Returns the finished load.
-
-        ``work`` runs again if another writer commits first. If it raises or writes nothing, there
-        is no new version. The folders of an attempt that does not commit are removed.
+        """The tables as the latest load left them. The catalog's views are brought up to that load too."""
+        with self._reading:
+            while True:
+                for number in range(len(self._markers) + 1, self._commits.latest() + 1):
+                    self._markers.append(Marker.from_json(self._commits[number].read_text(_MARKER)))
+                latest = Snapshot(self._catalog, self._markers.copy())
+                self._catalog.show(latest.layout, latest.parts_of(ROOMS) + latest.parts_of(STUDENTS))
+                # If another writer has moved the views further meanwhile, they must not stay moved back.
+                if self._commits.latest() == latest.version:
+                    return latest
+
+    def transact(self, work: Callable[[Load], object], recheck: Callable[[Load, Load], object] | None = None) -> Load:
+        """Run ``work`` as the next load and commit what it wrote. Returns the finished load.
+
+        If another writer commits first, ``recheck(lost, load)`` carries the rows of the lost attempt
+        over to a new one; without it, ``work`` runs again. If the work raises or writes nothing,
+        nothing is committed.
         """
-        while True:
-            base = self.snapshot()
-            load = self._prepare(base, work)
-            if replace(load.manifest, version=base.version) == base.manifest:
-                load.manifest = base.manifest
-                return load
-            if self._commit(load):
-                break
-            log.info("another writer made load %d of %s; starting over", load.version, self.namespace)
-            load.discard()
-
-        log.info("load %d of %s wrote %s", load.version, self.namespace, dict(load.written))
-        for table in (ROOMS, STUDENTS):
-            if self._catalog.register(table, load.manifest) and self._on_append:
-                self._on_append(table)
+        load = self._attempt(work)
+        while load.marker != Marker() and not self._commit(load):
+            log.info("another writer made load %d of %s", load.version, self.namespace)
+            lost = load
+            try:
+                load = self._attempt(partial(recheck, lost) if recheck else work)
+            finally:
+                lost.discard()
+        if load.marker == Marker():
+            load.markers.pop()
+        else:
+            log.info("load %d of %s wrote %s", load.version, self.namespace, dict(load.written))
+            self.snapshot()
         return load
 
-    def _prepare(self, base: Snapshot, work: Callable[[Load], object]) -> Load:
+    def _attempt(self, work: Callable[[Load], object]) -> Load:
         with Scratch(self.spark) as scratch:
-            load = Load(base, scratch)
+            load = Load(self.snapshot(), scratch)
             try:
                 work(load)
             except Exception:
@@ -96,10 +90,10 @@ class Store:
         return load
 
     def _commit(self, load: Load) -> bool:
-        """Publish the load's manifest. False if another writer has taken its number."""
-        draft = self._manifests.draft()
-        draft.write_text(_MANIFEST, load.manifest.to_json())
-        if self._manifests.publish(draft, load.version):
+        """Publish the load's marker. False if another writer has taken its number."""
+        draft = self._commits.draft()
+        draft.write_text(_MARKER, load.marker.to_json())
+        if self._commits.publish(draft, load.version):
             return True
         draft.remove()
         return False

@@ -1,4 +1,4 @@
-"""Table declarations, and the manifest that lists the folders of each table."""
+"""Table declarations, and the marker with which a load commits."""
 
 from __future__ import annotations
 
@@ -6,20 +6,19 @@ import json
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomledger.schema import BIGINT, INT, ROOM, STUDENT, Entity, struct
+from roomledger.store.layout import Layout
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Only one that has a ``key`` can be upserted."""
+    """A stored table. If it has an ``identity``, loads see to it that no two rows agree in those columns."""
 
     name: str
     schema: StructType
-    key: str | None = None
+    identity: tuple[str, ...] = ()
 
     @property
     def stored_schema(self) -> StructType:
@@ -30,8 +29,11 @@ class Table:
 # Where a row came from: a feed's record, or a position in a delivery. Null for imported rows.
 ORIGIN = struct(seq=BIGINT, delivery_id=BIGINT, pos=INT)
 
-ROOMS = Table(ROOM.table, struct(ROOM.schema, ORIGIN))
-STUDENTS = Table(STUDENT.table, struct(STUDENT.schema, ORIGIN))
+ROOMS = Table(ROOM.table, struct(ROOM.schema, ORIGIN), (ROOM.key,))
+STUDENTS = Table(STUDENT.table, struct(STUDENT.schema, ORIGIN), (STUDENT.key,))
+
+# The order of the rows in each file of a clustered table.
+SORT_ORDERS = {ROOMS.name: ("room_id",), STUDENTS.name: ("room_id", "birthday", "sex")}
 
 
 def table_of(entity: Entity) -> Table:
@@ -39,36 +41,20 @@ def table_of(entity: Entity) -> Table:
 
 
 class Part(NamedTuple):
-    """An immutable folder of Parquet files; ``path`` is relative to the store."""
+    """A folder of Parquet files that one load appended to a table; ``path`` is relative to the store."""
 
+    table: str
     load_no: int
     path: str
     crowded: bool = False
 
 
-class Layout(NamedTuple):
-    """How rooms and students have been bucketed since load ``generation``."""
-
-    generation: int
-    buckets: int
-    crowded_rooms: list[int]
-
-    @property
-    def is_crowded(self) -> Column:
-        """Whether a row's room is one of those that are stored apart from the others."""
-        return F.isnull("room_id") | F.col("room_id").isin(self.crowded_rooms)
-
-    @staticmethod
-    def sort_order(table: Table) -> list[str]:
-        return ["room_id", "birthday", "sex"] if table is STUDENTS else ["room_id"]
-
-
 @dataclass
-class Manifest:
-    """The store after load ``version``. ``progress`` is how far each stream or summary has come."""
+class Marker:
+    """What one load did: the tables it ``replaced``, the folders it appended, and how far a stream or summary got."""
 
-    version: int = 0
-    parts: dict[str, list[Part]] = field(default_factory=dict)
+    replaced: list[str] = field(default_factory=list)
+    parts: list[Part] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
     layout: Layout | None = None
 
@@ -76,7 +62,7 @@ class Manifest:
         return json.dumps(vars(self))
 
     @classmethod
-    def from_json(cls, text: str) -> Manifest:
+    def from_json(cls, text: str) -> Marker:
         saved = json.loads(text)
-        parts = {name: [Part(*part) for part in listed] for name, listed in saved["parts"].items()}
-        return cls(saved["version"], parts, saved["progress"], saved["layout"] and Layout(*saved["layout"]))
+        parts, layout = [Part(*part) for part in saved["parts"]], saved["layout"] and Layout(*saved["layout"])
+        return cls(saved["replaced"], parts, saved["progress"], layout)

@@ -48,9 +48,9 @@ def exactly_once(store: Store, work: Callable[[Load, DataFrame], None]) -> Calla
         stream = f"stream {store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
 
         def once(load: Load) -> None:
-            if load.manifest.progress.get(stream, -1) < number:
+            if load.progress(stream, -1) < number:
                 work(load, batch)
-                load.manifest.progress[stream] = number
+                load.marker.progress[stream] = number
             else:
                 batch.write.format("noop").mode("append").save()
 

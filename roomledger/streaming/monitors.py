@@ -17,16 +17,16 @@ from roomledger.plans.bulk import stored_ids
 from roomledger.runtime.parallel import together
 from roomledger.runtime.sizes import broadcastable
 from roomledger.schema import BIGINT, DEFAULT_WIDTHS, INT, ROOM, STUDENT, TEXT, UTC_TIME, Widths, struct
-from roomledger.store import Load, Store, Table
+from roomledger.store import Load, Snapshot, Store, Table
 from roomledger.streaming.batches import exactly_once, start
 
 HOURLY_INTAKE = Table(
-    "hourly_intake", struct(hour_start=UTC_TIME, records=BIGINT, already_stored=BIGINT, faulty=BIGINT), key="hour_start"
+    "hourly_intake", struct(hour_start=UTC_TIME, records=BIGINT, already_stored=BIGINT, faulty=BIGINT)
 )
 COUNTED_RECORDS = Table("counted_records", struct(seq=BIGINT, hour_start=UTC_TIME, student_id=BIGINT, faulty=INT))
 
-ROOM_ANNOUNCEMENTS = Table("room_announcements", struct(room_id=BIGINT, announced_at=UTC_TIME), key="room_id")
-WAITING_STUDENTS = Table("waiting_students", struct(seq=BIGINT, student_id=BIGINT, room_id=BIGINT, sent_at=UTC_TIME))
+ROOM_ANNOUNCEMENTS = Table("room_announcements", struct(room_id=BIGINT, announced_at=UTC_TIME))
+EARLY_STUDENTS = Table("early_students", struct(seq=BIGINT, student_id=BIGINT, room_id=BIGINT, sent_at=UTC_TIME))
 ROOM_WAITS = Table(
     "room_waits", struct(seq=BIGINT, student_id=BIGINT, room_id=BIGINT, status=TEXT, wait_seconds=BIGINT)
 )
@@ -46,6 +46,16 @@ def _seen(load: Load, table: Table, batch: DataFrame) -> DataFrame:
     return narrowed(seen.where(F.col("seq") >= lowest), batch, "seq", load.scratch)
 
 
+def _by_hour(gains: DataFrame) -> DataFrame:
+    sums = (F.sum(count).alias(count) for count in ("records", "already_stored", "faulty"))
+    return gains.groupBy("hour_start").agg(*sums)
+
+
+def hourly_intake(snapshot: Snapshot) -> DataFrame:
+    """The counts of each hour so far."""
+    return _by_hour(snapshot.read(HOURLY_INTAKE))
+
+
 def _count_batch(load: Load, batch: DataFrame, widths: Widths) -> None:
     hour, faulty = hour_start(F.col("sent_at")).alias("hour_start"), F.expr(FAULTY).cast(INT).alias("faulty")
     records = feed_records(batch, STUDENT, widths).rows.select("seq", hour, "student_id", faulty).distinct()
@@ -55,9 +65,7 @@ def _count_batch(load: Load, batch: DataFrame, widths: Widths) -> None:
     gains = lookup(fresh, stored, ["student_id"], "left", ["seq"]).selectExpr(
         "hour_start", "1 AS records", "coalesce(already_stored, 0) AS already_stored", "faulty"
     )
-    earlier = restrict(load.read(HOURLY_INTAKE), fresh, ["hour_start"])
-    sums = (F.sum(count).alias(count) for count in ("records", "already_stored", "faulty"))
-    load.upsert(HOURLY_INTAKE, union([gains, earlier]).groupBy("hour_start").agg(*sums))
+    load.append(HOURLY_INTAKE, _by_hour(gains))
 
 
 def stream_hourly_intake(
@@ -67,45 +75,41 @@ def stream_hourly_intake(
     name: str = "hourly_intake",
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep :data:`HOURLY_INTAKE`: records, stored ids and faulty records by the hour of sending.
+    """Keep :func:`hourly_intake`: records, stored ids and faulty records by the hour of sending.
 
-    A batch adds only to the hours that it touches. :data:`COUNTED_RECORDS` keeps a record that
+    A batch appends only what it adds to each hour. :data:`COUNTED_RECORDS` keeps a record that
     comes again from counting twice.
     """
     handle = exactly_once(store, partial(_count_batch, widths=widths))
     return start(store, student_feed.where("sent_at IS NOT NULL"), name, handle, interval)
 
 
-def _with_announcements(load: Load, students: DataFrame) -> DataFrame:
-    return lookup(students, load.read(ROOM_ANNOUNCEMENTS).drop("load_no"), ["room_id"], "left", ["seq"])
+def _earliest(announcements: DataFrame) -> DataFrame:
+    return announcements.groupBy("room_id").agg(F.min("announced_at").alias("announced_at"))
 
 
-def _announce(load: Load, announcements: DataFrame) -> None:
-    """Keep each room's earliest time in :data:`ROOM_ANNOUNCEMENTS`."""
-    known = union([announcements, restrict(load.read(ROOM_ANNOUNCEMENTS), announcements, ["room_id"])])
-    load.upsert(ROOM_ANNOUNCEMENTS, known.groupBy("room_id").agg(F.min("announced_at").alias("announced_at")))
+def _with_announcements(students: DataFrame, announcements: DataFrame) -> DataFrame:
+    return lookup(students, announcements.select("room_id", "announced_at"), ["room_id"], "left", ["seq"])
 
 
-def _open_waits(load: Load, students: DataFrame) -> DataFrame:
-    """Those who were waiting before, and the new ``students`` whose room is not stored; each record once."""
+def _keep_early(load: Load, students: DataFrame) -> DataFrame:
+    """Append the unseen ``students`` whose room is not stored, each record once, and return them."""
     unplaced = lookup(students, stored_ids(load, ROOM, students), ["room_id"], "left_anti", ["seq"])
-    everyone = union([unplaced, load.read(WAITING_STUDENTS).drop("load_no")]).dropDuplicates(["seq"])
-    return load.scratch.materialize(everyone.join(_seen(load, ROOM_WAITS, students), "seq", "left_anti"))
+    unseen = unplaced.dropDuplicates(["seq"]).join(_seen(load, EARLY_STUDENTS, students), "seq", "left_anti")
+    return load.append(EARLY_STUDENTS, unseen)
 
 
 def _match_batch(load: Load, batch: DataFrame) -> None:
-    waiting, _ = together(
-        load.spark,
-        lambda: _open_waits(load, batch.where("announced_at IS NULL").drop("announced_at")),
-        lambda: _announce(load, batch.where("announced_at IS NOT NULL")),
-    )
-    matched = _with_announcements(load, waiting)
-    ready = matched.where("announced_at <= sent_at").selectExpr("*", "'ready' AS status", "0 AS wait_seconds")
-    together(
+    earlier = load.read(EARLY_STUDENTS)
+    fresh, announced = together(
         load.spark,
-        lambda: load.append(ROOM_WAITS, ready),
-        lambda: load.replace(WAITING_STUDENTS, matched.where("announced_at IS NULL OR announced_at > sent_at")),
+        lambda: _keep_early(load, batch.where("announced_at IS NULL").drop("announced_at")),
+        lambda: load.append(ROOM_ANNOUNCEMENTS, _earliest(batch.where("announced_at IS NOT NULL"))),
     )
+    arriving = _with_announcements(fresh, _earliest(restrict(load.read(ROOM_ANNOUNCEMENTS), fresh, ["room_id"])))
+    relieved = _with_announcements(earlier, announced).join(load.read(ROOM_WAITS).select("seq"), "seq", "left_anti")
+    ready = union([arriving, relieved]).where("announced_at <= sent_at")
+    load.append(ROOM_WAITS, ready.selectExpr("*", "'ready' AS status", "0 AS wait_seconds"))
 
 
 def stream_room_waits(
@@ -118,15 +122,16 @@ def stream_room_waits(
     """Match students whose room is not stored with the room's earliest record in the room feed.
 
     A student whose room was announced by then is ``ready`` and goes to :data:`ROOM_WAITS` at once.
-    The others stay in :data:`WAITING_STUDENTS`, because a late room record can still shorten their
-    wait, until they turn out ready or :func:`settle_room_waits` ends the period.
+    The others are only in :data:`EARLY_STUDENTS`, because a late room record can still shorten their
+    wait, until they turn out ready or :func:`settle_room_waits` ends the period. A batch only
+    appends, and looks again at earlier students only if it announces their room.
 
     Those tables are the state. A join of the two streams would need a watermark, which drops late
     records, and would keep all students of a crowded room in one task.
     """
     usable = "room_id IS NOT NULL AND sent_at IS NOT NULL"
     announcements = room_feed.where(usable).selectExpr("room_id", "sent_at AS announced_at")
-    students = student_feed.where(usable).select(*WAITING_STUDENTS.schema.fieldNames())
+    students = student_feed.where(usable).select(*EARLY_STUDENTS.schema.fieldNames())
     return start(store, union([students, announcements]), name, exactly_once(store, _match_batch), interval)
 
 
@@ -140,7 +145,7 @@ def settle_room_waits(store: Store, longest_wait: timedelta = LONGEST_WAIT) -> L
     }
 
     def work(load: Load) -> None:
-        load.append(ROOM_WAITS, _with_announcements(load, load.read(WAITING_STUDENTS)).withColumns(outcome))
-        load.clear(WAITING_STUDENTS)
+        matched = _with_announcements(load.read(EARLY_STUDENTS), _earliest(load.read(ROOM_ANNOUNCEMENTS)))
+        load.append(ROOM_WAITS, matched.join(load.read(ROOM_WAITS), "seq", "left_anti").withColumns(outcome))
 
     return store.transact(work)

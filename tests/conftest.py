@@ -35,8 +35,12 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def without_broadcast(spark):
-    """Make every join a shuffle, as it is for large tables."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    """Make every join a shuffle whose hot keys matter, as it is for large tables."""
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+    }
+    with settings(spark, large):
         yield
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from roomledger.cli import INPUT_REFUSED, main
 from roomledger.operators.reports import REPORTS
+from roomledger.plans.exports import export_tables
 from roomledger.runtime.folders import unique_name
 from roomledger.schema import ROOM_FEED, STUDENT_FEED
 from tests.support import arrow, exported_files, room, student
@@ -58,6 +59,27 @@ def test_a_voided_delivery_is_dumped_repaired_and_loaded(spark, run, tmp_path):
     assert run("load", "--retry", "--rooms", repair / "rooms", "--students", repair / "students") == 0
 
 
+def test_a_dump_of_uneven_files_restores_fully_and_a_second_one_adds_its_new_ids(spark, run, tmp_path, capsys):
+    def restored(room_count, student_count):
+        rooms = spark.range(room_count, numPartitions=1).selectExpr("id AS room_id", "'Room' AS room_name")
+        students = spark.range(student_count, numPartitions=4).selectExpr(
+            "id AS student_id", "string(NULL) AS birthday", "'S' AS student_name", "id % 400 AS room_id", "'F' AS sex"
+        )
+        export_tables(rooms, students, str(tmp_path / "dump"))
+        assert [len(exported_files(spark, tmp_path / "dump" / table)) for table in ("rooms", "students")] == [1, 4]
+        assert run("restore", "--dump", tmp_path / "dump") == 0
+        return json.loads(capsys.readouterr().out)["rows_written"]
+
+    assert restored(400, 1600) == {"rooms": 400, "students": 1600}
+    assert restored(401, 1610) == {"rooms": 1, "students": 10}
+
+
+def test_stored_rows_are_copied_into_a_new_database(run, tmp_path, capsys):
+    run("load", *files(tmp_path, [room(1)], [student(1, 1)]))
+    assert run("set-up-database", "--url", f"jdbc:derby:memory:{unique_name('cli')}", "--out", tmp_path / "sql") == 0
+    assert capsys.readouterr().out.count("copied") == 2
+
+
 def test_each_pair_of_files_loaded_by_record_is_a_delivery_of_its_own(spark, run, tmp_path):
     for number in (1, 2):
         assert run("load", "--by-record", *files(tmp_path, {"no array": number}, [])) == 0

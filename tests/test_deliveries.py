@@ -6,8 +6,8 @@ import pytest
 
 from roomledger.operators import verdicts
 from roomledger.operators.profiles import both_tables
-from roomledger.plans.deliveries import DELIVERY_LOG, awaiting_repair, load_deliveries
-from roomledger.schema import Widths
+from roomledger.plans.deliveries import DELIVERY_LOG, awaiting_repair, delivery_log, load_deliveries
+from roomledger.schema import ROOM, Widths
 from tests.datasets import tangled_deliveries
 from tests.model import Tables
 from tests.support import assert_rows, deliveries_of, delivery, delivery_rows, room, student, tuples
@@ -18,12 +18,12 @@ def load(store, *rows, **options):
 
 
 def statuses(loaded):
-    return [status for _, status in sorted(tuples(loaded.read(DELIVERY_LOG).select("delivery_id", "status")))]
+    return [status for _, status in sorted(tuples(delivery_log(loaded).select("delivery_id", "status")))]
 
 
 def assert_like_model(loaded, rows, retry):
     model = Tables()
-    assert_rows(loaded.read(DELIVERY_LOG).drop("load_no"), model.load(rows, retry))
+    assert_rows(delivery_log(loaded), model.load(rows, retry))
     assert_rows(both_tables(loaded.rooms, loaded.students, "delivery_id", "pos"), model.listing())
 
 
@@ -80,3 +80,20 @@ def test_a_voided_delivery_keeps_its_verdict_and_its_documents_until_it_is_retri
     retried = load_deliveries(store, awaiting_repair(again), retry=True)
     assert statuses(retried) == ["loaded", "rooms_unreadable", "loaded"]
     assert_rows(delivery_rows(awaiting_repair(retried)), [broken])
+
+
+def test_a_number_that_comes_back_with_other_content_is_an_error_unless_it_is_a_retried_repair(store):
+    load(store, delivery(1, [room(1)]), delivery(2, "["))
+    for number, retry in ((1, False), (1, True), (2, False)):
+        with pytest.raises(ValueError, match=f"delivery {number} came before with other content"):
+            load(store, delivery(number, [room(7)]), delivery(3), retry=retry)
+    assert statuses(load(store, delivery(1, [room(1)]), delivery(2, [room(7)]), retry=True)) == ["loaded", "loaded"]
+
+
+def test_a_value_that_is_no_string_keeps_its_json_text(spark):
+    values = ['{"name":1}', "[1.50]", "1.0000000000", "-0", "1E5", "true", '{"a":[2.0e-1,"3.50,\\"]"]}', "9" * 1200]
+    texts = [f'[{{"id": 1, "n\\u0061me": {value}}}]' for value in values]
+    texts += ['[1.50, {"name": "\\" 1.50, ", "x": 1.50}]', '[{"name": 01.5}]', "[{1.5: 2.5}]", '[{"name": 1.}]']
+    records = deliveries_of(spark, *(delivery(number, text) for number, text in enumerate(texts))).records(ROOM).rows
+    found = tuples(records.orderBy("delivery_id", "pos").select("status", "room_name"))
+    assert found == [("readable", value) for value in [*values, None, '" 1.50, ']] + [("unreadable", None)] * 3

@@ -9,12 +9,12 @@ import pytest
 from roomledger.operators.ordering import TOP_K_ROWS
 from roomledger.operators.reports import YOUNGEST, room_measures
 from roomledger.plans import exports
-from roomledger.plans.bulk import QUARANTINE, load_documents
+from roomledger.plans.backups import restore_tables
+from roomledger.plans.bulk import QUARANTINE
 from roomledger.queries import reports_sql
 from roomledger.schema import ROOM, STUDENT, Widths
 from roomledger.sinks.documents import export, export_json, export_xml, latest_export
 from roomledger.sources.dataset import Dataset
-from roomledger.sources.files import read_deliveries
 from tests.support import assert_rows, exported_files, run_sql, settings, tuples
 
 
@@ -64,6 +64,15 @@ def test_an_empty_export_is_a_valid_document_and_replaces_the_earlier_one(spark,
     export(row.limit(0), str(tmp_path), out_format)
     assert [file.suffix for file in exported_files(spark, tmp_path)] == [f".{out_format}"]
     assert read(spark, tmp_path) == []
+    assert list(tmp_path.rglob("part-*")) == exported_files(spark, tmp_path)
+
+
+def test_an_export_of_another_run_is_superseded_but_not_removed(spark, tmp_path, row):
+    earlier = tmp_path / "v00000001" / "part-00000000.json"
+    earlier.parent.mkdir()
+    earlier.write_text("[]")
+    export(row, str(tmp_path), "json")
+    assert earlier.exists() and len(objects(spark, tmp_path)) == 1
 
 
 def test_a_failed_export_raises_and_leaves_the_folder_as_it_was(spark, tmp_path, row):
@@ -103,14 +112,16 @@ def test_an_age_report_is_one_document_in_rank_order(spark, tmp_path, data, odd_
     assert elements(spark, folder) == [{"RoomID": str(room_id), "AvgAge": str(age)} for room_id, age, _ in ranked]
 
 
-def test_a_very_long_age_report_runs_on_over_files_in_rank_order(spark, tmp_path):
-    rooms = spark.range(TOP_K_ROWS + 500).selectExpr("id AS room_id", "'Room' AS room_name")
+@pytest.mark.parametrize("limit", [5, TOP_K_ROWS + 1, 300_000])
+@pytest.mark.parametrize(("out_format", "read"), [("json", objects), ("xml", elements)])
+def test_an_age_report_stays_one_document_at_any_limit(spark, tmp_path, limit, out_format, read):
+    rooms = spark.range(limit + 500).selectExpr("id AS room_id", "'Room' AS room_name")
     students = rooms.selectExpr("room_id", "make_date(1950 + room_id % 70, 1, 1) AS birthday", "'F' AS sex")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        exports.export_reports(room_measures(rooms, students), str(tmp_path), "json", [YOUNGEST], TOP_K_ROWS + 1)
-    ranked = sorted(range(TOP_K_ROWS + 500), key=lambda room_id: (-(room_id % 70), room_id))
-    assert len(exported_files(spark, tmp_path / YOUNGEST)) > 1
-    assert [record["RoomID"] for record in objects(spark, tmp_path / YOUNGEST)] == ranked[: TOP_K_ROWS + 1]
+        exports.export_reports(room_measures(rooms, students), str(tmp_path), out_format, [YOUNGEST], limit)
+    ranked = sorted(range(limit + 500), key=lambda room_id: (-(room_id % 70), room_id))
+    assert len(exported_files(spark, tmp_path / YOUNGEST)) == 1
+    assert [int(record["RoomID"]) for record in read(spark, tmp_path / YOUNGEST)] == ranked[:limit]
 
 
 def test_only_accepted_requests_are_exported_each_in_its_format(spark, tmp_path, data):
@@ -127,8 +138,8 @@ def test_only_accepted_requests_are_exported_each_in_its_format(spark, tmp_path,
 
 @pytest.mark.parametrize("lines", [False, True])
 def test_exported_tables_load_again_except_for_students_in_unknown_rooms(spark, store, tmp_path, data, lines):
-    folders = exports.export_tables(data.rooms, data.students, str(tmp_path / "dump"), lines)
-    loaded = load_documents(store, read_deliveries(spark, *folders), Widths(99, 99, 99))
+    exports.export_tables(data.rooms, data.students, str(tmp_path / "dump"), lines)
+    loaded = restore_tables(store, str(tmp_path / "dump"), Widths(99, 99, 99))
     assert_rows(loaded.rooms.select(*ROOM.columns), data.rooms)
     strays = data.students.where("room_id IS NOT NULL").join(data.rooms, "room_id", "left_anti")
     assert_rows(loaded.students.select(*STUDENT.columns), data.students.join(strays, "student_id", "left_anti"))
@@ -141,6 +152,16 @@ def test_exported_tables_load_again_except_for_students_in_unknown_rooms(spark,
     assert {tuple(record) for record in records} == {("birthday", "id", "name", "room", "sex")}
 
 
+@pytest.mark.parametrize("lines", [False, True])
+def test_a_damaged_dump_is_an_error_and_loads_nothing(spark, store, tmp_path, data, lines):
+    exports.export_tables(data.rooms, data.students, str(tmp_path / "dump"), lines)
+    # The damaged file is made up for the test.
+    exported_files(spark, tmp_path / "dump" / "students")[0].with_stem("part-99").write_text('[{"id": 1')
+    with pytest.raises(ValueError, match="part-99.* is damaged"):
+        restore_tables(store, str(tmp_path / "dump"))
+    assert store.snapshot().version == 0
+
+
 def test_a_folder_without_an_export_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         latest_export(spark, str(tmp_path))

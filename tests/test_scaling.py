@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomledger.operators.ordering import split_in_order, with_place
-from roomledger.operators.relational import first_per_key, frequent_values, lookup
+from roomledger.operators.relational import first_per_key, frequent_shares, lookup
 from roomledger.queries import deliveries, feeds, history, reports
-from roomledger.runtime.scratch import Scratch, shared_folder
+from roomledger.queries.workspace import measures_of
+from roomledger.runtime.scratch import Scratch, scratch_scope, shared_folder
 from tests.support import assert_rows, final_plan, settings, tuples
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -35,8 +36,8 @@ def test_a_salted_lookup_spreads_hot_keys_over_the_tasks(spark, skewed, without_
 
 def test_frequent_values_are_found_in_a_sample_of_many_rows(spark):
     rows = spark.range(5_000_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 50 = 1 THEN -2 ELSE id END AS key")
-    assert frequent_values(rows, F.col("key"), share=0.005) == [-2, -1]
-    assert frequent_values(rows.where("key IS NULL"), F.col("key"), share=0.005) == []
+    assert frequent_shares(rows, F.col("key"), share=0.005) == pytest.approx({-2: 1 / 75, -1: 1 / 3}, rel=0.1)
+    assert frequent_shares(rows.where("key IS NULL"), F.col("key"), share=0.005) == {}
 
 
 def test_a_hot_key_is_reduced_to_its_first_row_before_the_shuffle(skewed):
@@ -73,6 +74,13 @@ def test_a_report_reads_only_its_columns_and_shuffles_each_table_once(spark, sam
     assert plan.count("Exchange") == 2
 
 
+@pytest.mark.parametrize("dropped", [["sex_count"], []])
+def test_no_measure_of_a_room_needs_its_students_sorted(spark, sample_dir, without_broadcast, dropped):
+    for rows in (reports.gender_mismatch_rooms(spark, sample_dir), measures_of(spark, sample_dir).drop(*dropped)):
+        plan = final_plan(rows)
+        assert "SortAggregate" not in plan and "Sort" not in plan[plan.index("HashAggregate") :]
+
+
 @pytest.mark.parametrize("query", [deliveries.check_delivery_files, feeds.feed_record_outcomes, feeds.birthdays_to_utc])
 def test_parsing_and_checking_stay_in_the_jvm_and_join_on_keys(spark, sample_dir, query):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", final_plan(query(spark, sample_dir)))
@@ -89,3 +97,10 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
         (file,) = scratch.materialize(spark.range(3).coalesce(1)).inputFiles()
         assert shared_folder(spark).uri.removeprefix("file:") in file
     assert shared_folder(spark).names() == before
+
+
+def test_a_scope_removes_the_tables_behind_lazy_results(spark, sample_dir):
+    before = shared_folder(spark).names()
+    with scratch_scope(spark):
+        assert history.report_changes_after_load(spark, sample_dir).count()
+    assert shared_folder(spark).names() == before

@@ -6,12 +6,17 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
+from roomledger.operators import verdicts
 from roomledger.operators.reports import room_measures
+from roomledger.plans import maintenance
+from roomledger.plans.bulk import QUARANTINE, load_feeds
 from roomledger.plans.deliveries import DELIVERY_LOG, load_deliveries
+from roomledger.plans.maintenance import cluster_by_room, compact
 from roomledger.runtime.folders import Folder, Versions, unique_name
 from roomledger.runtime.parallel import for_each
-from roomledger.schema import BIGINT, ROOM, STUDENT, struct
-from roomledger.store import ROOMS, STUDENTS, Load, Store, Table, cluster_by_room, compact, snapshot
+from roomledger.schema import BIGINT, ROOM, ROOM_FEED, STUDENT, STUDENT_FEED, struct
+from roomledger.store import ROOMS, STUDENTS, Load, Store, Table, snapshot
+from roomledger.store.catalog import Catalog
 from tests.support import assert_rows, deliveries_of, delivery, final_plan, frame, room, student, tuples
 
 
@@ -46,7 +51,7 @@ def data_files(tmp_path):
 
 
 def crowded_files(clustered, tmp_path):
-    (part,) = [part for part in clustered.manifest.parts["students"] if part.crowded]
+    (part,) = [part for part in clustered.marker.parts if part.crowded]
     return data_files(tmp_path / "store" / part.path)
 
 
@@ -100,20 +105,31 @@ def test_a_load_that_stops_before_its_commit_changes_nothing(spark, store, tmp_p
     assert not data_files(tmp_path)
 
 
-def test_a_load_that_stops_between_its_tables_is_finished_by_the_next_run(spark, store, tmp_path):
-    def stop(table):
-        raise Stop
+def stop():
+    raise Stop
+
 
-    deliveries = deliveries_of(spark, delivery(1, [room(1)], [student(5, 1)]))
+def test_a_load_that_stops_between_its_tables_is_finished_by_the_next_run(spark, store, tmp_path, monkeypatch):
+    deliveries = deliveries_of(spark, delivery(1, [room(1)], [student(5, 1)]), delivery(2, [room(2)], [student(6, 9)]))
     with pytest.raises(Stop):
-        load_deliveries(Store(spark, store.namespace, on_append=stop), deliveries)
-    assert (ids(store, "rooms"), ids(store, "students")) == ([1], [])
+        load_deliveries(store, deliveries, after_rooms=stop)
+    room_files = data_files(tmp_path / "store/data/rooms")
+    assert room_files and not data_files(tmp_path / "store/data/students")
+    assert (ids(store, "rooms"), ids(store, "students")) == ([], [])
 
-    written = data_files(tmp_path)
+    monkeypatch.delattr(verdicts, "settle")
     restarted = load_deliveries(Store(spark, store.namespace), deliveries)
     assert (ids(store, "rooms"), ids(store, "students")) == ([1], [5])
-    assert tuples(restarted.read(DELIVERY_LOG).select("status", "rooms_added", "students_added")) == [("loaded", 1, 1)]
-    assert data_files(tmp_path) == written
+    log = restarted.read(DELIVERY_LOG).select("status", "rooms_added", "students_added")
+    assert_rows(log, [("loaded", 1, 1), ("bad_student", 0, 0)])
+    assert data_files(tmp_path / "store/data/rooms") == room_files
+
+
+def test_the_progress_of_a_stopped_load_is_not_taken_for_that_of_other_input(spark, store):
+    with pytest.raises(Stop):
+        load_deliveries(store, deliveries_of(spark, delivery(1, [room(1)])), after_rooms=stop)
+    load_deliveries(store, deliveries_of(spark, delivery(1, [room(2)])))
+    assert ids(store, "rooms") == [2]
 
 
 def test_a_snapshot_is_not_disturbed_by_later_loads_or_layouts(spark, store):
@@ -137,7 +153,7 @@ def test_the_loser_of_a_race_starts_over_on_the_winners_rows(spark, store, tmp_p
 
     assert_rows(store.transact(work).rooms.select(*ROOM.columns), [(1, "early"), (2, "late")])
     assert seen == [0, 1]
-    listed = {tmp_path / "store" / part.path for part in store.snapshot().manifest.parts["rooms"]}
+    listed = {tmp_path / "store" / part.path for part in store.snapshot().parts_of(ROOMS)}
     assert {file.parent for file in data_files(tmp_path)} == listed
 
 
@@ -153,16 +169,43 @@ def test_loaders_with_the_same_deliveries_and_ids_add_each_once(spark, store):
     assert tuples(log.selectExpr("count(*)", "sum(rooms_added)", "sum(students_added)")) == [(4, 2, 5)]
 
 
-def test_a_report_sees_no_half_delivery_while_a_load_is_between_its_tables(spark, store):
-    counts = []
+def test_a_delivery_load_that_loses_a_race_only_skips_the_winners_ids(spark, store, monkeypatch):
+    def rival_commits():
+        load_deliveries(Store(spark, store.namespace), deliveries_of(spark, delivery(9, [room(1)], [student(5, 1)])))
+        monkeypatch.delattr(verdicts, "settle")
 
-    def report(table):
-        counts.append(tuples(store.snapshot().per_room(room_measures).select("room_id", "students_count")))
+    own = deliveries_of(spark, delivery(1, [room(1), room(2)], [student(5, 2), student(6, 1)]), delivery(2, None))
+    loaded = load_deliveries(store, own, after_rooms=rival_commits)
+    assert_rows(loaded.students.select("student_id", "delivery_id", "load_no"), [(5, 9, 1), (6, 1, 2)])
+    log = loaded.added(DELIVERY_LOG).select("status", "rooms_added", "students_added", "records_skipped")
+    assert_rows(log, [("loaded", 1, 1, 2), ("rooms_unreadable", 0, 0, 0)])
 
-    cluster_by_room(store, 2)
-    loader = Store(spark, store.namespace, on_append=report)
-    load_deliveries(loader, deliveries_of(spark, delivery(1, [room(1)], [student(5, 1)])))
-    assert counts == [[(1, 1)], [(1, 1)]]
+
+def test_bulk_loads_of_the_same_feed_at_once_add_and_quarantine_each_record_once(spark, store):
+    feed = frame(spark, ROOM_FEED, [(1, None, 1, "Room"), (2, None, None, "Room")])
+    for_each(spark, lambda _: load_feeds(Store(spark, store.namespace), feed), range(3))
+    assert (ids(store, "rooms"), store.snapshot().read(QUARANTINE).count()) == ([1], 1)
+
+
+@pytest.mark.parametrize("clustered", [False, True])
+def test_the_views_never_show_half_a_delivery(spark, store, monkeypatch, clustered):
+    attach, seen = Catalog._attach, set()
+
+    def look():
+        counts = (f"(SELECT count(*) FROM {store.namespace}.{table})" for table in ("rooms", "students"))
+        seen.add(tuple(spark.sql(f"SELECT {', '.join(counts)}").first()))
+
+    def attach_and_look(*arguments):
+        attached = attach(*arguments)
+        look()
+        return attached
+
+    if clustered:
+        cluster_by_room(store, 2)
+    monkeypatch.setattr(Catalog, "_attach", attach_and_look)
+    load_deliveries(store, deliveries_of(spark, delivery(1, [room(1)], [student(5, 1)])), after_rooms=look)
+    look()
+    assert seen == {(0, 0), (1, 1)}
 
 
 def test_exactly_one_writer_gets_each_version(spark, tmp_path):
@@ -182,15 +225,10 @@ def test_exactly_one_writer_gets_each_version(spark, tmp_path):
     assert winners == [(number, versions[number].read_text("writer")) for number in range(1, 16)]
 
 
-def test_upserts_keep_the_newest_row_and_are_folded_together(spark, store, monkeypatch):
-    monkeypatch.setattr(snapshot, "MAX_UPSERT_PARTS", 4)
-    table, expected = Table("counts", struct(id=BIGINT, count=BIGINT), key="id"), {}
-    for step in range(6):
-        rows = {0: step, 1 + step % 2: step, 10 + step: step}
-        expected |= rows
-        load = store.transact(lambda load, rows=rows: load.upsert(table, frame(spark, table.schema, rows.items())))
-        assert_rows(load.read(table).drop("load_no"), list(expected.items()))
-        assert len(load.manifest.parts["counts"]) < 4
+def test_a_marker_names_only_the_folders_of_its_own_load(spark, store):
+    for number in range(3):
+        store.transact(lambda load, rows=((number, None),): load.append(ROOMS, frame(spark, ROOM.schema, rows)))
+    assert [len(marker.parts) for marker in Store(spark, store.namespace).snapshot().markers] == [1, 1, 1]
 
 
 def test_compacting_keeps_each_row_with_its_load_and_is_done_once(spark, store):
@@ -198,7 +236,7 @@ def test_compacting_keeps_each_row_with_its_load_and_is_done_once(spark, store):
     for number in (10, 20, 30):
         store.transact(lambda load, rows=((number,),): load.append(table, frame(spark, table.schema, rows)))
     merged = compact(store, [table])
-    assert len(merged.manifest.parts["events"]) == 1
+    assert len(merged.parts_of(table)) == 1
     assert_rows(merged.read(table), [(10, 1), (20, 2), (30, 3)])
     assert_rows(merged.since(table, 2), [(30, 3)])
     assert compact(store, [table]).version == merged.version
@@ -221,7 +259,7 @@ def test_clustering_keeps_every_row_and_sorts_each_file(store, tmp_path):
 def test_clustering_spreads_a_crowded_room_over_files(store, tmp_path):
     fill(store)
     clustered = cluster_by_room(store, 4)
-    assert clustered.manifest.layout.crowded_rooms == [7]
+    assert clustered.layout.crowded_rooms == [7]
     assert max(pq.ParquetFile(file).metadata.num_rows for file in crowded_files(clustered, tmp_path)) < 80
 
 
@@ -229,7 +267,7 @@ def test_many_crowded_rooms_do_not_multiply_the_files(spark, store, tmp_path):
     students = [(number, None, "S", number % 12, "F") for number in range(2400)]
     store.import_tables(students=frame(spark, STUDENT.schema, students))
     clustered = cluster_by_room(store, 16)
-    assert len(clustered.manifest.layout.crowded_rooms) == 12
+    assert len(clustered.layout.crowded_rooms) == 12
     assert len(crowded_files(clustered, tmp_path)) <= 16 + 12
 
 
@@ -251,7 +289,7 @@ def test_clustering_that_stops_midway_loses_nothing(store, monkeypatch):
     monkeypatch.setattr(Load, "replace", stop_at_students)
     with pytest.raises(Stop):
         cluster_by_room(store)
-    assert store.snapshot().manifest.layout is None
+    assert store.snapshot().layout is None
     assert (len(ids(store, "rooms")), len(ids(store, "students"))) == (40, 600)
 
 
@@ -265,3 +303,32 @@ def test_later_loads_keep_the_layout_and_ordinary_rooms_need_no_shuffle(spark, s
     sections = []
     loaded.per_room(lambda *tables: sections.append(room_measures(*tables)) or sections[-1])
     assert "Exchange" not in final_plan(sections[0])
+
+
+def large_feed(spark, count, room_id):
+    columns = "id AS seq", "NULL AS sent_at", "1000 + id AS student_id", "NULL AS birthday", "'S' AS student_name"
+    return spark.range(count).selectExpr(*columns, f"{room_id} AS room_id", "'F' AS sex").to(STUDENT_FEED)
+
+
+def test_a_large_load_after_a_tiny_clustering_splits_its_own_hot_room(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshot, "BYTES_PER_WRITE_TASK", 2**16)
+    fill(store)
+    cluster_by_room(store, 2)
+    loaded = load_feeds(store, student_feed=large_feed(spark, 60_000, "if(id % 2 = 0, 3, id % 40)"))
+    assert 3 in loaded.layout.crowded_rooms
+    task = "regexp_extract(input_file_name(), 'part-([0-9]+)') AS task"
+    by_task = tuples(loaded.added(STUDENTS).selectExpr(task, "room_id = 3 AS hot").groupBy("task", "hot").count())
+    assert max(count for _, hot, count in by_task if hot) < 10_000
+    assert sum(not hot for _, hot, _ in by_task) > loaded.layout.buckets
+    assert_rows(loaded.per_room(room_measures), room_measures(loaded.rooms, loaded.students))
+
+
+def test_clustering_notes_a_room_that_filled_slowly_and_refits_outgrown_buckets(spark, store, tmp_path, monkeypatch):
+    fill(store)
+    cluster_by_room(store, 2)
+    assert 3 not in load_feeds(store, student_feed=large_feed(spark, 900, "3")).layout.crowded_rooms
+    written, noted = data_files(tmp_path), cluster_by_room(store)
+    assert 3 in noted.layout.crowded_rooms and data_files(tmp_path) == written
+    assert_rows(noted.per_room(room_measures), room_measures(noted.rooms, noted.students))
+    monkeypatch.setattr(maintenance, "BYTES_PER_BUCKET", 2000)
+    assert cluster_by_room(store).layout.buckets > 2

@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from roomledger.plans import summaries
 from roomledger.plans.bulk import QUARANTINE, load_feeds
-from roomledger.plans.deliveries import DELIVERY_LOG
+from roomledger.plans.deliveries import delivery_log
+from roomledger.plans.maintenance import compact
 from roomledger.queries import feeds_sql
 from roomledger.runtime.folders import unique_name
 from roomledger.schema import DELIVERIES, ROOM, ROOM_FEED, STUDENT, STUDENT_FEED
 from roomledger.sources.dataset import Dataset
-from roomledger.store import Store, compact
+from roomledger.store import Store
 from roomledger.streaming import loads, monitors
 from roomledger.streaming.batches import read_inbox
 from tests.datasets import tangled_deliveries
@@ -49,8 +50,8 @@ def crash_after_commit(monkeypatch):
     """Run a stream that dies after its batch is in the store, but before Spark has noted that."""
     transact = Store.transact
 
-    def transact_and_die(store, work):
-        load = transact(store, work)
+    def transact_and_die(store, *steps):
+        load = transact(store, *steps)
         if store.spark.sparkContext.getLocalProperty("sql.streaming.queryId"):
             raise ConnectionError("stopped on purpose")
         return load
@@ -76,7 +77,7 @@ def test_deliveries(spark, store, tmp_path, crash_after_commit):
     start().awaitTermination()
 
     model, final = Tables(), store.snapshot()
-    assert_rows(final.read(DELIVERY_LOG).drop("load_no"), model.load(rows))
+    assert_rows(delivery_log(final), model.load(rows))
     assert_rows(final.students.drop("seq", "load_no"), list(model.rows["student"].values()))
 
 
@@ -148,7 +149,7 @@ def test_hourly_intake_counts_late_records_and_no_copies(spark, store, inbox, cr
     crash_after_commit(start)
     inbox.send([*first, record(4, None), record(5, 9, sent_at=skipped_hour + timedelta(seconds=3599.999999))])
     start().awaitTermination()
-    hours = store.snapshot().read(monitors.HOURLY_INTAKE).drop("load_no")
+    hours = monitors.hourly_intake(store.snapshot())
     assert_rows(hours, [(NOON, 3, 2, 2), (skipped_hour, 1, 0, 0)])
 
 
@@ -170,6 +171,7 @@ def test_waits_end_at_the_earliest_announcement_however_late(spark, store, inbox
     inbox.send(students)
     announce((2, -1), (3, 60.9), (4, 90000))
     start().awaitTermination()
+    assert not any(marker.replaced for marker in store.snapshot().markers)
     monitors.settle_room_waits(store)
     waits = monitors.settle_room_waits(store).read(monitors.ROOM_WAITS)
     assert sorted(tuples(waits.select("seq", "status", "wait_seconds"))) == [
