@@ -22,7 +22,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees. Node ``n`` leads to ``2n + 2`` if its ``feature`` is above its ``cut``, else to ``2n + 1``."""
+    """Complete trees: node ``n`` leads to ``2n + 2`` if its ``feature`` is above its ``cut``, else ``2n + 1``."""
 
     depth: int
     trees: list[dict[str, list]]
@@ -46,12 +46,17 @@ class BoostedTrees:
             def child(node: Column, _: Column) -> Column:
                 return 2 * node + 1 + (values[tree["feature"][node]] > tree["cut"][node]).cast("int")
 
-            return tree["leaf"][F.aggregate(F.array_repeat(F.lit(0), self.depth), F.lit(0), child) - (2**self.depth - 1)]
+            node = F.aggregate(F.array_repeat(F.lit(0), self.depth), F.lit(0), child)
+            return tree["leaf"][node - (2**self.depth - 1)]
 
-        return let(features, lambda values: F.aggregate(trees, F.lit(0.0), lambda total, tree: total + leaf(tree, values)))
+        return let(
+            features, lambda values: F.aggregate(trees, F.lit(0.0), lambda total, tree: total + leaf(tree, values))
+        )
 
 
-def fit_trees(features: np.ndarray, labels: np.ndarray, count: int = 60, depth: int = 4, rate: float = 0.3) -> BoostedTrees:
+def fit_trees(
+    features: np.ndarray, labels: np.ndarray, count: int = 60, depth: int = 4, rate: float = 0.3
+) -> BoostedTrees:
     """Newton boosting of the logistic loss. Each node takes the best of a fixed set of quantile cuts."""
     shares = np.linspace(0, 1, CUTS_PER_FEATURE)
     quantiles = [np.unique(np.quantile(values, shares, method="lower")) for values in features.T]
@@ -66,14 +71,17 @@ def fit_trees(features: np.ndarray, labels: np.ndarray, count: int = 60, depth:
         for level in range(depth):
             inside = place == np.arange(2**level)[:, None]
             slope, curvature = (inside * slopes) @ above, (inside * curvatures) @ above
-            other_slope, other_curvature = (inside @ slopes)[:, None] - slope, (inside @ curvatures)[:, None] - curvature
+            other_slope = (inside @ slopes)[:, None] - slope
+            other_curvature = (inside @ curvatures)[:, None] - curvature
             gains = slope**2 / (curvature + RIDGE) + other_slope**2 / (other_curvature + RIDGE)
             best = gains.round(9).argmax(axis=1)
             place = 2 * place + above[np.arange(len(labels)), best[place]].astype(int)
             tests.extend(best)
         leaves = rate * np.bincount(place, slopes, 2**depth) / (np.bincount(place, curvatures, 2**depth) + RIDGE)
         margins += leaves[place]
-        trees.append({"feature": columns[tests].tolist(), "cut": cuts[tests].tolist(), "leaf": leaves.round(5).tolist()})
+        trees.append(
+            {"feature": columns[tests].tolist(), "cut": cuts[tests].tolist(), "leaf": leaves.round(5).tolist()}
+        )
     return BoostedTrees(depth, trees)
 
 

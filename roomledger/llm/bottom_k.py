@@ -27,8 +27,8 @@ def estimate_floor(threshold: float, sketch_size: int, miss_chance: float) -> fl
     if threshold == 1:
         return 1.0
     for estimate in np.arange(threshold, 0.001, -0.001):
-        surprise = estimate * math.log(estimate / threshold) + (1 - estimate) * math.log((1 - estimate) / (1 - threshold))
-        if sketch_size * surprise >= -math.log(miss_chance):
+        outcomes = (estimate, threshold), (1 - estimate, 1 - threshold)
+        if sketch_size * sum(seen * math.log(seen / due) for seen, due in outcomes) >= -math.log(miss_chance):
             return float(estimate)
     raise ValueError("the sketch is too small for this threshold")
 
@@ -103,7 +103,8 @@ class Similarity:
         linked = self.promising([own[: self.sketch_size] for own in sets])
         chosen = np.flatnonzero(linked.any(axis=1))
         if len(chosen):
-            shared, sizes = overlaps([sets[index] for index in chosen]), np.array([len(sets[index]) for index in chosen])
+            sets = [sets[index] for index in chosen]
+            shared, sizes = overlaps(sets), np.array([len(own) for own in sets])
             union = sizes + sizes[:, None] - shared
             linked[np.ix_(chosen, chosen)] &= self.threshold.denominator * shared >= self.threshold.numerator * union
         return linked

@@ -83,7 +83,8 @@ def likeness(left: Column, right: Column) -> Column:
         total = F.size(sets[0]) + F.size(sets[1])
         return let(F.size(F.array_union(sets[0], sets[1])), lambda union: F.try_divide(total - union, union))
 
-    return F.coalesce(let(F.array(F.array_distinct(left["hash"]), F.array_distinct(right["hash"])), jaccard), F.lit(1.0))
+    sets = F.array(F.array_distinct(left["hash"]), F.array_distinct(right["hash"]))
+    return F.coalesce(let(sets, jaccard), F.lit(1.0))
 
 
 def matched_positions(left: Column, right: Column) -> Column:
@@ -112,5 +113,8 @@ def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> D
     Rows are independent, so ids and repeats do not matter, and equal texts get equal results. A null
     or empty text has the empty fingerprint. Other columns are kept, unless they have a result's name.
     """
-    fields = let(syncmers.anchors("text"), lambda own: F.struct(own.alias("anchors"), fingerprint(own).alias("fingerprint")))
-    return with_fields(docs, fields)
+
+    def described(anchors: Column) -> Column:
+        return F.struct(anchors.alias("anchors"), fingerprint(anchors).alias("fingerprint"))
+
+    return with_fields(docs, let(syncmers.anchors("text"), described))

@@ -99,17 +99,19 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, volume: float = 1.0, max_epoc
         raise ValueError("volume and max_epochs cannot be negative")
     sizes = sizes.withColumn("key", _source_key())
     totals = sizes.groupBy("key", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
-    weighed = totals.join(weights.groupBy(_source_key().alias("key")).agg(F.sum("weight").alias("weight")), "key", "left")
+    weights = weights.groupBy(_source_key().alias("key")).agg(F.sum("weight").alias("weight"))
     with Scratch(sizes.sparkSession) as scratch:
-        sources = scratch.materialize(weighed).withColumns(
+        sources = scratch.materialize(totals.join(weights, "key", "left")).withColumns(
             {"weight": F.greatest("weight", F.lit(0.0)), "cap": F.col("source_size") * float(max_epochs)}
         )
         words, most_rows = sources.agg(F.sum("source_size"), F.max("rows")).first()
         target = F.least("cap", F.col("weight") * _water_level(sources, volume * (words or 0)))
         epochs = F.floor(target / F.greatest("source_size", F.lit(1)))
-        plan = sources.withColumns({"target": target, "epochs": epochs, "wanted": target - epochs * sources.source_size})
-        plan = plan.join(_fraction_ends(sizes, plan, most_rows or 0, scratch), "key", "left")
-        return materialize(plan.fillna({"draw_limit": 0}).select("source", "source_size", "target", "epochs", "draw_limit"))
+        plan = sources.withColumns(
+            {"target": target, "epochs": epochs, "wanted": target - epochs * sources.source_size}
+        )
+        plan = plan.join(_fraction_ends(sizes, plan, most_rows or 0, scratch), "key", "left").fillna({"draw_limit": 0})
+        return materialize(plan.select("source", "source_size", "target", "epochs", "draw_limit"))
 
 
 def _with_plan(rows: DataFrame, plan: DataFrame, name: str) -> DataFrame:
@@ -125,7 +127,9 @@ def _copies(entry: Column, draw: Column) -> Column:
 def count_copies(sizes: DataFrame, plan: DataFrame) -> DataFrame:
     """Each measured row with its source's ``source_size`` and ``target``, and the ``copies`` that the mix takes."""
     copies = _copies(F.col("entry"), F.col("draw")).alias("copies")
-    return _with_plan(sizes, plan, "entry").select("doc_id", "source", "size", "entry.source_size", "entry.target", copies)
+    return _with_plan(sizes, plan, "entry").select(
+        "doc_id", "source", "size", "entry.source_size", "entry.target", copies
+    )
 
 
 def sample_mix(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:

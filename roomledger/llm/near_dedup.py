@@ -112,7 +112,8 @@ class _Linker:
             return self._joined(self._links(tiles, texts))
         crowded = self._with_blocks(self._thinned(crowded, texts))
         two_blocks = F.array_distinct(F.array(_random_block("blocks", 1), _random_block("blocks", 2)))
-        components = self._joined(self._links(tiles.union(crowded.select("pool", "node", F.explode(two_blocks))), texts))
+        tiles = tiles.union(crowded.select("pool", "node", F.explode(two_blocks)))
+        components = self._joined(self._links(tiles, texts))
         remaining = keep(self._stray_tiles(crowded.where("blocks > 1"), components))
         return components if remaining.isEmpty() else self._joined(components.union(self._links(remaining, texts)))
 
@@ -153,7 +154,8 @@ class _Linker:
         own = texts.join(members, "node", "left_semi")
         sets = own.mapInArrow(partial(_shingles, self.similarity), "node long, shingles array<long>")
         owners = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-        private = owners.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1").groupBy("node").count()
+        unshared = owners.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
+        private = unshared.groupBy("node").count()
         spare = 1 - self.similarity.threshold
         hopeless = F.col("count") * spare.denominator > F.col("n_shingles") * spare.numerator
         counted = members.select("pool", "node", "n_shingles").join(private, "node", "left").fillna({"count": 0})
@@ -200,13 +202,16 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float, sketch_size:
 
     with Steps(docs.sparkSession) as steps:
         rows = steps.materialize(sketched).withColumn("digest", F.substring("row_key", 1, 32))
-        distinct = rows.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(first, F.first("sketch").alias("sketch"))
+        by_digest = rows.where("n_shingles > 0").groupBy("digest", "n_shingles")
+        distinct = by_digest.agg(first, F.first("sketch").alias("sketch"))
         nodes = distinct.select("digest", "first.doc_id", "first.row_key", "n_shingles", "sketch")
         nodes = steps.materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
         components = _Linker(similarity, steps).components(nodes, docs)
         labelled = nodes.join(components, nodes.node == components.high, "left")
-        labelled = steps.materialize(labelled.select("digest", "doc_id", "row_key", F.coalesce("low", "node").alias("root")))
+        labelled = steps.materialize(
+            labelled.select("digest", "doc_id", "row_key", F.coalesce("low", "node").alias("root"))
+        )
         firsts = steps.materialize(labelled.groupBy("root").agg(first))
         by_text = steps.materialize(lookup(labelled, firsts, ["root"], "inner", ["digest"]).select("digest", "first"))
         grouped = lookup(rows.drop("sketch"), by_text, ["digest"], "left", ["doc_id"]).selectExpr(

@@ -79,16 +79,25 @@ def fit_span_model(examples: DataFrame, max_candidates: int = 50_000, miss_cost:
     return SpanModel(trees, scale, shift, thresholds)
 
 
+def _listed_once(spans: Column) -> Column:
+    """The distinct spans by kind and then by start. ``array_distinct`` would compare every two of them."""
+
+    def keyed(own: Column) -> Column:
+        return F.struct(F.array_position(F.lit(list(KINDS)), own["kind"]), own.alias("span"))
+
+    def without_repeats(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, at: ~own.eqNullSafe(F.get(ordered, at - 1)))
+
+    return let(F.sort_array(F.transform(spans, keyed))["span"], without_repeats)
+
+
 def _findings(text: Column, model: SpanModel) -> Column:
     def both(certain: Column, everything: Column) -> Column:
         return F.struct(certain.alias("certain_spans"), everything.alias("spans"))
 
     def completed(units: Column, certain: Column) -> Column:
         selected = F.filter(candidate_spans(text), lambda candidate: model.selects(units, candidate))
-        spans = F.concat(certain, outermost(F.concat(certain, selected)))
-        keys = F.transform(spans, lambda own: F.struct(F.array_position(F.lit(list(KINDS)), own["kind"]), own.alias("span")))
-        distinct = let(F.sort_array(keys)["span"], lambda own: F.filter(own, lambda x, at: ~x.eqNullSafe(F.get(own, at - 1))))
-        return both(certain, distinct)
+        return both(certain, _listed_once(F.concat(certain, outermost(F.concat(certain, selected)))))
 
     found = let(fixed_width(text), lambda units: let(certain_spans(text, units), lambda own: completed(units, own)))
     return F.when(text.rlike(ANY_SIGN), found).otherwise(both(F.array().cast(SPANS), F.array().cast(SPANS)))

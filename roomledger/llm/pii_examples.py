@@ -27,6 +27,7 @@ _WORDS = """the and with for please today here about from our was this then mess
 _PLAIN_CARDS = ("4###############", "5###############", "37#############", "################")
 _CARDS = (*_PLAIN_CARDS, "4### #### #### ####", "5###-####-####-####", "4###.####.####.####", "37## ###### #####")
 _PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "+1 (###) ###-####", "0# ## ## ## ##", "+## ### #######")
+_PLAIN_PHONES = ("##########", "### ### ####", "0### ######", "0##/#######")
 _DATES = ("19##-0#-1#", "20##-1#-2#", "1#.0#.19##", "0#/2#/20##", "#/#/19##")
 _HEX = tuple("~" * length for length in (16, 18, 24, 32, 40, 64))
 _OPAQUE = (*_HEX, "*" * 24, "*" * 32, "^" * 40)
@@ -39,7 +40,7 @@ TEMPLATES = (
     ("card", _CARDS, ("", "", "", "card ", "Visa: ", "paid with ", "Karte ")),
     ("card", _PLAIN_CARDS, ("",)),
     ("phone", _PHONES, ("", "", "call ", "Tel. ", "phone: ")),
-    ("phone", ("##########", "### ### ####", "0### ######", "0##/#######"), ("call me on ", "Tel: ", "mobile ", "fax ")),
+    ("phone", _PLAIN_PHONES, ("call me on ", "Tel: ", "mobile ", "fax ")),
     ("iban", ("DE00" + "#" * 18, "FR00" + " ####" * 5 + " ###", "ES00" + " ####" * 5), ("", "", "IBAN ", "account ")),
     ("national_id", ("###-##-####",), ("", "SSN ", "social security number ")),
     ("national_id", ("#########", "### ## ####"), ("SSN: ", "social security no. ", "taxpayer number ")),
@@ -50,7 +51,7 @@ TEMPLATES = (
     (None, ("%@#.#.#", "%@##.##"), ("", "install ")),
     (None, ("1#:3#:0#", "0#:1#:5#", "#:#:#", "#:##:##:##"), ("", "at ", "time ")),
     (None, ("#" * 13, "#" * 14, "#" * 16, "#" * 18, "####-####-####", "####-######-####"), _REFERENCES),
-    (None, ("978##########", "16###########", "17#################", "#### #### ####"), ("", "", "ISBN ", "timestamp ")),
+    (None, ("978" + "#" * 10, "16" + "#" * 11, "17" + "#" * 17, "#### #### ####"), ("", "", "ISBN ", "timestamp ")),
     (None, ("#" * 14, "#" * 15, "#" * 16, "#" * 17), ("0.", "3.", "example.com/")),
     (None, ("###-###-####", "###-##-####", "0###-#####", "##########", "#########"), _REFERENCES),
     (None, ("##########", "#########", "0#.##", "0#-##", "0## ##", "+## ##", "+#.##"), ("", "", "total ", "$")),

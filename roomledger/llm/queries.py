@@ -55,7 +55,9 @@ def standard_packing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a repeated run of 35, and a digest of the words that stay."""
     cut = remove_repeats(table(spark, data_dir, "documents"), window=35)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words("text"), " "), 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.array_join(words("text"), " "), 256).alias("kept_sha256")
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +86,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each embedding whose id is divisible by 50, the five others with the highest inner product."""
-    vectors = table(spark, data_dir, "embeddings").select("vec_id", vector_search.quantized("embedding").alias("vector"))
+    embeddings = table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", vector_search.quantized("embedding").alias("vector"))
     return vector_search.top_k(vector_search.build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
 
 
@@ -111,17 +114,18 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     responses = records.where("record_type = 'response'").drop("record_type").withColumnRenamed("page_id", "original")
-    resolved = lookup(records.select("page_id", "record_type", "response_id"), responses, ["response_id"], "left", ["page_id"])
-    return resolved.selectExpr(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "if(record_type = 'revisit', original, NULL) AS refers_to"
-    )
+    resolved = lookup(records.drop("payload_bytes", "payload_digest"), responses, ["response_id"], "left", ["page_id"])
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("original"))
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to.alias("refers_to"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of those in a certain format."""
 
     def listed(spans: str) -> Column:
-        return F.array_join(F.transform(spans, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"])), ","
+        )
 
     def count(kind: str) -> Column:
         return F.size(F.filter("certain_spans", lambda own: own["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -134,4 +138,6 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
     pieces = standard_packing(table(spark, data_dir, "documents"))
-    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )

@@ -43,7 +43,9 @@ shingles AS (
     WINDOW own AS (PARTITION BY doc_id ORDER BY pos) QUALIFY pos <= greatest(n - 2, 1)
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-pairs AS (SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+pairs AS (
+    SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+),
 links AS (
     SELECT a, b FROM pairs JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * n >= 85 * (x.n_shingles + y.n_shingles - n)

@@ -34,7 +34,9 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def reach_back(partial: Column, done: Column) -> Column:
         distance = F.pow(2, done).cast("int")
-        return F.transform(partial, lambda own, at: F.when(at < distance, own).otherwise(combine(own, partial[at - distance])))
+        return F.transform(
+            partial, lambda own, at: F.when(at < distance, own).otherwise(combine(own, partial[at - distance]))
+        )
 
     def scan(own: Column) -> Column:
         passes = F.sequence(F.lit(0), F.log2(F.greatest(F.size(own), F.lit(1))).cast("int"))

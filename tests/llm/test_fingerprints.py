@@ -18,19 +18,25 @@ def test_anchors_are_exactly_the_closed_syncmers(spark, syncmers, vocabulary):
     symbols = list(text) if syncmers.symbol == CHARACTERS else text.split()
     inner = rows_of(spark, "run array<string>", [(symbols[at : at + s],) for at in range(len(symbols) - s + 1)])
     hashes = [value for (value,) in tuples(inner.select(F.xxhash64("run")))]
-    closed = [at for at in range(len(symbols) - k + 1) if min(hashes[at : at + k - s + 1]) in (hashes[at], hashes[at + k - s])]
-    assert [anchor.position for anchor in fingerprint_documents(documents(spark, [(1, text)]), syncmers).first().anchors] == closed
+    closed = [
+        at for at in range(len(symbols) - k + 1) if min(hashes[at : at + k - s + 1]) in (hashes[at], hashes[at + k - s])
+    ]
+    anchors = fingerprint_documents(documents(spark, [(1, text)]), syncmers).first().anchors
+    assert [anchor.position for anchor in anchors] == closed
 
 
 def test_every_shared_passage_of_nine_words_is_matched_at_its_offset(spark):
-    pairs = [(f"{prose(-n, n)} {prose(n + 0.5, 9)} a", f"{prose(n + 0.25, 3)} {prose(n + 0.5, 9)} b") for n in range(60)]
+    pairs = [
+        (f"{prose(-n, n)} {prose(n + 0.5, 9)} a", f"{prose(n + 0.25, 3)} {prose(n + 0.5, 9)} b") for n in range(60)
+    ]
     for shift, matches in enumerate(compared(spark, pairs, matched_positions)):
         assert {match["left"] - match["right"] for match in matches} == {shift - 3}
 
 
 def test_likeness(spark):
     text = f"{prose(1, 500)} {prose(2, 500)}"
-    pairs = [(text, text), (None, ""), ("hi", "hi"), (text, prose(3, 500)), ("", "hi"), (text, f"{prose(1, 500)} {prose(3, 500)}")]
+    pairs = [(text, text), (None, ""), ("hi", "hi"), (text, prose(3, 500)), ("", "hi")]
+    pairs.append((text, f"{prose(1, 500)} {prose(3, 500)}"))
     assert compared(spark, pairs, likeness) == [1, 1, 1, 0, 0, pytest.approx(1 / 3, abs=0.05)]
 
 

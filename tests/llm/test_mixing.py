@@ -18,7 +18,9 @@ def brute_force_targets(rows):
     ordered = sorted(sizes, key=lambda source: (source is None, source))
     weights = {source: (3, 1, 2)[at % 3] for at, source in enumerate(ordered)}
     budget, targets = 1.5 * sum(sizes.values()), {}
-    while over := [source for source in weights if budget * weights[source] / sum(weights.values()) > 2 * sizes[source]]:
+    while over := [
+        source for source in weights if budget * weights[source] / sum(weights.values()) > 2 * sizes[source]
+    ]:
         for source in over:
             targets[source] = 2 * sizes[source]
             budget -= targets[source]

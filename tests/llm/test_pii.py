@@ -43,7 +43,9 @@ def model(spark):
 
 
 def test_certain_spans_equal_plain_matching_and_always_stay(spark, model):
-    parts = [*"a@@..  -+()0159_é\U0001f600\n", "255", "256", "000", "1.2.3.4", "x@y.z", "4111111111111111", "+49 30 123456"]
+    parts = [
+        *"a@@..  -+()0159_é\U0001f600\n", "255", "256", "000", "1.2.3.4", "x@y.z", "4111111111111111", "+49 30 123456"
+    ]
     draw = random.Random(0)
     rows = [(at, "".join(draw.choices(parts, k=draw.randrange(40)))) for at in range(3000)]
     for row in find_personal_data(documents(spark, rows), model).collect():
@@ -109,7 +111,8 @@ def test_trees_learn_an_interaction_and_agree_with_their_expression(spark):
 def test_calibration_recovers_the_true_odds():
     draw = np.random.default_rng(0)
     margins = draw.normal(0, 4, 20_000)
-    assert fit_calibration(margins, draw.random(20_000) < sigmoid(margins / 2 - 1)) == pytest.approx((0.5, -1), abs=0.06)
+    labels = draw.random(20_000) < sigmoid(margins / 2 - 1)
+    assert fit_calibration(margins, labels) == pytest.approx((0.5, -1), abs=0.06)
 
 
 def test_job(spark, sample_dir):

@@ -18,7 +18,11 @@ PLANTED = [
 
 
 def dataset(spark, folder, rows):
-    described = {"lang": F.lit(None).cast("string"), "source": F.expr("string(doc_id % 2)"), "n_chars": F.expr("bigint(len(text))")}
+    described = {
+        "lang": F.lit(None).cast("string"),
+        "source": F.expr("string(doc_id % 2)"),
+        "n_chars": F.expr("bigint(len(text))"),
+    }
     with_clashing_columns(documents(spark, rows).withColumns(described)).write.parquet(f"{folder}/documents.parquet")
     rows_of(spark, "doc_id long, toxic int", [(41, 0)]).write.parquet(f"{folder}/labels.parquet")
     return str(folder)

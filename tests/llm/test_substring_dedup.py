@@ -21,7 +21,9 @@ def brute_force(rows, window):
 
 def check(docs, rows, window):
     cut = tuples(remove_repeats(docs, window).select("doc_id", "text", "n_words", "n_removed"))
-    assert_rows([(doc_id, tuple(split(text)), *counts) for doc_id, text, *counts in cut], list(brute_force(rows, window)))
+    assert_rows(
+        [(doc_id, tuple(split(text)), *counts) for doc_id, text, *counts in cut], list(brute_force(rows, window))
+    )
 
 
 @pytest.mark.parametrize("period", DIFFERENCE_COVERS)
@@ -36,7 +38,8 @@ def test_a_window_is_found_at_every_pair_of_offsets_and_a_shorter_passage_at_non
         for first in range(21):
             for second in range(21):
                 passage = prose(f"{length} {first} {second}", length, 10**9)
-                texts += [f"{prose(len(texts) + 0.5, first, 10**9)} {passage}", f"{prose(len(texts), second, 10**9)} {passage}"]
+                for offset in (first, second):
+                    texts.append(f"{prose(len(texts), offset, 10**9)} {passage}")
     rows = list(enumerate(texts))
     check(documents(spark, rows), rows, 35)
 
@@ -55,7 +58,8 @@ def test_odd_rows_and_repeats_within_one_document(spark):
 def test_layout_and_other_columns_stay(spark):
     docs = with_clashing_columns(documents(spark, [(1, " keep\nx y z\tthis\n"), (2, "x  y z"), (3, None)]))
     cut = remove_repeats(docs, 3)
-    assert_rows(cut.select("doc_id", "text", "lone_anchors"), [(1, " keep\nthis\n", "extra"), (2, "", "extra"), (3, None, "extra")])
+    expected = [(1, " keep\nthis\n", "extra"), (2, "", "extra"), (3, None, "extra")]
+    assert_rows(cut.select("doc_id", "text", "lone_anchors"), expected)
     assert cut.columns == [*docs.columns, "n_removed"]
 
 
