@@ -27,7 +27,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, with its personal data masked and ``n_chars`` counted anew (null for a null text)."""
-    return pii.redact(docs, pii.fit_span_model(made_up_examples(spark))).withColumn("n_chars", F.length("text").cast("long"))
+    redacted = pii.redact(docs, pii.fit_span_model(made_up_examples(spark)))
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
