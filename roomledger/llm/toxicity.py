@@ -18,12 +18,16 @@ from roomledger.llm.steps import Steps
 from roomledger.operators.relational import lookup
 
 TOXIC_FROM = 0.7
+# Clauses with more characters than this between them do not reinforce each other.
+PASSAGE_GAP = 1000
 
 # A learned term is a word, or a stem of these lengths with a star for the rest of any longer word.
 STEM_LENGTHS = range(3, 11)
 # Toxic examples must use it so often, and so many times as often as clean ones.
 MIN_TOXIC_USES = 6
 MIN_ODDS = 3
+# Most of a corpus is clean. Where the labels have fewer clean examples per toxic one, those count for more.
+CLEAN_PER_TOXIC = 5
 # A built-in word needs less evidence, as it was not picked from many.
 MIN_BUILT_IN_USES = 3
 # With these odds a term is a slur, of which one decides. Any other is an insult, of which it takes two.
@@ -35,6 +39,8 @@ _TOKEN = re.compile(r"""\w+(?:['’]\w+)*|["“”„«»,:.!?;]""")
 _CLAUSE = pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "weight": pa.float64()})
 _VERDICT = pa.struct({"score": pa.float64(), "clauses": pa.list_(_CLAUSE)})
 
+Clause = tuple[int, int, str, float]
+
 
 def _terms(word: Column) -> Column:
     """The word itself and its stems."""
@@ -42,15 +48,14 @@ def _terms(word: Column) -> Column:
     return F.slice(F.array(word, *stems), 1, F.greatest(F.length(word) - STEM_LENGTHS[0] + 1, F.lit(1)))
 
 
-def _word_uses(docs: DataFrame, labels: DataFrame, max_examples: int, steps: Steps) -> DataFrame:
-    """Each distinct ``word`` of each ``example``, and whether that is ``toxic``."""
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, steps: Steps) -> DataFrame:
+    """The distinct ``words`` of each ``example``, and whether it is ``toxic``."""
     verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     chosen = steps.materialize(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}_]+"), 0))
-    examples = steps.materialize(examples.select(F.xxhash64("text").alias("example"), "toxic", words.alias("words")))
-    return examples.select("example", "toxic", F.explode("words").alias("word"))
+    return examples.select(F.xxhash64("text").alias("example"), "toxic", words.alias("words"))
 
 
 def learn_insults(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> dict[str, str]:
@@ -59,17 +64,24 @@ def learn_insults(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
     A term is a candidate if clean examples seldom use it. Each toxic example then names only its
     strongest candidate, so that the rare words of a much copied document are not mistaken for insults.
     Equal texts count once. Labels with a null id or value are ignored, and of conflicting ones toxic wins.
+    Without a clean example nothing is learned.
 
     :param labels: rows of ``doc_id`` and ``toxic`` (0 or 1).
     :param max_examples: bounds the labelled documents used, which are chosen by a hash of their id.
         It also bounds what is broadcast and the number of terms.
     """
     term, bad, good = F.col("term"), F.col("bad"), F.col("good")
+    counts = {"bad": F.count_if("toxic"), "good": F.count_if(~F.col("toxic"))}
     with Steps(docs.sparkSession) as steps:
-        uses = _word_uses(docs, labels, max_examples, steps)
-        vocabulary = uses.groupBy("word").agg(F.count_if("toxic").alias("bad"), F.count_if(~uses.toxic).alias("good"))
+        examples, totals = steps.measure(_examples(docs, labels, max_examples, steps), **counts)
+        if not totals["good"]:
+            return {}
+        clean_weight = max(1, CLEAN_PER_TOXIC * totals["bad"] / totals["good"])
+
+        uses = examples.select("example", "toxic", F.explode("words").alias("word"))
+        vocabulary = uses.groupBy("word").agg(*(count.alias(name) for name, count in counts.items()))
         evidence = vocabulary.withColumn("term", F.explode(_terms(F.col("word")))).groupBy("term")
-        evidence = evidence.agg(F.sum(bad).alias("bad"), F.sum(good).alias("good"))
+        evidence = evidence.agg(F.sum(bad).alias("bad"), (F.sum(good) * clean_weight).alias("good"))
         evidence = steps.materialize(evidence.where((bad >= MIN_BUILT_IN_USES) & (bad >= MIN_ODDS * good)))
         evidence = evidence.withColumn("grade", F.when(bad >= SLUR_ODDS * (good + 1), "slur").otherwise("insult"))
 
@@ -82,6 +94,21 @@ def learn_insults(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
         return dict(sorted(learned.distinct().collect()))
 
 
+def _passage_weights(text: str, clauses: list[Clause]) -> Iterator[float]:
+    """The weight of each run of nearby clauses.
+
+    By weight, each counts half as much as the one before, and a repeated one counts once. So neither
+    mild words nor those scattered over a long text add up to a verdict.
+    """
+    passages, reach = [], -1
+    for start, end, _, weight in clauses:
+        if start > reach:
+            passages.append({})
+        passages[-1][text[start:end]], reach = weight, end + PASSAGE_GAP
+    for passage in passages:
+        yield sum(weight * 0.5**place for place, weight in enumerate(sorted(passage.values(), reverse=True)))
+
+
 class ClauseScorer:
     """Runs the grammar over the lines of a text. A line without a hostile word weighs nothing and is skipped."""
 
@@ -100,11 +127,11 @@ class ClauseScorer:
 
     def _symbol(self, token: str) -> str:
         token = token.lower().replace("’", "'")
-        if token not in self._symbols and token.startswith(self._stems):
-            token = max(filter(token.startswith, self._stems)) + "*"
+        if token not in self._symbols and token[:-1].startswith(self._stems):
+            token = max(filter(token[:-1].startswith, self._stems)) + "*"
         return self._symbols.get(token, "word")
 
-    def _clauses(self, text: str, start: int, end: int) -> Iterator[tuple[int, int, str, float]]:
+    def _clauses(self, text: str, start: int, end: int) -> Iterator[Clause]:
         tokens = list(_TOKEN.finditer(text, start, end))
         first, total, written = 0, 0.0, set()
         for index, (symbol, weight) in enumerate(self._grammar.run(self._symbol(token[0]) for token in tokens)):
@@ -116,19 +143,14 @@ class ClauseScorer:
                     yield tokens[first].start(), tokens[index].end(), kind, total
                 first, total, written = index + 1, 0.0, set()
 
-    def __call__(self, text: str) -> tuple[float, list[tuple[int, int, str, float]]]:
-        """The score and the matched clauses.
-
-        By weight, each clause counts half as much as the one before, so that scattered mild words do
-        not add up to a verdict on a long text.
-        """
+    def __call__(self, text: str) -> tuple[float, list[Clause]]:
+        """The score, which is that of the worst passage, and the matched clauses."""
         clauses, start = [], 0
         for line in text.split("\n"):
             if any(self._hostile.iter(line.lower())):
                 clauses.extend(self._clauses(text, start, start + len(line)))
             start += len(line) + 1
-        weights = sorted((clause[-1] for clause in clauses), reverse=True)
-        return 1 - math.exp(-sum(weight * 0.5**place for place, weight in enumerate(weights))), clauses
+        return 1 - math.exp(-max(_passage_weights(text, clauses), default=0)), clauses
 
 
 def score_toxicity(docs: DataFrame, learned: Mapping[str, str] | None = None) -> DataFrame:

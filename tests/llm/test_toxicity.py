@@ -45,6 +45,7 @@ def test_attacks_are_toxic(text):
         "Smoking can kill you.",
         "Could you take out the trash? " * 500,
         "Skill and cucumbers.",
+        f"Skim off the scum.\n{prose(0, 300)}.\nThe loser pays.",
     ],
 )
 def test_negated_reported_and_harmless_uses_are_not(text):
@@ -81,6 +82,13 @@ def test_a_stem_is_learned_but_not_the_words_of_a_much_copied_document(spark):
     assert score("Grumbolino")[0] >= TOXIC_FROM > score("He is no grumbolino")[0]
 
 
+def test_common_words_are_not_learned_when_most_examples_are_toxic(spark):
+    rows = [(at, f"the weather {at} {('zork', 'blarg')[at % 2] if at < 40 else ''}") for at in range(45)]
+    labels = rows_of(spark, LABELS, [(at, int(at < 40)) for at in range(45)])
+    assert set(learn_insults(documents(spark, rows), labels)) == {"zork", "blarg"}
+    assert learn_insults(documents(spark, rows), labels.where("toxic = 1")) == {}
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (40, prose(1, 60_000) + " you moron")]))
     learned = learn_insults(docs, rows_of(spark, LABELS, [(0, 1), (2, 0), (20, 0), (20, 0)]))
