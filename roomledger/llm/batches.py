@@ -17,10 +17,10 @@ SLICE_BYTES = 2**18
 _GOLDEN, _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of rows with about ``SLICE_BYTES`` of text. A longer text is never cut."""
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of rows with about ``size`` bytes of text. A longer text is never cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES, prepend=-1))
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // size, prepend=-1))
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from roomledger.llm.batches import text_slices
 from roomledger.llm.columns import or_empty
-from roomledger.llm.tokenizing import ID_BYTES, encoder, id_bytes
+from roomledger.llm.tokenizing import ID_BYTES, SHARED_BYTES, Encoder, id_bytes
 from roomledger.runtime.sizes import estimated_bytes
 
 # Every task ends with some sequences unfilled, so partitions smaller than this are merged.
@@ -74,6 +74,15 @@ class OpenBins:
         return number
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
+    """The rows in small batches, with ``ids`` in place of their ``text``."""
+    encode = None
+    for batch in (batch[rows] for batch in batches for rows in text_slices(batch["text"], SHARED_BYTES)):
+        encode = encode or Encoder(definition)
+        encoded = batch.drop_columns("text").append_column("ids", encode(batch["text"]))
+        yield from (encoded[rows] for rows in text_slices(encoded["ids"]))
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, open_bins: int = 1024
 ) -> DataFrame:
@@ -94,18 +103,18 @@ def pack_documents(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, bins = None, id_bytes([end_id]), OpenBins(capacity, open_bins)
-        for batch in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
-            encode, pieces = encode or encoder(definition), []
-            for doc_id, text, task in zip(*batch.to_pydict().values()):
-                ids = encode(text) + end
+        end, bins = id_bytes([end_id]), OpenBins(capacity, open_bins)
+        for batch in _encoded(batches, definition):
+            pieces = []
+            for doc_id, task, ids in zip(*batch.to_pydict().values()):
+                ids += end
                 for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
                     own = ids[ID_BYTES * start : ID_BYTES * (start + capacity)]
                     number, offset = bins.place(length := len(own) // ID_BYTES)
                     pieces.append((doc_id, piece, start, length, own, task << 32 | number, offset))
             yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
 
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
     tasks = min(max(1, math.ceil(estimated_bytes(docs) / MIN_TASK_BYTES)), 2**31 - 1)
     arriving = texts.coalesce(tasks).sortWithinPartitions(F.xxhash64("doc_id", "text"), "doc_id")
     return arriving.withColumn("task", F.spark_partition_id()).mapInArrow(pack, from_arrow_schema(_PIECES))

@@ -2,63 +2,90 @@
 
 from __future__ import annotations
 
-import re
-import struct
+import string
 from collections.abc import Callable, Sequence
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
+from roomledger.llm.batches import text_slices
+
 ID_BYTES = 4
-# The most words whose ids a task remembers, at about 150 bytes each.
-REMEMBERED_WORDS = 700_000
+# Text in which each distinct word is encoded once. The more, the larger the share of repeats.
+SHARED_BYTES = 2**25
+WORDS_PER_CALL = 256
 
-# Latin letters, which no normalizer recomposes, and perhaps one closing mark.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+# A plain word is Latin letters, which no normalizer recomposes, and perhaps some closing marks.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?#$%&*"
 # A text on which tokenizers differ if they keep case or white space, or look across words.
-_PROBE = " The  the,\tÉtude straße.\r\nIt's 1984 (e\N{COMBINING ACUTE ACCENT})... 東京 \N{COMBINING ACUTE ACCENT}x y unfathomableness "
-
-
-def id_bytes(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+_PROBE = " The  the,\tÉtude straße?!\r\nIt's 1984 (é)... 東京 \N{COMBINING ACUTE ACCENT}x y unfathomableness "
 
+Encode = Callable[[pa.Array], pa.Array]
 
-class _WordIds(dict):
-    """The ids of words, each computed on first sight. Plain words skip the costly steps before the model."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
-        self._to_byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-
-    def of_whole_text(self, text: bytes) -> bytes:
-        return id_bytes(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+def id_bytes(ids: Sequence[int]) -> bytes:
+    return np.asarray(ids, "<u4").tobytes()
 
-    def word_by_word(self, text: bytes) -> bytes:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
 
-    def __missing__(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        if not plain:
-            ids = self.of_whole_text(word)
-        elif (letters := plain[1].lower()) != plain[0]:
-            ids = self[letters.encode()] + self[plain[2].encode()]
-        else:
-            symbols = letters if letters.isascii() else self._to_byte_level(letters)[0][0]
-            ids = id_bytes([token.id for token in self._merge(symbols)])
-        self[word] = ids
-        return ids
+def _once_each(texts: pa.Array, encode: Encode) -> pa.Array:
+    distinct = texts.dictionary_encode()
+    return encode(distinct.dictionary).take(distinct.indices)
 
 
-def encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its ids, without added special tokens, for a tokenizer's JSON definition.
+class Encoder:
+    """Turns an array of texts into their ids, without added special tokens, by a tokenizer's JSON definition.
 
-    A tokenizer that lower-cases and drops white space gives every word the same ids wherever it
-    stands, and remembering those is about five times as fast. Any other encodes whole texts.
+    A tokenizer that lower-cases and drops white space gives a word the same ids wherever it stands.
+    It is then run ``word_by_word``, once for each distinct word, which is several times as fast.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    ids, probe = _WordIds(tokenizer), _PROBE.encode()
-    return ids.word_by_word if ids.word_by_word(probe) == ids.of_whole_text(probe) else ids.of_whole_text
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.word_by_word = False
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            vocabulary = self._tokenizer.get_vocab()
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+            self._model_alone = Tokenizer(self._tokenizer.model)
+            self._model_alone.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+            byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False)
+            self._symbols = {ord(letter): byte_level.pre_tokenize_str(letter)[0][0] for letter in _LETTERS}
+            probe = pa.array([_PROBE])
+            knows_letters = all(symbol[-1] + suffix in vocabulary for symbol in self._symbols.values())
+            self.word_by_word = knows_letters and self._by_words(probe) == self._whole(probe)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        return self._by_words(texts) if self.word_by_word else self._whole(texts)
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        encode = self._tokenizer.encode_batch_fast
+        parts = (encode(texts[rows].to_pylist(), add_special_tokens=False) for rows in text_slices(texts))
+        return pa.array([id_bytes(encoding.ids) for part in parts for encoding in part], pa.binary())
+
+    def _by_words(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, _once_each(words.values, self._words)), b"")
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        """A plain word's letters and marks are encoded apart, so that its spellings share the work."""
+        rests = pc.utf8_ltrim(words, _LETTERS)
+        plain = pc.equal(pc.ascii_trim(rests, _MARKS), "")
+        letters = _once_each(pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), ""), self._letters)
+        return pc.binary_join_element_wise(letters, _once_each(pc.if_else(plain, rests, words), self._whole), b"")
+
+    def _letters(self, words: pa.Array) -> pa.Array:
+        """Runs of lower-case letters need none of the costly steps before the model, and can share a call."""
+        starts = range(0, len(words), WORDS_PER_CALL)
+        lines = (" ".join(words[at : at + WORDS_PER_CALL].to_pylist()).translate(self._symbols) for at in starts)
+        encoded = (self._model_alone.encode_batch_fast([line])[0].ids for line in lines)
+        ids = np.fromiter(chain.from_iterable(encoded), "<u4")
+        ends = np.concatenate([[0], np.flatnonzero(self._ends_word[ids]) + 1])
+        filled_before = np.concatenate([[0], np.cumsum(pc.binary_length(words).to_numpy() > 0)])
+        offsets = (ID_BYTES * ends[filled_before]).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
