@@ -2,7 +2,7 @@
 
 It is two Parquet tables: ``payloads`` holds each distinct payload once under its SHA-256 ``address``,
 and ``headers`` holds every record's exact header with the address of its payload. A join restores
-the records byte for byte.
+the records byte for byte. The payloads are bucketed by address, so in that join only headers move.
 """
 
 from __future__ import annotations
@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from roomledger.llm.steps import transient_shuffles
 from roomledger.llm.warc import field, revisit_header
 from roomledger.operators.relational import lookup
+from roomledger.runtime.folders import Folder, unique_name
 from roomledger.runtime.scratch import materialize
+from roomledger.runtime.sizes import shuffle_partitions
+
+# Written last, so an archive without it is unfinished.
+_BUCKETS_FILE = "buckets.txt"
 
 
 def _address() -> Column:
@@ -33,26 +38,44 @@ class Archive:
     def create(records: DataFrame, path: str) -> Archive:
         """Store ``records`` in the new folder ``path``. They are read twice, so they must not change meanwhile.
 
-        Payloads are merged by comparing their bytes, first within each task. The digest is then
-        verified to tell the remaining ones apart, so not even a collision could lose one unnoticed.
-        Repeated records all keep their header, a null payload is empty, and a row without a header
-        is no record. Other columns are ignored.
+        Payloads of one digest are merged by comparing their bytes, first within each task, and it is
+        an error if two differ, so not even a collision could lose one unnoticed. Repeated records all
+        keep their header, a null payload is empty, and a row without a header is no record. Other
+        columns are ignored.
         """
-        archive = Archive(records.sparkSession, path)
-        records = records.where("header IS NOT NULL").withColumn("payload", F.coalesce("payload", F.lit(b"")))
-        with transient_shuffles(archive.spark):
-            records.select("payload").distinct().select(_address().alias("address"), "payload").write.parquet(
-                f"{path}/payloads", compression="zstd"
-            )
-        if clash := archive.payloads.groupBy("address").count().where("count > 1").first():
-            raise ValueError(f"different payloads have the digest {clash.address}")
-        headers = records.select(F.monotonically_increasing_id().alias("serial"), "header", _address().alias("address"))
+        spark = records.sparkSession
+        folder, name = Folder(spark, path), unique_name("payloads")
+        if folder.names():
+            raise FileExistsError(f"{folder.uri} is not empty")
+        buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        records = records.select("header", F.coalesce("payload", F.lit(b"")).alias("payload"))
+        records = records.where("header IS NOT NULL").withColumn("address", _address())
+
+        variants = records.groupBy("address").agg(F.collect_set("payload").alias("variants"))
+        collision = F.raise_error(F.concat(F.lit("different payloads have the digest "), "address"))
+        payload = F.when(F.size("variants") == 1, variants.variants[0]).otherwise(collision)
+        writer = variants.select("address", payload.alias("payload")).write.bucketBy(buckets, "address")
+        with transient_shuffles(spark):
+            writer.saveAsTable(name, format="parquet", path=(folder / "payloads").uri, compression="zstd")
+        spark.sql(f"DROP TABLE {name}")
+
+        headers = records.select(F.monotonically_increasing_id().alias("serial"), "header", "address")
         headers.write.parquet(f"{path}/headers", compression="zstd")
-        return archive
+        folder.write_text(_BUCKETS_FILE, str(buckets))
+        return Archive(spark, path)
 
     @property
     def payloads(self) -> DataFrame:
-        return self.spark.read.schema("address string, payload binary").parquet(f"{self.path}/payloads")
+        """Spark knows buckets only through its catalog, so the files are an external table for a moment."""
+        folder, name = Folder(self.spark, self.path), unique_name("payloads")
+        self.spark.sql(
+            f"CREATE TABLE {name} (address string, payload binary) USING parquet"
+            f" CLUSTERED BY (address) INTO {int(folder.read_text(_BUCKETS_FILE))} BUCKETS LOCATION {{location}}",
+            location=(folder / "payloads").uri,
+        )
+        payloads = self.spark.table(name)
+        self.spark.sql(f"DROP TABLE {name}")
+        return payloads
 
     @property
     def headers(self) -> DataFrame:

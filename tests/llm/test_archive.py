@@ -3,9 +3,11 @@
 import base64
 import gzip
 import hashlib
+import shutil
 import zlib
 from datetime import datetime, timezone
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from roomledger.llm.archive import Archive
 from roomledger.llm.queries import archived_pages
 from roomledger.llm.warc import field, page_records, read_warc, write_warc
 from tests.llm.support import rows_of, with_clashing_columns
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, final_plan, tuples
 
 COLUMNS = "page_id long, url string, html string"
 PAGES = [
@@ -59,6 +61,12 @@ def test_payloads_are_stored_once_and_records_restored_exactly(spark, tmp_path):
     assert_rows(types, [("response", 4), ("revisit", 3)])
 
 
+def test_restoring_shuffles_only_the_headers(spark, tmp_path, without_broadcast):
+    pages = [(number, None, f"page {number}") for number in range(200)]
+    restored = Archive.create(records_of(spark, pages), str(tmp_path / "it's an archive")).restore()
+    assert final_plan(restored).count("Exchange") == 1
+
+
 def test_files_hold_one_gzip_member_for_each_record(spark, tmp_path):
     records = records_of(spark, PAGES[:-1])
     write_warc(records.coalesce(1), str(tmp_path / "warc"), records_per_file=4)
@@ -93,13 +101,14 @@ def test_a_damaged_file_is_an_error(spark, tmp_path, content):
 
 def test_an_altered_payload_is_an_error(spark, tmp_path):
     archive = Archive.create(records_of(spark, PAGES[:1]), str(tmp_path / "archive"))
-    archive.headers.write.parquet(str(tmp_path / "altered" / "headers"))
-    archive.payloads.withColumn("payload", F.lit(b"other")).write.parquet(str(tmp_path / "altered" / "payloads"))
+    altered = shutil.copytree(archive.path, tmp_path / "altered", ignore=shutil.ignore_patterns("*.crc"))
+    (file,) = altered.glob("payloads/*.parquet")
+    pq.write_table(pq.read_table(file).set_column(1, "payload", [[b"other"]]), file)
     with pytest.raises(Exception, match="no intact payload"):
-        Archive(spark, str(tmp_path / "altered")).restore().collect()
+        Archive(spark, str(altered)).restore().collect()
 
 
 def test_a_digest_collision_is_an_error(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archive_module, "_address", lambda: F.lit("same"))
-    with pytest.raises(ValueError, match="different payloads"):
+    with pytest.raises(Exception, match="different payloads"):
         Archive.create(records_of(spark, PAGES[:-1]), str(tmp_path / "archive"))
