@@ -5,7 +5,7 @@ any two positions, the same small shift leads to two cover positions: every repe
 *anchor*, a shorter run of words at a cover position, that is an anchor in its twin too.
 
 1. Hash only the anchors, and count them.
-2. Extend each shared anchor to the windows around it, and count those by a 128-bit hash.
+2. Extend each shared anchor to the windows around it, and count those by a 96-bit hash.
 3. Cut the words of the windows that were seen twice.
 
 Occurrences are counted, never paired. The counts are combined before each shuffle, and only what
@@ -76,26 +76,27 @@ class _Anchored(Words):
         shared = self.without(self.anchors, lone_anchors)
         return _any_within(shared[::-1], self.period)[::-1] & (self.remaining >= self.window)
 
-    def hashed(self, batch: pa.RecordBatch, marks: np.ndarray, width: int, hashes: int) -> pa.RecordBatch:
-        """The place of each marked word, and some hashes of the ``width`` words from there."""
+    def hashed(self, batch: pa.RecordBatch, marks: np.ndarray, width: int, *hash_types: type) -> pa.RecordBatch:
+        """The place of each marked word, and independent hashes of the ``width`` words from there."""
         starts = np.flatnonzero(marks)
         places = batch.select(["doc_id", "text_hash"]).take(self.row[starts])
         places = places.append_column("position", pa.array(self.position[starts], pa.int32()))
-        for seed in range(hashes):
-            places = places.append_column(f"hash_{seed}", pa.array(window_hashes(self.hashes(seed), width)[starts]))
+        for seed, hash_type in enumerate(hash_types):
+            hashes = window_hashes(self.hashes(seed), width)[starts].astype(hash_type)
+            places = places.append_column(f"hash_{seed}", pa.array(hashes))
         return places
 
 
 def _anchors(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
         words = _Anchored(batch["text"], window)
-        yield words.hashed(batch, words.anchors, words.anchor_width, hashes=1)
+        yield words.hashed(batch, words.anchors, words.anchor_width, np.int64)
 
 
 def _windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
         words = _Anchored(batch["text"], window)
-        yield words.hashed(batch, words.extended(batch["lone_anchors"]), window, hashes=2)
+        yield words.hashed(batch, words.extended(batch["lone_anchors"]), window, np.int64, np.int32)
 
 
 def _cut(window: int, texts: pa.Array, lone_anchors: pa.Array, lone_windows: pa.Array) -> Iterator[tuple]:
@@ -138,24 +139,22 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
 
     A null text stays null and has no words. Ids may be null or repeated: every row is a document, so
     a repeated row is a copy of itself. Other columns are kept, unless they have a result's name.
+    If none of them is used, the last two steps share one shuffle of the texts.
     """
     if window < 1:
         raise ValueError("a window holds at least one word")
-    steps = Steps(docs.sparkSession)
-    texts = docs.select("doc_id", "text")
+    lone_anchors, lone_windows = spare_name(docs, "lone_anchors"), spare_name(docs, "lone_windows")
 
-    anchors = texts.select(*_identity(), "text").mapInArrow(partial(_anchors, window), f"{_PLACE}, hash_0 long")
-    lone_anchors = steps.materialize(_seen_once(anchors, ["hash_0"]))
+    anchors = docs.select(*_identity(), "text").mapInArrow(partial(_anchors, window), f"{_PLACE}, hash_0 long")
+    anchored = _attach(docs, Steps(docs.sparkSession).materialize(_seen_once(anchors, ["hash_0"])), lone_anchors)
 
-    anchored = _attach(texts, lone_anchors, "lone_anchors").select(*_identity(), "text", "lone_anchors")
-    windows = anchored.mapInArrow(partial(_windows, window), f"{_PLACE}, hash_0 long, hash_1 long")
-    lone_windows = steps.materialize(_seen_once(windows, ["hash_0", "hash_1"]))
+    extended = anchored.select(*_identity(), "text", F.col(lone_anchors).alias("lone_anchors"))
+    windows = extended.mapInArrow(partial(_windows, window), f"{_PLACE}, hash_0 long, hash_1 int")
+    marked = _attach(anchored, _seen_once(windows, ["hash_0", "hash_1"]), lone_windows)
 
     @F.arrow_udf("text string, n_words long, n_removed long")
     def cut(texts: pa.Array, anchors: pa.Array, windows: pa.Array) -> pa.Array:
         parts = (_cut(window, texts[rows], anchors[rows], windows[rows]) for rows in text_slices(texts))
         return pa.concat_arrays([pa.array(list(part), _CUT) for part in parts])
 
-    names = spare_name(docs, "lone_anchors"), spare_name(docs, "lone_windows")
-    marked = _attach(_attach(docs, lone_anchors, names[0]), lone_windows, names[1])
-    return with_fields(marked, cut("text", *names)).drop(*names)
+    return with_fields(marked, cut("text", lone_anchors, lone_windows)).drop(lone_anchors, lone_windows)

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -7,7 +8,7 @@ from roomledger.llm.queries import repeated_passages
 from roomledger.llm.queries_sql import REPEATED_PASSAGES
 from roomledger.llm.substring_dedup import DIFFERENCE_COVERS, remove_repeats
 from tests.llm.support import assert_matches_sql, documents, odd_rows, prose, split, with_clashing_columns
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, final_plan, tuples
 
 
 def brute_force(rows, window):
@@ -70,3 +71,7 @@ def test_no_words_at_all(spark, rows):
 
 def test_job_matches_its_sql(spark, sample_dir):
     assert_matches_sql(repeated_passages(spark, sample_dir), sample_dir, REPEATED_PASSAGES)
+
+
+def test_the_texts_are_shuffled_once(spark, sample_dir, without_broadcast):
+    assert re.search(r"ReusedExchange \[doc_id\S*, text", final_plan(repeated_passages(spark, sample_dir)))
