@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from roomledger.llm.batches import runs
 from roomledger.llm.bottom_k import Similarity, clusters, estimate_floor
 from roomledger.llm.columns import text_digest
-from roomledger.llm.steps import Steps
+from roomledger.llm.steps import Steps, use_small_batches
 from roomledger.operators.components import connected_components
 from roomledger.operators.relational import lookup, spare_name
 from roomledger.runtime.scratch import materialize
@@ -194,6 +194,7 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float, sketch_size:
         raise ValueError("a shingle holds at least one word, and the threshold lies above 0 and not above 1")
     floor = estimate_floor(threshold, sketch_size, miss_chance)
     similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator(10**6), sketch_size, floor)
+    use_small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketched = docs.withColumn("row_key", _row_key()).mapInArrow(
         partial(_sketch, similarity), "doc_id long, row_key binary, n_shingles long, sketch array<long>"

@@ -19,7 +19,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from roomledger.llm.batches import text_slices
 from roomledger.llm.columns import or_empty
-from roomledger.llm.tokenizing import ID_BYTES, SHARED_BYTES, Encoder, id_bytes
+from roomledger.llm.steps import use_small_batches
+from roomledger.llm.tokenizing import ID_BYTES, TEXT_BYTES, Encoder, id_bytes
 from roomledger.runtime.sizes import estimated_bytes
 
 # Every task ends with some sequences unfilled, so partitions smaller than this are merged.
@@ -77,10 +78,11 @@ class OpenBins:
 def _encoded(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
     """The rows in small batches, with ``ids`` in place of their ``text``."""
     encode = None
-    for batch in (batch[rows] for batch in batches for rows in text_slices(batch["text"], SHARED_BYTES)):
+    for batch in (batch[rows] for batch in batches for rows in text_slices(batch["text"], TEXT_BYTES)):
         encode = encode or Encoder(definition)
         encoded = batch.drop_columns("text").append_column("ids", encode(batch["text"]))
         yield from (encoded[rows] for rows in text_slices(encoded["ids"]))
+        pa.default_memory_pool().release_unused()
 
 
 def pack_documents(
@@ -101,6 +103,7 @@ def pack_documents(
     if capacity < 1 or open_bins < 1:
         raise ValueError("capacity and open_bins must be at least 1")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    use_small_batches(docs.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end, bins = id_bytes([end_id]), OpenBins(capacity, open_bins)

@@ -1,4 +1,4 @@
-"""Intermediate tables for jobs whose shuffles are as large as the corpus."""
+"""Keeping disk and memory bounded in jobs that move a whole corpus."""
 
 from __future__ import annotations
 
@@ -10,6 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from roomledger.runtime.scratch import Scratch
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python 4 MiB at a time, unless it has a setting of its own.
+
+    Every running task holds several copies of a batch outside the heap, and Spark's default is 64 MiB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2**22)
 
 
 @contextmanager

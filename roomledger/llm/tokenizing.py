@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import string
 from collections.abc import Callable, Sequence
 from itertools import chain
@@ -14,8 +15,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 from roomledger.llm.batches import text_slices
 
 ID_BYTES = 4
-# Text in which each distinct word is encoded once. The more, the larger the share of repeats.
-SHARED_BYTES = 2**25
+# The text to encode in one call, and the size from which the words remembered between calls are forgotten.
+TEXT_BYTES = 2**22
+REMEMBERED_BYTES = 2**23
 WORDS_PER_CALL = 256
 
 # A plain word is Latin letters, which no normalizer recomposes, and perhaps some closing marks.
@@ -24,16 +26,23 @@ _MARKS = ".,;:!?#$%&*"
 # A text on which tokenizers differ if they keep case or white space, or look across words.
 _PROBE = " The  the,\tÉtude straße?!\r\nIt's 1984 (é)... 東京 \N{COMBINING ACUTE ACCENT}x y unfathomableness "
 
-Encode = Callable[[pa.Array], pa.Array]
-
 
 def id_bytes(ids: Sequence[int]) -> bytes:
     return np.asarray(ids, "<u4").tobytes()
 
 
-def _once_each(texts: pa.Array, encode: Encode) -> pa.Array:
-    distinct = texts.dictionary_encode()
-    return encode(distinct.dictionary).take(distinct.indices)
+class _Remembered:
+    """The ids of the distinct texts seen so far, so that only new ones need to be encoded."""
+
+    def __init__(self):
+        self._texts, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def ids_of(self, texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        known = len(self._texts) if self._texts.nbytes <= REMEMBERED_BYTES else 0
+        distinct = pa.concat_arrays([self._texts[:known], texts]).dictionary_encode()
+        self._texts = distinct.dictionary
+        self._ids = pa.concat_arrays([self._ids[:known], encode(self._texts[known:])])
+        return self._ids.take(distinct.indices[known:])
 
 
 class Encoder:
@@ -44,9 +53,12 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, and further threads would only hold memory of their own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._seen_letters, self._seen_others = _Remembered(), _Remembered()
         self.word_by_word = False
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
             vocabulary = self._tokenizer.get_vocab()
@@ -59,6 +71,9 @@ class Encoder:
             probe = pa.array([_PROBE])
             knows_letters = all(symbol[-1] + suffix in vocabulary for symbol in self._symbols.values())
             self.word_by_word = knows_letters and self._by_words(probe) == self._whole(probe)
+        if self.word_by_word:
+            # The model sees each word once, and its own cache would outlive the task.
+            self._tokenizer.model._resize_cache(0)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         return self._by_words(texts) if self.word_by_word else self._whole(texts)
@@ -70,14 +85,17 @@ class Encoder:
 
     def _by_words(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, _once_each(words.values, self._words)), b"")
+        distinct = words.values.dictionary_encode()
+        ids = self._words(distinct.dictionary).take(distinct.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
     def _words(self, words: pa.Array) -> pa.Array:
         """A plain word's letters and marks are encoded apart, so that its spellings share the work."""
         rests = pc.utf8_ltrim(words, _LETTERS)
         plain = pc.equal(pc.ascii_trim(rests, _MARKS), "")
-        letters = _once_each(pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), ""), self._letters)
-        return pc.binary_join_element_wise(letters, _once_each(pc.if_else(plain, rests, words), self._whole), b"")
+        letters = pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), "")
+        others = self._seen_others.ids_of(pc.if_else(plain, rests, words), self._whole)
+        return pc.binary_join_element_wise(self._seen_letters.ids_of(letters, self._letters), others, b"")
 
     def _letters(self, words: pa.Array) -> pa.Array:
         """Runs of lower-case letters need none of the costly steps before the model, and can share a call."""

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from roomledger.llm.abuse_grammar import INSULT_WEIGHTS, LEXICON, grammar
 from roomledger.llm.columns import with_fields
-from roomledger.llm.steps import Steps
+from roomledger.llm.steps import Steps, use_small_batches
 from roomledger.operators.relational import lookup
 
 TOXIC_FROM = 0.7
@@ -162,6 +162,7 @@ def score_toxicity(docs: DataFrame, learned: Mapping[str, str] | None = None) ->
 
     :param learned: terms from ``learn_insults``. Without them only the built-in lexicon is used.
     """
+    use_small_batches(docs.sparkSession)
 
     @F.arrow_udf(from_arrow_type(_VERDICT))
     def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
