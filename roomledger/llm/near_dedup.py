@@ -103,14 +103,12 @@ class _Linker:
         keep = self.steps.materialize
         members = self._with_blocks(self._pools(nodes))
         screened, crowded = keep(self._screened(members.where("blocks = 1"), nodes)), members.where("blocks > 1")
-        wanted = nodes.join(screened.select("node").union(crowded.select("node")), "node", "left_semi")
-        fetched = docs.select(_row_key().alias("row_key"), "text").join(wanted.select("row_key", "node"), "row_key")
-        texts = keep(fetched.select("node", "text").dropDuplicates(["node"]))
+        texts, found = self.steps.measure(self._texts(screened, crowded, nodes, docs), any_crowded=F.max("crowded"))
 
         tiles = screened.withColumn("tile", F.lit(0))
-        if crowded.isEmpty():
+        if not found["any_crowded"]:
             return self._joined(self._links(tiles, texts))
-        crowded = self._with_blocks(self._thinned(crowded, texts))
+        crowded = self._with_blocks(self._thinned(crowded, texts.where("crowded")))
         two_blocks = F.array_distinct(F.array(_random_block("blocks", 1), _random_block("blocks", 2)))
         tiles = tiles.union(crowded.select("pool", "node", F.explode(two_blocks)))
         components = self._joined(self._links(tiles, texts))
@@ -146,13 +144,20 @@ class _Linker:
         in_pools = sketched.repartition("pool").sortWithinPartitions("pool")
         return in_pools.mapInArrow(partial(_screen, self.similarity), "pool long, node long")
 
+    @staticmethod
+    def _texts(screened: DataFrame, crowded: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+        """The ``text`` of each node that is still in play, and whether it is in a ``crowded`` pool."""
+        flags = screened.selectExpr("node", "false AS crowded").union(crowded.selectExpr("node", "true"))
+        wanted = flags.groupBy("node").agg(F.max("crowded").alias("crowded")).join(nodes, "node")
+        fetched = docs.select(_row_key().alias("row_key"), "text").join(wanted, "row_key")
+        return fetched.select("node", "crowded", "text").dropDuplicates(["node"])
+
     def _thinned(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """The members less those with too many shingles of their own to reach the threshold with any other.
 
         This is exact. It dissolves the pools of short documents that only share a passage.
         """
-        own = texts.join(members, "node", "left_semi")
-        sets = own.mapInArrow(partial(_shingles, self.similarity), "node long, shingles array<long>")
+        sets = texts.mapInArrow(partial(_shingles, self.similarity), "node long, shingles array<long>")
         owners = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
         unshared = owners.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
         private = unshared.groupBy("node").count()
@@ -186,7 +191,7 @@ class _Linker:
         return in_tiles.mapInArrow(partial(_verify, self.similarity), "high long, low long")
 
     def _joined(self, links: DataFrame) -> DataFrame:
-        return connected_components(self.steps.materialize(links.distinct()), self.steps)
+        return connected_components(self.steps.materialize(links), self.steps)
 
 
 def _groups(docs: DataFrame, shingle_words: int, threshold: float, sketch_size: int, miss_chance: float) -> DataFrame:
@@ -210,11 +215,10 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float, sketch_size:
 
         components = _Linker(similarity, steps).components(nodes, docs)
         labelled = nodes.join(components, nodes.node == components.high, "left")
-        labelled = steps.materialize(
-            labelled.select("digest", "doc_id", "row_key", F.coalesce("low", "node").alias("root"))
-        )
-        firsts = steps.materialize(labelled.groupBy("root").agg(first))
-        by_text = steps.materialize(lookup(labelled, firsts, ["root"], "inner", ["digest"]).select("digest", "first"))
+        labelled = labelled.select("digest", "doc_id", "row_key", F.coalesce("low", "node").alias("root"))
+        labelled = steps.materialize(labelled)
+        with_firsts = lookup(labelled, labelled.groupBy("root").agg(first), ["root"], "inner", ["digest"])
+        by_text = with_firsts.select("digest", "first")
         grouped = lookup(rows.drop("sketch"), by_text, ["digest"], "left", ["doc_id"]).selectExpr(
             "row_key",
             "doc_id",
