@@ -31,7 +31,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Turn distinct edges (``high`` > ``low``) into one edge from each node to its component's lowest.
+    """Turn edges (``high`` > ``low``) into one edge from each node to its component's lowest.
 
     Large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce
     and Beyond", 2014). The edges never grow in number, and a chain of any length takes
