@@ -41,7 +41,7 @@ def check(counted, rows):
 
 def skewed_rows():
     draw = random.Random(0)
-    sources = draw.choices(["hot", "B", "a", "é", "\U0001f600", "￮", "", None], [30, 9, 1, 5, 9, 2, 3, 4], k=900)
+    sources = draw.choices(["hot", "B", "a", "é", "\U0001f600", "\uffee", "", None], [30, 9, 1, 5, 9, 2, 3, 4], k=900)
     return [(at, prose(at, draw.randrange(30)), source) for at, source in enumerate(sources)] + [(900, "", "wordless")]
 
 

@@ -55,7 +55,7 @@ def test_certain_spans_equal_plain_matching_and_always_stay(spark, model):
 
 def test_context_decides_what_is_masked(spark, model):
     masked = {
-        "\U0001f600 ann@example.com﻿, 10.0.0.1.": "\U0001f600 [EMAIL]﻿, [IP].",
+        "\U0001f600 ann@example.com\ufeff, 10.0.0.1.": "\U0001f600 [EMAIL]\ufeff, [IP].",
         "mail jürgen@example.de or ann [at] example [dot] org": "mail [EMAIL] or [EMAIL]",
         "+1 (269) 555-0196 4111111111111111 ok": "[PHONE] [CARD] ok",
         "Please call 212-555-0147 today": "Please call [PHONE] today",
