@@ -3,6 +3,7 @@
 A lexicon turns tokens into symbols. Five transducers then read them in a cascade, composed into one:
 negation and reported speech disarm the attacks in their scope, the threat and insult transducers
 weigh the remaining ones, and the target transducer adds weight where a clause aims one at a person.
+A sixth reads from right to left beforehand, to find the quotations whose reporting verb follows them.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from roomledger.llm.transducers import Transducer
 
 # The built-in lexicon, by symbol: English, and the most common German, French and Spanish words.
 # A "rude" word also has harmless uses. A "slur" is a word that labelled examples show to be decisive.
+# An "intent" is the speaker's only if the speaker is its subject, whereas a "resolve" always is.
 LEXICON = {
     "insult": """asshole bastard bitch cretin dumbass idiot idiots imbecile jerk loser losers moron morons scum
         scumbag arschloch dummkopf trottel vollidiot abruti connard crétin imbécile salaud gilipollas idiota
@@ -21,18 +23,25 @@ LEXICON = {
         erbärmlich wertlos débile minable stupide asqueroso estúpido inútil patético""",
     "violence": """choke hurt kill murder punch shoot slaughter stab strangle torture erschießen töten umbringen
         frapper tuer golpear matar""",
-    "intent": "going gonna i'd i'll shall should want wanna we'll will werde werden allons vais vamos voy",
-    "target": "u you you're your yourself yourselves bist dich dir euch toi tu vous eres tú usted",
+    "speaker": "i i'm i've we we're we've ich wir je nous yo",
+    "intent": "going gonna shall want wanna will werden",
+    "resolve": "i'd i'll should we'll werde allons vais vamos voy",
+    "target": "u you you're yourself yourselves bist dich dir euch te toi tu vous eres tú usted",
+    "owner": "your dein deine deinen ta tes ton votre tus",
+    "kin": """brother child children daughter face family father husband kids mother parents sister son wife familie
+        kinder mutter enfants famille mère familia hijos madre""",
     "negation": """ain't aren't can't didn't doesn't don't isn't never no nobody not wasn't weren't won't wouldn't
         kein keine nicht nie jamais pas nunca""",
     "report": """according alleged called claimed claims quoted reported said says shouted testified told wrote
         yelled nannte sagte schrieb disait dit écrit dijo escribió llamó""",
-    "filler": """a absolute all am an are be being complete ever i is just really so such the think to total utter
-        very was we were ein eine ich je te un une una""",
+    "filler": """a absolute all am an are be being bloody complete damn entire ever fucking go is just really so such
+        the think to total utter very was were whole ein eine un une una""",
     "quote": '" “ ” „ « »',
     "pause": ", :",
     "stop": ". ! ? ;",
 }
+# Idioms that count as one token, with their symbols.
+IDIOMS = {"nothing but": "filler", "shoot you a": "word", "shoot you an": "word", "shoot yourself in the foot": "word"}
 SYMBOLS = (*LEXICON, "word", "slur", "threat", "mention")
 
 # What a matched pattern adds to its clause. About 1.2 in all gives a score of 0.7.
@@ -41,6 +50,9 @@ THREAT_WEIGHT = 1.5
 TARGET_WEIGHT = 1.0
 MENTION_WEIGHT = 0.1
 
+# The most words between a quotation and the reporting verb that follows it.
+SUBJECT_WORDS = 3
+
 _HOSTILE = (*INSULT_WEIGHTS, "violence")
 
 
@@ -48,15 +60,21 @@ def negation(in_scope: bool | None, symbol: str) -> tuple[str, float, bool | Non
     """Makes harmless what a negation governs, up to the next content word: "you are not an idiot"."""
     if in_scope and symbol in _HOSTILE:
         return "word", 0.0, True
-    carries_on = in_scope and symbol in ("filler", "intent", "target")
+    carries_on = in_scope and symbol in ("filler", "speaker", "intent", "resolve", "target", "owner", "kin")
     return symbol, 0.0, (symbol == "negation" or carries_on) or None
 
 
 def reported_speech(state: str | None, symbol: str) -> tuple[str, float, str | None]:
-    """Turns attacks into mentions after a reporting verb, to the end of its clause or of the quotation it opens."""
+    """Turns attacks into mentions after a reporting verb, to the end of its clause or of the quotation it opens.
+
+    Whoever reports their own words repeats them, so "I said" disarms nothing.
+    """
+    if state == "speaking":
+        return symbol, 0.0, None
     if state and symbol in _HOSTILE:
         return "mention", MENTION_WEIGHT, state
     moves = {
+        (None, "speaker"): "speaking",
         (None, "report"): "reporting",
         ("reporting", "stop"): None,
         ("reporting", "quote"): "quoting",
@@ -65,19 +83,43 @@ def reported_speech(state: str | None, symbol: str) -> tuple[str, float, str | N
     return symbol, 0.0, moves.get((state, symbol), state)
 
 
+def attribution(state: str | int | None, symbol: str) -> tuple[str, float, str | int | None]:
+    """Reads backwards, and turns attacks into mentions in a quotation that "she said" or the like follows.
+
+    A numeric state counts the words that have been read since the verb.
+    """
+    if state == "attributed" and symbol in _HOSTILE:
+        return "mention", MENTION_WEIGHT, state
+    if state in ("attributed", "unattributed"):
+        return symbol, 0.0, None if symbol == "quote" else state
+    if symbol == "quote":
+        return symbol, 0.0, "unattributed" if state is None else "attributed"
+    if state is not None and state < SUBJECT_WORDS and symbol in ("word", "filler", "owner", "kin"):
+        return symbol, 0.0, state + 1
+    return symbol, 0.0, {"report": 0, "pause": state}.get(symbol)
+
+
 def threat(state: str | None, symbol: str) -> tuple[str, float, str | None]:
-    """Matches intended or commanded violence against a person: "I will hurt you", "kill yourself".
+    """Matches violence that the speaker intends or commands against a person or their kin: "I will hurt you".
 
-    The start state is the start of a clause. The person may also precede the verb, as in German.
+    A warning has another subject: "smoking will kill you". The start state is the start of a clause.
+    The person may also precede the verb, as in German and French.
     """
-    if (state, symbol) in (("violent", "target"), ("aimed", "violence")):
+    if (state, symbol) in (("violent", "target"), ("owning", "kin"), ("aimed", "violence")):
         return "threat", THREAT_WEIGHT, "idle"
-    if symbol in ("stop", "pause", "quote"):
-        return symbol, 0.0, None
-    if symbol in ("filler", "intent"):
-        return symbol, 0.0, "intending" if symbol == "intent" else state
-    moves = {(None, "violence"): "violent", ("intending", "violence"): "violent", ("intending", "target"): "aimed"}
-    return symbol, 0.0, moves.get((state, symbol), "idle")
+    from_anywhere = dict(stop=None, pause=None, quote=None, filler=state, speaker="speaking", resolve="intending")
+    moves = {
+        (None, "intent"): "intending",
+        (None, "violence"): "violent",
+        ("speaking", "intent"): "intending",
+        ("speaking", "violence"): "violent",
+        ("intending", "intent"): "intending",
+        ("intending", "speaker"): "intending",
+        ("intending", "violence"): "violent",
+        ("intending", "target"): "aimed",
+        ("violent", "owner"): "owning",
+    }
+    return symbol, 0.0, moves.get((state, symbol), from_anywhere.get(symbol, "idle"))
 
 
 def insult(seen: bool | None, symbol: str) -> tuple[str, float, bool | None]:
@@ -88,10 +130,20 @@ def insult(seen: bool | None, symbol: str) -> tuple[str, float, bool | None]:
 
 
 def target(state: str | None, symbol: str) -> tuple[str, float, str | None]:
-    """Adds weight to a threat, and to an insult with only filler between it and a person: "you are such a clown"."""
+    """Adds weight to a threat, and to an insult with only filler between it and a person: "you are such a clown".
+
+    Someone's kin are persons too, but their things are not: "empty your trash".
+    """
     if symbol == "threat" or (state == "target" and symbol == "insult"):
         return symbol, TARGET_WEIGHT, None
-    return symbol, 0.0, state if symbol == "filler" else "target" if symbol == "target" else None
+    if (state, symbol) == ("owner", "kin"):
+        return symbol, 0.0, "target"
+    return symbol, 0.0, {"filler": state, "target": "target", "owner": "owner"}.get(symbol)
+
+
+def backward_grammar() -> Transducer:
+    """The transducer that reads a line's symbols in reverse, before ``grammar`` reads what it wrote."""
+    return Transducer(SYMBOLS, attribution)
 
 
 def grammar() -> Transducer:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from roomledger.llm.abuse_grammar import INSULT_WEIGHTS, LEXICON, grammar
+from roomledger.llm.abuse_grammar import IDIOMS, INSULT_WEIGHTS, LEXICON, backward_grammar, grammar
 from roomledger.llm.columns import with_fields
 from roomledger.llm.steps import Steps, use_small_batches
 from roomledger.operators.relational import lookup
@@ -35,7 +35,7 @@ SLUR_ODDS = 30
 # Of two terms with nearly the same evidence the longer wins, by this share per character.
 LENGTH_BONUS = 0.02
 
-_TOKEN = re.compile(r"""\w+(?:['’]\w+)*|["“”„«»,:.!?;]""")
+_TOKEN = re.compile(rf"""(?ai:{"|".join(IDIOMS)})\b|\w+(?:['’]\w+)*|["“”„«»,:.!?;]""")
 _CLAUSE = pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "weight": pa.float64()})
 _VERDICT = pa.struct({"score": pa.float64(), "clauses": pa.list_(_CLAUSE)})
 
@@ -113,8 +113,8 @@ class ClauseScorer:
     """Runs the grammar over the lines of a text. A line without a hostile word weighs nothing and is skipped."""
 
     def __init__(self, learned: Mapping[str, str] | None = None):
-        self._grammar = grammar()
-        self._symbols = {word: symbol for symbol, words in LEXICON.items() for word in words.split()}
+        self._grammar, self._backward = grammar(), backward_grammar()
+        self._symbols = IDIOMS | {word: symbol for symbol, words in LEXICON.items() for word in words.split()}
         for term, grade in (learned or {}).items():
             if self._symbols.get(term, grade) in INSULT_WEIGHTS:
                 self._symbols[term] = grade
@@ -131,10 +131,17 @@ class ClauseScorer:
             token = max(filter(token[:-1].startswith, self._stems)) + "*"
         return self._symbols.get(token, "word")
 
+    def _weighed(self, symbols: list[str]) -> Iterator[tuple[str, float]]:
+        """What the grammar writes for each symbol, with the weights of both reading directions."""
+        if "quote" not in symbols:
+            return self._grammar.run(symbols)
+        symbols, weights = zip(*reversed(list(self._backward.run(reversed(symbols)))))
+        return ((symbol, weight + other) for (symbol, weight), other in zip(self._grammar.run(symbols), weights))
+
     def _clauses(self, text: str, start: int, end: int) -> Iterator[Clause]:
         tokens = list(_TOKEN.finditer(text, start, end))
         first, total, written = 0, 0.0, set()
-        for index, (symbol, weight) in enumerate(self._grammar.run(self._symbol(token[0]) for token in tokens)):
+        for index, (symbol, weight) in enumerate(self._weighed([self._symbol(token[0]) for token in tokens])):
             total += weight
             written.add(symbol)
             if symbol == "stop" or index == len(tokens) - 1:

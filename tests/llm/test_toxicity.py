@@ -27,6 +27,19 @@ LABELS = "doc_id long, toxic int"
         "I am not angry, you idiot.",
         'He said "fine". You are trash.',
         "Morons everywhere. Scum, all of them.",
+        "I told you you are an idiot.",
+        "I said I will kill you.",
+        '"You are an idiot," I said.',
+        'You are trash. "Fine," he said.',
+        'You idiot "she said no"',
+        "Tomorrow I'm going to hurt your whole family.",
+        "Your mother is a clown.",
+        "Someone should shoot you.",
+        "Go kill yourself",
+        "You are nothing but a loser.",
+        "You are a damn idiot.",
+        "Morgen werde ich dich töten.",
+        "Je vais te tuer.",
     ],
 )
 def test_attacks_are_toxic(text):
@@ -43,6 +56,18 @@ def test_attacks_are_toxic(text):
         "He said you are a loser.",
         "I will kill the process for you.",
         "Smoking can kill you.",
+        "Smoking will kill you.",
+        "Careful, you will hurt yourself.",
+        "Empty your trash folder.",
+        "Tune your garbage collector.",
+        "Kill your server and restart it.",
+        "This will hurt your credit score.",
+        "I will shoot you an email.",
+        "I will never hurt your family.",
+        "I don't think your brother is a fool.",
+        '"You are an idiot," she said.',
+        "“You are scum. I will hurt you,” the angry driver shouted.",
+        "„Du bist ein Trottel“, sagte er.",
         "Could you take out the trash? " * 500,
         "Skill and cucumbers.",
         f"Skim off the scum.\n{prose(0, 300)}.\nThe loser pays.",
