@@ -12,6 +12,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -27,6 +28,9 @@ BLANK_LINE = b"\r\n\r\n"
 # The WARC 1.1 profile of a revisit record whose payload equals that of an earlier record.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BATCH_BYTES = 2**22
+FILE_BYTES = 2**25
+# Spark closes a file after a number of rows, so records are handed to it in runs of about equal size.
+RUNS_PER_FILE = 32
 
 _RECORDS = pa.schema({"header": pa.binary(), "payload": pa.binary()})
 _CONTENT_LENGTH = re.compile(rb"\nContent-Length:[ \t]*([0-9]+)", re.IGNORECASE)
@@ -135,22 +139,36 @@ def _gzip_member(record: bytes) -> bytes:
     return (member + zlib.compress(b"", wbits=31) if member[-1] else member)[:-1]
 
 
-def write_warc(records: DataFrame, path: str, records_per_file: int = 10_000) -> None:
+def _compress(run_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of gzip members. Each ends with the member that takes it to ``run_bytes``, and lacks its last byte."""
+
+    def run(members: list[bytes]) -> pa.RecordBatch:
+        return pa.record_batch({"run": pa.array([b"\0".join(members)], pa.binary())})
+
+    members, size = [], 0
+    for record in (record.as_py() for batch in batches for record in batch["record"]):
+        members.append(_gzip_member(record))
+        size += len(members[-1]) + 1
+        if size >= run_bytes:
+            yield run(members)
+            members, size = [], 0
+    if members:
+        yield run(members)
+
+
+def write_warc(records: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
     """Write ``.warc.gz`` files into the new folder ``path``, with each record as a gzip member of its own.
 
     Spark's text writer carries the bytes, with the zero that ends every member as its line separator,
     so the files are committed like any other output, on any file system that Spark can write to.
-    """
-
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members = [_gzip_member(record.as_py()) for record in batch["record"]]
-            yield pa.record_batch({"member": pa.array(members, pa.binary())})
 
+    :param file_bytes: the size from which a task begins another file, which bounds a reader's memory.
+        Records are never cut, so a file may exceed it by ``RUNS_PER_FILE`` of them.
+    """
     exact = records.select(F.concat("header", F.coalesce("payload", F.lit(b"")), F.lit(BLANK_LINE)).alias("record"))
-    members = exact.mapInArrow(compress, "member binary").select(F.col("member").cast("string"))
+    runs = exact.mapInArrow(partial(_compress, file_bytes // RUNS_PER_FILE), "run binary").selectExpr("string(run)")
     with transient_shuffles(records.sparkSession):
-        members.write.option("maxRecordsPerFile", records_per_file).text(path, compression="none", lineSep="\0")
+        runs.write.option("maxRecordsPerFile", RUNS_PER_FILE).text(path, compression="none", lineSep="\0")
     folder = Folder(records.sparkSession, path)
     written = (name for name in folder.names() if name.endswith(".txt"))
     folder.move_files({name: name.removesuffix(".txt") + ".warc.gz" for name in written}, folder)

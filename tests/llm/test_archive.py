@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from roomledger.llm import archive as archive_module
 from roomledger.llm.archive import Archive
 from roomledger.llm.queries import archived_pages
-from roomledger.llm.warc import field, page_records, read_warc, write_warc
-from tests.llm.support import rows_of, with_clashing_columns
+from roomledger.llm.warc import RUNS_PER_FILE, field, page_records, read_warc, write_warc
+from tests.llm.support import prose, rows_of, with_clashing_columns
 from tests.support import assert_rows, final_plan, tuples
 
 COLUMNS = "page_id long, url string, html string"
@@ -69,7 +69,7 @@ def test_restoring_shuffles_only_the_headers(spark, tmp_path, without_broadcast)
 
 def test_files_hold_one_gzip_member_for_each_record(spark, tmp_path):
     records = records_of(spark, PAGES[:-1])
-    write_warc(records.coalesce(1), str(tmp_path / "warc"), records_per_file=4)
+    write_warc(records.coalesce(1), str(tmp_path / "warc"), file_bytes=1000 * RUNS_PER_FILE)
     members = []
     for file in (tmp_path / "warc").glob("part-*.warc.gz"):
         rest = file.read_bytes()
@@ -80,6 +80,14 @@ def test_files_hold_one_gzip_member_for_each_record(spark, tmp_path):
     assert_rows(members, [(header + payload + b"\r\n\r\n",) for header, payload in tuples(records)])
 
 
+def test_files_are_bounded_in_bytes_whatever_the_size_of_the_pages(spark, tmp_path):
+    records = records_of(spark, [(number, None, prose(number, 400 if number < 600 else 1)) for number in range(2000)])
+    write_warc(records.coalesce(1), str(tmp_path / "warc"), file_bytes=300_000)
+    *full, last = (file.stat().st_size for file in sorted((tmp_path / "warc").glob("part-*.warc.gz")))
+    assert len(full) >= 3 and min(full) >= 300_000 and max(*full, last) < 360_000
+    assert_rows(read_warc(spark, str(tmp_path / "warc")), records)
+
+
 def test_files_of_other_writers_survive_the_archive_byte_for_byte(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "plain.warc").write_bytes(FOREIGN)
