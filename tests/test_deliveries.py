@@ -7,6 +7,7 @@ import pytest
 from roomledger.operators import verdicts
 from roomledger.operators.profiles import both_tables
 from roomledger.plans.deliveries import DELIVERY_LOG, awaiting_repair, delivery_log, load_deliveries
+from roomledger.runtime.scratch import Scratch
 from roomledger.schema import ROOM, Widths
 from tests.datasets import tangled_deliveries
 from tests.model import Tables
@@ -51,13 +52,32 @@ def test_widths_are_arguments(store):
     assert statuses(load(store, delivery(1, [room(1, name="Room #1000")]), widths=Widths(room_name=10))) == ["loaded"]
 
 
-@pytest.mark.parametrize(("seed", "retry", "links_per_block"), [(1, False, 60), (2, True, 150), (3, True, 10**6)])
+@pytest.mark.parametrize(
+    ("seed", "retry", "links_per_block"), [(1, False, 60), (2, True, 150), (3, True, 10**6), (4, True, 40)]
+)
 def test_verdicts_do_not_depend_on_the_blocks(store, monkeypatch, seed, retry, links_per_block):
     monkeypatch.setattr(verdicts, "settle", partial(verdicts.settle, links_per_block=links_per_block))
     rows = tangled_deliveries(seed, 150)
     assert_like_model(load(store, *rows, retry=retry), rows, retry)
 
 
+def test_only_real_chains_are_left_for_the_replay(spark, without_broadcast):
+    # Deliveries 0 to 99 all bring id 7. Nobody brings 99, and 8 comes too late for delivery 103.
+    waiting = [(100, 1, 0, 0, 99), (100, 1, 1, 0, 7), (101, 1, 0, 0, 7), (101, 1, 1, 0, 99), (101, 1, 2, 0, 7)]
+    waiting += [(102, 1, 0, 0, 7), (103, 0, 4, 0, 8), (105, 1, 0, 0, 9)]
+    offers = [(number, 0, 7) for number in range(100)] + [(100, 0, 9), (101, 0, 9), (102, 0, 9), (104, 0, 8)]
+    with Scratch(spark) as scratch:
+        waiting, offers, failed = verdicts.chains(
+            spark.createDataFrame(waiting, "delivery_id long, document int, pos int, kind int, id long"),
+            spark.createDataFrame(offers, "delivery_id long, kind int, id long"),
+            scratch,
+            retry=False,
+        )
+        assert_rows(waiting.select("delivery_id", "pos"), [(101, 0), (101, 1), (102, 0), (105, 0)])
+        assert_rows(offers.select("delivery_id", "id"), [(0, 7), (102, 9)])
+        assert_rows(failed.select("delivery_id", "document", "pos"), [(100, 1, 0), (103, 0, 4)])
+
+
 def test_a_long_chain_loads_up_to_its_broken_link(store):
     rows = [delivery(n, [room(n)], None if n == 700 else [student(n, n - 1 if n else None)]) for n in range(1000)]
     assert statuses(load(store, *rows)) == ["loaded"] * 700 + ["students_unreadable"] + ["bad_student"] * 299
