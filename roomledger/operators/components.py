@@ -10,10 +10,10 @@ from roomledger.runtime.scratch import Scratch
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
-    """Each node's ``degree``, and the ``lowest`` of itself and its neighbours."""
+    """The ``lowest`` of each node and its neighbours, and its ``highest`` neighbour."""
     both_ways = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
     return both_ways.groupBy("node").agg(
-        F.least("node", F.min("neighbour")).alias("lowest"), F.count("*").alias("degree")
+        F.least("node", F.min("neighbour")).alias("lowest"), F.max("neighbour").alias("highest")
     )
 
 
@@ -27,7 +27,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Each node joins its lowest neighbour and takes its other lower ones along."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     moved = lookup(edges, lowest, ["high"], "inner", ["low"])
-    return moved.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
+    return moved.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -35,12 +35,13 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
     Large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce
     and Beyond", 2014). The edges never grow in number, and a chain of any length takes
-    logarithmically many steps. A node's neighbours are only aggregated, never gathered.
+    logarithmically many steps. A node's neighbours are only aggregated, never gathered. Repeated
+    edges do no harm, so no step spends a shuffle on dropping them.
     """
-    unsettled = F.count_if(F.expr("lowest < node AND degree > 1"))
+    unsettled = F.count_if(F.expr("lowest < node AND lowest < highest"))
     while True:
         nodes, shape = scratch.measure(_neighbourhoods(edges), unsettled=unsettled)
         if not shape["unsettled"]:
-            return edges
+            return nodes.where("lowest < node").selectExpr("node AS high", "lowest AS low")
         edges = scratch.materialize(_large_star(edges, nodes))
         edges = scratch.materialize(_small_star(edges))
