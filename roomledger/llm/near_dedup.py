@@ -92,6 +92,12 @@ def _random_block(blocks: str, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64("pool", "node", F.lit(seed)), F.col(blocks))
 
 
+def _at_root(edges: DataFrame, end: str, components: DataFrame) -> DataFrame:
+    """The edges with one ``end`` moved to the lowest node of its component."""
+    moved = lookup(edges, components.toDF(end, "root"), [end], "left", ["high", "low"])
+    return moved.withColumn(end, F.coalesce("root", end)).select("high", "low")
+
+
 class _Linker:
     """The steps from nodes to their components. A *member* is a row of ``pool``, ``node`` and ``n_shingles``."""
 
@@ -113,7 +119,7 @@ class _Linker:
         tiles = tiles.union(crowded.select("pool", "node", F.explode(two_blocks)))
         components = self._joined(self._links(tiles, texts))
         remaining = keep(self._stray_tiles(crowded.where("blocks > 1"), components))
-        return components if remaining.isEmpty() else self._joined(components.union(self._links(remaining, texts)))
+        return components if remaining.isEmpty() else self._merged(components, self._links(remaining, texts))
 
     def _pools(self, nodes: DataFrame) -> DataFrame:
         """Members such that any two nodes with a promising estimate share a pool.
@@ -193,6 +199,16 @@ class _Linker:
     def _joined(self, links: DataFrame) -> DataFrame:
         return connected_components(self.steps.materialize(links), self.steps)
 
+    def _merged(self, components: DataFrame, links: DataFrame) -> DataFrame:
+        """The components after further links. Only the few that bridge two components are iterated over."""
+        keep = self.steps.materialize
+        rooted = _at_root(_at_root(keep(links), "high", components), "low", components).where("high != low")
+        bridges = keep(rooted.selectExpr("greatest(high, low) AS high", "least(high, low) AS low"))
+        if bridges.isEmpty():
+            return components
+        roots = connected_components(bridges, self.steps)
+        return _at_root(components, "low", roots).union(roots)
+
 
 def _groups(docs: DataFrame, shingle_words: int, threshold: float, sketch_size: int, miss_chance: float) -> DataFrame:
     if shingle_words < 1 or not 0 < threshold <= 1:

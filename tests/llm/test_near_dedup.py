@@ -9,7 +9,8 @@ from roomledger.llm import bottom_k, near_dedup
 from roomledger.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from roomledger.llm.queries import near_duplicates
 from roomledger.llm.queries_sql import NEAR_DUPLICATES
-from tests.llm.support import assert_matches_sql, documents, odd_rows, prose, split, with_clashing_columns
+from roomledger.llm.steps import Steps
+from tests.llm.support import assert_matches_sql, documents, odd_rows, prose, rows_of, split, with_clashing_columns
 from tests.support import assert_rows
 
 
@@ -58,6 +59,13 @@ def test_no_link_is_lost_when_pools_span_many_tiles(spark, monkeypatch, without_
     assert_rows(near_duplicate_groups(documents(spark, rows), 3, 0.85), brute_force(rows, 3, Fraction(17, 20)))
 
 
+def test_later_links_merge_whole_components(spark):
+    components = rows_of(spark, "high long, low long", [(9, 1), (3, 2), (4, 2), (6, 5), (11, 10)])
+    links = rows_of(spark, "high long, low long", [(4, 3), (9, 4), (9, 3), (7, 6), (6, 0), (11, 10)])
+    merged = near_dedup._Linker(None, Steps(spark))._merged(components, links)
+    assert_rows(merged, [(2, 1), (3, 1), (4, 1), (9, 1), (5, 0), (6, 0), (7, 0), (11, 10)])
+
+
 def test_the_threshold_is_exact_and_only_ascii_case_is_ignored(spark):
     def numbered(prefix, count):
         return " ".join(f"{prefix}{number}" for number in range(count))
