@@ -24,8 +24,8 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
-def runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """One batch for each run of rows with equal integer ``keys``. Costs far less per group than a grouped map."""
+def streamed_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The pieces of each run of rows with equal integer ``keys``. A run must be read before the next is taken."""
 
     def parts() -> Iterator[tuple[list[int], pa.RecordBatch]]:
         for batch in filter(len, batches):
@@ -34,8 +34,12 @@ def runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.
             for start, end in pairwise([0, *changes.tolist(), len(batch)]):
                 yield values[start].tolist(), batch.slice(start, end - start)
 
-    for _, run in groupby(parts(), itemgetter(0)):
-        pieces = [piece for _, piece in run]
+    return (map(itemgetter(1), run) for _, run in groupby(parts(), itemgetter(0)))
+
+
+def runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """One batch for each run of rows with equal integer ``keys``. Costs far less per group than a grouped map."""
+    for pieces in map(list, streamed_runs(batches, keys)):
         yield pieces[0] if len(pieces) == 1 else pa.concat_batches(pieces)
 
 

@@ -6,7 +6,6 @@ A record is two binary columns: its ``header``, with the HTTP header if it has o
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 import zlib
@@ -16,11 +15,13 @@ from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomledger.llm.batches import streamed_runs
 from roomledger.llm.columns import let, or_empty
-from roomledger.llm.steps import transient_shuffles
+from roomledger.llm.steps import transient_shuffles, use_small_batches
 from roomledger.runtime.folders import Folder
 
 CRLF = "\r\n"
@@ -162,7 +163,7 @@ def write_warc(records: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> N
     Spark's text writer carries the bytes, with the zero that ends every member as its line separator,
     so the files are committed like any other output, on any file system that Spark can write to.
 
-    :param file_bytes: the size from which a task begins another file, which bounds a reader's memory.
+    :param file_bytes: the size from which a task begins another file, which keeps the readers' tasks even.
         Records are never cut, so a file may exceed it by ``RUNS_PER_FILE`` of them.
     """
     exact = records.select(F.concat("header", F.coalesce("payload", F.lit(b"")), F.lit(BLANK_LINE)).alias("record"))
@@ -188,11 +189,26 @@ def _parse(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
         yield header + http + blank, payload
 
 
+class _Rejoined(io.RawIOBase):
+    """The ``content`` of consecutive rows as one stream of bytes."""
+
+    def __init__(self, batches: Iterator[pa.RecordBatch]):
+        self._batches, self._current = batches, io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (count := self._current.readinto(buffer)) and (batch := next(self._batches, None)):
+            rows = pa.ListArray.from_arrays([0, len(batch)], batch["content"].cast(pa.binary()))
+            self._current = io.BytesIO(pc.binary_join(rows, b"")[0].as_py())
+        return count
+
+
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     records, size = [], 0
-    for content in (file.as_py() for batch in batches for file in batch["content"]):
-        stream = io.BytesIO(content)
-        for record in _parse(io.BufferedReader(gzip.open(stream)) if content.startswith(b"\x1f\x8b") else stream):
+    for file in streamed_runs(batches, ["file"]):
+        for record in _parse(io.BufferedReader(_Rejoined(file))):
             records.append(record)
             size += sum(map(len, record))
             if size >= BATCH_BYTES:
@@ -205,7 +221,12 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of the ``.warc`` and ``.warc.gz`` files at ``path``. A damaged file is an error.
 
-    A task holds one file at a time as it is stored, and inflates it record by record.
+    A compressed file may have any size: Spark's text reader inflates it in one task and passes its
+    lines on in order, byte for byte. It would split an uncompressed file, so that is read whole.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
-    return files.select("content").mapInArrow(_unpack, "header binary, payload binary")
+    use_small_batches(spark)
+    file = F.xxhash64("_metadata.file_path").alias("file")
+    lines = spark.read.text(path, lineSep="\n", pathGlobFilter="*.warc.gz")
+    inflated = lines.select(file, F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("content"))
+    plain = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc").select(file, "content")
+    return inflated.union(plain).mapInArrow(_unpack, "header binary, payload binary")

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 import shutil
 import zlib
 from datetime import datetime, timezone
@@ -16,7 +17,7 @@ from roomledger.llm.archive import Archive
 from roomledger.llm.queries import archived_pages
 from roomledger.llm.warc import RUNS_PER_FILE, field, page_records, read_warc, write_warc
 from tests.llm.support import prose, rows_of, with_clashing_columns
-from tests.support import assert_rows, final_plan, tuples
+from tests.support import assert_rows, final_plan, settings, tuples
 
 COLUMNS = "page_id long, url string, html string"
 PAGES = [
@@ -107,6 +108,31 @@ def test_a_damaged_file_is_an_error(spark, tmp_path, content):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_any_bytes_survive_being_streamed_in_many_batches(spark, tmp_path):
+    payloads = [random.Random(size).randbytes(size) for size in (0, 1, 4096, 65_536, 900_000)]
+    payloads += [b"\r\r\n\n\r", b"\n\xef\xbb\xbf\n" * 50]
+    records = [(b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % len(payload), payload) for payload in payloads]
+    write_warc(rows_of(spark, "header binary, payload binary", records).coalesce(2), str(tmp_path / "warc"))
+    small = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.files.maxPartitionBytes": "1000"}
+    with settings(spark, small):
+        assert_rows(read_warc(spark, str(tmp_path / "warc")), records)
+
+
+def test_a_cut_off_record_is_not_completed_by_the_next_file(spark, tmp_path):
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(FOREIGN + FOREIGN[:20], 0))
+    (tmp_path / "sound.warc.gz").write_bytes(gzip.compress(FOREIGN))
+    one_task = spark.newSession()
+    one_task.conf.set("spark.sql.files.minPartitionNum", 1)
+    with pytest.raises(Exception, match="WARC record"):
+        read_warc(one_task, str(tmp_path)).collect()
+
+
+def test_a_cut_off_gzip_member_is_an_error(spark, tmp_path):
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(FOREIGN) + gzip.compress(FOREIGN)[:12])
+    with pytest.raises(Exception, match="cut.warc.gz"):
+        read_warc(spark, str(tmp_path)).collect()
+
+
 def test_an_altered_payload_is_an_error(spark, tmp_path):
     archive = Archive.create(records_of(spark, PAGES[:1]), str(tmp_path / "archive"))
     altered = shutil.copytree(archive.path, tmp_path / "altered", ignore=shutil.ignore_patterns("*.crc"))
