@@ -36,12 +36,25 @@ LEXICON = {
         yelled nannte sagte schrieb disait dit écrit dijo escribió llamó""",
     "filler": """a absolute all am an are be being bloody complete damn entire ever fucking go is just really so such
         the think to total utter very was were whole ein eine un une una""",
+    "contrast": "but aber mais pero",
     "quote": '" “ ” „ « »',
     "pause": ", :",
     "stop": ". ! ? ;",
 }
-# Idioms that count as one token, with their symbols.
-IDIOMS = {"nothing but": "filler", "shoot you a": "word", "shoot you an": "word", "shoot yourself in the foot": "word"}
+# Idioms that count as one token, with their symbols. Before an English pronoun, "no" answers and negates nothing.
+IDIOMS = {
+    "no i": "speaker",
+    "no i'll": "resolve",
+    "no i'm": "speaker",
+    "no you": "target",
+    "no you're": "target",
+    "not just": "filler",
+    "not only": "filler",
+    "nothing but": "filler",
+    "shoot you a": "word",
+    "shoot you an": "word",
+    "shoot yourself in the foot": "word",
+}
 SYMBOLS = (*LEXICON, "word", "slur", "threat", "mention")
 
 # What a matched pattern adds to its clause. About 1.2 in all gives a score of 0.7.
@@ -67,7 +80,8 @@ def negation(in_scope: bool | None, symbol: str) -> tuple[str, float, bool | Non
 def reported_speech(state: str | None, symbol: str) -> tuple[str, float, str | None]:
     """Turns attacks into mentions after a reporting verb, to the end of its clause or of the quotation it opens.
 
-    Whoever reports their own words repeats them, so "I said" disarms nothing.
+    Whoever reports their own words repeats them, so "I said" disarms nothing. Outside a quotation, what
+    follows "but" is the speaker's own again.
     """
     if state == "speaking":
         return symbol, 0.0, None
@@ -77,6 +91,7 @@ def reported_speech(state: str | None, symbol: str) -> tuple[str, float, str | N
         (None, "speaker"): "speaking",
         (None, "report"): "reporting",
         ("reporting", "stop"): None,
+        ("reporting", "contrast"): None,
         ("reporting", "quote"): "quoting",
         ("quoting", "quote"): None,
     }

@@ -35,7 +35,8 @@ SLUR_ODDS = 30
 # Of two terms with nearly the same evidence the longer wins, by this share per character.
 LENGTH_BONUS = 0.02
 
-_TOKEN = re.compile(rf"""(?ai:{"|".join(IDIOMS)})\b|\w+(?:['’]\w+)*|["“”„«»,:.!?;]""")
+_IDIOM = "|".join(IDIOMS).replace("'", "['’]")
+_TOKEN = re.compile(rf"""(?ai:{_IDIOM})(?!['’]?\w)|\w+(?:['’]\w+)*|["“”„«»,:.!?;]""")
 _CLAUSE = pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "weight": pa.float64()})
 _VERDICT = pa.struct({"score": pa.float64(), "clauses": pa.list_(_CLAUSE)})
 

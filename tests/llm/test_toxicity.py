@@ -136,3 +136,19 @@ def test_held_out_accuracy(spark):
     counts = {(toxic, predicted): n for toxic, predicted, n in tuples(judged.groupBy("toxic", "predicted").count())}
     assert counts[1, 1] >= 9 * counts.get((1, 0), 0)
     assert counts[1, 1] >= 49 * counts.get((0, 1), 0)
+
+
+@pytest.mark.parametrize(
+    "attack, harmless",
+    [
+        ("No you are an idiot", "No you are not an idiot"),
+        ("no you’re a moron", "you’re no moron"),
+        ("No I will kill you", "no te voy a matar"),
+        ("You are not just an idiot", "You are just not an idiot"),
+        ("She said it is fine but you are an idiot", 'She said "it is fine but you are an idiot"'),
+        ("He said no but I will kill you", "He said you are nothing but an idiot"),
+    ],
+)
+def test_negation_and_reports_excuse_only_what_they_govern(attack, harmless):
+    score = ClauseScorer()
+    assert score(attack)[0] >= TOXIC_FROM > score(harmless)[0]
