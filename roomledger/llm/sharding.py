@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from roomledger.llm.columns import text_digest, word_count
 from roomledger.llm.steps import Steps
 from roomledger.operators.ordering import with_place
-from roomledger.operators.relational import lookup
+from roomledger.operators.relational import lookup, spare_name
 
 ROW_OVERHEAD_BYTES = 16
 DIMENSIONS = ("size", "tokens", "rows")
@@ -36,6 +36,8 @@ PIECE_SHARE = 1 / 16
 # A group with no more rows than this is never cut for its number of rows.
 SMALL_GROUP_ROWS = 1024
 
+_ADDED_COLUMNS = ("size", "tokens", "shard", "slot")
+
 
 def place(demands: np.ndarray, residual: np.ndarray) -> np.ndarray:
     """The shard of each demand in turn. Both are in units of one shard's capacity; ties go to the lower shard."""
@@ -104,8 +106,7 @@ def assign_shards(docs: DataFrame, shards: int, tokens: Column | None = None, ca
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    results = ["doc_id", "size", "tokens", "shard", "slot"]
-    carried = [name for name in carry if name.lower() not in results]
+    carried = [name for name in carry if name.lower() not in ("doc_id", *_ADDED_COLUMNS)]
     measured = docs.select(
         F.struct("doc_id", *(f"`{name}`" for name in carried)).alias("carried"),
         text_digest("text").alias("digest"),
@@ -133,6 +134,11 @@ def assign_shards(docs: DataFrame, shards: int, tokens: Column | None = None, ca
 
 
 def write_shards(docs: DataFrame, shards: int, path: str, tokens: Column | None = None) -> None:
-    """Write all columns of ``docs`` as Parquet to the new folders ``<path>/shard=<n>``, in the order of slots."""
+    """Write all columns of ``docs`` as Parquet to the new folders ``<path>/shard=<n>``, in the order of slots.
+
+    The results of ``assign_shards`` are written too. A column with one of their names gets a leading underscore.
+    """
+    clashing = [name for name in docs.columns if name.lower() in _ADDED_COLUMNS]
+    docs = docs.select("*", *(docs[name].alias(spare_name(docs, name.lower())) for name in clashing))
     assigned = assign_shards(docs, shards, tokens, carry=docs.columns)
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

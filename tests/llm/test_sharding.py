@@ -70,6 +70,13 @@ def test_written_shards_hold_every_document(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "text"), rows)
 
 
+def test_written_shards_keep_columns_named_like_results(spark, tmp_path):
+    docs = documents(spark, [(1, "a b")]).withColumns({"Tokens": F.lit(9), "shard": F.lit("old"), "_shard": F.lit(0.5)})
+    write_shards(docs, 1, str(tmp_path / "shards"), tokens=F.col("tokens") + 1)
+    written = spark.read.parquet(str(tmp_path / "shards")).select("tokens", "_tokens", "shard", "_shard", "__shard")
+    assert_rows(written, [(10, 9, 0, 0.5, "old")])
+
+
 def test_job(spark, sample_dir):
     result = balanced_shards(spark, sample_dir)
     assert sorted(by_shard(result)) == list(range(40))
