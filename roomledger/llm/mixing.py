@@ -93,13 +93,14 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, volume: float = 1.0, max_epoc
     and the weights of a repeated source add up. If all sources are clamped, the mix stays smaller.
 
     :param sizes: the result of ``measure``.
-    :param weights: rows of ``source`` and ``weight``.
+    :param weights: rows of ``source`` and ``weight``. A weight that is null or not finite is ignored.
     """
     if volume < 0 or max_epochs < 0:
         raise ValueError("volume and max_epochs cannot be negative")
     sizes = sizes.withColumn("key", _source_key())
     totals = sizes.groupBy("key", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
-    weights = weights.groupBy(_source_key().alias("key")).agg(F.sum("weight").alias("weight"))
+    finite = F.when(F.abs("weight") < math.inf, F.col("weight"))
+    weights = weights.groupBy(_source_key().alias("key")).agg(F.sum(finite).alias("weight"))
     with Scratch(sizes.sparkSession) as scratch:
         sources = scratch.materialize(totals.join(weights, "key", "left")).withColumns(
             {"weight": F.greatest("weight", F.lit(0.0)), "cap": F.col("source_size") * float(max_epochs)}

@@ -83,3 +83,11 @@ def test_job(spark, sample_dir):
     result = source_mix(spark, sample_dir)
     check(result, [(row[0], row[1], row[3]) for row in read_rows(sample_dir, "documents")])
     assert_runs_without_python(result)
+
+
+def test_a_weight_that_is_not_finite_is_ignored(spark):
+    weights = {"a": 1.0, "b": float("nan"), "c": float("inf"), "d": None}
+    docs = rows_of(spark, "doc_id long, source string, text string", [(1, source, "one two") for source in weights])
+    given = rows_of(spark, "source string, weight double", list(weights.items()))
+    plan = mixing.plan_mix(mixing.measure(docs), given, volume=0.5, max_epochs=4)
+    assert {row.source: row.target for row in plan.collect()} == {"a": 4, "b": 0, "c": 0, "d": 0}
