@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from roomledger.operators.ordering import split_in_order, with_place
@@ -91,6 +92,20 @@ def test_weekly_rankings_are_cut_before_each_shuffle(spark, sample_dir):
     assert len(re.findall(r"WindowGroupLimit.*Partial", plan)) == 2
 
 
+def test_concurrent_loaders_all_write_at_once_but_one_table_each(spark, sample_dir, monkeypatch):
+    parquet, writing, at_once = DataFrameWriter.parquet, set(), []
+
+    def watched(writer, path):
+        writing.add(path)
+        at_once.append(len(writing))
+        parquet(writer, path)
+        writing.remove(path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    deliveries.concurrent_loads(spark, sample_dir, loaders=3)
+    assert max(at_once) == 3
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     before = shared_folder(spark).names()
     with Scratch(spark) as scratch:

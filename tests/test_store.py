@@ -10,7 +10,7 @@ from roomledger.operators import verdicts
 from roomledger.operators.reports import room_measures
 from roomledger.plans import maintenance
 from roomledger.plans.bulk import QUARANTINE, load_feeds
-from roomledger.plans.deliveries import DELIVERY_LOG, load_deliveries
+from roomledger.plans.deliveries import DELIVERY_LOG, VOIDED_DOCUMENTS, load_deliveries
 from roomledger.plans.maintenance import cluster_by_room, compact
 from roomledger.runtime.folders import Folder, Versions, unique_name
 from roomledger.runtime.parallel import for_each
@@ -181,6 +181,25 @@ def test_a_delivery_load_that_loses_a_race_only_skips_the_winners_ids(spark, sto
     assert_rows(log, [("loaded", 1, 1, 2), ("rooms_unreadable", 0, 0, 0)])
 
 
+def test_loaders_that_finish_together_lose_once_at_most_and_keep_their_voided_documents(spark, store, monkeypatch):
+    line, recount, losses = threading.Barrier(3, timeout=300), verdicts.recount, []
+
+    def counted(*tables):
+        losses.append(tables)
+        return recount(*tables)
+
+    def load(number):
+        own = deliveries_of(spark, delivery(number, [room(7)], [student(number, 7)]), delivery(10 + number, "["))
+        load_deliveries(Store(spark, store.namespace), own, after_rooms=line.wait)
+
+    monkeypatch.setattr(verdicts, "recount", counted)
+    for_each(spark, load, range(3))
+    assert (ids(store, "rooms"), ids(store, "students")) == ([7], [0, 1, 2])
+    kept = store.snapshot().read(VOIDED_DOCUMENTS).select("delivery_id", "document")
+    assert_rows(kept, [(number, text) for number in (10, 11, 12) for text in ("[", "[]")])
+    assert len(losses) == 2
+
+
 def test_bulk_loads_of_the_same_feed_at_once_add_and_quarantine_each_record_once(spark, store):
     feed = frame(spark, ROOM_FEED, [(1, None, 1, "Room"), (2, None, None, "Room")])
     for_each(spark, lambda _: load_feeds(Store(spark, store.namespace), feed), range(3))
